@@ -11,7 +11,6 @@ from brewtally.functions.aggregates import row_count, total
 from brewtally.functions.flags import flag
 from brewtally.functions.times import lacks_year, parse_month
 from brewtally.operators.columns import where_present
-from brewtally.operators.dedup import keep_first
 from brewtally.operators.joins import attach, stack
 from brewtally.operators.stores import lacks_store_code, with_likely_code, with_store_code
 from brewtally.operators.validation import Screening
@@ -94,8 +93,7 @@ def rejected_rows(spark: SparkSession, source: Source, destination: str | None =
         for table, screening in _tabular_screenings(feeds).items()
     ]
     responses = shift_reports.screen_responses(shift_reports.read_common_fields(feeds)).rejected
-    once = keep_first(responses, ["response_id"], ["create_time"])
-    entries.append(_quarantine_entries(shift_reports.SHIFT_REPORT_TABLE, once, "response_id"))
+    entries.append(_quarantine_entries(shift_reports.SHIFT_REPORT_TABLE, responses, "response_id"))
     return Warehouse(spark, destination).overwrite(ALL_REJECTED_ROWS, stack(entries)).drop("cells")
 
 

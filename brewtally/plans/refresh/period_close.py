@@ -17,6 +17,8 @@ from brewtally.policy import AWARD_FIRST_MONTH, AWARD_LAST_MONTH, KPI_STORES, Pe
 from brewtally.sinks.warehouse import Warehouse
 from brewtally.sources import Source, open_feeds
 
+CLOSE_TABLES = (ORDER_TABLE, RESERVATION_TABLE, VIEWING_TABLE)
+
 
 def still_planned(reservations: DataFrame) -> DataFrame:
     return reservations.where("planned_attendance = 1")
@@ -138,8 +140,7 @@ def period_close_check(
 ) -> DataFrame:
     """Check that orders and views have arrived past a period's end and no booking in it is open."""
     period = Period.of_months(first_month, last_month)
-    names = (ORDER_TABLE, RESERVATION_TABLE, VIEWING_TABLE)
-    return close_verdicts(*published_tables(spark, source, destination, *names), period)
+    return close_verdicts(*published_tables(spark, source, destination, *CLOSE_TABLES), period)
 
 
 def pending_backlog(

@@ -19,6 +19,10 @@ FIRST_ROWS_TABLE = "first_rows"
 HEAD_LENGTH = 5
 
 
+def preview_of(warehouse: Warehouse) -> Warehouse:
+    return Warehouse(warehouse.spark, warehouse.root / "preview")
+
+
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The size of each table and the type and null count of each column, in one pass per table."""
 
@@ -59,7 +63,7 @@ def preview_snapshot(
 
     The first five rows of each table are saved beside them, in the table `first_rows`.
     """
-    preview = Warehouse(spark, Warehouse(spark, destination).root / "preview")
+    preview = preview_of(Warehouse(spark, destination))
     options = RefreshOptions(run_date, outputs=ALL_TABLES, publish_sessions=True)
     refresh(open_feeds(spark, source), preview, options)
     saved = {name: preview.read(name) for name in ALL_TABLES}

@@ -1,6 +1,7 @@
 WITH daily AS (
     SELECT date, store_code, count(connected_id) AS visit_du
-    FROM store_calendar LEFT JOIN customer_days USING (store_code, date) GROUP BY ALL
+    FROM store_calendar LEFT JOIN customer_days USING (store_code, date)
+    WHERE @in_kpi_scope(store_code) GROUP BY ALL
 ), history AS (
     SELECT d.*, h.visit_du AS past, median(h.visit_du) OVER (PARTITION BY d.date, d.store_code) AS usual
     FROM (SELECT *, unnest(range(7, 57, 7))::INT AS back FROM daily) d

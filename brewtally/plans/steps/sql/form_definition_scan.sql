@@ -1,0 +1,3 @@
+SELECT item_no, title, is_page_break, question_item.question.question_id AS question_id,
+    coalesce(answer_count, 0) AS answer_count
+FROM form_items LEFT JOIN answers_per_question a ON a.question_id = question_item.question.question_id

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brewtally.functions.answers import answer_to, first_text
@@ -46,16 +46,28 @@ def questions_by_id(questions: DataFrame) -> DataFrame:
     return keep_first(where_present(questions, "question_id"), ["question_id"], ["item_no"])
 
 
+def common_questions(items: DataFrame) -> DataFrame:
+    return questions_by_id(form_questions(items)).where(F.col("section") == COMMON_SECTION)
+
+
+def shown_question_id() -> Column:
+    return F.coalesce("question_id", F.lit(NO_QUESTION_ID)).alias("question_id")
+
+
 def answered_ids(responses: DataFrame) -> DataFrame:
     """The distinct question ids that have an entry in any response."""
     ids = responses.select(F.explode("answers.question_id").alias("question_id"))
     return where_present(ids, "question_id").distinct()
 
 
+def without_refetches(responses: DataFrame) -> DataFrame:
+    """Each response once, however often it was fetched."""
+    return keep_first(responses, ["response_id"], ["create_time"])
+
+
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each response once, however often it was fetched, with its local `submitted_at`."""
-    once = keep_first(responses, ["response_id"], ["create_time"])
-    return once.withColumn("submitted_at", local_time(parse_instant("create_time")))
+    submitted_at = local_time(parse_instant("create_time"))
+    return without_refetches(responses).withColumn("submitted_at", submitted_at)
 
 
 def first_entries(responses: DataFrame) -> DataFrame:
@@ -71,15 +83,13 @@ def first_entries(responses: DataFrame) -> DataFrame:
     ).drop("text_answers")
 
 
-def answer_column_names(responses: DataFrame, titled: DataFrame) -> dict[str, str]:
-    """A column name for each answered question id, in form order.
+def column_names(listed: DataFrame) -> dict[str, str]:
+    """A column name for each question id, in form order: its title, or else the id itself.
 
-    A question in `titled` goes by its title and any other by its id. Names that Spark could not
-    tell apart get a running number.
+    Names that Spark could not tell apart get a running number.
     """
-    listed = answered_ids(responses).join(titled, "question_id", "left")
     questions = sorted(
-        collect_bounded(listed, MAX_QUESTIONS, "answered questions"),
+        collect_bounded(listed, MAX_QUESTIONS, "questions"),
         key=lambda question: (question.item_no is None, question.item_no, question.question_id),
     )
     uses = Counter(["response_id", "submitted_at"])
@@ -112,7 +122,7 @@ def form_question_sections(spark: SparkSession, source: Source) -> DataFrame:
     pages = feeds.read("stores").withColumnRenamed("store_code", "section")
     return questions.join(pages, "section", "left").select(
         "item_no",
-        F.coalesce("question_id", F.lit(NO_QUESTION_ID)).alias("question_id"),
+        shown_question_id(),
         "title",
         "section",
         (F.col("section") == COMMON_SECTION).alias("is_common"),
@@ -134,6 +144,6 @@ def form_answers_wide(spark: SparkSession, source: Source) -> DataFrame:
     """Give each answered question a column: common ones by title, the stores' own by id."""
     feeds = open_feeds(spark, source)
     responses = feeds.read("form_responses")
-    questions = questions_by_id(form_questions(feeds.read("form_items")))
-    common = questions.where(F.col("section") == COMMON_SECTION)
-    return answers_as_columns(responses, answer_column_names(responses, common))
+    common = common_questions(feeds.read("form_items"))
+    answered = answered_ids(responses).join(common, "question_id", "left")
+    return answers_as_columns(responses, column_names(answered))

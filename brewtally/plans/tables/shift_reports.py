@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,12 @@ from brewtally.functions.times import local_time, parse_instant, parse_time_in_y
 from brewtally.operators.dedup import keep_last
 from brewtally.operators.stores import with_store_code
 from brewtally.operators.validation import Rule, Screening, evaluate_once
-from brewtally.plans.tables.forms import COMMON_SECTION, MAX_QUESTIONS, form_questions
+from brewtally.plans.tables.forms import (
+    COMMON_SECTION,
+    MAX_QUESTIONS,
+    form_questions,
+    without_refetches,
+)
 from brewtally.plans.tables.publishing import CleanFeed, publish_feed
 from brewtally.session import collect_bounded
 from brewtally.sinks.warehouse import Warehouse
@@ -70,8 +76,15 @@ def read_common_fields(feeds: Feeds) -> DataFrame:
     return with_common_fields(feeds.read("form_responses"), field_ids)
 
 
+class _ResponseScreening(Screening):
+    @cached_property
+    def rejected(self) -> DataFrame:
+        """A response that was fetched twice is one fault, not two."""
+        return without_refetches(super().rejected)
+
+
 def screen_responses(fields: DataFrame) -> Screening:
-    return Screening(fields, RESPONSE_RULES)
+    return _ResponseScreening(fields, RESPONSE_RULES)
 
 
 def with_shift_times(typed: DataFrame) -> DataFrame:

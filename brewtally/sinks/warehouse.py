@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brewtally.filesystem import Folder
+from brewtally.filesystem import Folder, literal_glob
 from brewtally.session import scratch_path
 
 _SLICE_COLUMN = "table_slice"
@@ -95,9 +95,13 @@ class Warehouse:
         if not contents.slices:
             no_rows = self.spark.range(1).limit(0)
             return no_rows.select(F.lit(None).cast(contents.schema).alias("row")).select("row.*")
-        paths = [self.root / path for path in contents.slices.values()]
+        paths = map(literal_glob, self.folders(contents))
         return self.spark.read.schema(contents.schema).parquet(*paths)
 
+    def folders(self, contents: Contents) -> list[str]:
+        """The plain Parquet folders that hold these contents, for tools other than this one."""
+        return [self.root / path for path in contents.slices.values()]
+
     def read(self, table: str) -> DataFrame:
         """The table as it is now. The result stays the same if the table is replaced later."""
         return self.load(self.contents(table))

@@ -7,9 +7,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewtally.filesystem import Folder
+from brewtally.filesystem import Folder, literal_glob
 from brewtally.operators.columns import quoted
-from brewtally.sources.files import literal_glob
 from brewtally.sources.schemas import FEED_SCHEMAS
 
 

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewtally.filesystem import Folder
+from brewtally.filesystem import Folder, literal_glob
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -16,11 +16,6 @@ class NoFilesError(FileNotFoundError):
     """A folder that should hold deliveries holds none."""
 
 
-def literal_glob(path: str) -> str:
-    """A path pattern for Spark's readers that matches just this path."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 def _relative(files: DataFrame, root: str) -> DataFrame:
     path = F.substr("path", F.lit(len(root) + 2))
     return files.select(path.alias("file_path"), F.col("content").alias("file_bytes"))

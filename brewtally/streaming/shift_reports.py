@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewtally.operators.dedup import keep_first
+from brewtally.plans.tables.forms import without_refetches
 from brewtally.plans.tables.publishing import quarantine_of
 from brewtally.plans.tables.shift_reports import (
     SHIFT_REPORT_COLUMNS,
@@ -23,10 +23,6 @@ from brewtally.streaming.runner import Pace, run_stream
 STREAMED_REPORTS = "streamed_shift_reports"
 
 
-def _each_response_once(responses: DataFrame) -> DataFrame:
-    return keep_first(responses, ["response_id"], ["create_time"])
-
-
 def stream_shift_reports(
     spark: SparkSession, source: Source, destination: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -46,7 +42,7 @@ def stream_shift_reports(
             spark,
             [
                 lambda: reports.merge(submissions, latest_submissions),
-                lambda: quarantine.merge(screening.rejected, _each_response_once),
+                lambda: quarantine.merge(screening.rejected, without_refetches),
             ],
         )
 

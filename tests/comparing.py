@@ -27,7 +27,7 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
 def stated_result(name: str, folder: str) -> pa.Table:
     """What the SQL statement of a job gives on the feeds in a folder."""
     with connect(folder) as database:
-        return database.execute(sql_specs.statement(name)).to_arrow_table()
+        return database.sql(sql_specs.statement(name)).to_arrow_table()
 
 
 def _sort_key(row: tuple) -> tuple:
