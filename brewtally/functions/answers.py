@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from brewtally.functions import ColumnOrName, as_column
+from brewtally.functions import ColumnOrName
 
 
 def first_text(texts: ColumnOrName) -> Column:
@@ -13,8 +13,7 @@ def first_text(texts: ColumnOrName) -> Column:
     return F.coalesce(F.get(texts, 0), F.lit(""))
 
 
-def answer_to(question_id: Column, answers: ColumnOrName = "answers") -> Column:
+def answer_to(question_id: Column) -> Column:
     """The first text of the first entry for a question; null if it was not answered."""
-    answers = as_column(answers)
-    place = F.array_position(answers["question_id"], question_id).cast("int")
-    return F.when(place > 0, first_text(F.get(answers, place - 1)["text_answers"]))
+    place = F.array_position("answers.question_id", question_id).cast("int")
+    return F.when(place > 0, first_text(F.get("answers", place - 1)["text_answers"]))

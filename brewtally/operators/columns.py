@@ -12,9 +12,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def all_present(columns: Sequence[str]) -> str:
+    """The SQL condition that none of the columns is null."""
+    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)
+
+
 def where_present(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in every named column. Unlike `dropna`, this reaches the scan."""
-    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
+    return rows.where(all_present(columns))
 
 
 def lead_with(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

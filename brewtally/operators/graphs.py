@@ -65,7 +65,8 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     for hops in itertools.count(1):
         if layers[-1].isEmpty():
             return stack(layers)
-        groups = memberships.join(layers[-1], "node").groupBy("group").agg(F.min("label").alias("label"))
+        entered = attach(memberships, layers[-1], ["node"], "inner")
+        groups = entered.groupBy("group").agg(F.min("label").alias("label"))
         met = attach(memberships, groups, ["group"], "inner").groupBy("node")
         # Meetings are mutual, so whoever was reached before is in one of the last two layers.
         fresh = met.agg(F.min("label").alias("label")).join(stack(layers[-2:]), "node", "left_anti")

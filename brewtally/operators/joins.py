@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewtally.functions.aggregates import totals
+from brewtally.operators.columns import where_present
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -30,13 +31,15 @@ def align_measures(tables: Iterable[DataFrame], keys: Sequence[str]) -> DataFram
 def attach(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows that may crowd on one key, or on null, to a table that was grouped by that key.
+    """Join rows that may crowd on one key, or on null, to a table with few rows per key.
 
-    Spark broadcasts `per_key` if it measures it to be small. Otherwise it can split the crowded
-    partition, but only if both sides come straight from a shuffle; a grouped table would reuse
-    its aggregation's partitioning instead. Rebalancing it keeps that split possible.
+    Spark broadcasts `per_key` if it measures it to be small. Otherwise it splits the crowded
+    partition over many tasks, but only if the join shares its partitioning with no aggregation
+    before or after it. Joining on the keys as one struct gives it a partitioning of its own.
     """
-    return rows.join(per_key.hint("rebalance"), list(keys), how)
+    packed = F.struct(*keys)
+    keyed = where_present(per_key, *keys).withColumn("_key", packed).drop(*keys)
+    return rows.join(keyed, packed == F.col("_key"), how).drop("_key")
 
 
 def merge_preferring(preferred: DataFrame, fallback: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from brewtally.functions.aggregates import row_count
 from brewtally.operators.joins import attach
-from brewtally.operators.sequences import up_to_here
+from brewtally.operators.sequences import all_of, up_to_here
 
 
 def with_running_counts(
@@ -17,11 +17,10 @@ def with_running_counts(
 ) -> DataFrame:
     """Add `counted_so_far` and `counted_in_all` to a table of one row per key and value."""
     ascending = Window.partitionBy(*keys).orderBy(value)
-    whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return histogram.withColumns(
         {
             "counted_so_far": F.sum(weight).over(up_to_here(ascending)),
-            "counted_in_all": F.sum(weight).over(whole_group),
+            "counted_in_all": F.sum(weight).over(all_of(ascending)),
         }
     )
 

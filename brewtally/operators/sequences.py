@@ -1,29 +1,68 @@
-"""Order-dependent operators that never sort a whole key in one task.
+"""Order-dependent operators that never sort a crowded key in one task.
 
 A plain window sends all rows of a key to one task, and a shared card can hold a third of all
-orders. These operators cut each key's rows into consecutive blocks, work on the blocks in
+orders. These operators cut such a key's rows into consecutive blocks, work on the blocks in
 parallel, and pass one summary row per block along the key to correct the blocks after it.
 
-`block` must be a non-null column that never falls along `order`, such as `arrival_block()` for
-arrival order or `time_cell(...)` for time order. `order` must break all ties within a key.
+In all of them, `order` must break every tie within a key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from brewtally.functions.aggregates import last_present, row_count
 from brewtally.functions.flags import flag
+from brewtally.functions.numbers import or_zero
+from brewtally.operators.columns import all_present
 
-ARRIVAL_BLOCK_BITS = 18
+BLOCK_BITS = 16
+CROWDED_ROWS = 2**BLOCK_BITS
+
+# Crowded keys are looked for in a sample in which they show up at least this often.
+_SIGHTINGS = 64
+
+# Any key after this many has under 0.1% of the rows, and goes through an ordinary window.
+MOST_CROWDED_KEYS = 1000
+
+
+def crowded_keys(rows: DataFrame, key: str) -> Column:
+    """A never-null condition for the values of `key` that have too many rows for one task.
+
+    This runs a small job over that one column. It only decides how the work is spread: results
+    are exact whichever keys it names.
+    """
+    sighted = rows.select(key).sample(_SIGHTINGS / CROWDED_ROWS, seed=0).groupBy(key).count()
+    often = sighted.where(F.col("count") >= _SIGHTINGS).orderBy(F.desc("count"))
+    found = [row[key] for row in often.take(MOST_CROWDED_KEYS)]
+    if not found:
+        return F.lit(False)
+    named = F.col(key).isin([value for value in found if value is not None])
+    return F.isnull(key) | named if None in found else F.isnotnull(key) & named
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """How to cut up the keys for which `crowded` holds; by default all of them.
+
+    `number` must not be null and never fall along the order of the rows, as with
+    `arrival_block()` for arrival order and `time_cell(...)` for time order.
+    """
+
+    number: Column
+    crowded: Column = field(default_factory=lambda: F.lit(True))
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_block", F.when(self.crowded, self.number))
 
 
 def arrival_block(column: str = "seq") -> Column:
-    """Blocks of a unique integer position; each holds at most 2**18 rows."""
-    return F.shiftright(column, ARRIVAL_BLOCK_BITS)
+    """Blocks of a unique integer position; none can hold more than `CROWDED_ROWS` rows."""
+    return F.shiftright(column, BLOCK_BITS)
 
 
 def up_to_here(window: WindowSpec) -> WindowSpec:
@@ -34,6 +73,10 @@ def before_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def all_of(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _windows(keys: Sequence[str], order: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
     """One window over the rows of a block, and one over the block summaries of a key."""
     return (
@@ -43,35 +86,43 @@ def _windows(keys: Sequence[str], order: Sequence[str]) -> tuple[WindowSpec, Win
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: Blocks, name: str
 ) -> DataFrame:
     """Number each key's rows from 1. Rows with a null key stay, with a null number."""
     in_block, along_key = _windows(keys, order)
-    rows = rows.withColumn("_block", block)
+    rows = blocks.mark(rows)
     offsets = (
-        rows.groupBy(*keys, "_block")
+        rows.where(blocks.crowded)
+        .groupBy(*keys, "_block")
         .agg(row_count("_size"))
-        .withColumn("_offset", F.sum("_size").over(up_to_here(along_key)) - F.col("_size"))
+        .withColumn("_offset", F.sum("_size").over(before_here(along_key)))
     )
+    has_key = F.expr(all_present(keys))
     return (
         rows.withColumn(name, F.row_number().over(in_block))
         .join(offsets, [*keys, "_block"], "left")
-        .withColumn(name, F.col("_offset") + F.col(name))
+        .withColumn(name, F.when(has_key, or_zero("_offset") + F.col(name)))
         .drop("_block", "_size", "_offset")
     )
 
 
 def previous_value(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: str, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    blocks: Blocks,
+    value: str,
+    name: str,
 ) -> DataFrame:
     """Add the last non-null `value` among the key's earlier rows. Keys must not be null.
 
     With a value on every row this is `lag`; over a union of two tables it is an as-of join.
     """
     in_block, along_key = _windows(keys, order)
-    rows = rows.withColumn("_block", block)
+    rows = blocks.mark(rows)
     carried = (
-        rows.groupBy(*keys, "_block")
+        rows.where(blocks.crowded)
+        .groupBy(*keys, "_block")
         .agg(last_present(value, F.struct(*order)).alias("_closing"))
         .withColumn("_carried", F.last("_closing", ignorenulls=True).over(before_here(along_key)))
     )
@@ -84,7 +135,7 @@ def previous_value(
 
 
 def value_runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: Blocks, value: str
 ) -> DataFrame:
     """Collapse each key's rows into maximal runs of one value. Keys and values must not be null.
 
@@ -93,14 +144,13 @@ def value_runs(
     """
     in_block, along_key = _windows(keys, order)
     block_keys = [*keys, "_block"]
-    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     pieces = (
-        rows.withColumn("_block", block)
+        blocks.mark(rows)
         .withColumns(
             {
                 "_opens": ~F.lag(value).over(in_block).eqNullSafe(F.col(value)),
                 "_row": F.row_number().over(in_block),
-                "_end": F.count(F.lit(1)).over(whole_block) + 1,
+                "_end": F.count(F.lit(1)).over(all_of(in_block)) + 1,
             }
         )
         .where("_opens")
@@ -113,8 +163,9 @@ def value_runs(
         )
     )
     continues = flag(F.lag("_closing").over(along_key) == F.col("_opening"))
-    blocks = (
-        pieces.groupBy(*block_keys)
+    links = (
+        pieces.where(blocks.crowded)
+        .groupBy(*block_keys)
         .agg(
             F.min_by(value, "_piece").alias("_opening"),
             F.max_by(value, "_piece").alias("_closing"),
@@ -129,11 +180,11 @@ def value_runs(
         )
     )
     return (
-        pieces.join(blocks, block_keys)
-        .groupBy(*keys, (F.col("_offset") + F.col("_piece")).alias("run_no"), value)
+        pieces.join(links, block_keys, "left")
+        .groupBy(*keys, (or_zero("_offset") + F.col("_piece")).alias("run_no"), value)
         .agg(
             F.sum("_length").alias("run_length"),
             F.min(order[0]).alias("run_start"),
-            F.max_by(F.coalesce("_next", "_next_block"), "_block").alias("next_start"),
+            F.max_by(F.coalesce("_next", "_next_block"), or_zero("_block")).alias("next_start"),
         )
     )

@@ -10,7 +10,7 @@ from brewtally.functions.flags import points
 from brewtally.functions.numbers import or_zero, ratio
 from brewtally.functions.times import day_of, month_of
 from brewtally.operators.columns import where_present
-from brewtally.operators.joins import align_measures
+from brewtally.operators.joins import align_measures, attach
 from brewtally.plans.tables.clean import CleanTables
 from brewtally.plans.tables.kpis import DAY_KEY, MONTH_KEY, by_day_and_store
 from brewtally.plans.tables.orders import ORDER_KEY, screen_orders
@@ -80,7 +80,7 @@ def session_headcount_reconciliation(spark: SparkSession, source: Source) -> Dat
 def exclusion_effects(raw: DataFrame, excluded: DataFrame, stores: DataFrame) -> DataFrame:
     """Only the listed sessions' rows are cleaned; copies share their session, so that is exact."""
     listed = where_present(excluded, "event_id")
-    affected = raw.join(listed, "event_id", "left_semi")
+    affected = attach(raw, listed, ["event_id"], "left_semi")
     still_counted = clean_reservations(affected.where(~is_live()), stores).rows
     figures = [
         listed.groupBy("event_id").agg(row_count("times_listed")),

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from brewtally.functions.times import DAY, time_cell
+from brewtally.functions.times import time_cell
 from brewtally.operators.columns import where_present
-from brewtally.operators.sequences import value_runs
+from brewtally.operators.sequences import Blocks, value_runs
 from brewtally.plans.tables.clean import CleanTables
 from brewtally.plans.tables.profiles import STUDENT_ATTRIBUTES
 from brewtally.sinks.warehouse import Warehouse
@@ -15,7 +15,7 @@ from brewtally.sources import Source
 ATTRIBUTE_HISTORY = "customer_attribute_history"
 
 
-def attribute_versions(orders: DataFrame) -> DataFrame:
+def attribute_versions(orders: DataFrame, crowded: Column) -> DataFrame:
     """One row per run of equal values, in time order. Nulls neither start nor end a version."""
     values = where_present(orders, "connected_id", "ordered_at").unpivot(
         ["connected_id", "ordered_at", "seq"], list(STUDENT_ATTRIBUTES), "attribute", "value"
@@ -24,7 +24,7 @@ def attribute_versions(orders: DataFrame) -> DataFrame:
         where_present(values, "value"),
         keys=["connected_id", "attribute"],
         order=["ordered_at", "seq"],
-        block=time_cell("ordered_at", DAY),
+        blocks=Blocks(time_cell("ordered_at"), crowded),
         value="value",
     )
     return runs.selectExpr(
@@ -43,5 +43,6 @@ def customer_attribute_history(
     spark: SparkSession, source: Source, destination: str | None = None
 ) -> DataFrame:
     """Publish every version of each customer's attributes, where the profile keeps only the last."""
-    versions = attribute_versions(CleanTables(spark, source).orders)
+    tables = CleanTables(spark, source)
+    versions = attribute_versions(tables.orders, tables.crowded_customers())
     return Warehouse(spark, destination).overwrite(ATTRIBUTE_HISTORY, versions)

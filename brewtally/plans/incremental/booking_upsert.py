@@ -12,19 +12,23 @@ from brewtally.plans.tables.reservations import (
     BOOKING_KEY,
     countable_reservations,
     describe_reservations,
-    in_published_layout,
     latest_versions,
     screen_reservations,
 )
 from brewtally.session import materialize, run_together
 from brewtally.sinks.sliced import SlicedTable, by_key
 from brewtally.sinks.warehouse import Warehouse
-from brewtally.sources import Feeds, Source, open_feeds
+from brewtally.sources import Source, open_feeds
 from brewtally.sources.schemas import ARCHIVE, LIVE, is_live
 
 CURRENT_BOOKINGS = "current_bookings"
 BOOKING_VERSIONS = "booking_versions"
 
+BOOKING_COLUMNS = """
+    event_id member_id seq connected_id start_at store_code company pickup_flag attendance
+    planned_attendance cancell no_show
+""".split()
+
 
 def by_session(spark: SparkSession) -> str:
     """Neighbouring session ids share a slice, so a batch about recent sessions touches few."""
@@ -60,11 +64,11 @@ class BookingTable:
         self.current.replace(latest_versions(versions).join(history, list(BOOKING_KEY)), touched)
 
 
-def typed_versions(raw: DataFrame, feeds: Feeds) -> CleanFeed:
-    """Raw reservation rows in the published layout, repeats included."""
+def typed_versions(raw: DataFrame, stores: DataFrame) -> CleanFeed:
+    """Raw reservation rows as versions of bookings, repeats included."""
     screening = screen_reservations(raw)
-    described = describe_reservations(screening.accepted, feeds.read("stores"))
-    return in_published_layout(CleanFeed(described, screening), feeds.read("clubs"))
+    described = describe_reservations(screening.accepted, stores)
+    return CleanFeed(described.select(*BOOKING_COLUMNS), screening)
 
 
 def reservation_status_upsert(
@@ -79,7 +83,7 @@ def reservation_status_upsert(
     raw = countable_reservations(feeds)
 
     def prepare(origin: str, rows: DataFrame) -> DataFrame:
-        feed = typed_versions(rows, feeds)
+        feed = typed_versions(rows, feeds.read("stores"))
         quarantine(warehouse, f"{CURRENT_BOOKINGS}_{origin}", feed)
         return materialize(feed.rows)
 
@@ -89,10 +93,4 @@ def reservation_status_upsert(
 
     _, live = run_together(spark, [store_starting_point, lambda: prepare(LIVE, raw.where(is_live()))])
     bookings.upsert(live)
-    return bookings.current.read().select(
-        *BOOKING_KEY,
-        *"seq connected_id start_at store_code company pickup_flag".split(),
-        *STATUS_FLAGS,
-        "versions",
-        "status_changed",
-    )
+    return bookings.current.read()

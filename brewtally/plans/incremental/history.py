@@ -1,22 +1,23 @@
-"""The stored orders and reservations from which single days or customers are worked out again."""
+"""What has to be kept of orders and reservations to work out any one day again."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from brewtally.functions.times import day_of
+from brewtally.operators.columns import where_present
 from brewtally.operators.dedup import keep_first
-from brewtally.plans.tables.orders import ORDER_KEY, describe_orders, screen_orders
-from brewtally.plans.tables.profiles import STUDENT_ATTRIBUTES
+from brewtally.operators.stores import with_store_code
+from brewtally.plans.tables.orders import ORDER_KEY, screen_orders
 from brewtally.plans.tables.reservations import (
     countable_reservations,
     describe_reservations,
-    distinct_versions,
     screen_reservations,
 )
-from brewtally.session import run_together
+from brewtally.session import materialize, run_together
 from brewtally.sinks.sliced import SlicedTable, by_time
 from brewtally.sinks.warehouse import Warehouse
 from brewtally.sources import Feeds
@@ -25,7 +26,10 @@ from brewtally.sources.schemas import RESERVATION_HEADERS, is_live
 
 @dataclass(frozen=True)
 class Delivery:
-    """Valid order and reservation rows, typed but not yet deduplicated."""
+    """Valid, dated order and reservation rows, repeats included.
+
+    A reservation's many cells only serve to recognise its repeats, so their SHA-256 stands in.
+    """
 
     orders: DataFrame
     reservations: DataFrame
@@ -33,37 +37,42 @@ class Delivery:
     @classmethod
     def of(cls, feeds: Feeds, live: bool) -> Delivery:
         """Either the rows of the live tabs or those of the archive."""
-        wanted = is_live() if live else ~is_live()
+        wanted, stores = is_live() if live else ~is_live(), feeds.read("stores")
         orders = screen_orders(feeds.read("drink_orders").where(wanted)).accepted
-        reservations = screen_reservations(countable_reservations(feeds).where(wanted)).accepted
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*RESERVATION_HEADERS)), 256))
+        versions = screen_reservations(countable_reservations(feeds).where(wanted)).accepted
+        reservations = describe_reservations(versions.withColumn("digest", digest), stores)
         return cls(
-            orders.select("seq", *ORDER_KEY, "store", *STUDENT_ATTRIBUTES),
-            reservations.select("seq", *RESERVATION_HEADERS),
+            with_store_code(where_present(orders, "ordered_at"), stores).select(
+                "seq", *ORDER_KEY, "store_code"
+            ),
+            where_present(reservations, "start_at").select(
+                *"seq digest start_at store_code attendance planned_attendance cancell".split()
+            ),
         )
 
+    def read_once(self) -> Delivery:
+        steps = [lambda: materialize(self.orders), lambda: materialize(self.reservations)]
+        return Delivery(*run_together(self.orders.sparkSession, steps))
+
+    def days(self) -> DataFrame:
+        times = self.orders.select("ordered_at").union(self.reservations.select("start_at"))
+        return times.select(day_of("ordered_at").alias("date")).distinct()
+
 
 class ActivityHistory:
-    """Both feeds, sliced by time. Copies of a row share its day, so they meet in one slice."""
+    """Both feeds without repeats, sliced by time. Copies share their day, and so their slice."""
 
-    def __init__(self, warehouse: Warehouse, stores: DataFrame):
+    def __init__(self, warehouse: Warehouse):
         self._spark = spark = warehouse.spark
-        self._stores = stores
-        self._orders = SlicedTable(warehouse, "history/orders", by_time(spark, "ordered_at"))
-        self._reservations = SlicedTable(
-            warehouse, "history/reservations", by_time(spark, "event_date")
-        )
+        self.orders = SlicedTable(warehouse, "state/orders", by_time(spark, "ordered_at"))
+        self.reservations = SlicedTable(warehouse, "state/reservations", by_time(spark, "start_at"))
 
     def absorb(self, delivery: Delivery) -> None:
-        run_together(
-            self._spark,
-            [
-                lambda: self._orders.merge(delivery.orders, lambda it: keep_first(it, ORDER_KEY)),
-                lambda: self._reservations.merge(delivery.reservations, distinct_versions),
-            ],
-        )
-
-    def orders(self, slices: Sequence[str] | None = None) -> DataFrame:
-        return describe_orders(self._orders.read(slices), self._stores)
-
-    def reservations(self, slices: Sequence[str] | None = None) -> DataFrame:
-        return describe_reservations(self._reservations.read(slices), self._stores)
+        merges = [
+            lambda: self.orders.merge(delivery.orders, lambda it: keep_first(it, ORDER_KEY)),
+            lambda: self.reservations.merge(
+                delivery.reservations, lambda it: keep_first(it, ["digest"])
+            ),
+        ]
+        run_together(self._spark, merges)

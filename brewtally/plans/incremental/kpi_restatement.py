@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewtally.functions.times import day_of
-from brewtally.operators.columns import where_present
-from brewtally.operators.joins import align_measures
+from brewtally.operators.joins import align_measures, attach
 from brewtally.plans.incremental.history import ActivityHistory, Delivery
 from brewtally.plans.tables.kpis import DAY_KEY, attendance_per_day, visits_per_day
 from brewtally.policy import KPI_STORES
@@ -27,15 +26,7 @@ def daily_actuals(orders: DataFrame, reservations: DataFrame) -> DataFrame:
 
 def on_days(rows: DataFrame, time: str, days: DataFrame) -> DataFrame:
     """The rows whose time falls on one of the given `date` values."""
-    wanted = days.select(F.col("date").alias("_day"))
-    return rows.join(wanted, day_of(time) == F.col("_day"), "left_semi")
-
-
-def _days_of(delivery: Delivery) -> DataFrame:
-    days = delivery.orders.select(day_of("ordered_at").alias("date")).union(
-        delivery.reservations.select("event_date")
-    )
-    return materialize(where_present(days, "date").distinct())
+    return attach(rows.withColumn("date", day_of(time)), days, ["date"], "left_semi")
 
 
 def changed_figures(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -49,14 +40,13 @@ def changed_figures(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def restate(table: SlicedTable, history: ActivityHistory, delivery: Delivery) -> DataFrame:
     """Take in a delivery, work out its days again from the history, and return what changed."""
-    days, _ = run_together(
-        table.warehouse.spark, [lambda: _days_of(delivery), lambda: history.absorb(delivery)]
-    )
+    steps = [lambda: materialize(delivery.days()), lambda: history.absorb(delivery)]
+    days, _ = run_together(table.warehouse.spark, steps)
     slices = table.labels(days)
     old = table.read(slices)
     fresh = daily_actuals(
-        on_days(history.orders(slices), "ordered_at", days),
-        on_days(history.reservations(slices), "start_at", days),
+        on_days(history.orders.read(slices), "ordered_at", days),
+        on_days(history.reservations.read(slices), "start_at", days),
     )
     table.restate(days, fresh, slices)
     return changed_figures(old, table.read(slices))
@@ -70,9 +60,13 @@ def daily_kpi_restatement(
     The first run at a destination stores the archive's figures as the starting point.
     """
     feeds, warehouse = open_feeds(spark, source), Warehouse(spark, destination)
-    history = ActivityHistory(warehouse, feeds.read("stores"))
+    history = ActivityHistory(warehouse)
     table = SlicedTable(warehouse, DAILY_ACTUALS, by_time(spark, "date"))
-    if not table.exists():
-        history.absorb(Delivery.of(feeds, live=False))
-        table.replace(daily_actuals(history.orders(), history.reservations()))
-    return restate(table, history, Delivery.of(feeds, live=True))
+
+    def store_starting_point() -> None:
+        if not table.exists():
+            history.absorb(Delivery.of(feeds, live=False))
+            table.replace(daily_actuals(history.orders.read(), history.reservations.read()))
+
+    _, live = run_together(spark, [store_starting_point, Delivery.of(feeds, live=True).read_once])
+    return restate(table, history, live)

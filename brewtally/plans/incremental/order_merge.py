@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from brewtally.functions.numbers import or_zero
 from brewtally.operators.joins import attach, match_keys
-from brewtally.operators.sequences import arrival_block, number_rows
+from brewtally.operators.sequences import Blocks, arrival_block, crowded_keys, number_rows
 from brewtally.plans.ingest.csv_loads import decode_folder
 from brewtally.plans.tables.orders import ORDER_COLUMNS, ORDER_KEY, build_orders, clean_orders
 from brewtally.plans.tables.publishing import quarantine
@@ -38,7 +38,8 @@ def continue_visit_counts(added: DataFrame, stored: DataFrame) -> DataFrame:
     of_these_customers = attach(stored, added.select(*customer).distinct(), customer, "left_semi")
     counts = of_these_customers.groupBy(*customer).agg(F.max("visit_count").alias("_so_far"))
     block = F.struct("file_path", arrival_block("row_no"))
-    numbered = number_rows(added, customer, FILE_ORDER, block, "_added_no")
+    blocks = Blocks(block, crowded_keys(added, "connected_id"))
+    numbered = number_rows(added, customer, FILE_ORDER, blocks, "_added_no")
     visit_count = or_zero("_so_far") + F.col("_added_no")
     return attach(numbered, counts, customer).withColumn("visit_count", visit_count)
 

@@ -2,38 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewtally.operators.columns import where_present
-from brewtally.plans.incremental.history import ActivityHistory, Delivery
+from brewtally.operators.joins import attach, stack
+from brewtally.plans.tables.orders import clean_orders
 from brewtally.plans.tables.profiles import PROFILE_COLUMNS, build_profiles
+from brewtally.plans.tables.reservations import clean_reservations, countable_reservations
 from brewtally.policy import RUN_DATE, fiscal_year_start
-from brewtally.session import materialize, run_together
+from brewtally.session import materialize
 from brewtally.sinks.sliced import SlicedTable, by_key
 from brewtally.sinks.warehouse import Warehouse
-from brewtally.sources import Source, open_feeds
+from brewtally.sources import Feeds, Source, open_feeds
+from brewtally.sources.schemas import is_live
 
 
-def _customers_of(delivery: Delivery) -> DataFrame:
-    named = delivery.orders.select("connected_id").union(delivery.reservations.select("connected_id"))
-    return materialize(where_present(named, "connected_id").distinct())
+def _profiles_from(feeds: Feeds, pick: Callable[[DataFrame], DataFrame], since: date) -> DataFrame:
+    """The profiles that follow from some of the raw orders and reservations."""
+    stores = feeds.read("stores")
+    orders = clean_orders(pick(feeds.read("drink_orders")), stores).rows
+    reservations = clean_reservations(pick(countable_reservations(feeds)), stores).rows
+    return build_profiles(orders, reservations, stores, since)
 
 
-def update_profiles(
-    table: SlicedTable, history: ActivityHistory, delivery: Delivery, stores: DataFrame, since: date
-) -> None:
-    """Take in a delivery and build its customers' profiles again; other rows are not shuffled."""
-    customers, _ = run_together(
-        table.warehouse.spark, [lambda: _customers_of(delivery), lambda: history.absorb(delivery)]
-    )
-    orders, reservations = (
-        rows.join(customers, "connected_id", "left_semi")
-        for rows in (history.orders(), history.reservations())
+def customers_with_live_rows(feeds: Feeds) -> DataFrame:
+    live = (feeds.read(feed).where(is_live()) for feed in ("drink_orders", "reservations"))
+    return where_present(stack(it.select("connected_id") for it in live), "connected_id").distinct()
+
+
+def update_profiles(table: SlicedTable, feeds: Feeds, customers: DataFrame, since: date) -> None:
+    """Build these customers' profiles again, which inserts, updates or deletes them.
+
+    Copies of a row share its customer, so everyone else's rows are left out before cleaning.
+    """
+    fresh = _profiles_from(
+        feeds, lambda raw: attach(raw, customers, ["connected_id"], "left_semi"), since
     )
-    fresh = build_profiles(orders, reservations, stores, since)
     table.restate(customers, fresh, table.labels(customers))
 
 
@@ -61,12 +69,10 @@ def user_profile_upsert(
     Its first run stores the archive's profiles as the starting point.
     """
     feeds, warehouse = open_feeds(spark, source), Warehouse(spark, destination)
-    stores, since = feeds.read("stores"), fiscal_year_start(run_date)
-    history = ActivityHistory(warehouse, stores)
+    since = fiscal_year_start(run_date)
     table = SlicedTable(warehouse, f"current_profiles_{since.year}", by_key(spark, "connected_id"))
     if not table.exists():
-        history.absorb(Delivery.of(feeds, live=False))
-        table.replace(build_profiles(history.orders(), history.reservations(), stores, since))
+        table.replace(_profiles_from(feeds, lambda raw: raw.where(~is_live()), since))
     before = table.read()
-    update_profiles(table, history, Delivery.of(feeds, live=True), stores, since)
+    update_profiles(table, feeds, materialize(customers_with_live_rows(feeds)), since)
     return profile_changes(before, table.read())

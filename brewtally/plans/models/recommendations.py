@@ -17,7 +17,7 @@ from brewtally.functions.aggregates import row_count
 from brewtally.functions.flags import flag
 from brewtally.functions.numbers import or_zero
 from brewtally.operators.joins import attach
-from brewtally.operators.sequences import number_rows
+from brewtally.operators.sequences import Blocks, number_rows
 from brewtally.plans.reports.companies import company_contacts
 from brewtally.plans.tables.clean import CleanTables
 from brewtally.session import materialize
@@ -36,7 +36,8 @@ PRIOR_CONTACTS = 3
 
 def _tastes(history: DataFrame, groups: DataFrame) -> DataFrame:
     """(member_id, taste, met): how many companies of each group a member has met."""
-    return history.join(groups, "company").groupBy("member_id", "taste").agg(row_count("met"))
+    grouped = attach(history, groups, ["company"], "inner")
+    return grouped.groupBy("member_id", "taste").agg(row_count("met"))
 
 
 def _regroup(history: DataFrame, groups: DataFrame, count_self: bool) -> DataFrame:
@@ -81,7 +82,7 @@ def _shortlists(tastes: DataFrame, companies: DataFrame, picks: int) -> DataFram
     """
     charts = F.explode(F.array(F.array("taste"), F.array())).alias("chart")
     entries = companies.select("company", (-F.col("members")).alias("behind"), charts)
-    ranked = number_rows(entries, ["chart"], ["behind", "company"], F.col("behind"), "place")
+    ranked = number_rows(entries, ["chart"], ["behind", "company"], Blocks(F.col("behind")), "place")
     places = (
         tastes.select("member_id", "met", charts)
         .groupBy("member_id", "chart")
@@ -105,10 +106,9 @@ def recommend(history: DataFrame, picks: int = PICKS) -> DataFrame:
     )
     score = or_zero("met") * F.col("group_share") + PRIOR_CONTACTS * F.col("overall_share")
     best_first = Window.partitionBy("member_id").orderBy(F.desc("score"), "company")
+    unmet = _shortlists(tastes, companies, picks).join(history, history.columns, "left_anti")
     return (
-        _shortlists(tastes, companies, picks)
-        .join(history, ["member_id", "company"], "left_anti")
-        .join(shares, "company")
+        attach(unmet, shares, ["company"])
         .join(tastes, ["member_id", "taste"], "left")
         .withColumn("score", score)
         .withColumn("place", F.row_number().over(best_first))

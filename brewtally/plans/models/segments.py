@@ -67,7 +67,7 @@ def segment_customers(profiles: DataFrame, segments: int = SEGMENTS) -> DataFram
     by_activity = np.sum(model.clusterCenters(), axis=1).argsort().argsort().tolist()
     segment = F.lit(by_activity)[F.col("prediction")].cast("long").alias("segment")
     labels = model.transform(points).select(*BEHAVIOUR, segment)
-    return customers.join(labels, list(BEHAVIOUR)).select(*customers.columns, "segment")
+    return attach(customers, labels, BEHAVIOUR)
 
 
 def customer_segments(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewtally.functions.aggregates import row_count
-from brewtally.functions.times import DAY, time_cell
+from brewtally.functions.times import time_cell
 from brewtally.operators.columns import where_present
 from brewtally.operators.graphs import page_rank
 from brewtally.operators.joins import align_measures
-from brewtally.operators.sequences import previous_value
+from brewtally.operators.sequences import Blocks, previous_value
 from brewtally.plans.tables.clean import CleanTables
 from brewtally.policy import GUEST_CARD
 from brewtally.session import materialize
 from brewtally.sources import Source
 
 
-def moves_between_stores(orders: DataFrame) -> DataFrame:
+def moves_between_stores(orders: DataFrame, crowded: Column) -> DataFrame:
     """(source, target, weight): how often a customer's next order was at another store."""
     personal = where_present(orders, "ordered_at", "store_code").where(
         F.col("connected_id") != GUEST_CARD
@@ -26,15 +26,14 @@ def moves_between_stores(orders: DataFrame) -> DataFrame:
         personal.select("connected_id", "ordered_at", "seq", F.col("store_code").alias("target")),
         keys=["connected_id"],
         order=["ordered_at", "seq"],
-        block=time_cell("ordered_at", DAY),
+        blocks=Blocks(time_cell("ordered_at"), crowded),
         value="target",
         name="source",
     )
     return steps.where("source != target").groupBy("source", "target").agg(row_count("weight"))
 
 
-def rank_hubs(orders: DataFrame) -> DataFrame:
-    moves = materialize(moves_between_stores(orders))
+def rank_hubs(moves: DataFrame) -> DataFrame:
     figures = [
         moves.selectExpr("target AS store_code", "weight AS moves_in"),
         moves.selectExpr("source AS store_code", "weight AS moves_out"),
@@ -45,4 +44,5 @@ def rank_hubs(orders: DataFrame) -> DataFrame:
 
 def store_flow_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Rank stores by the long-run share of customers who move to them from other stores."""
-    return rank_hubs(CleanTables(spark, source).orders)
+    tables = CleanTables(spark, source)
+    return rank_hubs(materialize(moves_between_stores(tables.orders, tables.crowded_customers())))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewtally.functions.answers import answer_to
-from brewtally.functions.times import DAY, parse_time, time_cell
+from brewtally.functions.times import parse_time, time_cell
 from brewtally.operators.columns import where_present
-from brewtally.operators.sequences import number_rows
+from brewtally.operators.sequences import Blocks, crowded_keys, number_rows
 from brewtally.plans.tables.clean import CleanTables
 from brewtally.plans.tables.forms import answered_ids, form_questions
 from brewtally.plans.tables.shift_reports import SHIFT_REPORT_COLUMNS
@@ -84,7 +84,7 @@ def write_store_sheets(reports: DataFrame, folder: str, after: datetime | None =
         submitted_after(reports, after),
         keys=["store_code"],
         order=["submitted_at", "response_id"],
-        block=time_cell("submitted_at", DAY),
+        blocks=Blocks(time_cell("submitted_at"), crowded_keys(reports, "store_code")),
         name="row_no",
     )
     write_sheets(

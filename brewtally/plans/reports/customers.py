@@ -20,7 +20,7 @@ from brewtally.functions.times import (
 from brewtally.operators.columns import where_present
 from brewtally.operators.joins import align_measures, attach, stack
 from brewtally.operators.quantiles import median, with_running_counts
-from brewtally.operators.sequences import previous_value
+from brewtally.operators.sequences import Blocks, previous_value
 from brewtally.plans.reports.store_traffic import customer_days
 from brewtally.plans.tables.clean import CleanTables
 from brewtally.plans.tables.profiles import profiles_on
@@ -121,7 +121,7 @@ def funnel(orders: DataFrame, bookings: DataFrame) -> DataFrame:
     attended_event = F.when(attended, F.col("event_id"))
     wait = F.datediff(day_of("start_at"), day_of("first_at"))
     progress = (
-        bookings.join(visitors.select("connected_id", "first_at"), "connected_id")
+        attach(bookings, visitors.select("connected_id", "first_at"), ["connected_id"], "inner")
         .where("start_at > first_at")
         .groupBy("connected_id")
         .agg(
@@ -157,7 +157,7 @@ def visit_to_attendance_funnel(spark: SparkSession, source: Source) -> DataFrame
 
 
 def credit_last_visit(
-    orders: DataFrame, bookings: DataFrame, within_days: int = ATTRIBUTION_DAYS
+    orders: DataFrame, bookings: DataFrame, crowded: Column, within_days: int = ATTRIBUTION_DAYS
 ) -> DataFrame:
     """An as-of join: visits and bookings share one timeline per customer, and no pairs are formed.
 
@@ -165,32 +165,30 @@ def credit_last_visit(
     """
     booking_columns = ["event_id", "member_id", "connected_id", "booked_at", "session_store_code"]
     made = with_booking_time(bookings).withColumnRenamed("store_code", "session_store_code")
-    events = materialize(
-        stack(
-            [
-                made.selectExpr(*booking_columns, "booked_at AS at", "true AS is_booking", "seq"),
-                where_present(orders, "connected_id", "store_code", "ordered_at").selectExpr(
-                    "connected_id",
-                    "ordered_at AS at",
-                    "false AS is_booking",
-                    "seq",
-                    "struct(ordered_at, store_code) AS visit",
-                ),
-            ]
-        )
-    )
-    on_timeline = F.expr("connected_id IS NOT NULL AND at IS NOT NULL")
+    on_timeline = F.expr("connected_id IS NOT NULL AND booked_at IS NOT NULL")
+    events = [
+        made.where(on_timeline).selectExpr(
+            *booking_columns, "booked_at AS at", "true AS is_booking", "seq"
+        ),
+        where_present(orders, "connected_id", "store_code", "ordered_at").selectExpr(
+            "connected_id",
+            "ordered_at AS at",
+            "false AS is_booking",
+            "seq",
+            "struct(ordered_at, store_code) AS visit",
+        ),
+    ]
     timeline = previous_value(
-        events.where(on_timeline),
+        stack(events),
         keys=["connected_id"],
         order=["at", "is_booking", "seq"],
-        block=time_cell("at", DAY),
+        blocks=Blocks(time_cell("at"), crowded),
         value="visit",
         name="last_visit",
     )
     wait = seconds_between("last_visit.ordered_at", "booked_at")
     is_recent = wait <= within_days * DAY
-    return stack([timeline.where("is_booking"), events.where(~on_timeline)]).select(
+    return stack([timeline.where("is_booking"), made.where(~on_timeline)]).select(
         *booking_columns,
         F.when(is_recent, F.col("last_visit.ordered_at")).alias("visit_at"),
         F.when(is_recent, F.col("last_visit.store_code")).alias("visit_store_code"),
@@ -201,7 +199,8 @@ def credit_last_visit(
 def booking_visit_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Credit each booking to the customer's last store visit in the week before it was made."""
     tables = CleanTables(spark, source)
-    return credit_last_visit(tables.orders, tables.bookings)
+    crowded = tables.crowded_customers() | tables.crowded_customers("reservations")
+    return credit_last_visit(tables.orders, tables.bookings, crowded)
 
 
 def lapsed(orders: DataFrame, bookings: DataFrame, run_date: date) -> DataFrame:

@@ -10,14 +10,14 @@ from brewtally.plans.refresh.preview import HEAD_LENGTH
 from brewtally.plans.steps.files import answers_per_question
 from brewtally.plans.tables import forms
 from brewtally.plans.tables.clean import CleanTables
-from brewtally.plans.tables.orders import ORDER_KEY, screen_orders, with_visit_count
+from brewtally.plans.tables.orders import ORDER_KEY, build_orders, screen_orders
 from brewtally.plans.tables.reservations import BOOKING_KEY, latest_versions
 from brewtally.sources import Source, open_feeds
 
 
 def sequence_number(spark: SparkSession, source: Source) -> DataFrame:
     """Number each customer's orders at all stores in order of arrival."""
-    numbered = with_visit_count(CleanTables(spark, source).orders)
+    numbered = build_orders(open_feeds(spark, source)).rows
     return numbered.select("seq", "connected_id", "visit_count")
 
 

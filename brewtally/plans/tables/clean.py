@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from brewtally.operators.dedup import keep_last
+from brewtally.operators.sequences import crowded_keys
 from brewtally.plans.tables.brochures import build_brochures
 from brewtally.plans.tables.goals import build_monthly_goals, clean_daily_goals
 from brewtally.plans.tables.orders import clean_orders
@@ -29,6 +30,10 @@ class CleanTables:
     def __init__(self, spark: SparkSession, source: Source):
         self.feeds = open_feeds(spark, source)
 
+    def crowded_customers(self, feed: str = "drink_orders") -> Column:
+        """The condition for customers with too many rows in a feed to sort them in one task."""
+        return crowded_keys(self.feeds.read(feed), "connected_id")
+
     @cached_property
     def stores(self) -> DataFrame:
         return self.feeds.read("stores")

@@ -13,6 +13,7 @@ from brewtally.functions.times import local_time, parse_instant
 from brewtally.operators.columns import where_present
 from brewtally.operators.dedup import keep_first
 from brewtally.operators.sequences import up_to_here
+from brewtally.operators.validation import evaluate_once
 from brewtally.session import collect_bounded
 from brewtally.sources import Source, open_feeds
 
@@ -70,11 +71,15 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return without_refetches(responses).withColumn("submitted_at", submitted_at)
 
 
+def _first_entry_per_question() -> Column:
+    ids = F.col("answers.question_id")
+    return F.filter("answers", lambda it, at: F.array_position(ids, it["question_id"]) == at + 1)
+
+
 def first_entries(responses: DataFrame) -> DataFrame:
     """One row per response and question, from the response's first entry for that question."""
-    ids = F.col("answers.question_id")
-    firsts = F.filter("answers", lambda it, at: F.array_position(ids, it["question_id"]) == at + 1)
-    entries = distinct_responses(responses).select("response_id", "submitted_at", F.inline(firsts))
+    each_entry = F.inline(_first_entry_per_question())
+    entries = distinct_responses(responses).select("response_id", "submitted_at", each_entry)
     return entries.withColumns(
         {
             "answer": first_text("text_answers"),
@@ -106,13 +111,14 @@ def column_names(listed: DataFrame) -> dict[str, str]:
 
 def answers_as_columns(responses: DataFrame, names: dict[str, str]) -> DataFrame:
     """One row per response and one column per question id in `names`; no pivot is needed."""
-    ids = F.lit(list(names)).cast("array<string>")
-    picked = F.transform(ids, lambda question_id: answer_to(question_id))
-    rows = distinct_responses(responses).select("response_id", "submitted_at", picked.alias("it"))
-    cells = (f"it[{place}]" for place in range(len(names)))
-    return rows.selectExpr("response_id", "submitted_at", *cells).toDF(
-        "response_id", "submitted_at", *names.values()
+    pairs = F.transform(
+        _first_entry_per_question(),
+        lambda it: F.struct(it["question_id"], first_text(it["text_answers"])),
     )
+    rows = evaluate_once(distinct_responses(responses), {"by_id": F.map_from_entries(pairs)})
+    by_id = F.col("by_id")
+    cells = (by_id[question_id].alias(name) for question_id, name in names.items())
+    return rows.select("response_id", "submitted_at", *cells)
 
 
 def form_question_sections(spark: SparkSession, source: Source) -> DataFrame:

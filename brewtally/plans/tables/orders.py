@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brewtally.functions.text import replace_in_turn, visit_id
 from brewtally.functions.times import day_of, parse_time
 from brewtally.operators.dedup import keep_first
-from brewtally.operators.sequences import arrival_block, number_rows
+from brewtally.operators.joins import stack
+from brewtally.operators.sequences import Blocks, arrival_block, crowded_keys, number_rows
 from brewtally.operators.stores import with_store_code
 from brewtally.operators.validation import Rule, Screening
 from brewtally.plans.tables.publishing import CleanFeed, stage_feed
@@ -54,15 +55,32 @@ def clean_orders(raw: DataFrame, stores: DataFrame, arrival: Sequence[str] = ("s
     return CleanFeed(orders, screening, looks_up_stores=True)
 
 
-def with_visit_count(orders: DataFrame) -> DataFrame:
-    """Number each customer's orders in order of arrival, across all stores."""
-    return number_rows(orders, ["connected_id"], ["seq"], arrival_block(), "visit_count")
+def number_first_copies(accepted: DataFrame, crowded: Column) -> DataFrame:
+    """The first copy of each order, with `visit_count`: its place among the customer's arrivals.
+
+    An ordinary customer's rows are shuffled once, for both steps. Those of `crowded` customers
+    are spread by order to find the first copies, and then by block to number them.
+    """
+    ordinary = accepted.where(~crowded).repartition("connected_id")
+    return stack(
+        number_rows(
+            keep_first(rows, ORDER_KEY),
+            keys=["connected_id"],
+            order=["seq"],
+            blocks=Blocks(arrival_block(), crowded=F.lit(cut_up)),
+            name="visit_count",
+        )
+        for rows, cut_up in [(ordinary, False), (accepted.where(crowded), True)]
+    )
 
 
 def build_orders(feeds: Feeds) -> CleanFeed:
     """The clean, numbered orders of all stores in their published layout."""
-    feed = clean_orders(feeds.read("drink_orders"), feeds.read("stores"))
-    return replace(feed, rows=with_visit_count(feed.rows).select("seq", *ORDER_COLUMNS))
+    raw = feeds.read("drink_orders")
+    screening = screen_orders(raw)
+    numbered = number_first_copies(screening.accepted, crowded_keys(raw, "connected_id"))
+    orders = describe_orders(numbered, feeds.read("stores")).select("seq", *ORDER_COLUMNS)
+    return CleanFeed(orders, screening, looks_up_stores=True)
 
 
 def publish_orders(warehouse: Warehouse, feed: CleanFeed, strict: bool = False) -> DataFrame:

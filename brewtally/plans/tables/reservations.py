@@ -46,8 +46,9 @@ PRIORITY_SESSION = "注力している"
 
 def drop_excluded(raw: DataFrame, excluded: DataFrame) -> DataFrame:
     """Remove the live rows of sessions that must not count. Archived rows are final and stay."""
-    listed = excluded.select(F.col("event_id").alias("_excluded"))
-    return raw.join(listed, is_live() & (F.col("event_id") == F.col("_excluded")), "left_anti")
+    live_session = raw.withColumn("_live_id", F.when(is_live(), F.col("event_id")))
+    listed = excluded.selectExpr("event_id AS _live_id")
+    return attach(live_session, listed, ["_live_id"], "left_anti").drop("_live_id")
 
 
 def countable_reservations(feeds: Feeds) -> DataFrame:

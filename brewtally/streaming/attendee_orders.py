@@ -27,7 +27,7 @@ ATTENDEE_ORDERS = "attendee_orders"
 SECONDS_BEFORE_START = HOUR
 SECONDS_AFTER_START = 2 * HOUR
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -55,15 +55,24 @@ def match_attendees(reservations: DataFrame, orders: DataFrame) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started inside keep their state in RocksDB, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Defaults for a query started inside: state in RocksDB, one store per core.
+
+    A query copies the settings when it starts, and anything that the session sets itself wins.
+    """
+    defaults = {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def stream_attendee_orders(

@@ -34,17 +34,16 @@ def stream_daily_kpis(
     view_state = SlicedTable(warehouse, f"state/{STREAMED_KPIS}_views", by_time(spark, "date"))
     output = SlicedTable(warehouse, STREAMED_KPIS, by_time(spark, "date"))
 
-    def apply_batch(raw: DataFrame, batch: int) -> None:
-        raw_orders = raw.where("is_order").select("seq", "store", *ORDER_KEY)
-        orders = where_present(screen_orders(raw_orders).accepted, "ordered_at")
-        views = views_per_day(clean_views(raw.where("NOT is_order")).rows)
-        days = orders.select(day_of("ordered_at").alias("date")).union(views.select("date"))
+    def apply_batch(rows: DataFrame, batch: int) -> None:
+        rows = materialize(rows)
+        orders = rows.where("order_id IS NOT NULL").select("seq", "store", *ORDER_KEY)
+        views = views_per_day(rows.where("order_id IS NULL"))
         order_slices, view_slices, days = run_together(
             spark,
             [
                 lambda: order_state.absorb(orders, batch),
                 lambda: view_state.merge(views, lambda it: align_measures([it], DAY_KEY), batch),
-                lambda: materialize(days.distinct()),
+                lambda: materialize(rows.select("date").distinct()),
             ],
         )
         slices = sorted({*order_slices, *view_slices})
@@ -54,13 +53,11 @@ def stream_daily_kpis(
         ]
         output.restate(days, align_measures(figures, DAY_KEY).where(KPI_STORES.covers()), slices)
 
+    valid_orders = screen_orders(feeds.stream("drink_orders", pace.files_per_batch)).accepted
+    valid_views = clean_views(feeds.stream("video_views", pace.files_per_batch)).rows
     arriving = [
-        feeds.stream("drink_orders", pace.files_per_batch).selectExpr(
-            "true AS is_order", "seq", "store", *ORDER_KEY
-        ),
-        feeds.stream("video_views", pace.files_per_batch).selectExpr(
-            "false AS is_order", "seq", "store", "view_date", "viewing", "store_code", "video"
-        ),
+        valid_orders.select(day_of("ordered_at").alias("date"), "seq", "store", *ORDER_KEY),
+        valid_views.select(*DAY_KEY, "viewing"),
     ]
-    run_stream(stack(arriving), apply_batch, warehouse, STREAMED_KPIS, pace)
+    run_stream(where_present(stack(arriving), "date"), apply_batch, warehouse, STREAMED_KPIS, pace)
     return output.read()

@@ -72,18 +72,15 @@ def regroup_around(arrived: DataFrame, orders: SlicedTable, stays: SlicedTable)
         )
     )
     not_yet_ended = _slices_between(stays, spans.selectExpr("low AS ended_at"), open_ended=True)
-    outdated = materialize(
-        stays.read(not_yet_ended)
-        .join(spans, "connected_id")
-        .where("ended_at >= low AND started_at <= high")
-    )
+    their_stays = attach(stays.read(not_yet_ended), spans, ["connected_id"], "inner")
+    outdated = materialize(their_stays.where("ended_at >= low AND started_at <= high"))
     widened = outdated.groupBy(*_GUEST_AT_STORE).agg(
         F.min("started_at").alias("lower"), F.max("ended_at").alias("higher")
     )
     ends = spans.selectExpr("explode(array(low, high)) AS ordered_at").union(
         outdated.selectExpr("explode(array(started_at, ended_at))")
     )
-    theirs = orders.read(_slices_between(orders, ends)).join(spans, "connected_id")
+    theirs = attach(orders.read(_slices_between(orders, ends)), spans, ["connected_id"], "inner")
     nearby = attach(theirs, widened, _GUEST_AT_STORE).where(
         "ordered_at BETWEEN least(low, lower) AND greatest(high, higher)"
     )

@@ -38,7 +38,8 @@ def by_key(events):
 
 
 def blocks_of(width):
-    return F.floor(F.col("position") / width)
+    """Two of the keys are cut up, and the others are not."""
+    return sequences.Blocks(F.floor(F.col("position") / width), F.col("key").isin("a", "b"))
 
 
 @pytest.mark.parametrize("width", BLOCK_WIDTHS)
@@ -73,6 +74,15 @@ def test_runs_are_joined_across_blocks(spark, events, width):
     assert_rows(found, "key run_start value run_no run_length next_start", expected)
 
 
+def test_crowded_keys_are_found_null_included(spark):
+    rows = spark.range(900_000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    probes = frame(spark, "key long", [(7,), (4,), (None,)])
+    verdicts = probes.withColumn("crowded", sequences.crowded_keys(rows, "key"))
+    assert_rows(verdicts, "", [(7, True), (4, False), (None, True)])
+    verdicts = probes.withColumn("crowded", sequences.crowded_keys(rows.dropna(), "key"))
+    assert_rows(verdicts, "", [(7, True), (4, False), (None, False)])
+
+
 def test_dedup_keeps_whole_rows_and_treats_null_keys_as_equal(spark):
     rows = frame(spark, "key string, seq long, value long", [(None, 2, 5), (None, 1, None), ("a", 3, 1)])
     assert_rows(keep_first(rows, ["key"]), "", [(None, 1, None), ("a", 3, 1)])
