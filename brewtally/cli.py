@@ -134,7 +134,9 @@ def _list_jobs(_args: argparse.Namespace) -> int:
 
 def _locate(args: argparse.Namespace) -> int:
     warehouse = Warehouse(build_session(), args.destination)
-    print(*warehouse.folders(warehouse.contents(args.table)), sep="\n")
+    current = warehouse.folders(warehouse.contents(args.table))
+    for folder in warehouse.stale_folders(args.table) if args.stale else current:
+        print(folder)
     return 0
 
 
@@ -148,24 +150,47 @@ def _parser() -> argparse.ArgumentParser:
         for positional in positionals:
             sub.add_argument(positional)
         if "source" in positionals:
-            repeatable(sub, "--header", "read exports that spell a header their own way", "USUAL=OWN", type=_pair)
+            repeatable(
+                sub,
+                "--header",
+                "read exports that spell a header their own way",
+                "USUAL=OWN",
+                type=_pair,
+            )
         return sub
 
-    def repeatable(sub: argparse.ArgumentParser, flag: str, summary: str, shape: str, **more) -> None:
+    def repeatable(
+        sub: argparse.ArgumentParser, flag: str, summary: str, shape: str, **more
+    ) -> None:
         sub.add_argument(flag, action="append", default=[], help=summary, metavar=shape, **more)
 
-    refresh = command("refresh", _refresh, "rebuild and publish all tables", "source", "destination")
-    preview = command("preview", _preview, "build all tables, publish none", "source", "destination")
+    refresh = command(
+        "refresh", _refresh, "rebuild and publish all tables", "source", "destination"
+    )
+    preview = command(
+        "preview", _preview, "build all tables, publish none", "source", "destination"
+    )
     for sub in (refresh, preview):
-        sub.add_argument("--run-date", type=date.fromisoformat, default=_today(), help="default: today")
+        sub.add_argument(
+            "--run-date", type=date.fromisoformat, default=_today(), help="default: today"
+        )
     refresh.add_argument("--run-id", help="name the run, so that it can be resumed")
     refresh.add_argument("--strict", action="store_true", help="fail a table on any rejected row")
     refresh.add_argument("--publish-sessions", action="store_true", help="publish sessions as well")
-    refresh.add_argument("--sheets-after", type=datetime.fromisoformat, help="export later reports only")
+    refresh.add_argument(
+        "--sheets-after", type=datetime.fromisoformat, help="export later reports only"
+    )
     repeatable(refresh, "--only", "build just this output", "TABLE", choices=ALL_OUTPUTS)
     repeatable(refresh, "--without", "treat this feed as down", "FEED", choices=FEED_SCHEMAS)
 
-    command("close", _close, "check a period of yyyymm months", "destination", "first_month", "last_month")
+    command(
+        "close",
+        _close,
+        "check a period of yyyymm months",
+        "destination",
+        "first_month",
+        "last_month",
+    )
 
     run = command("run", _run, "run one job and show its first rows", "job", "source")
     run.add_argument("--destination", help="where to publish; default: a scratch folder")
@@ -175,7 +200,8 @@ def _parser() -> argparse.ArgumentParser:
     repeatable(run, "--set", "give a parameter of the job", "NAME=VALUE", type=_pair)
 
     command("jobs", _list_jobs, "list the jobs")
-    command("locate", _locate, "print a table's Parquet folders", "destination", "table")
+    locate = command("locate", _locate, "print a table's Parquet folders", "destination", "table")
+    locate.add_argument("--stale", action="store_true", help="print those it no longer uses")
     return parser
 
 

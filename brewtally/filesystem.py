@@ -18,14 +18,16 @@ class Folder:
     """A folder on local disk, HDFS or an object store. Only metadata passes through this class."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._gateway = spark.sparkContext._gateway
-        self._as_path = self._hadoop.Path
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._as_path = self._hadoop_class("Path")
         root = self._as_path(str(path))
         self._files = root.getFileSystem(self._settings)
         self.uri = self._files.makeQualified(root).toString().rstrip("/")
 
+    def _hadoop_class(self, name: str):
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
+
     def __truediv__(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
@@ -62,13 +64,23 @@ class Folder:
 
     def move(self, name: str, new_name: str, replace: bool = False) -> None:
         """Rename a file within the folder, over an existing one only if `replace` is set."""
-        target = self._path(new_name)
-        self._files.mkdirs(target.getParent())
-        modes = self._hadoop.Options.Rename
-        options = self._gateway.new_array(modes, 1)
-        options[0] = modes.OVERWRITE if replace else modes.NONE
-        context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._settings)
-        context.rename(self._path(name), target, options)
+        source, target = self._path(name), self._path(new_name)
+        is_taken = self._files.exists(target)
+        if is_taken and not replace:
+            raise FileExistsError(self / new_name)
+        if is_taken:
+            self._rename_over(source, target)
+        elif not (self._files.mkdirs(target.getParent()) and self._files.rename(source, target)):
+            raise OSError(f"could not rename {self / name} to {new_name}")
+
+    def _rename_over(self, source, target) -> None:
+        """A plain rename, which is quicker, refuses a target that exists."""
+        modes = self._hadoop_class("Options$Rename")
+        overwrite = self._gateway.new_array(modes, 1)
+        overwrite[0] = modes.OVERWRITE
+        contexts = self._hadoop_class("FileContext")
+        context = contexts.getFileContext(self._files.getUri(), self._settings)
+        context.rename(source, target, overwrite)
 
     def new_subfolder(self, prefix: str) -> OwnFolder:
         return OwnFolder(self, prefix)

@@ -25,7 +25,9 @@ DIRECT_SOLVE_NODES = 500
 def _hang_greater_neighbours(links: DataFrame) -> DataFrame:
     """Each node hands its greater neighbours on to its smallest one."""
     smallest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
-    return attach(links, smallest, ["root"]).select("node", F.coalesce("smallest", "root").alias("root"))
+    return attach(links, smallest, ["root"]).select(
+        "node", F.coalesce("smallest", "root").alias("root")
+    )
 
 
 def _hang_smaller_neighbours(links: DataFrame) -> DataFrame:
@@ -88,10 +90,14 @@ def _iterate_ranks(nodes: DataFrame, shares: DataFrame, damping: float, count: i
     ranks = materialize(nodes.withColumn("rank", F.lit(1 / count)))
     while True:
         passed = shares.join(ranks, F.col("source") == F.col("node")).select(
-            F.col("target").alias("node"), (damping * F.col("share") * F.col("rank")).alias("inflow")
+            F.col("target").alias("node"), (
+                damping * F.col("share") * F.col("rank")
+            ).alias("inflow")
         )
         step = materialize(
-            stack([passed, ranks]).groupBy("node").agg(total("inflow").alias("inflow"), F.max("rank").alias("old"))
+            stack([passed, ranks]).groupBy("node").agg(
+                total("inflow").alias("inflow"), F.max("rank").alias("old")
+            )
         )
         rank = F.col("inflow") + (1 - step.agg(F.sum("inflow")).first()[0]) / count
         ranks = step.select("node", rank.alias("rank"))
@@ -109,7 +115,9 @@ def page_rank(
     """
     nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = attach(edges, outflow, ["source"]).selectExpr("source", "target", "weight / outflow AS share")
+    shares = attach(edges, outflow, ["source"]).selectExpr(
+        "source", "target", "weight / outflow AS share"
+    )
     count = nodes.count()
     if count == 0:
         return nodes.withColumn("rank", F.lit(0.0))

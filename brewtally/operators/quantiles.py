@@ -48,7 +48,7 @@ def array_median(values: Column) -> Column:
 
 
 def rank_from_top(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add 1 plus the number of the key's rows with a greater value, sorting only distinct values."""
+    """Rank each key's rows, greatest value first, with ties. Only a histogram is sorted."""
     histogram = rows.groupBy(*keys, value).agg(row_count("_ties"))
     rank = F.col("counted_in_all") - F.col("counted_so_far") + 1
     ranks = with_running_counts(histogram, keys, value, "_ties")

@@ -1 +1 @@
-"""The batch jobs. A job takes a session and a source folder; what it is made of takes DataFrames."""
+"""The batch jobs. A job takes a session and a source folder; its parts take DataFrames."""

@@ -49,7 +49,9 @@ def _mark_widespread(sketches: DataFrame, threshold: float) -> DataFrame:
     place = F.row_number().over(company.orderBy(F.desc("spread"), "member_id"))
     return (
         attach(sketches, spread, ["member_id"])
-        .withColumn("set_aside", F.floor(F.ceil(F.count("member_id").over(company) * threshold) / 2))
+        .withColumn(
+            "set_aside", F.floor(F.ceil(F.count("member_id").over(company) * threshold) / 2)
+        )
         .withColumn("is_widespread", place <= F.col("set_aside"))
     )
 
@@ -97,7 +99,9 @@ def similar_audiences(
         "company_b",
         F.col("a.audience").alias("audience_a"),
         F.col("b.audience").alias("audience_b"),
-        _similarity(F.size(F.array_intersect("members_a", "members_b"))).alias("similarity_estimate"),
+        _similarity(
+            F.size(F.array_intersect("members_a", "members_b"))
+        ).alias("similarity_estimate"),
     )
     return estimated.where(F.col("similarity_estimate") >= threshold)
 

@@ -79,7 +79,9 @@ def frequent_keys(orders: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame
         where_present(orders, "connected_id")
         .groupBy("store_code")
         .agg(top.alias("top"), row_count("store_orders"))
-        .select("store_code", F.inline("top").alias("connected_id", "orders_estimate"), "store_orders")
+        .select(
+            "store_code", F.inline("top").alias("connected_id", "orders_estimate"), "store_orders"
+        )
         .where(F.col("orders_estimate") >= share * F.col("store_orders"))
     )
 

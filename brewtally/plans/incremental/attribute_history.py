@@ -42,7 +42,7 @@ def attribute_versions(orders: DataFrame, crowded: Column) -> DataFrame:
 def customer_attribute_history(
     spark: SparkSession, source: Source, destination: str | None = None
 ) -> DataFrame:
-    """Publish every version of each customer's attributes, where the profile keeps only the last."""
+    """Publish every version of each customer's attributes; a profile keeps only the last."""
     tables = CleanTables(spark, source)
     versions = attribute_versions(tables.orders, tables.crowded_customers())
     return Warehouse(spark, destination).overwrite(ATTRIBUTE_HISTORY, versions)

@@ -91,6 +91,8 @@ def reservation_status_upsert(
         if not bookings.current.exists():
             bookings.upsert(prepare(ARCHIVE, raw.where(~is_live())))
 
-    _, live = run_together(spark, [store_starting_point, lambda: prepare(LIVE, raw.where(is_live()))])
+    _, live = run_together(
+        spark, [store_starting_point, lambda: prepare(LIVE, raw.where(is_live()))]
+    )
     bookings.upsert(live)
     return bookings.current.read()

@@ -73,7 +73,9 @@ def order_file_merge(
     def store_starting_point() -> None:
         if not warehouse.exists(MERGED_ORDERS):
             no_file = F.lit(None).cast("string").alias("file_path")
-            warehouse.overwrite(MERGED_ORDERS, build_orders(feeds).rows.select(*ORDER_COLUMNS, no_file))
+            warehouse.overwrite(
+                MERGED_ORDERS, build_orders(feeds).rows.select(*ORDER_COLUMNS, no_file)
+            )
 
     _, delivered = run_together(
         spark, [store_starting_point, lambda: read_delivered_orders(feeds, warehouse)]

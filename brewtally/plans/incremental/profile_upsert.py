@@ -46,7 +46,7 @@ def update_profiles(table: SlicedTable, feeds: Feeds, customers: DataFrame, sinc
 
 
 def profile_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Every profile of either table with its kind of `change`; a deleted one shows its old values."""
+    """Every profile of either table with its `change`; a deleted one shows its old values."""
     profile = F.struct(*PROFILE_COLUMNS)
     old = before.select("connected_id", profile.alias("old"))
     new = after.select("connected_id", profile.alias("new"))

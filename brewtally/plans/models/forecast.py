@@ -42,7 +42,9 @@ def _chain_level(past: DataFrame, weeks: int) -> Column:
     """
     weekly = past.groupBy("weeks_ago").agg(F.sum("visit_du").alias("visitors"))
     ago, visitors = F.col("weeks_ago"), F.col("visitors")
-    year_before = Window.partitionBy(ago % YEAR_WEEKS).orderBy(ago).rangeBetween(YEAR_WEEKS, YEAR_WEEKS)
+    year_before = (
+        Window.partitionBy(ago % YEAR_WEEKS).orderBy(ago).rangeBetween(YEAR_WEEKS, YEAR_WEEKS)
+    )
     grown = weekly.withColumn("growth", ratio(visitors, F.max(visitors).over(year_before)))
     last_year = F.avg(F.when(ago.between(YEAR_WEEKS - weeks + 1, YEAR_WEEKS), visitors))
     growth = F.median(F.when(ago <= GROWTH_WEEKS, F.col("growth")))
@@ -59,9 +61,13 @@ def _store_profiles(past: DataFrame) -> DataFrame:
         total("visit_du", where=ago <= BASELINE_WEEKS).alias("baseline"),
     )
     store, weekday = Window.partitionBy("store_code"), Window.partitionBy("weekday")
-    chain = sums.agg(F.struct(F.sum("year").alias("year"), F.sum("recent").alias("recent"))).scalar()
+    chain = sums.agg(
+        F.struct(F.sum("year").alias("year"), F.sum("recent").alias("recent"))
+    ).scalar()
     chain_pattern = ratio(F.sum("year").over(weekday), "chain.year")
-    pattern = (F.col("year") + PRIOR_VISITORS * chain_pattern) / (F.sum("year").over(store) + PRIOR_VISITORS)
+    pattern = (F.col("year") + PRIOR_VISITORS * chain_pattern) / (
+        F.sum("year").over(store) + PRIOR_VISITORS
+    )
     return sums.withColumn("chain", chain).select(
         "store_code",
         "weekday",

@@ -70,7 +70,9 @@ def taste_groups(history: DataFrame) -> DataFrame:
     groups = _regroup(history, seeds.selectExpr("company", "company AS taste"), count_self=True)
     for _ in range(REGROUPINGS):
         groups = _regroup(history, groups, count_self=False)
-    return companies.join(groups, "company", "left").withColumn("taste", F.coalesce("taste", "company"))
+    return companies.join(groups, "company", "left").withColumn(
+        "taste", F.coalesce("taste", "company")
+    )
 
 
 def _shortlists(tastes: DataFrame, companies: DataFrame, picks: int) -> DataFrame:
@@ -82,7 +84,9 @@ def _shortlists(tastes: DataFrame, companies: DataFrame, picks: int) -> DataFram
     """
     charts = F.explode(F.array(F.array("taste"), F.array())).alias("chart")
     entries = companies.select("company", (-F.col("members")).alias("behind"), charts)
-    ranked = number_rows(entries, ["chart"], ["behind", "company"], Blocks(F.col("behind")), "place")
+    ranked = number_rows(
+        entries, ["chart"], ["behind", "company"], Blocks(F.col("behind")), "place"
+    )
     places = (
         tastes.select("member_id", "met", charts)
         .groupBy("member_id", "chart")

@@ -23,7 +23,7 @@ YEAR_DAYS = 364
 
 
 def customer_snapshots(orders: DataFrame, cut_offs: list[date], horizon: int) -> DataFrame:
-    """Each customer as known before each cut-off, and whether they `returned` within the horizon."""
+    """Each customer as known before each cut-off, and whether they `returned` soon after it."""
     days = where_present(orders, "connected_id", "ordered_at").select(
         "connected_id", day_of("ordered_at").alias("date")
     )
@@ -67,7 +67,9 @@ def predict_returns(orders: DataFrame, cut_off: date, horizon: int = HORIZON_DAY
         label="returned",
         name="return_probability",
     )
-    return scored.select("connected_id", "visit_days", "last_visit", "returned", "return_probability")
+    return scored.select(
+        "connected_id", "visit_days", "last_visit", "returned", "return_probability"
+    )
 
 
 def customer_return_prediction(

@@ -16,7 +16,9 @@ from brewtally.sources import Source
 def distance_to_clubs(bookings: DataFrame, clubs: DataFrame) -> DataFrame:
     """Two students have met if they attended the same in-store session."""
     in_store = bookings.where((F.col("attendance") == 1) & (F.col("meetup_type") == IN_STORE))
-    attendances = materialize(in_store.selectExpr("member_id AS node", "event_id AS group", "club_id"))
+    attendances = materialize(
+        in_store.selectExpr("member_id AS node", "event_id AS group", "club_id")
+    )
     club_members = (
         attach(attendances, clubs, ["club_id"], "left_semi")
         .groupBy("node")

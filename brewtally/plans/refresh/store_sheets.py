@@ -51,7 +51,7 @@ def own_questions(items: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def with_own_answers(reports: DataFrame, questions: DataFrame) -> DataFrame:
-    """The reports of known stores, each with `own_answers` to its store's questions in form order."""
+    """The reports of known stores, each with `own_answers` to its store's questions."""
     # A list holds one page of the form, whatever the number of reports.
     page = F.sort_array(F.collect_list(F.struct("item_no", "title", "question_id")))
     pages = questions.groupBy("store_code").agg(page.alias("page"))
@@ -89,7 +89,9 @@ def write_store_sheets(reports: DataFrame, folder: str, after: datetime | None =
     )
     write_sheets(
         titles.select("sheet", F.concat(common_headers, "title").alias("cells")),
-        numbered.select(sheet, "row_no", F.concat(common_cells, "own_answers.answer").alias("cells")),
+        numbered.select(
+            sheet, "row_no", F.concat(common_cells, "own_answers.answer").alias("cells")
+        ),
         folder,
     )
 
@@ -130,7 +132,10 @@ def _first_submissions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_report_export(
-    spark: SparkSession, source: Source, destination: str | None = None, after: datetime | None = None
+    spark: SparkSession,
+    source: Source,
+    destination: str | None = None,
+    after: datetime | None = None,
 ) -> DataFrame:
     """Write one sheet per store, and return one row per exported report and own question."""
     folder = sheets_folder(Warehouse(spark, destination))

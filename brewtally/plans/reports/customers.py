@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brewtally.functions.aggregates import most_frequent, row_count, total, totals
+from brewtally.functions.aggregates import row_count, total, totals
 from brewtally.functions.numbers import ratio
 from brewtally.functions.times import (
     DAY,
@@ -56,7 +56,9 @@ def shared_customers(orders: DataFrame) -> DataFrame:
     )
     # What a store shares with itself is all its customers, and the most that it shares with any.
     own = {
-        f"customers_{side}": F.max("shared_customers").over(Window.partitionBy(f"store_code_{side}"))
+        f"customers_{side}": F.max("shared_customers").over(
+            Window.partitionBy(f"store_code_{side}")
+        )
         for side in "ab"
     }
     in_either = F.expr("customers_a + customers_b - shared_customers")
@@ -87,7 +89,7 @@ def first_orders(orders: DataFrame, *more: Column) -> DataFrame:
 
 
 def retention(orders: DataFrame) -> DataFrame:
-    """Each cohort's active customers per month. A customer's set of months is at most a calendar."""
+    """Each cohort's active customers per month. The calendar bounds a customer's months."""
     customers = first_orders(orders, F.collect_set(month_of("ordered_at")).alias("months"))
     active = materialize(
         customers.select(*COHORT_KEY, F.explode("months").alias("month"))
@@ -204,13 +206,17 @@ def booking_visit_attribution(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def lapsed(orders: DataFrame, bookings: DataFrame, run_date: date) -> DataFrame:
+    """Regulars who have been away for long. One pass counts their days by store and overall."""
+    days = customer_days(orders).where(F.col("date") <= run_date)
+    cuts = [["connected_id", "store_code"], ["connected_id", "date"]]
+    preference = F.when(F.isnull("date"), F.struct(-F.col("days"), "store_code"))
     regulars = (
-        customer_days(orders)
-        .where(F.col("date") <= run_date)
+        days.groupingSets(cuts, "connected_id", "store_code", "date")
+        .agg(row_count("days"))
         .groupBy("connected_id")
         .agg(
-            most_frequent("store_code").alias("store_code"),
-            F.count_distinct("date").alias("visit_days"),
+            F.min(preference)["store_code"].alias("store_code"),
+            F.count("date").alias("visit_days"),
             F.min("date").alias("first_visit"),
             F.max("date").alias("last_visit"),
         )
@@ -239,7 +245,9 @@ def reach_by_university(profiles: DataFrame) -> DataFrame:
         F.expr("count_if(visit > 0) AS visitors"),
         F.expr("count_if(attendance > 0) AS attendees"),
         F.expr("count_if(visit > 0 AND attendance > 0) AS visiting_attendees"),
-        F.expr("count_if(visit_since_april > 0 OR attendance_since_april > 0) AS active_since_april"),
+        F.expr(
+            "count_if(visit_since_april > 0 OR attendance_since_april > 0) AS active_since_april"
+        ),
         total("visit").alias("visits"),
         total("attendance").alias("attendances"),
     )

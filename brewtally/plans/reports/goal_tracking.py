@@ -41,11 +41,17 @@ def rank_stores(monthly_kpis: DataFrame) -> DataFrame:
     """Rank by attainment in each metric, given one KPI row per store and month of the period."""
     metrics = F.array(
         *(
-            F.struct(F.lit(name).alias("metric"), F.sum(actual).alias("actual"), F.sum(goal).alias("goal"))
+            F.struct(
+                F.lit(name).alias("metric"),
+                F.sum(actual).alias("actual"),
+                F.sum(goal).alias("goal"),
+            )
             for name, (actual, goal) in AWARD_METRICS.items()
         )
     )
-    best_first = Window.partitionBy("metric").orderBy(F.round("attainment", RANKING_DECIMALS).desc())
+    best_first = Window.partitionBy("metric").orderBy(
+        F.round("attainment", RANKING_DECIMALS).desc()
+    )
     rank = F.when(F.isnotnull("attainment"), F.rank().over(best_first)).cast("long")
     return (
         monthly_kpis.groupBy("store_code", "store")

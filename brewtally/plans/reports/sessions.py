@@ -46,7 +46,9 @@ def fill_rates(sessions: DataFrame, stores: DataFrame) -> DataFrame:
         with_running_counts(histogram, keys, "fill", "weight")
         .groupBy(*keys)
         .agg(
-            *totals("sessions", "cancelled_sessions", "seats", "reserved", "attended", "overbooked"),
+            *totals(
+                "sessions", "cancelled_sessions", "seats", "reserved", "attended", "overbooked"
+            ),
             ratio(F.sum("attended"), F.sum("seats")).alias("fill_rate"),
             median("fill").alias("median_fill"),
         )
@@ -61,7 +63,9 @@ def session_fill_rates(spark: SparkSession, source: Source) -> DataFrame:
 
 def outcome_cube(bookings: DataFrame) -> DataFrame:
     """Bookings are counted once at the finest level; only those counts are repeated eightfold."""
-    finest = bookings.groupBy(*OUTCOME_DIMENSIONS).agg(row_count("bookings"), *totals(*STATUS_FLAGS))
+    finest = bookings.groupBy(*OUTCOME_DIMENSIONS).agg(
+        row_count("bookings"), *totals(*STATUS_FLAGS)
+    )
     cube = finest.cube(*OUTCOME_DIMENSIONS).agg(
         F.grouping_id().cast("long").alias("rolled_up"), *totals("bookings", *STATUS_FLAGS)
     )
@@ -98,7 +102,9 @@ def overlapping_bookings(bookings: DataFrame) -> DataFrame:
     return (
         earlier.join(later, ["member_id", "cell"])
         .where("(earlier.start_at, earlier.event_id) < (later.start_at, later.event_id)")
-        .withColumn("overlap_seconds", length - seconds_between("earlier.start_at", "later.start_at"))
+        .withColumn(
+            "overlap_seconds", length - seconds_between("earlier.start_at", "later.start_at")
+        )
         .where("overlap_seconds > 0")
         .withColumns({"a": F.least("earlier", "later"), "b": F.greatest("earlier", "later")})
         .selectExpr(

@@ -34,5 +34,5 @@ def score_staff(reports: DataFrame) -> DataFrame:
 
 
 def staff_scorecard(spark: SparkSession, source: Source) -> DataFrame:
-    """Score each staff member's monthly announcements and invitations, ranked within their store."""
+    """Score each staff member's monthly announcements and invitations, and rank them by store."""
     return score_staff(CleanTables(spark, source).shift_reports)

@@ -13,7 +13,7 @@ from brewtally.operators.columns import where_present
 from brewtally.operators.quantiles import array_median
 from brewtally.operators.sequences import up_to_here
 from brewtally.plans.tables.clean import CleanTables
-from brewtally.plans.tables.kpis import DAY_KEY, MONTH_KEY, visits_per_day
+from brewtally.plans.tables.kpis import DAY_KEY, MONTH_KEY
 from brewtally.session import materialize
 from brewtally.sources import Source
 
@@ -69,7 +69,9 @@ def best_sellers(orders: DataFrame, top: int = TOP_DRINKS) -> DataFrame:
     )
     all_orders = counts.groupBy(*MONTH_KEY).agg(total("order_count").alias("all_orders"))
     most_first = Window.partitionBy(*MONTH_KEY).orderBy(F.desc("order_count"), "drink")
-    ranked = counts.withColumn("place", F.row_number().over(most_first)).where(F.col("place") <= top)
+    ranked = counts.withColumn("place", F.row_number().over(most_first)).where(
+        F.col("place") <= top
+    )
     return ranked.join(all_orders, list(MONTH_KEY)).select(
         *MONTH_KEY,
         F.col("place").cast("long").alias("drink_rank"),

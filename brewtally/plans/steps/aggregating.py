@@ -10,7 +10,13 @@ from brewtally.plans.refresh import period_close
 from brewtally.plans.refresh.preview import profile_columns
 from brewtally.plans.tables import kpis, profiles
 from brewtally.plans.tables.clean import CleanTables
-from brewtally.policy import AWARD_FIRST_MONTH, AWARD_LAST_MONTH, RUN_DATE, Period, fiscal_year_start
+from brewtally.policy import (
+    AWARD_FIRST_MONTH,
+    AWARD_LAST_MONTH,
+    RUN_DATE,
+    Period,
+    fiscal_year_start,
+)
 from brewtally.sources import Source, open_feeds
 from brewtally.sources.schemas import BROCHURE_HEADERS
 
@@ -103,12 +109,16 @@ def latest_since(spark: SparkSession, source: Source, period: Period = AWARD_PER
     return period_close.latest_deliveries(tables.published_orders, tables.views, period)
 
 
-def earliest_pending(spark: SparkSession, source: Source, period: Period = AWARD_PERIOD) -> DataFrame:
+def earliest_pending(
+    spark: SparkSession, source: Source, period: Period = AWARD_PERIOD
+) -> DataFrame:
     """Show the first booking since a period began that is still only planned."""
     return period_close.earliest_planned(CleanTables(spark, source).reservations, period)
 
 
-def pending_by_store(spark: SparkSession, source: Source, period: Period = AWARD_PERIOD) -> DataFrame:
+def pending_by_store(
+    spark: SparkSession, source: Source, period: Period = AWARD_PERIOD
+) -> DataFrame:
     """Count a period's still-planned bookings and their points per store."""
     return period_close.pending_per_store(CleanTables(spark, source).reservations, period)
 

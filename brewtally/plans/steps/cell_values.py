@@ -52,12 +52,16 @@ def regex_extract(spark: SparkSession, source: Source) -> DataFrame:
 def replace_literals(spark: SparkSession, source: Source) -> DataFrame:
     """Show how each university and campus name in the orders is repaired."""
     cells = _cells(spark, source, "drink_orders", "university")
-    return cells.withColumn("repaired", text.replace_in_turn("university", orders.UNIVERSITY_REPAIRS))
+    return cells.withColumn(
+        "repaired", text.replace_in_turn("university", orders.UNIVERSITY_REPAIRS)
+    )
 
 
 def remove_spaces(spark: SparkSession, source: Source) -> DataFrame:
     """Show each spelling of a staff name without its spaces."""
-    return _answers(spark, source, "staff_name").withColumn("joined", text.without_spaces("staff_name"))
+    return _answers(spark, source, "staff_name").withColumn(
+        "joined", text.without_spaces("staff_name")
+    )
 
 
 def trim_unicode(spark: SparkSession, source: Source) -> DataFrame:
@@ -90,12 +94,16 @@ def reservation_key(spark: SparkSession, source: Source) -> DataFrame:
 
 def id_to_text(spark: SparkSession, source: Source) -> DataFrame:
     """Show the id under which each club id in the reservations is looked up."""
-    return _cells(spark, source, "reservations", "club_id").withColumn("lookup_id", text.id_text("club_id"))
+    return _cells(spark, source, "reservations", "club_id").withColumn(
+        "lookup_id", text.id_text("club_id")
+    )
 
 
 def parse_mixed_timestamp(spark: SparkSession, source: Source) -> DataFrame:
     """Show how each order time is read, and whether it gets its row rejected."""
-    cells = _cells(spark, source, "drink_orders", "ordered_at").selectExpr("ordered_at AS written", "*")
+    cells = _cells(spark, source, "drink_orders", "ordered_at").selectExpr(
+        "ordered_at AS written", "*"
+    )
     return Screening(cells, {"ordered_at": orders.ORDER_RULES["ordered_at"]}).marked
 
 
@@ -156,7 +164,9 @@ def period_bounds(
 def combine_date_time(spark: SparkSession, source: Source) -> DataFrame:
     """Show the start that each pair of a session's day and clock gives."""
     cells = _cells(spark, source, "company_sessions", "event_date", "start_time")
-    return cells.withColumn("start_at", sessions.session_times(times.parse_day("event_date"))["start_at"])
+    return cells.withColumn(
+        "start_at", sessions.session_times(times.parse_day("event_date"))["start_at"]
+    )
 
 
 def default_end_time(spark: SparkSession, source: Source) -> DataFrame:
@@ -175,7 +185,9 @@ def infer_missing_year(spark: SparkSession, source: Source) -> DataFrame:
 def cast_int_strict(spark: SparkSession, source: Source) -> DataFrame:
     """Show how each session head count is read, and whether it gets its row rejected."""
     column = "student_attendance"
-    cells = _cells(spark, source, "company_sessions", column).selectExpr(f"{column} AS written", "*")
+    cells = _cells(spark, source, "company_sessions", column).selectExpr(
+        f"{column} AS written", "*"
+    )
     return Screening(cells, {column: sessions.SESSION_RULES[column]}).marked
 
 

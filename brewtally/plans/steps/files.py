@@ -79,7 +79,9 @@ def published_table_scan(
     )
 
 
-def overwrite_sink(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def overwrite_sink(
+    spark: SparkSession, source: Source, destination: str | None = None
+) -> DataFrame:
     """Replace the table `current_sessions` with each session's last version, and read it back."""
     sessions = CleanTables(spark, source).current_sessions
     return Warehouse(spark, destination).overwrite("current_sessions", sessions)
@@ -100,7 +102,9 @@ def parquet_snapshot(
 
     run_together(spark, [partial(save, name) for name in names])
     saved = ParquetFeeds(spark, folder.uri)
-    return stack(saved.read(name).agg(F.lit(name).alias("feed"), row_count("row_count")) for name in names)
+    return stack(
+        saved.read(name).agg(F.lit(name).alias("feed"), row_count("row_count")) for name in names
+    )
 
 
 def partitioned_export(

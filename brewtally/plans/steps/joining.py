@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brewtally.functions.aggregates import row_count
 from brewtally.functions.text import id_text
@@ -113,4 +112,6 @@ def union_by_name(spark: SparkSession, source: Source) -> DataFrame:
 
 def union_distinct(spark: SparkSession, source: Source) -> DataFrame:
     """Show the archived and live session rows as one table, rows written alike counted once."""
-    return first_of_equal_rows(open_feeds(spark, source).read("company_sessions"), [*SESSION_HEADERS])
+    return first_of_equal_rows(
+        open_feeds(spark, source).read("company_sessions"), [*SESSION_HEADERS]
+    )

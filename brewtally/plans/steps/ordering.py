@@ -49,7 +49,9 @@ def sort_by_time(spark: SparkSession, source: Source) -> DataFrame:
 
 def sort_by_store(spark: SparkSession, source: Source) -> DataFrame:
     """Count the shift reports per store, in order of code, with unknown stores first."""
-    counts = CleanTables(spark, source).shift_reports.groupBy("store_code").agg(row_count("reports"))
+    counts = (
+        CleanTables(spark, source).shift_reports.groupBy("store_code").agg(row_count("reports"))
+    )
     return counts.orderBy("store_code")
 
 

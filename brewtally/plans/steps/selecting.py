@@ -29,7 +29,9 @@ def select_columns(spark: SparkSession, source: Source) -> DataFrame:
 
 def drop_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Show the view sheet without its helper columns; any others pass through."""
-    return open_feeds(spark, source).read_with_added_columns("video_views").drop(*VIEW_HELPER_HEADERS)
+    return (
+        open_feeds(spark, source).read_with_added_columns("video_views").drop(*VIEW_HELPER_HEADERS)
+    )
 
 
 def rename_columns(spark: SparkSession, source: Source) -> DataFrame:

@@ -34,10 +34,10 @@ DAILY_GOAL_RULES = {
     **dict.fromkeys(DAILY_GOALS, Rule(parse_number)),
     "total_goal": Rule(parse_whole),
 }
-DAILY_GOAL_COLUMNS = [
-    *"seq store store_code target_month connection_key connection_number target_day day_name".split(),
-    *DAILY_GOALS,
-]
+DAILY_GOAL_COLUMNS = """
+    seq store store_code target_month connection_key connection_number target_day day_name
+    total_goal du_goal meetup_goal brochure_goal viewing_goal
+""".split()
 
 
 def daily_tabs(raw: DataFrame) -> DataFrame:

@@ -122,7 +122,7 @@ def build_daily_kpis(
     goals: DataFrame | None = None,
     scope: StoreScope = KPI_STORES,
 ) -> DataFrame:
-    """One row per day and store in any input. An input that is not given leaves its columns out."""
+    """One row per day and store in any input. An absent input leaves its columns out."""
     actuals = [visits_per_day(orders), attendance_per_day(reservations)]
     if views is not None:
         actuals.append(views_per_day(views))
@@ -140,7 +140,7 @@ def build_monthly_kpis(
     goals: DataFrame | None = None,
     scope: StoreScope = KPI_STORES,
 ) -> DataFrame:
-    """One row per month and store in any input. An input that is not given leaves its columns out."""
+    """One row per month and store in any input. An absent input leaves its columns out."""
     actuals = [visits_per_month(orders), attendance_per_month(reservations)]
     if views is not None:
         actuals.append(views_per_month(views))

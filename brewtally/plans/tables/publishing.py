@@ -22,7 +22,7 @@ class RejectedRowsError(ValueError):
 
 @dataclass(frozen=True)
 class CleanFeed:
-    """A feed's clean rows, the check that set the others aside, and whether names were looked up."""
+    """A feed's clean rows, the check that set the others aside, and if it names stores."""
 
     rows: DataFrame
     screening: Screening | None = None

@@ -21,7 +21,7 @@ from brewtally.plans.tables.publishing import CleanFeed, publish_feed
 from brewtally.plans.tables.sessions import IN_STORE, ONLINE, USUAL_SESSION_SECONDS
 from brewtally.sinks.warehouse import Warehouse
 from brewtally.sources import Feeds, Source, open_feeds
-from brewtally.sources.schemas import RESERVATION_HEADERS, is_live
+from brewtally.sources.schemas import LIVE, RESERVATION_HEADERS
 
 RESERVATION_TABLE = "reservation_table"
 
@@ -46,9 +46,8 @@ PRIORITY_SESSION = "注力している"
 
 def drop_excluded(raw: DataFrame, excluded: DataFrame) -> DataFrame:
     """Remove the live rows of sessions that must not count. Archived rows are final and stay."""
-    live_session = raw.withColumn("_live_id", F.when(is_live(), F.col("event_id")))
-    listed = excluded.selectExpr("event_id AS _live_id")
-    return attach(live_session, listed, ["_live_id"], "left_anti").drop("_live_id")
+    listed = excluded.select("event_id", F.lit(LIVE).alias("origin"))
+    return attach(raw, listed, ["event_id", "origin"], "left_anti")
 
 
 def countable_reservations(feeds: Feeds) -> DataFrame:
@@ -61,7 +60,9 @@ def screen_reservations(raw: DataFrame) -> Screening:
 
 def describe_reservations(accepted: DataFrame, stores: DataFrame) -> DataFrame:
     """Derive each row's times, flags, key and store code. No row is added or removed."""
-    timed = evaluate_once(accepted, {"start_at": at_clock("event_date", first_clock_in("event_time"))})
+    timed = evaluate_once(
+        accepted, {"start_at": at_clock("event_date", first_clock_in("event_time"))}
+    )
     return with_store_code(timed, stores).withColumns(
         {
             "end_at": F.col("start_at") + seconds(USUAL_SESSION_SECONDS),

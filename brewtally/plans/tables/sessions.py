@@ -75,7 +75,10 @@ def clean_sessions(raw: DataFrame, arrival: Sequence[str] = ("seq",)) -> CleanFe
     screening = screen_sessions(raw)
     versions = first_of_equal_rows(screening.accepted, list(SESSION_HEADERS), arrival)
     described = versions.withColumns(
-        {"meetup_type": recode("meetup_type", SESSION_FORMATS), **session_times(F.col("event_date"))}
+        {
+            "meetup_type": recode("meetup_type", SESSION_FORMATS),
+            **session_times(F.col("event_date")),
+        }
     )
     return CleanFeed(described.select(*arrival, *SESSION_COLUMNS), screening)
 

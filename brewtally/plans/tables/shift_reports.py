@@ -88,7 +88,7 @@ def screen_responses(fields: DataFrame) -> Screening:
 
 
 def with_shift_times(typed: DataFrame) -> DataFrame:
-    """Add `submitted_at` and `shift_in_at`. Early forms asked for no year; it is the submission's."""
+    """Add `submitted_at` and `shift_in_at`. A shift without a year takes the submission's."""
     submitted = evaluate_once(typed, {"submitted_at": local_time("create_time")})
     shift_in_at = parse_time_in_year("shift", F.year("submitted_at"))
     return evaluate_once(submitted, {"shift_in_at": shift_in_at})
@@ -111,7 +111,10 @@ def possible_submissions(accepted: DataFrame, stores: DataFrame) -> DataFrame:
     """
     possible = with_shift_times(accepted).where(is_possible_shift())
     return with_store_code(possible, stores).withColumns(
-        {"staff_name": without_spaces("staff_name"), "invitation": or_zero(parse_whole("invitation"))}
+        {
+            "staff_name": without_spaces("staff_name"),
+            "invitation": or_zero(parse_whole("invitation")),
+        }
     )
 
 

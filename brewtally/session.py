@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from brewtally.filesystem import Folder, OwnFolder, literal_glob
 
 T = TypeVar("T")
 
+_steps_in_scope: ContextVar[list[OwnFolder]] = ContextVar("steps_in_scope")
+
 # These settings only affect speed. Results are the same in any session, whatever its time zone.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -20,6 +27,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -50,9 +58,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/brewtally/{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A folder in the shared one that nothing has used yet."""
+    return Folder(spark, shared_folder(spark)).new_subfolder(f"brewtally/{purpose}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -62,19 +70,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     of the rows when it decides whether to broadcast them.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "step")
+    _steps_in_scope.get([]).append(folder)
+    rows.write.parquet(folder.uri)
+    return spark.read.schema(rows.schema).parquet(literal_glob(folder.uri))
+
+
+@contextmanager
+def discarding_steps() -> Iterator[None]:
+    """On leaving, remove the folders that `materialize` has made inside."""
+    made: list[OwnFolder] = []
+    outer = _steps_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _steps_in_scope.reset(outer)
+        for folder in made:
+            folder.discard()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, wait for all, and give their results in order."""
-    actions = list(actions)
+    actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in actions]
     return [future.result() for future in futures]
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the planner knows to be empty."""
+    return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list:
     """Fetch metadata rows, refusing (never truncating) if there are more than `bound`."""
     fetched = rows.take(bound + 1)

@@ -8,15 +8,17 @@ update rewrites only the slices that it touches. Each table expects one writer a
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brewtally.filesystem import Folder, literal_glob
-from brewtally.session import scratch_path
+from brewtally.session import no_rows, scratch_folder
 
 _SLICE_COLUMN = "table_slice"
 
@@ -39,12 +41,16 @@ class Contents:
         return replace(self, slices={k: path for k, path in self.slices.items() if k in wanted})
 
 
+def _note_of(table: str, version: int) -> str:
+    return f"{table}/{version:010d}.json"
+
+
 class Warehouse:
     """The tables under one root folder; without a root, a new folder in the shared scratch area."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = Folder(spark, root or scratch_path(spark, "warehouse"))
+        self.root = Folder(spark, root or scratch_folder(spark, "warehouse").uri)
 
     def stage(self, table: str, rows: DataFrame, slice_by: str | None = None) -> Contents:
         """Write rows where no reader looks yet. `slice_by` is a SQL expression for slice labels."""
@@ -62,12 +68,19 @@ class Warehouse:
         slices = {name.partition("=")[2]: f"{folder.name}/{name}" for name in written}
         return Contents(rows.schema, slices, slice_by)
 
+    def _version(self, table: str) -> int:
+        """The number of the last note, found by halving: a stream writes one with every batch."""
+
+        def is_unused(version: int) -> bool:
+            return not self.root.exists(_note_of(table, version))
+
+        beyond = next(2**power for power in count() if is_unused(2**power))
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_unused)
+
     def publish(self, table: str, contents: Contents) -> None:
         """Make staged contents the table, in one step."""
-        notes = self.root.names(table)
-        version = int(notes[-1].removesuffix(".json")) + 1 if notes else 1
         note = {**vars(contents), "schema": contents.schema.jsonValue()}
-        self.root.write_note(f"{table}/{version:010d}.json", note)
+        self.root.write_note(_note_of(table, self._version(table) + 1), note)
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table, schema included, and return it as read back."""
@@ -76,25 +89,24 @@ class Warehouse:
         return self.load(contents)
 
     def append(self, table: str, rows: DataFrame, label: str) -> None:
-        """Add rows as one more slice. Using a label again replaces its rows, so retries are safe."""
+        """Add rows as one more slice. A label used again is replaced, so retries are safe."""
         staged = self.stage(table, rows)
         earlier = self.contents(table).slices if self.exists(table) else {}
         self.publish(table, replace(staged, slices={**earlier, label: staged.slices["all"]}))
 
     def exists(self, table: str) -> bool:
-        return bool(self.root.names(table))
+        return self.root.exists(_note_of(table, 1))
 
     def contents(self, table: str) -> Contents:
-        notes = self.root.names(table)
-        if not notes:
+        version = self._version(table)
+        if version == 0:
             raise MissingTableError(f"no table {table} in {self.root.uri}")
-        note = self.root.read_note(f"{table}/{notes[-1]}")
+        note = self.root.read_note(_note_of(table, version))
         return Contents(**{**note, "schema": StructType.fromJson(note["schema"])})
 
     def load(self, contents: Contents) -> DataFrame:
         if not contents.slices:
-            no_rows = self.spark.range(1).limit(0)
-            return no_rows.select(F.lit(None).cast(contents.schema).alias("row")).select("row.*")
+            return no_rows(self.spark, contents.schema)
         paths = map(literal_glob, self.folders(contents))
         return self.spark.read.schema(contents.schema).parquet(*paths)
 
@@ -105,3 +117,19 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """The table as it is now. The result stays the same if the table is replaced later."""
         return self.load(self.contents(table))
+
+    def stale_folders(self, table: str) -> list[str]:
+        """The folders written for a table that are not part of it now.
+
+        Nothing here removes them, as readers may still be using them. A write that is under way
+        is among them, so whoever expires them should go by their age.
+        """
+        in_use = set(self.contents(table).slices.values())
+        written = []
+        for write in (f"_files/{table}/{name}" for name in self.root.names(f"_files/{table}")):
+            is_partly_used = any(path.startswith(f"{write}/") for path in in_use)
+            parts = [
+                f"{write}/{name}" for name in self.root.names(write)
+            ] if is_partly_used else [write]
+            written.extend(parts)
+        return [self.root / path for path in written if path not in in_use]

@@ -27,51 +27,86 @@ _LONE_RETURN = re.compile("\r(?!\n)")
 _HIDDEN_RETURN = "\ud800"
 
 
-def _split(text: str) -> Iterator[list[str]]:
-    csv.field_size_limit(2**31 - 1)
-    text, hidden = _LONE_RETURN.subn(_HIDDEN_RETURN, text)
-    records = filter(None, csv.reader(io.StringIO(text, newline="\n")))
-    if not hidden:
-        return records
-    return ([cell.replace(_HIDDEN_RETURN, "\r") for cell in record] for record in records)
-
-
-def open_csv(content: bytes, encodings: Sequence[str]) -> tuple[str | None, Iterator[list[str]]]:
-    """The first encoding that fits the whole file, or None, and the records, header first."""
-    for encoding in encodings:
-        try:
-            return encoding, _split(content.decode(encoding).removeprefix("\N{BYTE ORDER MARK}"))
-        except UnicodeDecodeError:
-            continue
-    return None, iter(())
+class CsvText:
+    """A file in the first encoding that fits all of it; if none does, it has no records."""
+
+    def __init__(self, content: bytes, encodings: Sequence[str]):
+        self.encoding, self.text = None, ""
+        for encoding in encodings:
+            try:
+                self.text = content.decode(encoding).removeprefix("\N{BYTE ORDER MARK}")
+            except UnicodeDecodeError:
+                continue
+            self.encoding = encoding
+            break
+        masked, self._lone_returns = _LONE_RETURN.subn(_HIDDEN_RETURN, self.text)
+        self._lines = io.StringIO(masked, newline="\n")
+
+    def records(self) -> Iterator[list[str]]:
+        """The records that have not been read yet, header first and without empty lines."""
+        csv.field_size_limit(2**31 - 1)
+        records = filter(None, csv.reader(self._lines))
+        if not self._lone_returns:
+            return records
+        return ([cell.replace(_HIDDEN_RETURN, "\r") for cell in record] for record in records)
+
+    def pieces(self, length: int) -> Iterator[tuple[int, bytes]]:
+        """Headed files of `length` records, each with the number of records before it."""
+        records = self.records()
+        next(records, None)
+        start, before = self._lines.tell(), 0
+        header = self.text[:start]
+        while True:
+            count = sum(1 for _ in islice(records, length))
+            end = self._lines.tell()
+            yield before, (header + self.text[start:end]).encode(self.encoding or "ascii")
+            if count < length:
+                return
+            start, before = end, before + count
+
+
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+    """Python values one row at a time, so that only one file is copied out of Arrow at once."""
+    return ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))
 
 
 def describe_files(contents: pa.Array, encodings: pa.Array) -> pa.Array:
     """The encoding, header and number of records of each file."""
     descriptions = []
     for content, candidates in zip(contents, encodings.to_pylist()):
-        encoding, records = open_csv(content.as_py(), candidates or ())
-        header = next(records, None)
-        descriptions.append((encoding, header, sum(1 for _ in records)))
+        file = CsvText(content.as_py(), candidates or ())
+        records = file.records()
+        descriptions.append((file.encoding, next(records, None), sum(1 for _ in records)))
     fields = {"encoding": pa.string(), "header": pa.list_(pa.string()), "record_count": pa.int64()}
     return pa.array(descriptions, pa.struct(fields))
 
 
-def _file_rows(
-    path: str, content: bytes, headers: Sequence[str], encodings: Sequence[str]
-) -> Iterator[tuple]:
+def cut_files(files: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Replace each (file_path, file_bytes, encodings, rows_before) by its pieces, in that shape."""
+    for batch in files:
+        for path, content, encodings, _ in _rows_of([batch]):
+            file = CsvText(content, encodings)
+            fitting = [file.encoding] if file.encoding else []
+            for before, piece in file.pieces(length):
+                yield pa.record_batch([[path], [piece], [fitting], [before]], schema=batch.schema)
+
+
+def _file_rows(path: str, file: CsvText, before: int, headers: Iterable[str]) -> Iterator[tuple]:
     """Row 0 stands for the file; each further row is a record, its cells in `headers` order."""
-    encoding, records = open_csv(content, encodings)
-    yield path, 0, encoding, None, *[None] * len(headers)
+    records = file.records()
     own_headers = next(records, [])
     width = len(own_headers)
     places = {header: place for place, header in reversed(list(enumerate(own_headers)))}
     known = [places.pop(header, width) for header in headers]
+    if before == 0:
+        yield path, 0, file.encoding, None, *[None] * len(known)
     padding = [""] * (width + 1)
-    for row_no, record in enumerate(records, start=1):
+    for row_no, record in enumerate(records, start=before + 1):
         cells = record[:width] + padding[min(len(record), width) :]
-        unknown = [(name, cells[at]) for name, at in places.items() if cells[at] not in MISSING_CELLS]
-        yield path, row_no, None, unknown, *[cells[at] for at in known]
+        others = [
+            (name, cells[at]) for name, at in places.items() if cells[at] not in MISSING_CELLS
+        ]
+        yield path, row_no, None, others, *[cells[at] for at in known]
 
 
 def _cell_array(cells: Sequence[str | None]) -> pa.Array:
@@ -79,23 +114,22 @@ def _cell_array(cells: Sequence[str | None]) -> pa.Array:
     return pc.if_else(pc.is_in(texts, pa.array(MISSING_CELLS)), None, texts)
 
 
-def decode_batches(
-    files: Iterable[pa.RecordBatch], headers: dict[str, str], encodings: Sequence[str]
+def decode_files(
+    files: Iterable[pa.RecordBatch], headers: dict[str, str]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn batches of (file_path, file_bytes) into batches of rows of a bounded length."""
+    """Turn (file_path, file_bytes, encodings, rows_before) into batches of a bounded length."""
     rows = (
         row
-        for batch in files
-        for path, content in zip(batch["file_path"], batch["file_bytes"])
-        for row in _file_rows(path.as_py(), content.as_py(), list(headers.values()), encodings)
+        for path, content, encodings, before in _rows_of(files)
+        for row in _file_rows(path, CsvText(content, encodings), before, headers.values())
     )
     while chunk := list(islice(rows, RECORDS_PER_BATCH)):
-        paths, row_nos, used_encodings, unknown, *cells = zip(*chunk)
+        paths, row_nos, encodings, others, *cells = zip(*chunk)
         columns = {
             "file_path": pa.array(paths, pa.string()),
             "row_no": pa.array(row_nos, pa.int64()),
-            "encoding": pa.array(used_encodings, pa.string()),
-            "unknown_cells": pa.array(unknown, pa.map_(pa.string(), pa.string())),
+            "encoding": pa.array(encodings, pa.string()),
+            "unknown_cells": pa.array(others, pa.map_(pa.string(), pa.string())),
             **dict(zip(headers, map(_cell_array, cells))),
         }
         yield pa.RecordBatch.from_pydict(columns)

@@ -21,6 +21,9 @@ cloudpickle.register_pickle_by_value(csv_decoding)
 # A record's place in order of arrival, for rows that come from files and have no `seq`.
 FILE_ORDER = ("file_path", "row_no")
 
+LARGE_FILE_BYTES = 8 * 2**20
+RECORDS_PER_PIECE = 20_000
+
 
 @dataclass(frozen=True)
 class CsvScan:
@@ -55,21 +58,36 @@ class CsvScan:
         return unfit.select("file_path", F.lit("undecodable").alias("reason"))
 
 
-def scan_csv(files: DataFrame, headers: Mapping[str, str], encodings: Sequence[str]) -> CsvScan:
+def scan_csv(
+    files: DataFrame,
+    headers: Mapping[str, str],
+    encodings: Sequence[str],
+    large_file_bytes: int = LARGE_FILE_BYTES,
+    records_per_piece: int = RECORDS_PER_PIECE,
+) -> CsvScan:
     """Decode each file with the first encoding that fits, and pick its columns by header.
 
-    Files are spread over tasks as they are stored, without a shuffle. A task holds one decoded
-    file at a time, and Spark limits a file to 2 GB.
+    Ordinary files are parsed where they are read. A large one is only cut at record boundaries
+    there, which is several times quicker, and its pieces are spread over the cluster.
     """
+    whole = files.select("file_path", "file_bytes").withColumns(
+        {
+            "encodings": F.lit(list(encodings)).cast("array<string>"),
+            "rows_before": F.lit(0).cast("long"),
+        }
+    )
+    is_large = F.octet_length("file_bytes") > large_file_bytes
+    cut = partial(csv_decoding.cut_files, length=records_per_piece)
+    pieces = whole.where(is_large).mapInArrow(cut, whole.schema)
+    parts = whole.where(~is_large).union(pieces.repartition("file_path", "rows_before"))
     schema = ", ".join(
         [
             "file_path string, row_no bigint, encoding string, unknown_cells map<string, string>",
             *(f"{column} string" for column in headers),
         ]
     )
-    decode = partial(csv_decoding.decode_batches, headers=dict(headers), encodings=list(encodings))
-    rows = files.select("file_path", "file_bytes").mapInArrow(decode, schema)
-    return CsvScan(rows, tuple(headers))
+    decode = partial(csv_decoding.decode_files, headers=dict(headers))
+    return CsvScan(parts.mapInArrow(decode, schema), tuple(headers))
 
 
 def describe_csv(content: Column, encodings: Column) -> Column:
@@ -86,7 +104,7 @@ def with_typed_ids(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """One kind of delivery: where its files lie, their headers, and the encodings to try in turn."""
+    """One kind of delivery: its folder, its headers, and the encodings to try in turn."""
 
     name: str
     headers: Mapping[str, str]

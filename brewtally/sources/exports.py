@@ -14,7 +14,7 @@ of it would replace complete ones.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +24,14 @@ from brewtally.filesystem import Folder
 from brewtally.operators.joins import attach, stack
 from brewtally.session import collect_bounded
 from brewtally.sources import csv_files, schemas
-from brewtally.sources.csv_files import CsvFolder, CsvScan, is_worksheet, scan_csv, with_typed_ids
+from brewtally.sources.csv_files import (
+    CsvFolder,
+    CsvScan,
+    describe_csv,
+    is_worksheet,
+    scan_csv,
+    with_typed_ids,
+)
 from brewtally.sources.feeds import Feeds, FeedUnavailableError
 from brewtally.sources.files import is_csv_in, read_files, require_files, stream_files
 from brewtally.sources.form_files import FORMS_FOLDER, page_files, read_form_definition, scan_pages
@@ -40,6 +47,7 @@ _OPTIONAL_FOLDERS = {
     "store_goals": "workbooks/goals",
 }
 
+SHEET_ENCODINGS = ("utf-8",)
 MAX_ADDED_COLUMNS = 1000
 
 # `seq` is laid out as (part of the feed, file, row); a file of at most 2 GB has under 2**31 rows.
@@ -118,12 +126,29 @@ class ExportedFeeds(Feeds):
     def _files(self, part: str = "") -> DataFrame:
         return read_files(self.spark, self._folder, part)
 
-    def _scan(self, files: DataFrame, headers: Mapping[str, str], encodings=("utf-8",)) -> CsvScan:
-        spelled = {column: self._aliases.get(header, header) for column, header in headers.items()}
-        scan = scan_csv(files, spelled, encodings).decoded_once()
+    def _spelled(self, headers: Mapping[str, str]) -> dict[str, str]:
+        return {column: self._aliases.get(header, header) for column, header in headers.items()}
+
+    def _scan(
+        self, files: DataFrame, headers: Mapping[str, str], encodings: Sequence[str]
+    ) -> CsvScan:
+        scan = scan_csv(files, self._spelled(headers), encodings).decoded_once()
         _refuse_unreadable(scan.undecodable)
         return scan
 
+    def _sheet(
+        self, files: DataFrame, what: str, headers: Mapping[str, str], optional: Sequence[str] = ()
+    ) -> DataFrame:
+        """The one file of a hand-kept sheet. A renamed header is refused, not read as nulls."""
+        described = describe_csv(F.col("file_bytes"), F.lit(list(SHEET_ENCODINGS)))
+        found = files.select(described["header"].alias("header")).take(2)
+        if len(found) != 1 or found[0].header is None:
+            raise FeedUnavailableError(f"expected exactly one readable file for {what}")
+        needed = (name for column, name in self._spelled(headers).items() if column not in optional)
+        if absent := [name for name in needed if name not in found[0].header]:
+            raise FeedUnavailableError(f"{what} lacks the headers {', '.join(absent)}")
+        return self._scan(files, headers, SHEET_ENCODINGS).filled_records
+
     def _scan_folder(self, folder: CsvFolder) -> CsvScan:
         files = self._files(folder.name).where(is_csv_in(folder.name))
         files = require_files(files, f"CSV file in {folder.name}/")
@@ -142,13 +167,16 @@ class ExportedFeeds(Feeds):
         )
 
     def _tab(
-        self, workbook: str, tab: int | str, headers: Mapping[str, str], part: int = 0
+        self,
+        workbook: str,
+        tab: int | str,
+        headers: Mapping[str, str],
+        part: int = 0,
+        optional: Sequence[str] = (),
     ) -> DataFrame:
         folder = f"workbooks/{workbook}"
         files = self._files(folder).where(is_worksheet(folder, tab))
-        if (found := files.count()) != 1:
-            raise FeedUnavailableError(f"expected one tab {tab} in {folder}, found {found}")
-        records = self._scan(files, headers).filled_records
+        records = self._sheet(files, f"tab {tab} of {folder}", headers, optional)
         return records.withColumn("seq", _seq(part, F.lit(0), "row_no"))
 
     def _archive_and_live(self, folder: CsvFolder) -> DataFrame:
@@ -167,17 +195,18 @@ class ExportedFeeds(Feeds):
         return self._in_file_order(scan.filled_records, scan)
 
     def _goals(self) -> DataFrame:
-        headers_of_tab = {
-            schemas.MONTHLY_GOAL_TAB: schemas.MONTHLY_GOAL_HEADERS,
-            **dict.fromkeys(schemas.DAILY_GOAL_TABS, schemas.DAILY_GOAL_HEADERS),
-        }
-        return stack(
-            self._tab("goals", tab, headers, part=tab).withColumn("tab_no", F.lit(tab))
-            for tab, headers in headers_of_tab.items()
+        def numbered(tab: int, headers: Mapping[str, str], *optional: str) -> DataFrame:
+            return self._tab("goals", tab, headers, tab, optional).withColumn("tab_no", F.lit(tab))
+
+        monthly = numbered(schemas.MONTHLY_GOAL_TAB, schemas.MONTHLY_GOAL_HEADERS)
+        daily = (
+            numbered(tab, schemas.DAILY_GOAL_HEADERS, "store_code")
+            for tab in schemas.DAILY_GOAL_TABS
         )
+        return stack([monthly, *daily])
 
     def _stores(self) -> DataFrame:
-        return self._scan(self._files("stores.csv"), schemas.STORE_HEADERS).filled_records
+        return self._sheet(self._files("stores.csv"), "the store list", schemas.STORE_HEADERS)
 
     def _responses(self) -> DataFrame:
         files = require_files(page_files(self._files(FORMS_FOLDER)), f"page in {FORMS_FOLDER}/")

@@ -37,7 +37,9 @@ def _documents(files: DataFrame, schema: str) -> DataFrame:
     Spark stops reading at the end of the first value and would overlook anything after it. The
     text is therefore parsed inside an envelope, whose last member must be reached.
     """
-    text = F.regexp_replace(F.try_validate_utf8(F.col("file_bytes").cast("string")), r"\A\x{FEFF}", "")
+    text = F.regexp_replace(
+        F.try_validate_utf8(F.col("file_bytes").cast("string")), r"\A\x{FEFF}", ""
+    )
     envelope = F.from_json(
         F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}')),
         f"struct<body: {schema}, complete: boolean, malformed: string>",
@@ -74,7 +76,9 @@ class PageScan:
     @property
     def responses(self) -> DataFrame:
         """(file_path, response_no) and the columns of the `form_responses` feed."""
-        listed = self.pages.select("file_path", F.posexplode("document.responses").alias("at", "it"))
+        listed = self.pages.select(
+            "file_path", F.posexplode("document.responses").alias("at", "it")
+        )
         return listed.select(
             "file_path",
             (F.col("at") + 1).cast("long").alias("response_no"),

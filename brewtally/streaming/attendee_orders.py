@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,15 +18,20 @@ from brewtally.plans.tables.reservations import (
 from brewtally.plans.tables.sessions import IN_STORE
 from brewtally.sinks.warehouse import Warehouse
 from brewtally.sources import Source, open_feeds
-from brewtally.streaming.runner import Pace, append_batch, start_stream, wait_for
+from brewtally.streaming.runner import Pace, append_batch, run_stream
 
 ATTENDEE_ORDERS = "attendee_orders"
 
 SECONDS_BEFORE_START = HOUR
 SECONDS_AFTER_START = 2 * HOUR
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def match_attendees(reservations: DataFrame, orders: DataFrame) -> DataFrame:
@@ -53,28 +56,6 @@ def match_attendees(reservations: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Defaults for a query started inside: state in RocksDB, one store per core.
-
-    A query copies the settings when it starts, and anything that the session sets itself wins.
-    """
-    defaults = {
-        f"{_STATE_STORE}.providerClass": _ROCKSDB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def stream_attendee_orders(
     spark: SparkSession, source: Source, destination: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -91,7 +72,10 @@ def stream_attendee_orders(
         screen_orders(feeds.stream("drink_orders", pace.files_per_batch)).accepted,
     )
     append = partial(append_batch, warehouse, ATTENDEE_ORDERS)
-    with _state_on_disk(spark):
-        query = start_stream(matches, append, warehouse, ATTENDEE_ORDERS, pace)
-    wait_for(query)
+    one_store_per_core = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)
+    }
+    run_stream(
+        matches, append, warehouse, ATTENDEE_ORDERS, pace, STATE_ON_DISK | one_store_per_core
+    )
     return warehouse.read(ATTENDEE_ORDERS)

@@ -56,7 +56,9 @@ def stream_brochure_goals(
 
     def apply_batch(requests: DataFrame, batch: int) -> None:
         months = counts.merge(requests, _per_second, batch)
-        progress.replace(goal_progress(counts.read(months), build_monthly_goals(feeds).rows), months)
+        progress.replace(
+            goal_progress(counts.read(months), build_monthly_goals(feeds).rows), months
+        )
 
     actions = feeds.stream("brochure_actions", pace.files_per_batch)
     in_scope = clean_brochures(actions, feeds.read("stores")).rows.where(KPI_STORES.covers())

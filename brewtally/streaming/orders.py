@@ -32,7 +32,9 @@ class OrderState:
     Copies of an order share its time, so a repeat is found in one slice however late it comes.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, stores: DataFrame, cells: Sequence[str] = ()):
+    def __init__(
+        self, warehouse: Warehouse, name: str, stores: DataFrame, cells: Sequence[str] = ()
+    ):
         self.table = SlicedTable(warehouse, name, by_time(warehouse.spark, "ordered_at"))
         self._stores = stores
         self._cells = cells

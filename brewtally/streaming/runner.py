@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
 from brewtally.plans.tables.publishing import quarantine_of
+from brewtally.session import discarding_steps, no_rows
 from brewtally.sinks.warehouse import Warehouse
 
 ApplyBatch = Callable[[DataFrame, int], None]
 
+# The number of the empty batch that creates the tables of a stream that has seen no file yet.
+_BEFORE_ANY_BATCH = -1
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -22,30 +26,43 @@ class Pace:
     poll_every: str | None = None
 
 
-def start_stream(
-    rows: DataFrame, apply_batch: ApplyBatch, warehouse: Warehouse, name: str, pace: Pace
-) -> StreamingQuery:
-    """Feed batches to `apply_batch`, which must be safe to call again with the same batch."""
-    trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
-    return (
-        rows.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", warehouse.root / f"_progress/{name}")
-        .trigger(**trigger)
-        .start()
-    )
-
-
-def wait_for(query: StreamingQuery) -> None:
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Settings for a query that is started inside, and copies them; the session's own ones win."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
-        query.awaitTermination()
+        yield
     finally:
-        query.stop()
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def run_stream(
-    rows: DataFrame, apply_batch: ApplyBatch, warehouse: Warehouse, name: str, pace: Pace
+    rows: DataFrame,
+    apply_batch: ApplyBatch,
+    warehouse: Warehouse,
+    table: str,
+    pace: Pace,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
-    wait_for(start_stream(rows, apply_batch, warehouse, name, pace))
+    """Feed batches to `apply_batch`, which keeps `table` current and may get a batch twice."""
+
+    def apply_and_tidy_up(batch_rows: DataFrame, batch: int) -> None:
+        with discarding_steps():
+            apply_batch(batch_rows, batch)
+
+    trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
+    writer = rows.writeStream.foreachBatch(apply_and_tidy_up).trigger(**trigger)
+    with _defaults(warehouse.spark, settings or {}):
+        query = writer.start(checkpointLocation=warehouse.root / f"_progress/{table}")
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    if not warehouse.exists(table):
+        apply_and_tidy_up(no_rows(warehouse.spark, rows.schema), _BEFORE_ANY_BATCH)
 
 
 def append_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch: int) -> None:

@@ -32,7 +32,9 @@ def stream_shift_reports(
     """
     feeds, warehouse = open_feeds(spark, source), Warehouse(spark, destination)
     reports = SlicedTable(warehouse, STREAMED_REPORTS, by_time(spark, "shift_in_at"))
-    quarantine = SlicedTable(warehouse, quarantine_of(STREAMED_REPORTS), by_key(spark, "response_id"))
+    quarantine = SlicedTable(
+        warehouse, quarantine_of(STREAMED_REPORTS), by_key(spark, "response_id")
+    )
 
     def apply_batch(fields: DataFrame, _batch: int) -> None:
         screening = screen_responses(fields)

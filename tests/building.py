@@ -38,12 +38,16 @@ def page_break(title: str | None) -> dict:
 COMMON_QUESTIONS = [question(field, title) for field, title in COMMON_FIELD_TITLES.items()]
 
 
-def order(order_id: int | None, ordered_at: str | None, customer: str | None = "U1", **cells) -> dict:
+def order(
+    order_id: int | None, ordered_at: str | None, customer: str | None = "U1", **cells
+) -> dict:
     usual = {"origin": "archive", "store": "北店", "connected_id": customer}
     return {**usual, "order_id": order_id, "ordered_at": ordered_at, **cells}
 
 
-def reservation(event_id: int | None, member_id: int | None, status: str | None = "参加", **cells) -> dict:
+def reservation(
+    event_id: int | None, member_id: int | None, status: str | None = "参加", **cells
+) -> dict:
     usual = {
         "origin": "archive",
         "event_date": "2025/9/1",
@@ -127,11 +131,17 @@ def page_bytes(responses: Iterable[dict], **layout) -> bytes:
         entries = [entry for entry in row["answers"] or [] if entry and entry["question_id"]]
         answers = {
             entry["question_id"]: {
-                "textAnswers": {"answers": [{"value": text} for text in entry["text_answers"] or []]}
+                "textAnswers": {
+                    "answers": [{"value": text} for text in entry["text_answers"] or []]
+                }
             }
             for entry in reversed(entries)
         }
-        return {"responseId": row["response_id"], "createTime": row["create_time"], "answers": answers}
+        return {
+            "responseId": row["response_id"],
+            "createTime": row["create_time"],
+            "answers": answers,
+        }
 
     return json.dumps({"responses": [as_json(row) for row in responses]}, **layout).encode()
 

@@ -57,5 +57,8 @@ def assert_rows(table: DataFrame | pa.Table, columns: str, expected: list[tuple]
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    assert actual.schema.names == expected.schema.names, (actual.schema.names, expected.schema.names)
+    assert actual.schema.names == expected.schema.names, (
+        actual.schema.names,
+        expected.schema.names,
+    )
     assert_rows(actual, "", tuples(expected))

@@ -12,7 +12,16 @@ from datetime import datetime, timedelta
 from tests.building import COMMON_QUESTIONS, STORE_CODES, page_break, question
 
 BAD_TIMES = [
-    *("", " ", "不明", "2025-02-30", "2025-4-1 24:00", "2025-4-1 9:60", "2025-4-1 9:5:60", "2025-4/1"),
+    *(
+        "",
+        " ",
+        "不明",
+        "2025-02-30",
+        "2025-4-1 24:00",
+        "2025-4-1 9:60",
+        "2025-4-1 9:5:60",
+        "2025-4/1",
+    ),
     *("1899-12-31", "2200-01-01", "2025-04-01\n", "2025-04-01  9:05", "２０２５-04-01", "2025-04"),
     *("2025-04-01T09:05:00Z", "2025-4-1 9", "2025-4-1 9:05.5", "13/1/2025", "\t2025-04-01"),
 ]
@@ -25,13 +34,27 @@ CUSTOMERS = [*(f"U{number}" for number in range(40)), "u1", "U1 ", "", "nan", "U
 UNIVERSITIES = ["北大学 / 本校", "北大学", "その他 学校", "南大学  / 西 / 東", ""]
 COMPANIES = ["甲社", "乙社", "丙社", "丁社", "a", "A", "", "𠮷社", "ｱ社"]
 STATUSES = ["参加", "参加", "参加", "参加予定", "参加予定", "キャンセル", "無断欠席", "参加 "]
-FORMATS = [*["Meetup (店舗開催)"] * 4, "オンラインMeetup", "オンラインMeetup (自宅から参加)", "対面"]
+FORMATS = [
+    *["Meetup (店舗開催)"] * 4,
+    "オンラインMeetup",
+    "オンラインMeetup (自宅から参加)",
+    "対面",
+]
 CLUB_IDS = ["1", "1.0", "2", "10", "2.0.0", "3.00", "テニス", "１"]
 
 # Days around the edges of months, fiscal years, the award period and daylight saving time.
 DAYS = [
     datetime(*day) + timedelta(shift)
-    for day in [(2024, 4, 1), (2024, 11, 3), (2025, 1, 1), (2025, 3, 9), (2025, 4, 1), (2025, 9, 1), (2025, 10, 1), (2025, 12, 1)]
+    for day in [
+        (2024, 4, 1),
+        (2024, 11, 3),
+        (2025, 1, 1),
+        (2025, 3, 9),
+        (2025, 4, 1),
+        (2025, 9, 1),
+        (2025, 10, 1),
+        (2025, 12, 1),
+    ]
     for shift in (-7, -1, 0, 9)
 ]
 SECONDS_OF_DAY = [0, 1, 3600, 7199, 7200, 9000, 36000, 37800, 39600, 43200, 82800, 86399]
@@ -85,7 +108,9 @@ class _Maker(random.Random):
         ]
         places = self.sample(range(-(2**21), 2**22), len(rows))
         origins = ["archive", "archive", "live", "live", "LIVE"]
-        return [{**row, "seq": seq, "origin": self.choice(origins)} for row, seq in zip(rows, places)]
+        return [
+            {**row, "seq": seq, "origin": self.choice(origins)} for row, seq in zip(rows, places)
+        ]
 
     def order(self) -> dict:
         return {
@@ -98,13 +123,21 @@ class _Maker(random.Random):
         }
 
     def reservation(self) -> dict:
-        ranges = ["10:00:00 - 11:00:00", "第2部 10:30:00～11:30:00", "11:00:00", "02:30:00", "23:59:59"]
+        ranges = [
+            "10:00:00 - 11:00:00",
+            "第2部 10:30:00～11:30:00",
+            "11:00:00",
+            "02:30:00",
+            "23:59:59",
+        ]
         return {
             "event_id": self.cell(range(0, 60_000, 500)),
             "member_id": self.cell(range(30)),
             "connected_id": self.customer(),
             "event_date": self.time(self.moment()),
-            "event_time": self.cell(ranges, ["未定", "9:00:00", "25:00:00 - 10:00:00", "110:00:001"]),
+            "event_time": self.cell(
+                ranges, ["未定", "9:00:00", "25:00:00 - 10:00:00", "110:00:001"]
+            ),
             "attend_status": self.cell(STATUSES),
             "cancel_note": self.cell(["キャンセル", "無断欠席", ""], nulls=0.7),
             "pickup": self.cell(["注力している", "注力していない"]),
@@ -148,7 +181,9 @@ class _Maker(random.Random):
 
     def action(self) -> dict:
         return {
-            "action_type": self.cell("パンフレットがほしい", [" パンフレットがほしい", "話を聞きたい"]),
+            "action_type": self.cell(
+                "パンフレットがほしい", [" パンフレットがほしい", "話を聞きたい"]
+            ),
             "acted_at": self.time(self.moment()),
             "member_id": self.cell(range(35)),
             "company": self.cell(COMPANIES),
@@ -163,18 +198,26 @@ class _Maker(random.Random):
             "tab_no": self.choice([0, 0, 1, 1, 2, 2, 3]),
             "store": self.cell([*STORE_CODES, *ODD_STORES]),
             "store_code": self.cell([101, 102, 117, 499, 300], nulls=0.4),
-            "target_month": self.cell([f"{day:%Y/%m}", f" {day.year}-{day.month}", str(day)], ["合計", "2025/0"]),
+            "target_month": self.cell(
+                [f"{day:%Y/%m}", f" {day.year}-{day.month}", str(day)], ["合計", "2025/0"]
+            ),
             "target_day": self.time(day),
             **{goal: self.number(12) for goal in goals},
         }
 
     def club(self) -> dict:
         name = self.cell(["庭球部", "茶道部"], nulls=0.3)
-        return {"club_id": self.cell(CLUB_IDS[:5]), "club_name": name, "goal_attendance": self.number(5)}
+        return {
+            "club_id": self.cell(CLUB_IDS[:5]),
+            "club_name": name,
+            "goal_attendance": self.number(5),
+        }
 
     def response(self, number: int) -> dict:
         shift = self.choice(DAYS) + timedelta(minutes=self.choice([150, 1320]))
-        sent = shift - timedelta(hours=9) + timedelta(seconds=self.choice([-1, 0, 0, 9000, 9000, 90000]))
+        sent = shift - timedelta(hours=9) + timedelta(
+            seconds=self.choice([-1, 0, 0, 9000, 9000, 90000])
+        )
         shifts = [f"{shift:%m-%d %H:%M}", f" {shift.year}-{shift.month}-{shift.day} {shift:%H:%M} "]
         texts = {
             "store": self.store(),
@@ -185,17 +228,31 @@ class _Maker(random.Random):
             "target_count": self.number(4),
             "non_announcement": self.number(4),
             "invitation": self.number(3),
-            **{f"own{place}": self.cell(["a", "b,\r\n\"c\"", "", "NA", "\r"], nulls=0.4) for place in range(4)},
+            **{
+                f"own{place}": self.cell(["a", "b,\r\n\"c\"", "", "NA", "\r"], nulls=0.4)
+                for place in range(4)
+            },
         }
         entries = [
-            {"question_id": name, "text_answers": self.cell([[text], [text, "9"]], [[], [None, text]], 0.01)}
+            {
+                "question_id": name,
+                "text_answers": self.cell([[text], [text, "9"]], [[], [None, text]], 0.01),
+            }
             for name, text in texts.items()
             if text is not None
         ]
         self.shuffle(entries)
-        entries += [{"question_id": self.choice([None, "unlisted", *texts]), "text_answers": ["1"]}, None]
+        entries += [
+            {"question_id": self.choice([None, "unlisted", *texts]), "text_answers": ["1"]},
+            None,
+        ]
         instants = [f"{sent.isoformat()}{ending}Z" for ending in ("", ".5", ".500", ".000001")]
-        bad_instants = [sent.isoformat(), f"{sent.isoformat()}.1234567Z", "2025-02-30T00:00:00Z", ""]
+        bad_instants = [
+            sent.isoformat(),
+            f"{sent.isoformat()}.1234567Z",
+            "2025-02-30T00:00:00Z",
+            "",
+        ]
         return {
             "response_id": f"R{number}",
             "create_time": self.cell(instants, bad_instants, nulls=0),
@@ -228,7 +285,9 @@ def messy_feeds(seed: int) -> dict[str, list[dict]]:
     make = _Maker(seed)
     responses = [make.response(number) for number in range(600)]
     return {
-        "drink_orders": make.delivered(make.order, 1200, ("connected_id", "order_id", "ordered_at")),
+        "drink_orders": make.delivered(
+            make.order, 1200, ("connected_id", "order_id", "ordered_at")
+        ),
         "reservations": make.delivered(make.reservation, 700, ("event_id", "member_id")),
         "company_sessions": make.delivered(make.session, 300, ("event_id",)),
         "excluded_sessions": [{"event_id": it} for it in (None, 0, 500, 500, 1500, 7)],

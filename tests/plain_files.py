@@ -45,7 +45,7 @@ def belongs(path: str, folder: CsvFolder) -> bool:
 
 
 def records_of(files: Mapping[str, bytes], folder: CsvFolder) -> list[dict]:
-    """All records in order of arrival, with their known cells by column name and `others` by header."""
+    """All records in order of arrival, with known cells by column and `others` by header."""
     found = []
     for path in sorted(path for path in files if belongs(path, folder)):
         header, *records = decode(files[path], folder.encodings)[1] or [[]]

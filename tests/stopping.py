@@ -20,6 +20,8 @@ def stopped_before_publishing(table: str) -> Iterator[None]:
             raise RuntimeError("stopped on purpose")
         publish(warehouse, name, contents)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped on purpose"
+    ):
         patch.setattr(Warehouse, "publish", publish_or_stop)
         yield

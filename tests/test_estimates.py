@@ -25,11 +25,17 @@ def complete_rows(table, source, *columns):
 
 def test_unique_customers(spark, source):
     customers = defaultdict(list)
-    for time, store, customer in complete_rows("order_table", source, "ordered_at", "store_code", "connected_id"):
+    for time, store, customer in complete_rows(
+        "order_table", source, "ordered_at", "store_code", "connected_id"
+    ):
         for group in itertools.product([time.date().replace(day=1), None], [store, None]):
             customers[group].append(customer)
     estimates = approx_unique_customers(spark, source).toArrow()
-    assert_rows(estimates, "month store_code order_count", [(*key, len(it)) for key, it in customers.items()])
+    assert_rows(
+        estimates,
+        "month store_code order_count",
+        [(*key, len(it)) for key, it in customers.items()],
+    )
     for month, store, _, estimate in tuples(estimates):
         assert estimate == pytest.approx(len(set(customers[month, store])), rel=0.05, abs=2)
 
@@ -37,7 +43,10 @@ def test_unique_customers(spark, source):
 def test_frequent_customers(spark, source):
     orders = complete_rows("order_table", source, "store_code", "connected_id")
     counts, totals = Counter(orders), Counter(store for store, _ in orders)
-    found = {(store, customer): rest for store, customer, *rest in tuples(approx_frequent_customers(spark, source))}
+    found = {
+        (store, customer): rest
+        for store, customer, *rest in tuples(approx_frequent_customers(spark, source))
+    }
     assert {key for key, count in counts.items() if count >= 0.01 * totals[key[0]]} <= found.keys()
     for key, (estimate, total) in found.items():
         assert total == totals[key[0]]
@@ -49,7 +58,9 @@ def exact_similarities(contacts):
     for company, member in contacts:
         audiences[company].add(member)
     return {
-        (a, b, len(audiences[a]), len(audiences[b])): len(audiences[a] & audiences[b]) / len(audiences[a] | audiences[b])
+        (a, b, len(audiences[a]), len(audiences[b])): len(audiences[a] & audiences[b]) / len(
+            audiences[a] | audiences[b]
+        )
         for a, b in itertools.combinations(sorted(audiences), 2)
     }
 
@@ -61,14 +72,23 @@ def test_audiences_that_fit_their_sketches_are_compared_exactly(spark, source):
         for company, member in complete_rows(table, source, "company", "member_id")
         if member != 0
     ]
-    expected = [(*pair, value) for pair, value in exact_similarities(contacts).items() if value >= 0.04]
+    expected = [
+        (*pair, value) for pair, value in exact_similarities(contacts).items() if value >= 0.04
+    ]
     assert_rows(approx_audience_overlap(spark, source), "", expected)
 
 
 def test_large_audiences_and_a_member_who_is_in_all_of_them(spark):
     draw = random.Random(4)
-    sizes = [*(draw.randrange(1500, 16_000) for _ in range(20)), *(draw.randrange(1, 60) for _ in range(300))]
-    contacts = [(f"c{no}", member) for no, size in enumerate(sizes) for member in [-1, *draw.sample(range(80_000), size)]]
+    sizes = [
+        *(draw.randrange(1500, 16_000) for _ in range(20)),
+        *(draw.randrange(1, 60) for _ in range(300)),
+    ]
+    contacts = [
+        (f"c{no}", member)
+        for no, size in enumerate(sizes)
+        for member in [-1, *draw.sample(range(80_000), size)]
+    ]
     exact = exact_similarities(contacts)
     pairs = similar_audiences(frame(spark, "company string, member_id long", contacts))
     found = {row[:4]: row[4] for row in tuples(pairs)}
@@ -78,11 +98,21 @@ def test_large_audiences_and_a_member_who_is_in_all_of_them(spark):
 
 
 def test_store_flow(spark, source):
-    orders = sorted(complete_rows("clean_orders", source, "connected_id", "ordered_at", "seq", "store_code"))
-    moves = [(a[3], b[3]) for a, b in itertools.pairwise(orders) if a[0] == b[0] != GUEST_CARD and a[3] != b[3]]
+    orders = sorted(
+        complete_rows("clean_orders", source, "connected_id", "ordered_at", "seq", "store_code")
+    )
+    moves = [
+        (a[3], b[3])
+        for a, b in itertools.pairwise(orders)
+        if a[0] == b[0] != GUEST_CARD and a[3] != b[3]
+    ]
     out, into = Counter(a for a, _ in moves), Counter(b for _, b in moves)
     hubs = store_flow_rank(spark, source).toArrow()
-    assert_rows(hubs, "store_code moves_in moves_out", [(store, into[store], out[store]) for store in out + into])
+    assert_rows(
+        hubs,
+        "store_code moves_in moves_out",
+        [(store, into[store], out[store]) for store in out + into],
+    )
     rank = dict(tuples(hubs, "store_code", "flow_rank"))
     stranded = sum(rank[store] for store in rank if not out[store])
     for store in rank:

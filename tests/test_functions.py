@@ -21,9 +21,18 @@ CASES = {
     ),
     "whole": (
         numbers.parse_whole,
-        {"2.9": 2, "-2.9": -2, "-0.5": 0, "0.99999999999999999999": 0, "999999999999.9": 999999999999},
+        {
+            "2.9": 2,
+            "-2.9": -2,
+            "-0.5": 0,
+            "0.99999999999999999999": 0,
+            "999999999999.9": 999999999999,
+        },
+    ),
+    "first number": (
+        numbers.first_number_in,
+        {"【１０２】2階": 102, "なし": None, "1234567890123": None},
     ),
-    "first number": (numbers.first_number_in, {"【１０２】2階": 102, "なし": None, "1234567890123": None}),
     "time": (
         times.parse_time,
         {
@@ -38,10 +47,21 @@ CASES = {
     ),
     "month": (
         times.parse_month,
-        {" 2025/4 ": date(2025, 4, 1), "4/30/2025 9:00": date(2025, 4, 1), "2025/13": None, "2025": None},
+        {
+            " 2025/4 ": date(2025, 4, 1),
+            "4/30/2025 9:00": date(2025, 4, 1),
+            "2025/13": None,
+            "2025": None,
+        },
+    ),
+    "clock": (
+        times.parse_clock,
+        {" 9:5 ": "9:5", "23:59:59.9": "23:59:59", "24:00": None, "9": None},
+    ),
+    "first clock": (
+        times.first_clock_in,
+        {"第2部 10:30:00～11:30:00": "10:30:00", "9:00-10:00": None},
     ),
-    "clock": (times.parse_clock, {" 9:5 ": "9:5", "23:59:59.9": "23:59:59", "24:00": None, "9": None}),
-    "first clock": (times.first_clock_in, {"第2部 10:30:00～11:30:00": "10:30:00", "9:00-10:00": None}),
     "local time": (
         lambda cell: times.local_time(times.parse_instant(cell)),
         {
@@ -63,9 +83,15 @@ CASES = {
     "fiscal quarter": (times.fiscal_quarter, {"2025-03-31": 4, "2025-05-31": 1, "2025-07-01": 2}),
     "strip": (text.strip_white_space, {"　\t北 店\xa0\n": "北 店", " ": ""}),
     "no spaces": (text.without_spaces, {" 北　 一\t": "北一\t"}),
-    "toggle": (lambda cell: text.with_suffix_toggled(cell, "店"), {"北": "北店", "北店店": "北店", "": "店"}),
+    "toggle": (
+        lambda cell: text.with_suffix_toggled(cell, "店"),
+        {"北": "北店", "北店店": "北店", "": "店"},
+    ),
     "id": (text.id_text, {"12.0": "12", "12.0.0": "12.0", "12.00": "12.00", "12.0\n": "12.0\n"}),
-    "recode": (lambda cell: text.recode(cell, {"a": "b", "b": "c"}), {"a": "b", "b": "c", "ab": "ab"}),
+    "recode": (
+        lambda cell: text.recode(cell, {"a": "b", "b": "c"}),
+        {"a": "b", "b": "c", "ab": "ab"},
+    ),
 }
 
 
@@ -105,7 +131,9 @@ def test_a_period_ends_after_its_last_month():
     assert Period.of_months("202502", "202502") == Period(date(2025, 2, 1), date(2025, 3, 1))
 
 
-@pytest.mark.parametrize("last", ["202513", "202500", "2025-09", "20259", "２０２５０９", "202509\n", "202412"])
+@pytest.mark.parametrize(
+    "last", ["202513", "202500", "2025-09", "20259", "２０２５０９", "202509\n", "202412"]
+)
 def test_malformed_or_reversed_months_are_refused(last):
     with pytest.raises(ValueError):
         Period.of_months("202501", last)

@@ -12,10 +12,15 @@ ACTIVITY = ("drink_orders", "reservations")
 
 
 def archive_only(rows):
-    return {**rows, **{feed: [it for it in rows[feed] if it["origin"] != "live"] for feed in ACTIVITY}}
+    return {
+        **rows,
+        **{feed: [it for it in rows[feed] if it["origin"] != "live"] for feed in ACTIVITY},
+    }
 
 
-def test_a_stopped_booking_merge_leaves_the_table_whole(spark, messy, messy_rows, feeds, destination):
+def test_a_stopped_booking_merge_leaves_the_table_whole(
+    spark, messy, messy_rows, feeds, destination
+):
     warehouse = Warehouse(spark, destination)
     reservation_status_upsert(spark, feeds(**archive_only(messy_rows)), destination)
     before = warehouse.contents("current_bookings")
@@ -28,22 +33,32 @@ def test_a_stopped_booking_merge_leaves_the_table_whole(spark, messy, messy_rows
 
 def test_restating_touches_only_the_days_of_live_rows_and_only_once(spark, feeds, destination):
     archived = [order(1, "2025-01-01"), order(2, "2025-02-01"), order(3, "2025-02-02")]
-    live = [order(2, "2025/2/1", origin="live", store="南店"), order(4, "2025-02-01", origin="live")]
+    live = [
+        order(2, "2025/2/1", origin="live", store="南店"),
+        order(4, "2025-02-01", origin="live"),
+    ]
     warehouse = Warehouse(spark, destination)
     daily_kpi_restatement(spark, feeds(drink_orders=archived), destination)
     january = warehouse.contents("daily_actuals").slices["2025-01"]
 
     source = feeds(drink_orders=archived + live)
     changes = daily_kpi_restatement(spark, source, destination)
-    assert_rows(changes, "store_code visit_total visit_total_change visit_du_change", [(101, 2, 1, 0)])
+    assert_rows(
+        changes, "store_code visit_total visit_total_change visit_du_change", [(101, 2, 1, 0)]
+    )
     assert warehouse.contents("daily_actuals").slices["2025-01"] == january
     assert daily_kpi_restatement(spark, source, destination).isEmpty()
     assert_rows(warehouse.read("daily_actuals"), "visit_total", [(1,), (1,), (2,)])
 
 
 def test_updated_profiles_equal_rebuilt_ones(spark, messy_rows, feeds, destination):
-    moves_away = order(1, "2025-01-01", "U777", seq=2**30), reservation(9, 777, store="OVERSEAS", origin="live", seq=2**30)
-    others = [order(1, "2025-01-01", "new", origin="live", seq=2**31), order(1, None, "idle", seq=2**32)]
+    moves_away = order(1, "2025-01-01", "U777", seq=2**30), reservation(
+        9, 777, store="OVERSEAS", origin="live", seq=2**30
+    )
+    others = [
+        order(1, "2025-01-01", "new", origin="live", seq=2**31),
+        order(1, None, "idle", seq=2**32),
+    ]
     rows = {
         **messy_rows,
         "drink_orders": [*messy_rows["drink_orders"], moves_away[0], *others],

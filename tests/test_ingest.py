@@ -12,25 +12,39 @@ from brewtally.plans.ingest.file_audit import inbox_file_audit
 from brewtally.plans.ingest.form_pages import form_page_ingest
 from brewtally.plans.steps import files as steps
 from brewtally.sinks.warehouse import Warehouse
-from brewtally.sources.csv_decoding import open_csv
+from brewtally.sources import open_feeds
+from brewtally.sources.csv_decoding import CsvText
 from brewtally.sources.csv_files import (
     CSV_FOLDERS,
     ORDER_FILES,
     RESERVATION_FILES,
     SESSION_FILES,
     VIEW_FILES,
+    scan_csv,
 )
 from brewtally.sources.files import NoFilesError
 from brewtally.streaming.inbox import stream_inbox_orders
 from brewtally.streaming.runner import Pace
 from tests.building import at, inbox, write_feeds, write_files
 from tests.comparing import assert_rows, assert_same_rows, stated_result
-from tests.plain_files import as_archive_rows, belongs, decode, inbox_of, records_of, split_csv, whole
+from tests.plain_files import (
+    as_archive_rows,
+    belongs,
+    decode,
+    inbox_of,
+    records_of,
+    split_csv,
+    whole,
+)
 
 UNDECODABLE = b"\x81 \x81"
 ODD_FILES = {
-    "orders/a b%20[1].csv": "\N{BYTE ORDER MARK}オーダーID,結合ID,登録日\r\n1.9,U1,2025/4/1\r\n\r\nx,NA,\n2,U1,不明".encode(),
-    "orders/b.CSV": 'ドリンク,備考,オーダーID,ドリンク\n"①髙,\n""濃い""",x,３,second,surplus\na"b\n"open'.encode("cp932"),
+    "orders/a b%20[1].csv": (
+        "オーダーID,結合ID,登録日\r\n1.9,U1,2025/4/1\r\n\r\nx,NA,\n2,U1,不明"
+    ).encode("utf-8-sig"),
+    "orders/b.CSV": (
+        'ドリンク,備考,オーダーID,ドリンク\n"①髙,\n""濃い""",x,３,second,surplus\na"b\n"open'
+    ).encode("cp932"),
     "orders/bad.csv": UNDECODABLE,
     "orders/blank.csv": b"\r\n\n",
     "orders/header.csv": "結合ID".encode(),
@@ -39,7 +53,9 @@ ODD_FILES = {
     "orders/c.csv.bak": "オーダーID\n1".encode(),
     "reservations/bad.csv": UNDECODABLE,
     "sessions/empty.csv": b"",
-    "views/a.csv": "日付,店舗番号,z,,a\n,,,,\nNA,,,,,surplus\n,,,,helper\n,,1,2\n,x\n2025/4/1,101.0".encode(),
+    "views/a.csv": (
+        "日付,店舗番号,z,,a\n,,,,\nNA,,,,,surplus\n,,,,helper\n,,1,2\n,x\n2025/4/1,101.0"
+    ).encode(),
 }
 
 
@@ -66,12 +82,16 @@ def assert_dicts(table, expected):
 def test_csv_splitting_agrees_with_a_plain_reader_on_random_text():
     draw = random.Random(1)
     for _ in range(20_000):
-        text = "".join(draw.choices(['"', '"', ",", "\n", "\r", "\r\n", "a", " ", "\0"], k=draw.randrange(10)))
-        assert list(open_csv(text.encode(), ["utf-8"])[1]) == split_csv(text), repr(text)
+        text = "".join(
+            draw.choices(['"', '"', ",", "\n", "\r", "\r\n", "a", " ", "\0"], k=draw.randrange(10))
+        )
+        assert list(CsvText(text.encode(), ["utf-8"]).records()) == split_csv(text), repr(text)
 
 
 def test_order_files_in_a_real_folder(spark, tmp_path, destination):
-    records = csv_loads.order_csv_ingest(spark, write_files(tmp_path / "in [box] 受信", ODD_FILES), destination)
+    records = csv_loads.order_csv_ingest(
+        spark, write_files(tmp_path / "in [box] 受信", ODD_FILES), destination
+    )
     assert_dicts(records, records_of(ODD_FILES, ORDER_FILES))
     assert_rows(
         records.where("file_path = 'orders/b.CSV'"),
@@ -83,8 +103,14 @@ def test_order_files_in_a_real_folder(spark, tmp_path, destination):
 
 
 def test_the_encodings_can_be_chosen(spark, feeds):
-    records = csv_loads.order_csv_ingest(spark, feeds(inbox_files=inbox(ODD_FILES)), encodings=["utf-8"])
-    assert_rows(records.select("file_path").distinct(), "", [("orders/a b%20[1].csv",), ("orders/long.csv",)])
+    records = csv_loads.order_csv_ingest(
+        spark, feeds(inbox_files=inbox(ODD_FILES)), encodings=["utf-8"]
+    )
+    assert_rows(
+        records.select("file_path").distinct(),
+        "",
+        [("orders/a b%20[1].csv",), ("orders/long.csv",)],
+    )
 
 
 def test_a_folder_without_order_files_is_an_error(spark, feeds):
@@ -100,6 +126,14 @@ def test_raw_records(spark, source, files, job, folder):
     assert_dicts(job(spark, source), records_of(files, folder))
 
 
+@pytest.mark.parametrize("records_per_piece", [1, 7])
+def test_large_files_read_the_same_in_pieces(spark, source, files, records_per_piece):
+    own = ORDER_FILES.own_files(open_feeds(spark, source).read("inbox_files"))
+    scan = scan_csv(own, ORDER_FILES.headers, ORDER_FILES.encodings, 0, records_per_piece)
+    assert_dicts(scan.records, records_of(files, ORDER_FILES))
+    assert_same_rows(scan.files, ORDER_FILES.scan(own).files)
+
+
 def test_the_encoding_of_each_file(spark, source, files):
     own = [path for path in files if belongs(path, ORDER_FILES)]
     expected = [(path, decode(files[path], ["utf-8", "cp932"])[0]) for path in own]
@@ -109,13 +143,22 @@ def test_the_encoding_of_each_file(spark, source, files):
 @pytest.mark.parametrize(
     ("job", "folder", "feed", "table"),
     [
-        (csv_loads.reservation_archive_load, RESERVATION_FILES, "reservations", "reservation_table"),
+        (
+            csv_loads.reservation_archive_load,
+            RESERVATION_FILES,
+            "reservations",
+            "reservation_table",
+        ),
         (csv_loads.session_archive_load, SESSION_FILES, "company_sessions", "session_table"),
     ],
 )
-def test_an_archive_loads_like_its_feed(spark, source, files, tables, feeds, job, folder, feed, table):
+def test_an_archive_loads_like_its_feed(
+    spark, source, files, tables, feeds, job, folder, feed, table
+):
     records = records_of(files, folder)
-    as_feed = feeds(stores=tables["stores"], clubs=tables["clubs"], **{feed: as_archive_rows(records)})
+    as_feed = feeds(
+        stores=tables["stores"], clubs=tables["clubs"], **{feed: as_archive_rows(records)}
+    )
     expected = [{**records[row["seq"]], **row} for row in stated_result(table, as_feed).to_pylist()]
     assert_dicts(job(spark, source), expected)
 
@@ -124,11 +167,16 @@ def test_view_tabs(spark, source, files, feeds):
     cells = [*VIEW_FILES.headers, "others"]
     filled = [row for row in records_of(files, VIEW_FILES) if any(row[name] for name in cells)]
     assert_dicts(steps.worksheet_scan(spark, source), filled)
-    coded = [row for row in filled if row["store_code"] is None or whole(row["store_code"]) is not None]
+    coded = [
+        row for row in filled if row["store_code"] is None or whole(row["store_code"]) is not None
+    ]
     for row in coded:
         row["extra_cells"] = sorted(f"{header}={cell}" for header, cell in row["others"].items())
     typed = stated_result("viewing_table", feeds(video_views=as_archive_rows(coded))).to_pylist()
-    assert_dicts(csv_loads.viewing_sheet_ingest(spark, source), [{**coded[row["seq"]], **row} for row in typed])
+    assert_dicts(
+        csv_loads.viewing_sheet_ingest(spark, source),
+        [{**coded[row["seq"]], **row} for row in typed],
+    )
 
 
 def test_file_audit(spark, source, files):
@@ -149,7 +197,9 @@ def test_file_audit(spark, source, files):
     assert_rows(inbox_file_audit(spark, source), "", expected)
 
 
-def test_merging_files_equals_a_rebuild_and_can_be_repeated(spark, source, files, tables, feeds, destination):
+def test_merging_files_equals_a_rebuild_and_can_be_repeated(
+    spark, source, files, tables, feeds, destination
+):
     delivered = as_archive_rows(records_of(files, ORDER_FILES), first_seq=2**60)
     file_of = {row["seq"]: row["file_path"] for row in delivered}
     everything = feeds(stores=tables["stores"], drink_orders=tables["drink_orders"] + delivered)
@@ -161,7 +211,9 @@ def test_merging_files_equals_a_rebuild_and_can_be_repeated(spark, source, files
 
 def test_the_ledger_of_streamed_files(spark, source, files, feeds):
     records = records_of(files, ORDER_FILES)
-    checked = stated_result("checked_orders", feeds(drink_orders=as_archive_rows(records))).to_pylist()
+    checked = stated_result(
+        "checked_orders", feeds(drink_orders=as_archive_rows(records))
+    ).to_pylist()
 
     def entry(path):
         rows = [row for row in checked if records[row["seq"]]["file_path"] == path]
@@ -182,7 +234,11 @@ def test_a_watched_folder_loads_each_file_once(spark, tmp_path, feeds, destinati
     ledger = stream_inbox_orders(spark, watched, destination, Pace(files_per_batch=5))
     assert_same_rows(ledger, stream_inbox_orders(spark, feeds(inbox_files=inbox(ODD_FILES))))
     loaded = Warehouse(spark, destination).read("inbox_orders")
-    assert_rows(loaded, "file_path row_no order_id", [("orders/a b%20[1].csv", 1, 1), ("orders/b.CSV", 1, 3)])
+    assert_rows(
+        loaded,
+        "file_path row_no order_id",
+        [("orders/a b%20[1].csv", 1, 1), ("orders/b.CSV", 1, 3)],
+    )
 
 
 def test_odd_pages(spark, feeds, destination):
@@ -204,12 +260,20 @@ def test_odd_pages(spark, feeds, destination):
         "forms/null.json": "null",
         "forms/nothing.json": "",
     }
-    others = {"forms/a.json": page, "forms/none.json": "{}", "forms/old/a.json": page, "forms/a.txt": page}
+    others = {
+        "forms/a.json": page,
+        "forms/none.json": "{}",
+        "forms/old/a.json": page,
+        "forms/a.txt": page,
+    }
     assert_rows(
         form_page_ingest(spark, feeds(inbox_files=inbox({**malformed, **others})), destination),
         "response_no response_id submitted_at question_id answer",
         [
-            *((1, "R1", at("2025-01-02"), *answer) for answer in [("q", "北"), ("upload", ""), ("none", "")]),
+            *(
+                (1, "R1", at("2025-01-02"), *answer)
+                for answer in [("q", "北"), ("upload", ""), ("none", "")]
+            ),
             (2, "R2", None, None, None),
             (3, None, None, None, None),
         ],
@@ -229,7 +293,11 @@ def test_sample_pages(spark, source, files):
             given = it.get("answers", {})
             responses.append((path, place, it["responseId"], it["createTime"], len(given)))
             for question_id, answer in given.items() or [(None, None)]:
-                first = answer and answer.get("textAnswers", {"answers": [{"value": ""}]})["answers"][0]
+                first = (
+                    answer and answer.get("textAnswers", {"answers": [{"value": ""}]})["answers"][0]
+                )
                 answers.append((path, place, question_id, first and first["value"]))
-    assert_rows(form_page_ingest(spark, source), "file_path response_no question_id answer", answers)
+    assert_rows(
+        form_page_ingest(spark, source), "file_path response_no question_id answer", answers
+    )
     assert_rows(steps.form_responses_scan(spark, source), "", responses)

@@ -8,7 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from brewtally.plans.models import comment_topics, forecast, no_shows, recommendations, returns, segments
+from brewtally.plans.models import (
+    comment_topics,
+    forecast,
+    no_shows,
+    recommendations,
+    returns,
+    segments,
+)
 from brewtally.plans.tables.clean import CleanTables
 from brewtally.session import materialize
 from tests.building import frame, response
@@ -27,7 +34,9 @@ def messy_orders(spark, messy):
 
 def area_under_curve(truth, score):
     positives, negatives = truth.sum(), (1 - truth).sum()
-    return (score.rank()[truth == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    return (
+        (score.rank()[truth == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    )
 
 
 def assert_same_predictions(first, second, *columns):
@@ -44,8 +53,13 @@ def test_no_show_accuracy(spark, large):
 def test_no_shows_do_not_depend_on_later_outcomes(spark, messy):
     bookings = materialize(CleanTables(spark, messy).bookings)
     later = F.col("start_at") >= no_shows.PREDICT_FROM
-    flipped = bookings.where(later).withColumns({"no_show": F.col("attendance"), "attendance": F.col("no_show")})
-    runs = [no_shows.predict_no_shows(it, no_shows.PREDICT_FROM) for it in (bookings, flipped.union(bookings.where(~later)))]
+    flipped = bookings.where(later).withColumns(
+        {"no_show": F.col("attendance"), "attendance": F.col("no_show")}
+    )
+    runs = [
+        no_shows.predict_no_shows(it, no_shows.PREDICT_FROM)
+        for it in (bookings, flipped.union(bookings.where(~later)))
+    ]
     assert_same_predictions(*runs, "event_id", "member_id", "no_show_probability")
 
 
@@ -60,7 +74,12 @@ def test_return_accuracy(spark, large):
     for _, customer, day in tuples(stated_result("customer_days", large)):
         days[customer].add(day)
     facts = [
-        (customer, len(before), max(before), int(any(day < date(2025, 11, 30) for day in own - before)))
+        (
+            customer,
+            len(before),
+            max(before),
+            int(any(day < date(2025, 11, 30) for day in own - before)),
+        )
         for customer, own in days.items()
         if (before := {day for day in own if day < returns.CUT_OFF})
     ]
@@ -83,7 +102,9 @@ def test_forecast_accuracy(spark, large):
         assert row.visit_du == visitors[row.store_code, row.date]
         before = [visitors[row.store_code, date(2025, 10, day)] for day in range(4, 32)]
         assert row.baseline_du == pytest.approx(np.mean(before))
-    error, baseline_error = ((days[name] - days.visit_du).abs().sum() for name in ("forecast_du", "baseline_du"))
+    error, baseline_error = (
+        (days[name] - days.visit_du).abs().sum() for name in ("forecast_du", "baseline_du")
+    )
     assert days.forecast_du.min() >= 0 and error <= 0.8 * baseline_error
 
 
@@ -109,7 +130,9 @@ def test_segments_are_tight(spark, sample, scale):
 def test_few_kinds_of_customers_use_as_many_segments_as_they_can(spark, kinds):
     visits = [0] * 500 + list(range(kinds))
     schema = "connected_id string, visit long, visit_since_april long, attendance long, cancel long"
-    profiles = frame(spark, schema, [(f"U{no}", visit, None, 3, 0) for no, visit in enumerate(visits)])
+    profiles = frame(
+        spark, schema, [(f"U{no}", visit, None, 3, 0) for no, visit in enumerate(visits)]
+    )
     labelled = set(tuples(segments.segment_customers(profiles), "visit", "segment"))
     assert len(labelled) == kinds and {label for _, label in labelled} == set(range(min(kinds, 5)))
 
@@ -118,7 +141,9 @@ def test_recommendations_beat_popularity(spark, large):
     split = datetime(2025, 9, 1)
     known, booked = defaultdict(set), defaultdict(set)
     for table, time in [("current_bookings", "start_at"), ("brochure_table", "requested_at")]:
-        for member, company, when in tuples(stated_result(table, large), "member_id", "company", time):
+        for member, company, when in tuples(
+            stated_result(table, large), "member_id", "company", time
+        ):
             if member and company and when and (when < split or table == "current_bookings"):
                 (known if when < split else booked)[member].add(company)
     picks = defaultdict(set)
@@ -128,44 +153,77 @@ def test_recommendations_beat_popularity(spark, large):
 
     members = Counter(company for own in known.values() for company in own)
     chart = sorted(members, key=lambda company: (-members[company], company))
-    popular = {member: set([it for it in chart if it not in own][:5]) for member, own in known.items()}
-    hits, popular_hits = (sum(bool(it[member] & booked[member]) for member in known) for it in (picks, popular))
+    popular = {
+        member: set([it for it in chart if it not in own][:5]) for member, own in known.items()
+    }
+    hits, popular_hits = (
+        sum(bool(it[member] & booked[member]) for member in known) for it in (picks, popular)
+    )
     assert hits > popular_hits
 
 
 def test_shortlists_lose_nothing_against_scoring_every_company(spark):
     draw = random.Random(6)
     names = [f"{group}{no}" for group in "abc" for no in range(15)]
-    pairs = {(member, "abc"[member % 3] + str(int(15 * draw.random() ** 2))) for member in range(150) for _ in range(4)}
+    pairs = {
+        (member, "abc"[member % 3] + str(int(15 * draw.random() ** 2)))
+        for member in range(150)
+        for _ in range(4)
+    }
     pairs |= {*((-1, name) for name in names), *((-2, name) for name in names[2:]), (-3, "alone")}
     history = frame(spark, "member_id long, company string", pairs)
-    groups = {name: (members, taste) for name, members, taste in tuples(recommendations.taste_groups(history))}
+    groups = {
+        name: (members, taste)
+        for name, members, taste in tuples(recommendations.taste_groups(history))
+    }
     sizes = Counter(groups[company][1] for _, company in pairs)
     met = Counter((member, groups[company][1]) for member, company in pairs)
 
     def score(member, company):
         members, taste = groups[company]
-        return met[member, taste] * (members / sizes[taste]) + recommendations.PRIOR_CONTACTS * (members / len(pairs))
+        return met[member, taste] * (members / sizes[taste]) + recommendations.PRIOR_CONTACTS * (
+            members / len(pairs)
+        )
 
     expected = []
     for member in {member for member, _ in pairs}:
         best = sorted((-score(member, it), it) for it in groups if (member, it) not in pairs)[:5]
-        expected += [(member, no, company, -value) for no, (value, company) in enumerate(best, start=1)]
+        expected += [
+            (member, no, company, -value) for no, (value, company) in enumerate(best, start=1)
+        ]
     assert_rows(recommendations.recommend(history), "", expected)
 
 
 def test_topics_tell_stores_with_different_worries_apart(spark, feeds):
     # The comments are made up for the test.
     worries = {
-        "北店": ["牛乳の在庫が足りないです。", "牛乳の納品が遅れました。", "在庫と納品をしらべました。"],
-        "南店": ["空調が故障しています。", "空調の修理をたのみました。", "故障した端末を修理しました。"],
+        "北店": [
+            "牛乳の在庫が足りないです。",
+            "牛乳の納品が遅れました。",
+            "在庫と納品をしらべました。",
+        ],
+        "南店": [
+            "空調が故障しています。",
+            "空調の修理をたのみました。",
+            "故障した端末を修理しました。",
+        ],
     }
     responses = [
-        response(f"{store}{no}", "2025-09-02T09:00:00Z", f"09-01 {hour}:00", store=store, staff_number=str(no), own=texts[no % 3], ticked="客席")
+        response(
+            f"{store}{no}",
+            "2025-09-02T09:00:00Z",
+            f"09-01 {hour}:00",
+            store=store,
+            staff_number=str(no),
+            own=texts[no % 3],
+            ticked="客席",
+        )
         for hour, (store, texts) in enumerate(worries.items())
         for no in range(60)
     ]
-    weights = comment_topics.shift_comment_topics(spark, feeds(form_responses=responses), topics=2).toPandas()
+    weights = comment_topics.shift_comment_topics(
+        spark, feeds(form_responses=responses), topics=2
+    ).toPandas()
     assert weights.groupby("store_code").weight.sum().tolist() == pytest.approx([1, 1])
     leading = weights[weights.weight > 0.7].set_index("store_code")
     assert set(leading.comments) == {60}

@@ -53,7 +53,9 @@ def test_numbering_does_not_depend_on_the_blocks(spark, events, width):
 @pytest.mark.parametrize("width", BLOCK_WIDTHS)
 def test_the_previous_value_is_carried_over_empty_blocks(spark, events, width):
     rows = as_frame(spark, events)
-    carried = sequences.previous_value(rows, ["key"], ["position"], blocks_of(width), "value", "last")
+    carried = sequences.previous_value(
+        rows, ["key"], ["position"], blocks_of(width), "value", "last"
+    )
     expected = [
         (*event, next((it[2] for it in reversed(group[:place]) if it[2] is not None), None))
         for group in by_key(events)
@@ -65,7 +67,9 @@ def test_the_previous_value_is_carried_over_empty_blocks(spark, events, width):
 @pytest.mark.parametrize("width", BLOCK_WIDTHS)
 def test_runs_are_joined_across_blocks(spark, events, width):
     valued = [event for event in events if event[2] is not None]
-    found = sequences.value_runs(as_frame(spark, valued), ["key"], ["position"], blocks_of(width), "value")
+    found = sequences.value_runs(
+        as_frame(spark, valued), ["key"], ["position"], blocks_of(width), "value"
+    )
     expected = []
     for group in by_key(valued):
         runs = [list(run) for _, run in itertools.groupby(group, lambda event: event[2])]
@@ -84,7 +88,9 @@ def test_crowded_keys_are_found_null_included(spark):
 
 
 def test_dedup_keeps_whole_rows_and_treats_null_keys_as_equal(spark):
-    rows = frame(spark, "key string, seq long, value long", [(None, 2, 5), (None, 1, None), ("a", 3, 1)])
+    rows = frame(
+        spark, "key string, seq long, value long", [(None, 2, 5), (None, 1, None), ("a", 3, 1)]
+    )
     assert_rows(keep_first(rows, ["key"]), "", [(None, 1, None), ("a", 3, 1)])
     assert_rows(keep_last(rows, ["key"]), "", [(None, 2, 5), ("a", 3, 1)])
 
@@ -106,7 +112,9 @@ def test_joins_on_keys_with_nulls(spark):
 
 def test_a_store_name_that_is_listed_twice_doubles_no_row(spark):
     stores = frame(spark, "store_code long, store string", [(2, "北店"), (1, "北店")])
-    assert_rows(with_store_code(frame(spark, "store string", [("北店",)]), stores), "", [("北店", 1)])
+    assert_rows(
+        with_store_code(frame(spark, "store string", [("北店",)]), stores), "", [("北店", 1)]
+    )
 
 
 def test_medians_and_ranks_from_histograms(spark):
@@ -122,7 +130,9 @@ def test_medians_and_ranks_from_histograms(spark):
 
 
 def test_filling_days(spark):
-    daily = frame(spark, "date date, key long, n long", [(date(2025, 1, day), 1, day) for day in (2, 4)])
+    daily = frame(
+        spark, "date date, key long, n long", [(date(2025, 1, day), 1, day) for day in (2, 4)]
+    )
     filled = fill_days(daily, ["key"], ["n"], F.lit(date(2025, 1, 1)), F.lit(date(2025, 1, 5)))
     assert [n for _, n in tuples(filled, "date", "n")] == [0, 2, 0, 4, 0]
 
@@ -131,14 +141,19 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(5).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1100)), (5000, 5000)]
     roots = graphs.connected_components(frame(spark, "a long, b long", edges))
-    expected = [*((node, 0) for node in range(1, 300)), *((node, 1000) for node in range(1001, 1100))]
+    expected = [
+        *((node, 0) for node in range(1, 300)),
+        *((node, 1000) for node in range(1001, 1100)),
+    ]
     assert_rows(roots, "node root", [*expected, (2000, 1000)])
 
 
 def test_the_nearest_seed_wins_over_a_smaller_label_further_off(spark):
     chain = [(node, group) for node in range(7) for group in (node, node + 1)]
     memberships = frame(spark, "node long, group long", [*chain, (50, 50)])
-    reached = graphs.nearest_seeds(memberships, frame(spark, "node long, label string", [(0, "b"), (6, "a")]))
+    reached = graphs.nearest_seeds(
+        memberships, frame(spark, "node long, label string", [(0, "b"), (6, "a")])
+    )
     assert_rows(reached, "node label hops", list(zip(range(7), "bbbaaaa", [0, 1, 2, 3, 2, 1, 0])))
 
 

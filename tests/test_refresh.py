@@ -45,12 +45,19 @@ ROWS = {
     ],
     "company_sessions": [session(1), session(2, origin="live"), session(None, origin="live")],
     "excluded_sessions": [{"event_id": 1}],
-    "clubs": [{"club_id": "12", "club_name": name, "goal_attendance": "3"} for name in ("旧", "新")],
+    "clubs": [
+        {"club_id": "12", "club_name": name, "goal_attendance": "3"} for name in ("旧", "新")
+    ],
     "video_views": [{"view_date": "2025/10/1", "viewing": "3", "store_code": 101}],
-    "brochure_actions": [{"action_type": "パンフレットがほしい", "acted_at": "2025/9/2", "store": "南店"}],
+    "brochure_actions": [
+        {"action_type": "パンフレットがほしい", "acted_at": "2025/9/2", "store": "南店"}
+    ],
     "store_goals": [
         {"tab_no": 0, "target_month": "2025/09", "store_code": 101, "du_goal": "30"},
-        *({"tab_no": tab, "target_day": "2025/9/1", "store": "北", "viewing_goal": "1.5"} for tab in (1, 2)),
+        *(
+            {"tab_no": tab, "target_day": "2025/9/1", "store": "北", "viewing_goal": "1.5"}
+            for tab in (1, 2)
+        ),
     ],
     "form_items": [*COMMON_QUESTIONS, page_break("101 北店"), question("own", "No.1, 気づき")],
     "form_responses": [
@@ -65,7 +72,9 @@ def exported_files():
     """The same rows as the files and tabs that a chain would export."""
 
     def tab(headers, feed, **wanted):
-        return csv_bytes(headers, [*(row for row in ROWS[feed] if wanted.items() <= row.items()), {}])
+        return csv_bytes(
+            headers, [*(row for row in ROWS[feed] if wanted.items() <= row.items()), {}]
+        )
 
     def item(row):
         if row["is_page_break"]:
@@ -77,7 +86,9 @@ def exported_files():
     return {
         "orders/a.csv": csv_bytes(schemas.ORDER_HEADERS, ROWS["drink_orders"][:1], "cp932"),
         "orders/b.CSV": csv_bytes(reordered, ROWS["drink_orders"][1:2], "utf-8-sig"),
-        "reservations/a.csv": csv_bytes(schemas.RESERVATION_HEADERS, ROWS["reservations"][:1], "cp932"),
+        "reservations/a.csv": csv_bytes(
+            schemas.RESERVATION_HEADERS, ROWS["reservations"][:1], "cp932"
+        ),
         "sessions/a.csv": csv_bytes(schemas.SESSION_HEADERS, ROWS["company_sessions"][:1], "cp932"),
         "views/a.csv": tab(schemas.VIEW_HEADERS, "video_views"),
         "forms/1.json": page_bytes(ROWS["form_responses"], indent=1),
@@ -85,10 +96,16 @@ def exported_files():
         "form.json": json.dumps({"items": [item(row) for row in ROWS["form_items"]]}).encode(),
         "stores.csv": csv_bytes(schemas.STORE_HEADERS, STORES),
         "workbooks/orders/0_live.csv": tab(schemas.ORDER_HEADERS, "drink_orders", origin="live"),
-        "workbooks/reservations/0_live.csv": tab(schemas.RESERVATION_HEADERS, "reservations", origin="live"),
-        "workbooks/reservations/1_カウント対象外Meetup.csv": tab(schemas.EXCLUSION_HEADERS, "excluded_sessions"),
+        "workbooks/reservations/0_live.csv": tab(
+            schemas.RESERVATION_HEADERS, "reservations", origin="live"
+        ),
+        "workbooks/reservations/1_カウント対象外Meetup.csv": tab(
+            schemas.EXCLUSION_HEADERS, "excluded_sessions"
+        ),
         "workbooks/reservations/10_部活ID.csv": tab(schemas.CLUB_HEADERS, "clubs"),
-        "workbooks/sessions/0_live.csv": tab(schemas.SESSION_HEADERS, "company_sessions", origin="live"),
+        "workbooks/sessions/0_live.csv": tab(
+            schemas.SESSION_HEADERS, "company_sessions", origin="live"
+        ),
         "workbooks/brochures/0_taps.csv": tab(schemas.BROCHURE_HEADERS, "brochure_actions"),
         "workbooks/goals/0_months.csv": tab(schemas.MONTHLY_GOAL_HEADERS, "store_goals", tab_no=0),
         "workbooks/goals/1_old.csv": tab(schemas.DAILY_GOAL_HEADERS, "store_goals", tab_no=1),
@@ -114,8 +131,12 @@ def all_files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
 
 
-def test_the_command_line_refreshes_from_exports_and_closes_a_period(spark, source, exports, destination, capsys):
-    assert main(["refresh", exports, destination, "--run-date=2025-12-10", "--strict", "--publish-sessions"]) == 0
+def test_the_command_line_refreshes_from_exports_and_closes_a_period(
+    spark, source, exports, destination, capsys
+):
+    assert main(
+        ["refresh", exports, destination, "--run-date=2025-12-10", "--strict", "--publish-sessions"]
+    ) == 0
     for name in ALL_TABLES:
         published = Warehouse(spark, destination).read(name).drop("seq")
         assert_same_rows(published, stated_result(name, source).select(published.columns))
@@ -127,9 +148,15 @@ def test_the_command_line_refreshes_from_exports_and_closes_a_period(spark, sour
 
 
 def test_the_command_line_runs_a_job_with_its_parameters(spark, source, destination):
-    assert main(["run", "table_head", source, "--set=length=2", f"--destination={destination}"]) == 0
+    assert (
+        main(["run", "table_head", source, "--set=length=2", f"--destination={destination}"]) == 0
+    )
     assert_rows(Warehouse(spark, destination).read("table_head"), "seq", [(1,), (2,)])
-    for mistake in (["table_head", source, "--set=length=x"], ["table_head", source, "--set=a=1"], ["nope", source]):
+    for mistake in (
+        ["table_head", source, "--set=length=x"],
+        ["table_head", source, "--set=a=1"],
+        ["nope", source],
+    ):
         with pytest.raises(SystemExit, match="2"):
             main(["run", *mistake])
 
@@ -143,10 +170,19 @@ def test_a_snapshot_of_exports_serves_as_a_source(spark, exports, destination):
 
 def test_exports_can_spell_headers_their_own_way_and_add_columns(spark, tmp_path):
     folder = write_files(tmp_path, {"views/a.csv": "日付,再生数,備考\n2025/9/1,4,手入力".encode()})
-    views = ExportedFeeds(spark, folder, {"視聴完了数": "再生数"}).read_with_added_columns("video_views")
+    views = ExportedFeeds(
+        spark, folder, {"視聴完了数": "再生数"}
+    ).read_with_added_columns("video_views")
     assert_rows(views, "viewing 備考", [("4", "手入力")])
 
 
+def test_a_tab_with_a_renamed_header_is_refused(spark, tmp_path):
+    renamed = csv_bytes({**schemas.BROCHURE_HEADERS, "acted_at": "時刻"}, [])
+    folder = write_files(tmp_path, {"workbooks/brochures/0_taps.csv": renamed})
+    with pytest.raises(FeedUnavailableError, match="lacks the headers 日時"):
+        open_feeds(spark, folder).read("brochure_actions")
+
+
 def test_one_undecodable_export_makes_its_feed_unavailable(spark, tmp_path):
     # The bytes of the bad file are made up for the test.
     folder = write_files(tmp_path, {**exported_files(), "orders/c.csv": b"\x81 \x81"})
@@ -154,7 +190,9 @@ def test_one_undecodable_export_makes_its_feed_unavailable(spark, tmp_path):
         open_feeds(spark, folder).read("drink_orders")
 
 
-def test_failed_tables_keep_their_contents_and_hold_back_only_what_needs_them(spark, source, feeds, destination):
+def test_failed_tables_keep_their_contents_and_hold_back_only_what_needs_them(
+    spark, source, feeds, destination
+):
     warehouse = Warehouse(spark, destination)
     refresh(open_feeds(spark, source), warehouse)
     before = {name: warehouse.contents(name) for name in ALL_TABLES if warehouse.exists(name)}
@@ -168,7 +206,10 @@ def test_failed_tables_keep_their_contents_and_hold_back_only_what_needs_them(sp
         return unchanged
 
     bad_order = feeds(**{**ROWS, "drink_orders": [order(1, "不明")]})
-    assert failed_refresh(bad_order, RefreshOptions(strict=True)) == {"order_table", *run.DERIVED_TABLES}
+    assert failed_refresh(bad_order, RefreshOptions(strict=True)) == {
+        "order_table",
+        *run.DERIVED_TABLES,
+    }
 
     # A file that is no Parquet, made up for the test, fails only once a task reads it.
     bad_views = write_files(Path(feeds(**ROWS)), {"video_views.parquet/1.parquet": b"cut off"})
@@ -180,8 +221,12 @@ class Stopped(BaseException):
     """Stands for the process being killed, which nothing in the run can catch."""
 
 
-def test_a_killed_run_resumes_and_a_finished_one_writes_nothing(spark, source, destination, monkeypatch):
-    feeds, warehouse, options = open_feeds(spark, source), Warehouse(spark, destination), RefreshOptions(run_id="r")
+def test_a_killed_run_resumes_and_a_finished_one_writes_nothing(
+    spark, source, destination, monkeypatch
+):
+    feeds, warehouse, options = open_feeds(spark, source), Warehouse(
+        spark, destination
+    ), RefreshOptions(run_id="r")
 
     def stop(*_):
         raise Stopped
@@ -192,7 +237,10 @@ def test_a_killed_run_resumes_and_a_finished_one_writes_nothing(spark, source, d
     assert not warehouse.exists("user_profiles")
 
     outcomes = refresh(feeds, warehouse, options)
-    assert {it.table_name for it in outcomes if it.attempt == 2} == {"viewing_table", *run.DERIVED_TABLES}
+    assert {it.table_name for it in outcomes if it.attempt == 2} == {
+        "viewing_table",
+        *run.DERIVED_TABLES,
+    }
     for name in run.DERIVED_TABLES:
         assert_same_rows(warehouse.read(name), stated_result(name, source))
 
@@ -206,7 +254,14 @@ def test_a_preview_profiles_all_tables_and_publishes_none(spark, messy, destinat
     tables = {name: stated_result(name, messy) for name in ALL_TABLES}
     types = {"int64": "bigint", "timestamp[us]": "timestamp_ntz", "date32[day]": "date"}
     expected = [
-        (name, it.name, no, types.get(str(it.type), str(it.type)), *table.shape, table[it.name].null_count)
+        (
+            name,
+            it.name,
+            no,
+            types.get(str(it.type), str(it.type)),
+            *table.shape,
+            table[it.name].null_count,
+        )
         for name, table in tables.items()
         for no, it in enumerate(table.schema, start=1)
     ]
@@ -219,7 +274,10 @@ def test_a_preview_profiles_all_tables_and_publishes_none(spark, messy, destinat
 
 def test_store_sheets(spark, source, destination):
     folder = Path(write_files(Path(destination, "store_sheets"), {"300.csv": b"another store"}))
-    head = "responseId,timestamp,店舗番号,店舗,スタッフナンバー,スタッフ名,シフトイン日時,接客数,対象数,未告知数,誘致数"
+    head = (
+        "responseId,timestamp,店舗番号,店舗,スタッフナンバー,スタッフ名,"
+        "シフトイン日時,接客数,対象数,未告知数,誘致数"
+    )
     first = "R1,2025-09-01 18:00:00,101,北店,7,,2025-09-01 10:00:00,10,8,2,0,\n"
     second = 'R2,2025-09-02 18:00:00,101,北店,7,,2025-09-02 10:00:00,10,8,2,0,"雨\nでした"\n'
     store_report_export(spark, source, destination)

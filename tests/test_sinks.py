@@ -2,14 +2,22 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from brewtally.session import collect_bounded, materialize, shared_folder
+from brewtally.filesystem import Folder
+from brewtally.session import (
+    collect_bounded,
+    discarding_steps,
+    materialize,
+    run_together,
+    shared_folder,
+)
 from brewtally.sinks.sheets import write_sheets
 from brewtally.sinks.sliced import TIME_SLICE_SETTING, SlicedTable, by_time
-from brewtally.sinks.warehouse import MissingTableError, Warehouse
+from brewtally.sinks.warehouse import Contents, MissingTableError, Warehouse
 from tests.building import at, frame, settings
 from tests.comparing import assert_rows
 
@@ -18,7 +26,9 @@ def test_a_failed_write_leaves_the_old_table_and_no_files(spark, destination):
     warehouse = Warehouse(spark, destination)
     warehouse.overwrite("numbers", spark.range(2))
     before = sorted(Path(destination).rglob("*.parquet"))
-    failing = spark.range(9, numPartitions=1).select(F.when(F.col("id") < 8, 1).otherwise(F.raise_error("stop")))
+    failing = spark.range(9, numPartitions=1).select(
+        F.when(F.col("id") < 8, 1).otherwise(F.raise_error("stop"))
+    )
     with pytest.raises(Exception, match="stop"):
         warehouse.overwrite("numbers", failing)
     assert_rows(warehouse.read("numbers"), "", [(0,), (1,)])
@@ -33,6 +43,13 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path)
     assert_rows(warehouse.read("numbers"), "other", [(10,), (11,)])
 
 
+def test_the_last_of_many_versions_is_found(spark, destination):
+    warehouse = Warehouse(spark, destination)
+    for batch in range(20):
+        warehouse.publish("numbers", Contents(spark.range(1).schema, last_batch=batch))
+        assert warehouse.contents("numbers").last_batch == batch
+
+
 def test_staged_rows_are_not_published(spark, destination):
     warehouse = Warehouse(spark, destination)
     warehouse.stage("numbers", spark.range(2))
@@ -60,16 +77,22 @@ def test_a_merge_rewrites_only_touched_slices_and_applies_a_batch_once(spark, de
     table.merge(counts(spark, "2025-01-01", "2025-02-01", None), add_up, batch=0)
     january = table.read(["2025-01"]).inputFiles()
     for _ in range(2):
-        assert table.merge(counts(spark, "2025-02-01", None), add_up, batch=1) == ["2025-02", "undated"]
+        assert table.merge(
+            counts(spark, "2025-02-01", None), add_up, batch=1
+        ) == ["2025-02", "undated"]
     assert_rows(table.read(), "", [(at("2025-01-01"), 1), (at("2025-02-01"), 2), (None, 2)])
     assert table.read(["2025-01"]).inputFiles() == january
+    stale = table.warehouse.stale_folders("counts")
+    assert [folder.rpartition("=")[2] for folder in stale] == ["2025-02", "undated"]
 
 
 def test_a_table_cannot_change_its_slicing_by_accident(spark, destination):
     warehouse = Warehouse(spark, destination)
     SlicedTable(warehouse, "counts", by_time(spark, "time")).replace(counts(spark, "2025-01-01"))
     with settings(spark, {TIME_SLICE_SETTING: "day"}), pytest.raises(ValueError, match="sliced by"):
-        SlicedTable(warehouse, "counts", by_time(spark, "time")).merge(counts(spark, "2025-01-01"), add_up)
+        SlicedTable(warehouse, "counts", by_time(spark, "time")).merge(
+            counts(spark, "2025-01-01"), add_up
+        )
 
 
 def sheets_in(folder):
@@ -78,23 +101,52 @@ def sheets_in(folder):
 
 def test_sheets_continue_in_further_files_and_leave_no_old_rows(spark, destination):
     def export(sheets, rows):
-        headers = frame(spark, "sheet long, cells array<string>", [(it, ["a", "b,c"]) for it in sheets])
+        headers = frame(
+            spark, "sheet long, cells array<string>", [(it, ["a", "b,c"]) for it in sheets]
+        )
         numbered = frame(spark, "sheet long, row_no long, cells array<string>", rows)
         write_sheets(headers, numbered, destination, rows_per_file=2)
 
     head = 'a,"b,c"\n'
-    export([1, 2], [(1, 3, ["3", 'x"\ny']), (1, 2, ["2", ""]), (1, 1, ["1", None]), (2, 1, ["9", "9"])])
+    export(
+        [1, 2], [(1, 3, ["3", 'x"\ny']), (1, 2, ["2", ""]), (1, 1, ["1", None]), (2, 1, ["9", "9"])]
+    )
     other = {"2.csv": head + "9,9\n"}
-    assert sheets_in(destination) == {"1.csv": head + '1,\n2,""\n', "1.2.csv": head + '3,"x""\ny"\n', **other}
+    assert sheets_in(destination) == {
+        "1.csv": head + '1,\n2,""\n',
+        "1.2.csv": head + '3,"x""\ny"\n',
+        **other,
+    }
     export([1], [])
     assert sheets_in(destination) == {"1.csv": head, "1.2.csv": head, **other}
 
 
+def test_files_are_replaced_only_on_request(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    for name in "ab":
+        folder.write_note(name, {"from": name})
+    with pytest.raises(FileExistsError):
+        folder.write_note("a", {})
+    folder.move("b", "a", replace=True)
+    assert folder.names() == ["a"] and folder.read_note("a") == {"from": "b"}
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_only_the_steps_made_in_a_scope_are_discarded(spark):
+    def step():
+        (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+        return Path(urlparse(file).path)
+
+    outside = step()
+    with discarding_steps():
+        inside = run_together(spark, [step, step])
+    assert outside.exists() and not any(path.exists() for path in inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -9,7 +9,7 @@ from brewtally.jobs import all_jobs
 from brewtally.sinks.sliced import TIME_SLICE_SETTING
 from brewtally.sinks.warehouse import Warehouse
 from brewtally.streaming.stays import stream_customer_stays
-from tests.building import at, order, settings, write_feeds, write_rows
+from tests.building import STORES, at, order, settings, write_feeds, write_rows
 from tests.comparing import assert_rows, assert_same_rows, stated_result
 from tests.stopping import stopped_before_publishing
 
@@ -27,9 +27,13 @@ QUARANTINES = {"stream_order_dedup": "order_table", "stream_shift_reports": "shi
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_three_batches_with_a_stop_in_the_second(spark, name, messy, messy_rows, tmp_path, destination):
+def test_three_batches_with_a_stop_in_the_second(
+    spark, name, messy, messy_rows, tmp_path, destination
+):
     last_table, streamed = STREAMS[name]
-    shuffled = {feed: random.Random(2).sample(messy_rows[feed], len(messy_rows[feed])) for feed in streamed}
+    shuffled = {
+        feed: random.Random(2).sample(messy_rows[feed], len(messy_rows[feed])) for feed in streamed
+    }
     source = write_feeds(tmp_path / "feeds", **{**messy_rows, **dict.fromkeys(streamed, [])})
 
     def deliver_and_run(part):
@@ -43,21 +47,48 @@ def test_three_batches_with_a_stop_in_the_second(spark, name, messy, messy_rows,
     assert_same_rows(deliver_and_run(2), stated_result(name, messy))
     if name in QUARANTINES:
         rejected = stated_result("rejected_rows", messy)["table_name"].to_pylist()
-        assert Warehouse(spark, destination).read(last_table).count() == rejected.count(QUARANTINES[name])
+        assert Warehouse(spark, destination).read(last_table).count() == rejected.count(
+            QUARANTINES[name]
+        )
 
 
 @pytest.mark.parametrize("time_slice", ["month", "day"])
-def test_a_late_order_joins_two_stays_and_an_earlier_copy_parts_them_again(spark, feeds, destination, time_slice):
-    times = ["2025-01-31 20:00", "2025-01-31 21:30", "2025-01-31 23:00", "2025-02-01 02:00", "2025-02-01 04:00"]
+def test_a_late_order_joins_two_stays_and_an_earlier_copy_parts_them_again(
+    spark, feeds, destination, time_slice
+):
+    times = [
+        "2025-01-31 20:00",
+        "2025-01-31 21:30",
+        "2025-01-31 23:00",
+        "2025-02-01 02:00",
+        "2025-02-01 04:00",
+    ]
     source = feeds(drink_orders=[order(1, time) for time in times])
 
     def stays_after(name, **cells):
         bridge = order(2, "2025-02-01 00:30", **cells)
-        write_rows(Path(source, "drink_orders.parquet", name), "drink_orders", [bridge] if cells else [])
-        return stream_customer_stays(spark, source, destination).select("store_code", "started_at", "order_count")
+        write_rows(
+            Path(source, "drink_orders.parquet", name), "drink_orders", [bridge] if cells else []
+        )
+        return stream_customer_stays(spark, source, destination).select(
+            "store_code", "started_at", "order_count"
+        )
 
     apart = [(101, at(times[0]), 3), (101, at(times[3]), 1), (101, at(times[4]), 1)]
     with settings(spark, {TIME_SLICE_SETTING: time_slice}):
         assert_rows(stays_after("1.parquet"), "", apart)
         assert_rows(stays_after("2.parquet", seq=20), "", [(101, at(times[0]), 5), apart[2]])
-        assert_rows(stays_after("3.parquet", seq=10, store="南店"), "", [*apart, (102, at("2025-02-01 00:30"), 1)])
+        assert_rows(
+            stays_after("3.parquet", seq=10, store="南店"),
+            "",
+            [*apart, (102, at("2025-02-01 00:30"), 1)],
+        )
+
+
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path, destination):
+    source = tmp_path / "feeds"
+    write_rows(source / "stores.parquet", "stores", STORES)
+    (source / "drink_orders.parquet").mkdir()
+    assert stream_customer_stays(spark, str(source), destination).isEmpty()
+    write_rows(source / "drink_orders.parquet/1.parquet", "drink_orders", [order(1, "2025-01-01")])
+    assert_rows(stream_customer_stays(spark, str(source), destination), "order_count", [(1,)])

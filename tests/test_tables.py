@@ -37,7 +37,11 @@ def test_orders_are_deduplicated_then_numbered_across_all_stores(spark, feeds, d
     assert_rows(
         published,
         "seq visit_count du_id university",
-        [(1, 1, "2025-04-02_U1_101", "北大学本校"), (5, 4, "2025-04-03_U1_101", None), (6, None, None, None)],
+        [
+            (1, 1, "2025-04-02_U1_101", "北大学本校"),
+            (5, 4, "2025-04-03_U1_101", None),
+            (6, None, None, None),
+        ],
     )
     warehouse = Warehouse(spark, destination)
     assert_rows(warehouse.read("clean_orders").where("seq = 4"), "du_id", [("NaT_U1_nan",)])
@@ -95,7 +99,13 @@ def test_shifts_around_new_year_and_resubmissions(spark, feeds):
 
 
 def test_a_break_without_a_number_returns_to_the_common_section(spark, feeds):
-    items = [question("a", "1"), page_break("１０１ 北店"), question(None, "2"), page_break("終"), question("c", "3")]
+    items = [
+        question("a", "1"),
+        page_break("１０１ 北店"),
+        question(None, "2"),
+        page_break("終"),
+        question("c", "3"),
+    ]
     assert_rows(
         form_question_sections(spark, feeds(form_items=items)),
         "question_id section store",
@@ -104,18 +114,32 @@ def test_a_break_without_a_number_returns_to_the_common_section(spark, feeds):
 
 
 def test_wide_answers_have_one_distinct_name_per_answered_question(spark, feeds):
-    items = [question("a", "No.1"), question("b", "no.1"), question("c", "unused"), page_break("101"), question("d", "own")]
+    items = [
+        question("a", "No.1"),
+        question("b", "no.1"),
+        question("c", "unused"),
+        page_break("101"),
+        question("d", "own"),
+    ]
     entries = {"a": ["x", "y"], "b": [], "d": ["z"], "e`.": ["w"]}
     answers = [{"question_id": id_, "text_answers": texts} for id_, texts in entries.items()]
     answered = {"response_id": "R1", "create_time": "2025-01-01T00:00:00Z", "answers": answers}
     blank = {"response_id": "R2", "create_time": "?"}
-    wide = form_answers_wide(spark, feeds(form_items=items, form_responses=[answered, answered, blank]))
+    wide = form_answers_wide(
+        spark, feeds(form_items=items, form_responses=[answered, answered, blank])
+    )
     assert wide.columns == ["response_id", "submitted_at", "No.1", "no.1 (2)", "d", "e`."]
     assert_rows(wide, "", [("R1", at("2025-01-01 09:00"), "x", "", "z", "w"), ("R2", *[None] * 5)])
 
 
 def test_goal_stores_are_resolved_row_by_row(spark, feeds):
-    spellings = [("北", None), ("　北店　", None), ("別館店", None), ("北店", 102), ("不明店", None)]
+    spellings = [
+        ("北", None),
+        ("　北店　", None),
+        ("別館店", None),
+        ("北店", 102),
+        ("不明店", None),
+    ]
     goals = [{"tab_no": 1, "store": name, "store_code": code} for name, code in spellings]
     resolved = daily_goal_table(spark, feeds(store_goals=goals))
     assert_rows(resolved, "seq store_code", list(enumerate([101, 101, 499, 102, 0], start=1)))
@@ -134,7 +158,9 @@ def test_kpis_count_customer_days_and_repeat_for_conflicting_goals(spark, feeds)
     goals = [("2025/4/2", "1.5"), ("2025/4/2", "2.5"), ("2025/4/3", "3")]
     source = feeds(
         drink_orders=[order(no, f"2025-4-{day}", who) for no, (who, day) in enumerate(visits)],
-        store_goals=[{"tab_no": 1, "store_code": 101, "target_day": day, "du_goal": du} for day, du in goals],
+        store_goals=[
+            {"tab_no": 1, "store_code": 101, "target_day": day, "du_goal": du} for day, du in goals
+        ],
     )
     daily = [(1, 3, 2, 0.0), (2, 1, 1, 1.5), (2, 1, 1, 2.5), (3, 0, 0, 3.0)]
     expected = [(date(2025, 4, day), *figures) for day, *figures in daily]
@@ -157,11 +183,18 @@ def test_profiles_see_the_first_order_of_each_visit_and_prefer_bookings(spark, f
         order(4, "2025-04-01", "U3", store="OVERSEAS"),
     ]
     stores = ["南店", "南店", "北店", "北店", None, None, None]
-    bookings = [reservation(no, 2, store=store, grade=store and "4") for no, store in enumerate(stores)]
+    bookings = [
+        reservation(no, 2, store=store, grade=store and "4") for no, store in enumerate(stores)
+    ]
     assert_rows(
-        user_profiles(spark, feeds(drink_orders=orders, reservations=bookings), run_date=date(2026, 2, 10)),
+        user_profiles(
+            spark, feeds(drink_orders=orders, reservations=bookings), run_date=date(2026, 2, 10)
+        ),
         "connected_id last_ordered_at visit_since_april attendance_since_april grade faculty store",
-        [("U1", at("2025-04-01 09:00"), 1, None, "1", None, "北店"), ("U2", at("2025-03-31"), 0, 7, "4", "法学部", "北店")],
+        [
+            ("U1", at("2025-04-01 09:00"), 1, None, "1", None, "北店"),
+            ("U2", at("2025-03-31"), 0, 7, "4", "法学部", "北店"),
+        ],
     )
 
 
@@ -169,7 +202,11 @@ def test_closing_a_period(spark, feeds, destination):
     source = feeds(
         drink_orders=[order(1, "2026-01-01")],
         video_views=[{"view_date": "2025-12-31 23:59"}],
-        reservations=[reservation(1, 1, "参加予定", event_date="2025-12-20", pickup="注力している", store=None)],
+        reservations=[
+            reservation(
+                1, 1, "参加予定", event_date="2025-12-20", pickup="注力している", store=None
+            )
+        ],
     )
     assert_rows(
         period_close_check(spark, source, destination, "202511", "202512"),
