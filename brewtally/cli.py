@@ -14,6 +14,7 @@ from brewtally.jobs import Job, all_jobs, purpose
 from brewtally.plans.refresh import period_close
 from brewtally.plans.refresh.preview import FIRST_ROWS_TABLE, preview_of, preview_snapshot
 from brewtally.plans.refresh.run import ALL_OUTPUTS, RefreshOptions, refresh_summary
+from brewtally.plans.tables.clean import RefreshedFeeds
 from brewtally.policy import LOCAL_ZONE, Period
 from brewtally.session import build_session
 from brewtally.sinks.warehouse import MissingTableError, Warehouse
@@ -29,8 +30,10 @@ class UsageError(ValueError):
     """The command was well formed, but an argument makes no sense."""
 
 
-def _today() -> date:
-    return datetime.now(datetime.strptime(LOCAL_ZONE, "%z").tzinfo).date()
+def _date(text: str) -> date:
+    if text == "today":
+        return datetime.now(datetime.strptime(LOCAL_ZONE, "%z").tzinfo).date()
+    return date.fromisoformat(text)
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -51,6 +54,7 @@ def _feeds(args: argparse.Namespace) -> Feeds:
 
 
 def _refresh(args: argparse.Namespace) -> int:
+    """Rebuild and publish all tables and store sheets."""
     feeds = FeedsWithOutage(_feeds(args), args.without)
     options = RefreshOptions(
         run_date=args.run_date,
@@ -59,6 +63,7 @@ def _refresh(args: argparse.Namespace) -> int:
         strict=args.strict,
         publish_sessions=args.publish_sessions,
         sheets_after=args.sheets_after,
+        catalog_database=args.catalog_database,
     )
     summary = refresh_summary(feeds, Warehouse(feeds.spark, args.destination), options)
     _show(summary.drop("run_ok"))
@@ -66,6 +71,7 @@ def _refresh(args: argparse.Namespace) -> int:
 
 
 def _preview(args: argparse.Namespace) -> int:
+    """Build and profile all tables, and publish none."""
     feeds = _feeds(args)
     _show(preview_snapshot(feeds.spark, feeds, args.destination, args.run_date))
     first_rows = preview_of(Warehouse(feeds.spark, args.destination)).read(FIRST_ROWS_TABLE)
@@ -74,6 +80,7 @@ def _preview(args: argparse.Namespace) -> int:
 
 
 def _close(args: argparse.Namespace) -> int:
+    """Check whether the period between two yyyymm months can be closed."""
     try:
         period = Period.of_months(args.first_month, args.last_month)
     except ValueError as error:
@@ -115,10 +122,13 @@ def _job_arguments(job: Job, args: argparse.Namespace) -> dict[str, object]:
 
 
 def _run(args: argparse.Namespace) -> int:
+    """Run one job and show its first rows."""
     job = all_jobs().get(args.job)
     if job is None:
         raise UsageError(f"there is no job {args.job}; `brewtally jobs` lists them")
     arguments, feeds = _job_arguments(job, args), _feeds(args)
+    if args.orders_from:
+        feeds = RefreshedFeeds(feeds, Warehouse(feeds.spark, args.orders_from))
     result = job(feeds.spark, feeds, **arguments)
     if args.destination and "destination" not in arguments:
         result = Warehouse(feeds.spark, args.destination).overwrite(args.job, result)
@@ -127,81 +137,84 @@ def _run(args: argparse.Namespace) -> int:
 
 
 def _list_jobs(_args: argparse.Namespace) -> int:
+    """List the jobs."""
     for name, job in sorted(all_jobs().items()):
         print(f"{name:34}{purpose(job)}")
     return 0
 
 
 def _locate(args: argparse.Namespace) -> int:
+    """Print the Parquet folders that make up a table now."""
     warehouse = Warehouse(build_session(), args.destination)
-    current = warehouse.folders(warehouse.contents(args.table))
-    for folder in warehouse.stale_folders(args.table) if args.stale else current:
+    for folder in warehouse.folders(warehouse.contents(args.table)):
         print(folder)
     return 0
 
 
+def _stale(args: argparse.Namespace) -> int:
+    """Print the Parquet folders that no table uses any more."""
+    for folder in Warehouse(build_session(), args.destination).stale_folders():
+        print(folder)
+    return 0
+
+
+def _repeatable(metavar: str, summary: str, **more) -> dict:
+    return {"action": "append", "default": [], "metavar": metavar, "help": summary, **more}
+
+
+_SOURCE_OPTIONS = {
+    "--header": _repeatable("USUAL=OWN", "exports spell this header their own way", type=_pair),
+}
+_PREVIEW_OPTIONS = {
+    **_SOURCE_OPTIONS,
+    "--run-date": {
+        "type": _date,
+        "default": "today",
+        "help": "sets the fiscal year; default: today",
+    },
+}
+_REFRESH_OPTIONS = {
+    **_PREVIEW_OPTIONS,
+    "--run-id": {"help": "name the run, so that it can be resumed"},
+    "--strict": {"action": "store_true", "help": "fail a table on any rejected row"},
+    "--publish-sessions": {"action": "store_true", "help": "publish the session table as well"},
+    "--sheets-after": {"type": datetime.fromisoformat, "help": "export only later reports"},
+    "--catalog-database": {"help": "keep a view of each table in this Spark SQL database"},
+    "--only": _repeatable("TABLE", "build just this output", choices=ALL_OUTPUTS),
+    "--without": _repeatable("FEED", "treat this feed as down", choices=FEED_SCHEMAS),
+}
+_RUN_OPTIONS = {
+    **_SOURCE_OPTIONS,
+    "--destination": {"help": "where to publish; default: a scratch folder"},
+    "--orders-from": {"metavar": "DESTINATION", "help": "reports: reuse a refresh's clean orders"},
+    "--set": _repeatable("NAME=VALUE", "give a parameter of the job", type=_pair),
+    "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
+    "--files-per-batch": {"type": int, "help": "streams: files to take in at a time"},
+    "--poll-every": {"help": "streams: keep running, e.g. '5 minutes'"},
+}
+
+# Command -> its action, its positional arguments and its options.
+_COMMANDS = {
+    "refresh": (_refresh, ["source", "destination"], _REFRESH_OPTIONS),
+    "preview": (_preview, ["source", "destination"], _PREVIEW_OPTIONS),
+    "close": (_close, ["destination", "first_month", "last_month"], {}),
+    "run": (_run, ["job", "source"], _RUN_OPTIONS),
+    "jobs": (_list_jobs, [], {}),
+    "locate": (_locate, ["destination", "table"], {}),
+    "stale": (_stale, ["destination"], {}),
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="brewtally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, action, summary: str, *positionals: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=summary, description=summary)
-        sub.set_defaults(action=action)
+    for name, (action, positionals, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
         for positional in positionals:
-            sub.add_argument(positional)
-        if "source" in positionals:
-            repeatable(
-                sub,
-                "--header",
-                "read exports that spell a header their own way",
-                "USUAL=OWN",
-                type=_pair,
-            )
-        return sub
-
-    def repeatable(
-        sub: argparse.ArgumentParser, flag: str, summary: str, shape: str, **more
-    ) -> None:
-        sub.add_argument(flag, action="append", default=[], help=summary, metavar=shape, **more)
-
-    refresh = command(
-        "refresh", _refresh, "rebuild and publish all tables", "source", "destination"
-    )
-    preview = command(
-        "preview", _preview, "build all tables, publish none", "source", "destination"
-    )
-    for sub in (refresh, preview):
-        sub.add_argument(
-            "--run-date", type=date.fromisoformat, default=_today(), help="default: today"
-        )
-    refresh.add_argument("--run-id", help="name the run, so that it can be resumed")
-    refresh.add_argument("--strict", action="store_true", help="fail a table on any rejected row")
-    refresh.add_argument("--publish-sessions", action="store_true", help="publish sessions as well")
-    refresh.add_argument(
-        "--sheets-after", type=datetime.fromisoformat, help="export later reports only"
-    )
-    repeatable(refresh, "--only", "build just this output", "TABLE", choices=ALL_OUTPUTS)
-    repeatable(refresh, "--without", "treat this feed as down", "FEED", choices=FEED_SCHEMAS)
-
-    command(
-        "close",
-        _close,
-        "check a period of yyyymm months",
-        "destination",
-        "first_month",
-        "last_month",
-    )
-
-    run = command("run", _run, "run one job and show its first rows", "job", "source")
-    run.add_argument("--destination", help="where to publish; default: a scratch folder")
-    run.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    run.add_argument("--files-per-batch", type=int, help="streams: files to take in at a time")
-    run.add_argument("--poll-every", help="streams: keep running, e.g. '5 minutes'")
-    repeatable(run, "--set", "give a parameter of the job", "NAME=VALUE", type=_pair)
-
-    command("jobs", _list_jobs, "list the jobs")
-    locate = command("locate", _locate, "print a table's Parquet folders", "destination", "table")
-    locate.add_argument("--stale", action="store_true", help="print those it no longer uses")
+            command.add_argument(positional)
+        for flag, settings in options.items():
+            command.add_argument(flag, **settings)
     return parser
 
 

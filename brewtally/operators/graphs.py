@@ -25,9 +25,7 @@ DIRECT_SOLVE_NODES = 500
 def _hang_greater_neighbours(links: DataFrame) -> DataFrame:
     """Each node hands its greater neighbours on to its smallest one."""
     smallest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
-    return attach(links, smallest, ["root"]).select(
-        "node", F.coalesce("smallest", "root").alias("root")
-    )
+    return attach(links, smallest, ["root"]).selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _hang_smaller_neighbours(links: DataFrame) -> DataFrame:
@@ -89,15 +87,12 @@ def _solve_ranks(nodes: DataFrame, shares: DataFrame, damping: float) -> DataFra
 def _iterate_ranks(nodes: DataFrame, shares: DataFrame, damping: float, count: int) -> DataFrame:
     ranks = materialize(nodes.withColumn("rank", F.lit(1 / count)))
     while True:
-        passed = shares.join(ranks, F.col("source") == F.col("node")).select(
-            F.col("target").alias("node"), (
-                damping * F.col("share") * F.col("rank")
-            ).alias("inflow")
-        )
+        sending = attach(shares, ranks.withColumnRenamed("node", "source"), ["source"], "inner")
+        passed = sending.selectExpr("target AS node", "share * rank AS passed")
         step = materialize(
-            stack([passed, ranks]).groupBy("node").agg(
-                total("inflow").alias("inflow"), F.max("rank").alias("old")
-            )
+            stack([passed, ranks])
+            .groupBy("node")
+            .agg((damping * total("passed")).alias("inflow"), F.max("rank").alias("old"))
         )
         rank = F.col("inflow") + (1 - step.agg(F.sum("inflow")).first()[0]) / count
         ranks = step.select("node", rank.alias("rank"))

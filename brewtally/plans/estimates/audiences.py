@@ -1,4 +1,4 @@
-"""Pairs of companies whose audiences overlap, found from bottom-k sketches.
+"""Pairs of companies whose audiences overlap, found from fixed-size sketches.
 
 A company's sketch holds the members with the smallest hashes. All companies use the same hash, so
 two sketches hold the same sample of students up to the lower of their two cut-offs, and their
@@ -47,11 +47,10 @@ def _mark_widespread(sketches: DataFrame, threshold: float) -> DataFrame:
     spread = sketches.groupBy("member_id").agg(row_count("spread"))
     company = Window.partitionBy("company")
     place = F.row_number().over(company.orderBy(F.desc("spread"), "member_id"))
+    needed = F.ceil(F.count("member_id").over(company) * threshold)
     return (
         attach(sketches, spread, ["member_id"])
-        .withColumn(
-            "set_aside", F.floor(F.ceil(F.count("member_id").over(company) * threshold) / 2)
-        )
+        .withColumn("set_aside", F.floor(needed / 2))
         .withColumn("is_widespread", place <= F.col("set_aside"))
     )
 
@@ -94,14 +93,13 @@ def similar_audiences(
         name = f"company_{side}"
         named = pairs.withColumn(name, F.col(f"{side}.company"))
         pairs = attach(named, packed.toDF(name, f"members_{side}"), [name])
+    in_both = F.size(F.array_intersect("members_a", "members_b"))
     estimated = pairs.select(
         "company_a",
         "company_b",
         F.col("a.audience").alias("audience_a"),
         F.col("b.audience").alias("audience_b"),
-        _similarity(
-            F.size(F.array_intersect("members_a", "members_b"))
-        ).alias("similarity_estimate"),
+        _similarity(in_both).alias("similarity_estimate"),
     )
     return estimated.where(F.col("similarity_estimate") >= threshold)
 

@@ -74,7 +74,9 @@ def learn_topics(comments: DataFrame, topics: int = TOPICS) -> DataFrame:
 
     A term counts once per comment, so that one very long comment cannot claim a topic.
     """
-    comments = materialize(comments)
+    # Inference costs far more per row than reading does, so every core gets a share.
+    cores = comments.sparkSession.sparkContext.defaultParallelism
+    comments = materialize(comments.repartition(cores))
     count = comments.count()
     if count == 0:
         return _weigh_topics(comments, F.lit([1.0]), [""])

@@ -61,13 +61,9 @@ def _store_profiles(past: DataFrame) -> DataFrame:
         total("visit_du", where=ago <= BASELINE_WEEKS).alias("baseline"),
     )
     store, weekday = Window.partitionBy("store_code"), Window.partitionBy("weekday")
-    chain = sums.agg(
-        F.struct(F.sum("year").alias("year"), F.sum("recent").alias("recent"))
-    ).scalar()
-    chain_pattern = ratio(F.sum("year").over(weekday), "chain.year")
-    pattern = (F.col("year") + PRIOR_VISITORS * chain_pattern) / (
-        F.sum("year").over(store) + PRIOR_VISITORS
-    )
+    chain = sums.selectExpr("struct(sum(year) AS year, sum(recent) AS recent)").scalar()
+    prior = PRIOR_VISITORS * ratio(F.sum("year").over(weekday), "chain.year")
+    pattern = (F.col("year") + prior) / (F.sum("year").over(store) + PRIOR_VISITORS)
     return sums.withColumn("chain", chain).select(
         "store_code",
         "weekday",

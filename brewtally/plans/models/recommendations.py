@@ -70,9 +70,8 @@ def taste_groups(history: DataFrame) -> DataFrame:
     groups = _regroup(history, seeds.selectExpr("company", "company AS taste"), count_self=True)
     for _ in range(REGROUPINGS):
         groups = _regroup(history, groups, count_self=False)
-    return companies.join(groups, "company", "left").withColumn(
-        "taste", F.coalesce("taste", "company")
-    )
+    grouped = companies.join(groups, "company", "left")
+    return grouped.withColumn("taste", F.coalesce("taste", "company"))
 
 
 def _shortlists(tastes: DataFrame, companies: DataFrame, picks: int) -> DataFrame:

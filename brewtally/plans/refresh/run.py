@@ -90,6 +90,7 @@ class RefreshOptions:
     strict: bool = False
     publish_sessions: bool = False
     sheets_after: datetime | None = None
+    catalog_database: str | None = None
 
     def __post_init__(self):
         if unknown := sorted(set(self.outputs) - set(ALL_OUTPUTS)):
@@ -125,15 +126,22 @@ class _Attempt:
         )
         return [self._outcomes[name] for name in ALL_OUTPUTS if name in self._outcomes]
 
-    def _succeeded(self, table: str) -> bool:
-        return table in self._outcomes and self._outcomes[table].succeeded
+    def _is_usable(self, table: str) -> bool:
+        """An input that this run was not asked to build counts as it was last published."""
+        outcome = self._outcomes.get(table)
+        return outcome.succeeded if outcome else self._warehouse.exists(table)
+
+    def _written(self, table: str, stored: DataFrame) -> Outcome:
+        if self._options.catalog_database:
+            self._warehouse.register(table, self._options.catalog_database)
+        return Outcome(table, WRITTEN, stored.count())
 
     def _settle(self, table: str, build: Callable[[], Outcome], needs: Sequence[str] = ()) -> None:
         """Build one output unless it is done, and record how that went."""
         if table in self._outcomes or table not in self._options.outputs:
             return
         try:
-            outcome = build() if all(map(self._succeeded, needs)) else Outcome(table, SKIPPED)
+            outcome = build() if all(map(self._is_usable, needs)) else Outcome(table, SKIPPED)
         except RejectedRowsError as error:
             outcome = Outcome(table, FAILED, rejected_count=error.count, error=str(error))
         except Exception as error:
@@ -152,13 +160,13 @@ class _Attempt:
         feed = FEED_BUILDERS[table](self._feeds)
         if table == SESSION_TABLE and not self._options.publish_sessions:
             quarantine(warehouse, table, feed, strict)
-            status, rows = BUILT, feed.rows
+            outcome = Outcome(table, BUILT, feed.rows.count())
         elif table == ORDER_TABLE:
-            status, rows = WRITTEN, publish_orders(warehouse, feed, strict)
+            outcome = self._written(table, publish_orders(warehouse, feed, strict))
         else:
-            status, rows = WRITTEN, publish_feed(warehouse, table, feed, strict)
+            outcome = self._written(table, publish_feed(warehouse, table, feed, strict))
         rejected = warehouse.read(quarantine_of(table)).count() if feed.screening else 0
-        return Outcome(table, status, rows.count(), rejected)
+        return replace(outcome, rejected_count=rejected)
 
     def _goals(self) -> None:
         """Both goal tables come from one workbook, which is not trusted if its daily tabs fail."""
@@ -185,7 +193,7 @@ class _Attempt:
         def build() -> Outcome:
             stored = self._warehouse.overwrite(table, plan())
             omitted = sorted(set(all_columns) - set(stored.columns))
-            return Outcome(table, WRITTEN, stored.count(), omitted_columns=omitted)
+            return replace(self._written(table, stored), omitted_columns=omitted)
 
         self._settle(table, build, needs=[ORDER_TABLE, RESERVATION_TABLE])
 
@@ -195,7 +203,7 @@ class _Attempt:
 
     def _fresh(self, *tables: str) -> list[DataFrame | None]:
         """Optional inputs. The old contents of a failed table are never mixed into new figures."""
-        return [self._warehouse.read(name) if self._succeeded(name) else None for name in tables]
+        return [self._warehouse.read(name) if self._is_usable(name) else None for name in tables]
 
     def _daily(self) -> DataFrame:
         optional = self._fresh(VIEWING_TABLE, DAILY_GOAL_TABLE)

@@ -56,10 +56,8 @@ def shared_customers(orders: DataFrame) -> DataFrame:
     )
     # What a store shares with itself is all its customers, and the most that it shares with any.
     own = {
-        f"customers_{side}": F.max("shared_customers").over(
-            Window.partitionBy(f"store_code_{side}")
-        )
-        for side in "ab"
+        "customers_a": F.max("shared_customers").over(Window.partitionBy("store_code_a")),
+        "customers_b": F.max("shared_customers").over(Window.partitionBy("store_code_b")),
     }
     in_either = F.expr("customers_a + customers_b - shared_customers")
     return (
@@ -240,14 +238,13 @@ def lapsed_regulars(spark: SparkSession, source: Source, run_date: date = RUN_DA
 
 
 def reach_by_university(profiles: DataFrame) -> DataFrame:
+    is_active = F.expr("visit_since_april > 0 OR attendance_since_april > 0")
     reach = profiles.groupBy("university", "grade").agg(
         row_count("customers"),
         F.expr("count_if(visit > 0) AS visitors"),
         F.expr("count_if(attendance > 0) AS attendees"),
         F.expr("count_if(visit > 0 AND attendance > 0) AS visiting_attendees"),
-        F.expr(
-            "count_if(visit_since_april > 0 OR attendance_since_april > 0) AS active_since_april"
-        ),
+        F.count_if(is_active).alias("active_since_april"),
         total("visit").alias("visits"),
         total("attendance").alias("attendances"),
     )

@@ -69,10 +69,9 @@ def best_sellers(orders: DataFrame, top: int = TOP_DRINKS) -> DataFrame:
     )
     all_orders = counts.groupBy(*MONTH_KEY).agg(total("order_count").alias("all_orders"))
     most_first = Window.partitionBy(*MONTH_KEY).orderBy(F.desc("order_count"), "drink")
-    ranked = counts.withColumn("place", F.row_number().over(most_first)).where(
-        F.col("place") <= top
-    )
-    return ranked.join(all_orders, list(MONTH_KEY)).select(
+    ranked = counts.withColumn("place", F.row_number().over(most_first))
+    best = ranked.where(F.col("place") <= top)
+    return best.join(all_orders, list(MONTH_KEY)).select(
         *MONTH_KEY,
         F.col("place").cast("long").alias("drink_rank"),
         "drink",

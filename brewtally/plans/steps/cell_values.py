@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from brewtally.functions.aggregates import row_count
 from brewtally.functions.answers import first_text
 from brewtally.functions.flags import booking_flags, flag, points
 from brewtally.operators.stores import STORE_SUFFIX
-from brewtally.operators.validation import Screening
+from brewtally.operators.validation import Rule, Screening
 from brewtally.plans.steps.files import answers_per_question
 from brewtally.plans.tables import forms, goals, orders, reservations, sessions
 from brewtally.plans.tables.clean import CleanTables
@@ -31,6 +33,10 @@ def _answers(spark: SparkSession, source: Source, *fields: str) -> DataFrame:
     return _tally(read_common_fields(open_feeds(spark, source)), *fields)
 
 
+def _screened(cells: DataFrame, column: str, rules: Mapping[str, Rule]) -> DataFrame:
+    return Screening(cells.selectExpr(f"{column} AS written", "*"), {column: rules[column]}).marked
+
+
 def status_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Show the flags that each combination of booking status and cancel note sets."""
     cells = _cells(spark, source, "reservations", "attend_status", "cancel_note")
@@ -59,9 +65,8 @@ def replace_literals(spark: SparkSession, source: Source) -> DataFrame:
 
 def remove_spaces(spark: SparkSession, source: Source) -> DataFrame:
     """Show each spelling of a staff name without its spaces."""
-    return _answers(spark, source, "staff_name").withColumn(
-        "joined", text.without_spaces("staff_name")
-    )
+    answers = _answers(spark, source, "staff_name")
+    return answers.withColumn("joined", text.without_spaces("staff_name"))
 
 
 def trim_unicode(spark: SparkSession, source: Source) -> DataFrame:
@@ -94,17 +99,14 @@ def reservation_key(spark: SparkSession, source: Source) -> DataFrame:
 
 def id_to_text(spark: SparkSession, source: Source) -> DataFrame:
     """Show the id under which each club id in the reservations is looked up."""
-    return _cells(spark, source, "reservations", "club_id").withColumn(
-        "lookup_id", text.id_text("club_id")
-    )
+    cells = _cells(spark, source, "reservations", "club_id")
+    return cells.withColumn("lookup_id", text.id_text("club_id"))
 
 
 def parse_mixed_timestamp(spark: SparkSession, source: Source) -> DataFrame:
     """Show how each order time is read, and whether it gets its row rejected."""
-    cells = _cells(spark, source, "drink_orders", "ordered_at").selectExpr(
-        "ordered_at AS written", "*"
-    )
-    return Screening(cells, {"ordered_at": orders.ORDER_RULES["ordered_at"]}).marked
+    cells = _cells(spark, source, "drink_orders", "ordered_at")
+    return _screened(cells, "ordered_at", orders.ORDER_RULES)
 
 
 def parse_timestamp_or_null(spark: SparkSession, source: Source) -> DataFrame:
@@ -184,11 +186,8 @@ def infer_missing_year(spark: SparkSession, source: Source) -> DataFrame:
 
 def cast_int_strict(spark: SparkSession, source: Source) -> DataFrame:
     """Show how each session head count is read, and whether it gets its row rejected."""
-    column = "student_attendance"
-    cells = _cells(spark, source, "company_sessions", column).selectExpr(
-        f"{column} AS written", "*"
-    )
-    return Screening(cells, {column: sessions.SESSION_RULES[column]}).marked
+    cells = _cells(spark, source, "company_sessions", "student_attendance")
+    return _screened(cells, "student_attendance", sessions.SESSION_RULES)
 
 
 def cast_int_or_zero(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,7 +10,7 @@ from brewtally.operators.dedup import keep_last
 from brewtally.operators.sequences import crowded_keys
 from brewtally.plans.tables.brochures import build_brochures
 from brewtally.plans.tables.goals import build_monthly_goals, clean_daily_goals
-from brewtally.plans.tables.orders import clean_orders
+from brewtally.plans.tables.orders import ALL_STORE_ORDERS, clean_orders
 from brewtally.plans.tables.reservations import (
     clean_reservations,
     countable_reservations,
@@ -21,7 +21,20 @@ from brewtally.plans.tables.sessions import build_sessions
 from brewtally.plans.tables.shift_reports import clean_shift_reports, read_common_fields
 from brewtally.plans.tables.views import clean_views
 from brewtally.policy import KPI_STORES, PUBLISHED_STORES
-from brewtally.sources import Source, open_feeds
+from brewtally.sinks.warehouse import Warehouse
+from brewtally.sources import Feeds, Source, open_feeds
+from brewtally.sources.feeds import WrappedFeeds
+
+
+class RefreshedFeeds(WrappedFeeds):
+    """A source whose orders a refresh has already cleaned into `warehouse`.
+
+    Cleaning the orders is most of the work of most reports; given this source, they skip it.
+    """
+
+    def __init__(self, feeds: Feeds, warehouse: Warehouse):
+        super().__init__(feeds)
+        self.clean_orders = warehouse.read(ALL_STORE_ORDERS)
 
 
 class CleanTables:
@@ -41,6 +54,8 @@ class CleanTables:
     @cached_property
     def orders(self) -> DataFrame:
         """The orders of all stores, without `visit_count`."""
+        if isinstance(self.feeds, RefreshedFeeds):
+            return self.feeds.clean_orders.drop("visit_count")
         return clean_orders(self.feeds.read("drink_orders"), self.stores).rows
 
     @cached_property

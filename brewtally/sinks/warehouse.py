@@ -9,7 +9,7 @@ update rewrites only the slices that it touches. Each table expects one writer a
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 from itertools import count
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brewtally.filesystem import Folder, literal_glob
+from brewtally.operators.columns import quoted
 from brewtally.session import no_rows, scratch_folder
 
 _SLICE_COLUMN = "table_slice"
@@ -118,18 +119,39 @@ class Warehouse:
         """The table as it is now. The result stays the same if the table is replaced later."""
         return self.load(self.contents(table))
 
-    def stale_folders(self, table: str) -> list[str]:
-        """The folders written for a table that are not part of it now.
+    def register(self, table: str, database: str) -> None:
+        """Point the catalog view `<database>.<table>` at the table as it is now, for SQL users."""
+        contents = self.contents(table)
+        nulls = (f"CAST(NULL AS {it.dataType.simpleString()})" for it in contents.schema)
+        parts = [
+            f"SELECT {', '.join(nulls)} WHERE false",
+            *(f"SELECT * FROM parquet.{quoted(literal_glob(it))}" for it in self.folders(contents)),
+        ]
+        columns = ", ".join(map(quoted, contents.schema.names))
+        view = f"{quoted(database)}.{quoted(table)} ({columns})"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(parts)}")
+
+    def _tables(self) -> list[str]:
+        outer = self.root.names()
+        groups = (name for name in outer if not self.exists(name))
+        inner = [f"{group}/{name}" for group in groups for name in self.root.names(group)]
+        return [name for name in outer + inner if self.exists(name)]
+
+    def stale_folders(self) -> list[str]:
+        """The written folders that are no longer part of any table.
 
         Nothing here removes them, as readers may still be using them. A write that is under way
         is among them, so whoever expires them should go by their age.
         """
-        in_use = set(self.contents(table).slices.values())
-        written = []
-        for write in (f"_files/{table}/{name}" for name in self.root.names(f"_files/{table}")):
-            is_partly_used = any(path.startswith(f"{write}/") for path in in_use)
-            parts = [
-                f"{write}/{name}" for name in self.root.names(write)
-            ] if is_partly_used else [write]
-            written.extend(parts)
-        return [self.root / path for path in written if path not in in_use]
+        tables = self._tables()
+        in_use = {path for table in tables for path in self.contents(table).slices.values()}
+        partly_in_use = {path.rpartition("/")[0] for path in in_use}
+
+        def stale_in(folder: str) -> Iterator[str]:
+            for path in (f"{folder}/{name}" for name in self.root.names(folder)):
+                if path in partly_in_use:
+                    yield from stale_in(path)
+                elif path not in in_use:
+                    yield self.root / path
+
+        return [path for table in tables for path in stale_in(f"_files/{table}")]

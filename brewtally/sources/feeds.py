@@ -73,24 +73,40 @@ class ParquetFeeds(Feeds):
         return reader.parquet(f"{literal_glob(self._folder.uri)}/{{{feed}.parquet}}")
 
 
-class FeedsWithOutage(Feeds):
-    """Other feeds, less some that are known to be down or must not be trusted today."""
+class WrappedFeeds(Feeds):
+    """Other feeds, unchanged except for what a subclass overrides."""
 
-    def __init__(self, feeds: Feeds, down: Iterable[str]):
+    def __init__(self, feeds: Feeds):
         super().__init__(feeds.spark)
         self._feeds = feeds
-        self._down = frozenset(down)
 
     def _serving(self, feed: str) -> Feeds:
-        if feed in self._down:
-            raise FeedUnavailableError(f"the feed {feed} is down")
         return self._feeds
 
     def has(self, feed: str) -> bool:
-        return feed not in self._down and self._feeds.has(feed)
+        return self._feeds.has(feed)
 
     def read(self, feed: str) -> DataFrame:
         return self._serving(feed).read(feed)
 
     def read_with_added_columns(self, feed: str) -> DataFrame:
         return self._serving(feed).read_with_added_columns(feed)
+
+    def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
+        return self._serving(feed).stream(feed, files_per_batch)
+
+
+class FeedsWithOutage(WrappedFeeds):
+    """Other feeds, less some that are known to be down or must not be trusted today."""
+
+    def __init__(self, feeds: Feeds, down: Iterable[str]):
+        super().__init__(feeds)
+        self._down = frozenset(down)
+
+    def _serving(self, feed: str) -> Feeds:
+        if feed in self._down:
+            raise FeedUnavailableError(f"the feed {feed} is down")
+        return self._feeds
+
+    def has(self, feed: str) -> bool:
+        return feed not in self._down and super().has(feed)

@@ -37,9 +37,8 @@ def _documents(files: DataFrame, schema: str) -> DataFrame:
     Spark stops reading at the end of the first value and would overlook anything after it. The
     text is therefore parsed inside an envelope, whose last member must be reached.
     """
-    text = F.regexp_replace(
-        F.try_validate_utf8(F.col("file_bytes").cast("string")), r"\A\x{FEFF}", ""
-    )
+    decoded = F.try_validate_utf8(F.col("file_bytes").cast("string"))
+    text = F.regexp_replace(decoded, r"\A\x{FEFF}", "")
     envelope = F.from_json(
         F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}')),
         f"struct<body: {schema}, complete: boolean, malformed: string>",

@@ -72,10 +72,7 @@ def stream_attendee_orders(
         screen_orders(feeds.stream("drink_orders", pace.files_per_batch)).accepted,
     )
     append = partial(append_batch, warehouse, ATTENDEE_ORDERS)
-    one_store_per_core = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)
-    }
-    run_stream(
-        matches, append, warehouse, ATTENDEE_ORDERS, pace, STATE_ON_DISK | one_store_per_core
-    )
+    cores = spark.sparkContext.defaultParallelism
+    settings = {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(cores)}
+    run_stream(matches, append, warehouse, ATTENDEE_ORDERS, pace, settings)
     return warehouse.read(ATTENDEE_ORDERS)

@@ -161,6 +161,16 @@ def test_the_command_line_runs_a_job_with_its_parameters(spark, source, destinat
             main(["run", *mistake])
 
 
+def test_later_runs_can_build_on_what_is_published(spark, source, feeds, destination):
+    main(["refresh", source, destination, "--only=order_table", "--only=reservation_table"])
+    no_activity, warehouse = feeds(), Warehouse(spark, destination)
+    main(["refresh", no_activity, destination, "--only=user_profiles", "--run-date=2025-12-10"])
+    reuse = [f"--orders-from={destination}", f"--destination={destination}"]
+    main(["run", "hourly_traffic", no_activity, *reuse])
+    for name in ("user_profiles", "hourly_traffic"):
+        assert_same_rows(warehouse.read(name), stated_result(name, source))
+
+
 def test_a_snapshot_of_exports_serves_as_a_source(spark, exports, destination):
     counts = dict(tuples(parquet_snapshot(spark, exports, destination)))
     assert counts == {"stores": len(STORES), **{feed: len(rows) for feed, rows in ROWS.items()}}

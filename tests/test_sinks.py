@@ -50,6 +50,14 @@ def test_the_last_of_many_versions_is_found(spark, destination):
         assert warehouse.contents("numbers").last_batch == batch
 
 
+def test_a_catalog_view_shows_the_registered_version(spark, destination):
+    table = SlicedTable(Warehouse(spark, destination), "counts", by_time(spark, "time"))
+    for times in (["2025-01-01", "2025-02-01"], []):
+        table.replace(counts(spark, *times))
+        table.warehouse.register("counts", "default")
+        assert_rows(spark.table("default.counts"), "time n", [(at(time), 1) for time in times])
+
+
 def test_staged_rows_are_not_published(spark, destination):
     warehouse = Warehouse(spark, destination)
     warehouse.stage("numbers", spark.range(2))
@@ -82,7 +90,7 @@ def test_a_merge_rewrites_only_touched_slices_and_applies_a_batch_once(spark, de
         ) == ["2025-02", "undated"]
     assert_rows(table.read(), "", [(at("2025-01-01"), 1), (at("2025-02-01"), 2), (None, 2)])
     assert table.read(["2025-01"]).inputFiles() == january
-    stale = table.warehouse.stale_folders("counts")
+    stale = table.warehouse.stale_folders()
     assert [folder.rpartition("=")[2] for folder in stale] == ["2025-02", "undated"]
 
 
