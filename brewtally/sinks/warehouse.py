@@ -122,13 +122,12 @@ class Warehouse:
     def register(self, table: str, database: str) -> None:
         """Point the catalog view `<database>.<table>` at the table as it is now, for SQL users."""
         contents = self.contents(table)
-        nulls = (f"CAST(NULL AS {it.dataType.simpleString()})" for it in contents.schema)
+        types = {quoted(column.name): column.dataType.simpleString() for column in contents.schema}
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
         parts = [
-            f"SELECT {', '.join(nulls)} WHERE false",
-            *(f"SELECT * FROM parquet.{quoted(literal_glob(it))}" for it in self.folders(contents)),
-        ]
-        columns = ", ".join(map(quoted, contents.schema.names))
-        view = f"{quoted(database)}.{quoted(table)} ({columns})"
+            f"SELECT * FROM parquet.{quoted(literal_glob(it))}" for it in self.folders(contents)
+        ] or [f"SELECT {nulls} WHERE false"]
+        view = f"{quoted(database)}.{quoted(table)}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(parts)}")
 
     def _tables(self) -> list[str]:
