@@ -171,7 +171,8 @@ def feed_row_accounting(spark: SparkSession, source: Source) -> DataFrame:
 def judge_responses(fields: DataFrame) -> DataFrame:
     """The fate of each distinct response, given the responses with their common fields."""
     distinct = _copies(fields, ["response_id", "shift", *shift_reports.RESPONSE_RULES])
-    judged = shift_reports.with_shift_times(shift_reports.screen_responses(distinct).marked)
+    marked = shift_reports.screen_responses(distinct).marked
+    judged = materialize(shift_reports.with_shift_times(marked))
     competes = ~F.col("is_rejected") & F.isnotnull("shift_in_at")
     winners = shift_reports.latest_submissions(judged.where(competes)).select(
         *shift_reports.SHIFT_KEY, F.col("response_id").alias("winner")

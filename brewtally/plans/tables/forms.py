@@ -30,10 +30,10 @@ def form_questions(items: DataFrame) -> DataFrame:
     """(item_no, question_id, title, section) of every question.
 
     A page break opens the section named by the first number in its title, a store code, and the
-    common section if there is none. The window spans the form's items, which do not grow with
-    the number of responses.
+    common section if there is none.
     """
     opened = F.when(F.col("is_page_break"), or_zero(first_number_in("title")))
+    # Every item has a number, so this is one partition: the form, which does not grow with use.
     so_far = up_to_here(Window.partitionBy(F.isnull("item_no")).orderBy("item_no"))
     return (
         items.withColumn("section", or_zero(F.last(opened, ignorenulls=True).over(so_far)))

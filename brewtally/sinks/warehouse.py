@@ -139,8 +139,8 @@ class Warehouse:
     def stale_folders(self) -> list[str]:
         """The written folders that are no longer part of any table.
 
-        Nothing here removes them, as readers may still be using them. A write that is under way
-        is among them, so whoever expires them should go by their age.
+        Nothing here removes them: they may still be read, or be a write that is under way. One is
+        safe to expire if it is still listed once all jobs that were running have ended.
         """
         tables = self._tables()
         in_use = {path for table in tables for path in self.contents(table).slices.values()}
