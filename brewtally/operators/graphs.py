@@ -5,9 +5,10 @@ A node with very many neighbours is only ever aggregated or joined, never gather
 
 from __future__ import annotations
 
-import itertools
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,11 @@ from brewtally.functions.aggregates import total
 from brewtally.operators.joins import attach, stack
 from brewtally.session import materialize
 
+# A few hops reach nearly everyone, but thin chains can go on for hundreds. Every so often a search
+# drops the nodes that it has passed, and once few memberships remain, one task follows the rest.
+HOPS_PER_TRIM = 6
+SMALL_REMAINDER = 100_000
+
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-10
 
@@ -55,22 +61,55 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links
 
 
-def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
+def _next_layer(memberships: DataFrame, layers: list[DataFrame]) -> DataFrame:
+    smallest_label = F.min("label").alias("label")
+    groups = attach(memberships, layers[-1], ["node"], "inner").groupBy("group").agg(smallest_label)
+    met = attach(memberships, groups, ["group"], "inner").groupBy("node").agg(smallest_label)
+    # Meetings are mutual, so whoever was reached before is in one of the last two layers.
+    fresh = met.join(stack(layers[-2:]), "node", "left_anti")
+    return fresh.withColumn("hops", F.lit(len(layers)).cast("long"))
+
+
+def _remaining_layers(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
+    """All layers beyond the frontier, found in one task; for a remainder of checked size."""
+
+    def search(table: pa.Table) -> pa.Table:
+        members, groups, layer = defaultdict(list), defaultdict(list), {}
+        for row in table.to_pylist():
+            members[row["group"]].append(row["node"])
+            groups[row["node"]].append(row["group"])
+            if row["hops"] is not None:
+                layer[row["node"]] = row
+        # Each layer of the queue is in order of label, so the smallest label arrives first.
+        queue, seen = sorted(layer.values(), key=lambda row: row["label"]), set(layer)
+        for row in queue:
+            met = {node for group in groups[row["node"]] for node in members.pop(group, ())} - seen
+            seen |= met
+            queue += ({**row, "node": node, "hops": row["hops"] + 1} for node in met)
+        return pa.Table.from_pylist(queue[len(layer) :], table.drop_columns("group").schema)
+
+    return (
+        memberships.join(frontier, "node", "left").groupBy().applyInArrow(search, frontier.schema)
+    )
+
+
+def nearest_seeds(
+    memberships: DataFrame, seeds: DataFrame, small_remainder: int = SMALL_REMAINDER
+) -> DataFrame:
     """Breadth-first search through shared groups, from (node, label) seeds over (node, group) rows.
 
     Gives (node, label, hops) for every node reached, with the smallest label among its nearest
     seeds. The search goes from nodes to groups and back, so a group never becomes pairs of nodes.
     """
     layers = [materialize(seeds.select("node", "label", F.lit(0).cast("long").alias("hops")))]
-    for hops in itertools.count(1):
-        if layers[-1].isEmpty():
-            return stack(layers)
-        entered = attach(memberships, layers[-1], ["node"], "inner")
-        groups = entered.groupBy("group").agg(F.min("label").alias("label"))
-        met = attach(memberships, groups, ["group"], "inner").groupBy("node")
-        # Meetings are mutual, so whoever was reached before is in one of the last two layers.
-        fresh = met.agg(F.min("label").alias("label")).join(stack(layers[-2:]), "node", "left_anti")
-        layers.append(materialize(fresh.withColumn("hops", F.lit(hops).cast("long"))))
+    while not layers[-1].isEmpty():
+        if len(layers) % HOPS_PER_TRIM == 0:
+            passed = stack(layers[-HOPS_PER_TRIM - 1 : -1])
+            memberships = materialize(attach(memberships, passed, ["node"], "left_anti"))
+            if memberships.count() <= small_remainder:
+                return stack([*layers, _remaining_layers(memberships, layers[-1])])
+        layers.append(materialize(_next_layer(memberships, layers)))
+    return stack(layers)
 
 
 def _solve_ranks(nodes: DataFrame, shares: DataFrame, damping: float) -> DataFrame:

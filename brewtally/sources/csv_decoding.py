@@ -11,7 +11,7 @@ import csv
 import io
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import chain, islice, zip_longest
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 # The cell texts that exports use for "no value".
 MISSING_CELLS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "None")
 
-RECORDS_PER_BATCH = 20_000
+RECORDS_PER_CHUNK = 250
+CHUNKS_PER_BATCH = 80
 
 # A carriage return with no line feed is text, but the csv module takes it for a line end. It is
 # hidden behind a lone surrogate, which decoded text cannot contain.
@@ -91,22 +92,30 @@ def cut_files(files: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Recor
                 yield pa.record_batch([[path], [piece], [fitting], [before]], schema=batch.schema)
 
 
-def _file_rows(path: str, file: CsvText, before: int, headers: Iterable[str]) -> Iterator[tuple]:
-    """Row 0 stands for the file; each further row is a record, its cells in `headers` order."""
+def _file_columns(
+    path: str, file: CsvText, before: int, headers: Sequence[str]
+) -> Iterator[list[Sequence]]:
+    """A file in chunks of columns: path, row number, encoding, other cells, then `headers`.
+
+    Row 0 stands for the file itself, and each further row for a record.
+    """
+    if before == 0:
+        yield [[path], [0], [file.encoding], [None], *([None] for _ in headers)]
     records = file.records()
     own_headers = next(records, [])
-    width = len(own_headers)
-    places = {header: place for place, header in reversed(list(enumerate(own_headers)))}
-    known = [places.pop(header, width) for header in headers]
-    if before == 0:
-        yield path, 0, file.encoding, None, *[None] * len(known)
-    padding = [""] * (width + 1)
-    for row_no, record in enumerate(records, start=before + 1):
-        cells = record[:width] + padding[min(len(record), width) :]
+    while chunk := list(islice(records, RECORDS_PER_CHUNK)):
+        columns = {}
+        for header, cells in zip(own_headers, zip_longest(*chunk, fillvalue="")):
+            columns.setdefault(header, cells)
+        nulls = [None] * len(chunk)
+        known = [columns.pop(header, nulls) for header in headers]
         others = [
-            (name, cells[at]) for name, at in places.items() if cells[at] not in MISSING_CELLS
+            [(header, cell) for header, cell in zip(columns, row) if cell not in MISSING_CELLS]
+            for row in zip(*columns.values())
         ]
-        yield path, row_no, None, others, *[cells[at] for at in known]
+        row_nos = range(before + 1, before + len(chunk) + 1)
+        yield [[path] * len(chunk), row_nos, nulls, others or [[]] * len(chunk), *known]
+        before += len(chunk)
 
 
 def _cell_array(cells: Sequence[str | None]) -> pa.Array:
@@ -114,22 +123,26 @@ def _cell_array(cells: Sequence[str | None]) -> pa.Array:
     return pc.if_else(pc.is_in(texts, pa.array(MISSING_CELLS)), None, texts)
 
 
+def _as_batch(chunks: list[list[Sequence]], names: Iterable[str]) -> pa.RecordBatch:
+    paths, row_nos, encodings, others, *cells = (list(chain(*parts)) for parts in zip(*chunks))
+    columns = {
+        "file_path": pa.array(paths, pa.string()),
+        "row_no": pa.array(row_nos, pa.int64()),
+        "encoding": pa.array(encodings, pa.string()),
+        "unknown_cells": pa.array(others, pa.map_(pa.string(), pa.string())),
+        **dict(zip(names, map(_cell_array, cells))),
+    }
+    return pa.RecordBatch.from_pydict(columns)
+
+
 def decode_files(
     files: Iterable[pa.RecordBatch], headers: dict[str, str]
 ) -> Iterator[pa.RecordBatch]:
     """Turn (file_path, file_bytes, encodings, rows_before) into batches of a bounded length."""
-    rows = (
-        row
+    chunks = (
+        chunk
         for path, content, encodings, before in _rows_of(files)
-        for row in _file_rows(path, CsvText(content, encodings), before, headers.values())
+        for chunk in _file_columns(path, CsvText(content, encodings), before, [*headers.values()])
     )
-    while chunk := list(islice(rows, RECORDS_PER_BATCH)):
-        paths, row_nos, encodings, others, *cells = zip(*chunk)
-        columns = {
-            "file_path": pa.array(paths, pa.string()),
-            "row_no": pa.array(row_nos, pa.int64()),
-            "encoding": pa.array(encodings, pa.string()),
-            "unknown_cells": pa.array(others, pa.map_(pa.string(), pa.string())),
-            **dict(zip(headers, map(_cell_array, cells))),
-        }
-        yield pa.RecordBatch.from_pydict(columns)
+    while gathered := list(islice(chunks, CHUNKS_PER_BATCH)):
+        yield _as_batch(gathered, headers)

@@ -68,7 +68,7 @@ def scan_csv(
     """Decode each file with the first encoding that fits, and pick its columns by header.
 
     Ordinary files are parsed where they are read. A large one is only cut at record boundaries
-    there, which is several times quicker, and its pieces are spread over the cluster.
+    there, and the rest of the work on its pieces is spread over the cluster.
     """
     whole = files.select("file_path", "file_bytes").withColumns(
         {

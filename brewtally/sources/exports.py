@@ -15,6 +15,7 @@ of it would replace complete ones.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,6 +79,7 @@ class ExportedFeeds(Feeds):
         self._folder = folder
         self._aliases = header_aliases or {}
         self._assembled: dict[str, DataFrame] = {}
+        self._locks = {feed: Lock() for feed in schemas.FEED_SCHEMAS}
         self._assemblers = {
             "drink_orders": lambda: self._archive_and_live(csv_files.ORDER_FILES),
             "reservations": lambda: self._archive_and_live(csv_files.RESERVATION_FILES),
@@ -96,8 +98,10 @@ class ExportedFeeds(Feeds):
         }
 
     def _rows(self, feed: str) -> DataFrame:
-        if feed not in self._assembled:
-            self._assembled[feed] = with_typed_ids(self._assemblers[feed]())
+        """A feed's files are decoded once, even if several tables ask for it at the same time."""
+        with self._locks[feed]:
+            if feed not in self._assembled:
+                self._assembled[feed] = with_typed_ids(self._assemblers[feed]())
         return self._assembled[feed]
 
     def has(self, feed: str) -> bool:

@@ -26,10 +26,21 @@ BAD_TIMES = [
     *("2025-04-01T09:05:00Z", "2025-4-1 9", "2025-4-1 9:05.5", "13/1/2025", "\t2025-04-01"),
 ]
 ODD_NUMBERS = [
-    *("", "なし", "1e3", "+1", "1.", ".5", "1,000", "NaN", "1234567890123", "　1", "1\n"),
+    *("", "なし", "1e3", "+1", "1.", ".5", "1,000", "NaN", "1234567890123", "\u30001", "1\n"),
     *(" 3 ", "２", "１.５", "-2", "-0.5", "2.9", "007", "0.99999999999999999999", "0"),
 ]
-ODD_STORES = ["北", " 北店", "北店　", "　南", "別館店", "北店店", "overseas", "不明店", "店", ""]
+ODD_STORES = [
+    "北",
+    " 北店",
+    "北店\u3000",
+    "\u3000南",
+    "別館店",
+    "北店店",
+    "overseas",
+    "不明店",
+    "店",
+    "",
+]
 CUSTOMERS = [*(f"U{number}" for number in range(40)), "u1", "U1 ", "", "nan", "U0000000000"]
 UNIVERSITIES = ["北大学 / 本校", "北大学", "その他 学校", "南大学  / 西 / 東", ""]
 COMPANIES = ["甲社", "乙社", "丙社", "丁社", "a", "A", "", "𠮷社", "ｱ社"]
@@ -221,7 +232,7 @@ class _Maker(random.Random):
         shifts = [f"{shift:%m-%d %H:%M}", f" {shift.year}-{shift.month}-{shift.day} {shift:%H:%M} "]
         texts = {
             "store": self.store(),
-            "staff_name": self.cell(["北 一", "北　 一", " 南\t二 ", ""], nulls=0.3),
+            "staff_name": self.cell(["北 一", "北\u3000 一", " 南\t二 ", ""], nulls=0.3),
             "staff_number": self.number(5),
             "shift": self.cell(shifts, ["02-30 10:00", str(shift), f"{shift:%Y/%m/%d %H:%M}", ""]),
             "customer_count": self.number(30),

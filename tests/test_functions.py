@@ -12,7 +12,19 @@ from tests.building import at, frame, settings
 from tests.comparing import assert_rows
 from tests.messy_feeds import BAD_TIMES
 
-NO_NUMBERS = ["", "なし", "1e3", "+1", "1.", ".5", "1,000", "NaN", "1234567890123", "　1", "1\n"]
+NO_NUMBERS = [
+    "",
+    "なし",
+    "1e3",
+    "+1",
+    "1.",
+    ".5",
+    "1,000",
+    "NaN",
+    "1234567890123",
+    "\u30001",
+    "1\n",
+]
 
 CASES = {
     "number": (
@@ -81,8 +93,8 @@ CASES = {
     ),
     "fiscal year": (times.fiscal_year, {"2025-03-31": 2024, "2025-04-01": 2025}),
     "fiscal quarter": (times.fiscal_quarter, {"2025-03-31": 4, "2025-05-31": 1, "2025-07-01": 2}),
-    "strip": (text.strip_white_space, {"　\t北 店\xa0\n": "北 店", " ": ""}),
-    "no spaces": (text.without_spaces, {" 北　 一\t": "北一\t"}),
+    "strip": (text.strip_white_space, {"\u3000\t北 店\xa0\n": "北 店", " ": ""}),
+    "no spaces": (text.without_spaces, {" 北\u3000 一\t": "北一\t"}),
     "toggle": (
         lambda cell: text.with_suffix_toggled(cell, "店"),
         {"北": "北店", "北店店": "北店", "": "店"},

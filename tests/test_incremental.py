@@ -1,10 +1,13 @@
 """Updates end at the table that a rebuild gives, and can be stopped and repeated."""
 
+from brewtally.operators import sequences
 from brewtally.plans.incremental.booking_upsert import reservation_status_upsert
 from brewtally.plans.incremental.kpi_restatement import daily_kpi_restatement
+from brewtally.plans.incremental.order_merge import order_file_merge
 from brewtally.plans.incremental.profile_upsert import user_profile_upsert
 from brewtally.sinks.warehouse import Warehouse
-from tests.building import order, reservation
+from brewtally.sources.schemas import ORDER_HEADERS
+from tests.building import csv_bytes, inbox, order, reservation
 from tests.comparing import assert_rows, assert_same_rows, stated_result, tuples
 from tests.stopping import stopped_before_publishing
 
@@ -80,3 +83,14 @@ def test_updated_profiles_equal_rebuilt_ones(spark, messy_rows, feeds, destinati
     assert_rows(user_profile_upsert(spark, source, destination), "", expected)
     again = user_profile_upsert(spark, source, destination)
     assert_rows(again, "", [(*row, "unchanged") for row in after.values()])
+
+
+def test_a_crowded_customer_is_numbered_on_in_file_order(spark, feeds, monkeypatch):
+    monkeypatch.setattr(sequences, "CROWDED_ROWS", 64)
+    orders = [order(no, "2025-01-01") for no in range(1, 151)]
+    files = {
+        "orders/b.csv": csv_bytes(ORDER_HEADERS, orders[70:]),
+        "orders/a.csv": csv_bytes(ORDER_HEADERS, orders[5:80]),
+    }
+    merged = order_file_merge(spark, feeds(drink_orders=orders[:10], inbox_files=inbox(files)))
+    assert_rows(merged, "order_id visit_count", [(no, no) for no in range(1, 151)])

@@ -157,6 +157,16 @@ def test_the_nearest_seed_wins_over_a_smaller_label_further_off(spark):
     assert_rows(reached, "node label hops", list(zip(range(7), "bbbaaaa", [0, 1, 2, 3, 2, 1, 0])))
 
 
+@pytest.mark.parametrize("small_remainder", [0, graphs.SMALL_REMAINDER])
+def test_a_long_chain_is_followed_to_its_end(spark, small_remainder):
+    chain = [(node, group) for node in range(29) for group in (node, node + 1)]
+    memberships = frame(spark, "node long, group long", [*chain, (14, 70), (70, 70), (50, 50)])
+    seeds = frame(spark, "node long, label string", [(0, "b"), (28, "a")])
+    expected = [(node, "b" if node < 14 else "a", min(node, 28 - node)) for node in range(29)]
+    reached = graphs.nearest_seeds(memberships, seeds, small_remainder)
+    assert_rows(reached, "node label hops", [*expected, (70, "a", 15)])
+
+
 @pytest.mark.parametrize("direct_solve_nodes", [0, graphs.DIRECT_SOLVE_NODES])
 def test_page_rank_satisfies_its_equation_with_a_dead_end(spark, direct_solve_nodes):
     edges = frame(spark, "source long, target long, weight long", [(1, 2, 3), (1, 3, 1), (2, 3, 2)])

@@ -136,7 +136,7 @@ def test_wide_answers_have_one_distinct_name_per_answered_question(spark, feeds)
 def test_goal_stores_are_resolved_row_by_row(spark, feeds):
     spellings = [
         ("北", None),
-        ("　北店　", None),
+        ("\u3000北店\u3000", None),
         ("別館店", None),
         ("北店", 102),
         ("不明店", None),
