@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewtally.functions.answers import answer_to
@@ -68,10 +68,10 @@ def read_store_reports(feeds: Feeds) -> DataFrame:
     return with_own_answers(CleanTables(feeds.spark, feeds).shift_reports, questions)
 
 
-def submitted_after(reports: DataFrame, after: datetime | None) -> DataFrame:
+def is_submitted_after(after: datetime | None) -> Column:
     if after is None:
-        return reports
-    return reports.where(F.col("submitted_at") > F.lit(after.isoformat()).cast("timestamp_ntz"))
+        return F.lit(True)
+    return F.col("submitted_at") > F.lit(after.isoformat()).cast("timestamp_ntz")
 
 
 def write_store_sheets(reports: DataFrame, folder: str, after: datetime | None = None) -> None:
@@ -79,21 +79,18 @@ def write_store_sheets(reports: DataFrame, folder: str, after: datetime | None =
     common_headers = F.lit([DISPLAY_NAMES[column] for column in SHIFT_REPORT_COLUMNS])
     common_cells = F.array(*(F.col(column).cast("string") for column in SHIFT_REPORT_COLUMNS))
     sheet = F.col("store_code").alias("sheet")
-    titles = reports.select(sheet, "own_answers.title").distinct()
+    is_wanted = is_submitted_after(after)
+    header = F.concat(common_headers, "own_answers.title").alias("cells")
+    headers = reports.groupBy(sheet, header).agg(F.count_if(is_wanted).alias("row_count"))
     numbered = number_rows(
-        submitted_after(reports, after),
+        reports.where(is_wanted),
         keys=["store_code"],
         order=["submitted_at", "response_id"],
         blocks=Blocks(time_cell("submitted_at"), crowded_keys(reports, "store_code")),
         name="row_no",
     )
-    write_sheets(
-        titles.select("sheet", F.concat(common_headers, "title").alias("cells")),
-        numbered.select(
-            sheet, "row_no", F.concat(common_cells, "own_answers.answer").alias("cells")
-        ),
-        folder,
-    )
+    cells = F.concat(common_cells, "own_answers.answer").alias("cells")
+    write_sheets(headers, numbered.select(sheet, "row_no", cells), folder)
 
 
 def one_row_per_answer(reports: DataFrame) -> DataFrame:
@@ -106,7 +103,7 @@ def one_row_per_answer(reports: DataFrame) -> DataFrame:
 def export_store_sheets(feeds: Feeds, folder: str, after: datetime | None = None) -> DataFrame:
     reports = materialize(read_store_reports(feeds))
     write_store_sheets(reports, folder, after)
-    return one_row_per_answer(submitted_after(reports, after))
+    return one_row_per_answer(reports.where(is_submitted_after(after)))
 
 
 def _with_code_from_name(files: DataFrame) -> DataFrame:

@@ -48,6 +48,10 @@ def run_stream(
     settings: Mapping[str, str] | None = None,
 ) -> None:
     """Feed batches to `apply_batch`, which keeps `table` current and may get a batch twice."""
+    progress = f"_progress/{table}"
+    if warehouse.exists(table) and not warehouse.root.exists(progress):
+        # Batches would be numbered from 0 again, and be mistaken for those already applied.
+        raise FileNotFoundError(f"{table} has lost its saved progress; use a new destination")
 
     def apply_and_tidy_up(batch_rows: DataFrame, batch: int) -> None:
         with discarding_steps():
@@ -56,7 +60,7 @@ def run_stream(
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(apply_and_tidy_up).trigger(**trigger)
     with _defaults(warehouse.spark, settings or {}):
-        query = writer.start(checkpointLocation=warehouse.root / f"_progress/{table}")
+        query = writer.start(checkpointLocation=warehouse.root / progress)
     try:
         query.awaitTermination()
     finally:

@@ -109,9 +109,8 @@ def sheets_in(folder):
 
 def test_sheets_continue_in_further_files_and_leave_no_old_rows(spark, destination):
     def export(sheets, rows):
-        headers = frame(
-            spark, "sheet long, cells array<string>", [(it, ["a", "b,c"]) for it in sheets]
-        )
+        counted = [(it, sum(row[0] == it for row in rows), ["a", "b,c"]) for it in sheets]
+        headers = frame(spark, "sheet long, row_count long, cells array<string>", counted)
         numbered = frame(spark, "sheet long, row_no long, cells array<string>", rows)
         write_sheets(headers, numbered, destination, rows_per_file=2)
 

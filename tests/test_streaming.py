@@ -1,13 +1,17 @@
 """Streams end at the batch result, however rows are cut into batches and wherever they stop."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from time import sleep
 
 import pytest
 
 from brewtally.jobs import all_jobs
 from brewtally.sinks.sliced import TIME_SLICE_SETTING
 from brewtally.sinks.warehouse import Warehouse
+from brewtally.streaming.orders import stream_order_dedup
+from brewtally.streaming.runner import Pace
 from brewtally.streaming.stays import stream_customer_stays
 from tests.building import STORES, at, order, settings, write_feeds, write_rows
 from tests.comparing import assert_rows, assert_same_rows, stated_result
@@ -92,3 +96,31 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path, destination):
     assert stream_customer_stays(spark, str(source), destination).isEmpty()
     write_rows(source / "drink_orders.parquet/1.parquet", "drink_orders", [order(1, "2025-01-01")])
     assert_rows(stream_customer_stays(spark, str(source), destination), "order_count", [(1,)])
+
+
+def test_a_stream_refuses_a_table_whose_progress_it_does_not_have(spark, feeds, destination):
+    Warehouse(spark, destination).overwrite("customer_stays", spark.range(1))
+    with pytest.raises(FileNotFoundError, match="saved progress"):
+        stream_customer_stays(spark, feeds(), destination)
+
+
+def test_a_polling_stream_takes_in_files_while_it_runs(spark, feeds, destination):
+    source = feeds(drink_orders=[order(1, "2025-01-01")])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(
+            stream_order_dedup, spark, source, destination, Pace(poll_every="1 second")
+        )
+        while not (spark.streams.active or job.done()):
+            sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            written = Path(source, "arriving.parquet")
+            write_rows(written, "drink_orders", [order(1, "2025/1/1", seq=9)])
+            written.rename(Path(source, "drink_orders.parquet", "1.parquet"))
+            # The first wait may end on a look for files that began before this one was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(job.result(), "seq copies", [(1, 2)])
