@@ -53,11 +53,14 @@ class Folder:
             stream.close()
 
     def write_note(self, name: str, note: dict) -> None:
-        """Create a JSON file that appears whole or not at all. It is an error if it exists."""
+        self.write_bytes(name, json.dumps(note, indent=1).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all. It is an error if it exists."""
         draft = f"_drafts/{uuid.uuid4().hex}"
         stream = self._files.create(self._path(draft), False)
         try:
-            stream.write(json.dumps(note, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
