@@ -5,27 +5,20 @@ A node with very many neighbours is only ever aggregated or joined, never gather
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewtally.functions.aggregates import total
 from brewtally.operators.joins import attach, stack
-from brewtally.session import materialize
+from brewtally.session import keeping_only_result, materialize
 
 # A few hops reach nearly everyone, but thin chains can go on for hundreds. Every so often a search
-# drops the nodes that it has passed, and once few memberships remain, one task follows the rest.
+# drops the nodes that it has passed, so that the later hops are cheap.
 HOPS_PER_TRIM = 6
-SMALL_REMAINDER = 100_000
 
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-10
-
-# Up to this many nodes, the rank equations are a matrix of at most 2 MB and are solved directly.
-DIRECT_SOLVE_NODES = 500
+PASSES_PER_CHECK = 8
 
 
 def _hang_greater_neighbours(links: DataFrame) -> DataFrame:
@@ -70,32 +63,7 @@ def _next_layer(memberships: DataFrame, layers: list[DataFrame]) -> DataFrame:
     return fresh.withColumn("hops", F.lit(len(layers)).cast("long"))
 
 
-def _remaining_layers(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
-    """All layers beyond the frontier, found in one task; for a remainder of checked size."""
-
-    def search(table: pa.Table) -> pa.Table:
-        members, groups, layer = defaultdict(list), defaultdict(list), {}
-        for row in table.to_pylist():
-            members[row["group"]].append(row["node"])
-            groups[row["node"]].append(row["group"])
-            if row["hops"] is not None:
-                layer[row["node"]] = row
-        # Each layer of the queue is in order of label, so the smallest label arrives first.
-        queue, seen = sorted(layer.values(), key=lambda row: row["label"]), set(layer)
-        for row in queue:
-            met = {node for group in groups[row["node"]] for node in members.pop(group, ())} - seen
-            seen |= met
-            queue += ({**row, "node": node, "hops": row["hops"] + 1} for node in met)
-        return pa.Table.from_pylist(queue[len(layer) :], table.drop_columns("group").schema)
-
-    return (
-        memberships.join(frontier, "node", "left").groupBy().applyInArrow(search, frontier.schema)
-    )
-
-
-def nearest_seeds(
-    memberships: DataFrame, seeds: DataFrame, small_remainder: int = SMALL_REMAINDER
-) -> DataFrame:
+def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     """Breadth-first search through shared groups, from (node, label) seeds over (node, group) rows.
 
     Gives (node, label, hops) for every node reached, with the smallest label among its nearest
@@ -106,55 +74,44 @@ def nearest_seeds(
         if len(layers) % HOPS_PER_TRIM == 0:
             passed = stack(layers[-HOPS_PER_TRIM - 1 : -1])
             memberships = materialize(attach(memberships, passed, ["node"], "left_anti"))
-            if memberships.count() <= small_remainder:
-                return stack([*layers, _remaining_layers(memberships, layers[-1])])
         layers.append(materialize(_next_layer(memberships, layers)))
     return stack(layers)
 
 
-def _solve_ranks(nodes: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
-    ids = sorted(node for (node,) in nodes.collect())
-    place = {node: at for at, node in enumerate(ids)}
-    passed = np.zeros((len(ids), len(ids)))
-    for source, target, share in shares.collect():
-        passed[place[target], place[source]] = share
-    ranks = np.linalg.solve(np.eye(len(ids)) - damping * passed, np.ones(len(ids)))
-    rank_of = F.map_from_arrays(F.lit(ids), F.lit((ranks / ranks.sum()).tolist()))
-    return nodes.withColumn("rank", F.element_at(rank_of, F.col("node")))
+def _pass_ranks(ranks: DataFrame, shares: DataFrame, floor: DataFrame) -> DataFrame:
+    sending = attach(shares, ranks.withColumnRenamed("node", "source"), ["source"], "inner")
+    passed = sending.selectExpr("target AS node", "share * rank AS rank")
+    return passed.union(floor).groupBy("node").agg(F.sum("rank").alias("rank"))
 
 
-def _iterate_ranks(nodes: DataFrame, shares: DataFrame, damping: float, count: int) -> DataFrame:
-    ranks = materialize(nodes.withColumn("rank", F.lit(1 / count)))
+def _iterate_ranks(edges: DataFrame, damping: float) -> DataFrame:
+    ends = edges.selectExpr("inline(array((source AS node, weight), (target AS node, 0L AS weight)))")
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
+    shares = attach(edges, nodes.withColumnRenamed("node", "source"), ["source"])
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    shares = materialize(shares.select("source", "target", share))
+    ranks = nodes.withColumns({"rank": F.lit(1.0), "old": F.lit(0.0)})
     while True:
-        sending = attach(shares, ranks.withColumnRenamed("node", "source"), ["source"], "inner")
-        passed = sending.selectExpr("target AS node", "share * rank AS passed")
-        step = materialize(
-            stack([passed, ranks])
-            .groupBy("node")
-            .agg((damping * total("passed")).alias("inflow"), F.max("rank").alias("old"))
-        )
-        rank = F.col("inflow") + (1 - step.agg(F.sum("inflow")).first()[0]) / count
-        ranks = step.select("node", rank.alias("rank"))
-        if step.agg(F.sum(F.abs(rank - F.col("old")))).first()[0] < RANK_TOLERANCE:
-            return ranks
-
-
-def page_rank(
-    edges: DataFrame, damping: float = DAMPING, direct_solve_nodes: int = DIRECT_SOLVE_NODES
-) -> DataFrame:
+        count, mass, flowing, change = ranks.agg(
+            F.count("*"),
+            total("rank"),
+            total("rank", where=F.col("outflow") > 0),
+            total(F.abs(F.col("rank") - F.col("old"))),
+        ).first()
+        scaled = ranks.withColumn("rank", F.try_divide("rank", F.lit(mass)))
+        step = scaled.select("node", "rank")
+        if change < RANK_TOLERANCE:
+            return step
+        floor = nodes.select("node", F.lit((1 - damping * flowing / mass) / count))
+        for _ in range(PASSES_PER_CHECK):
+            step = _pass_ranks(step, shares, floor)
+        ranks = materialize(step.join(scaled.selectExpr("node", "outflow", "rank AS old"), "node"))
+
+
+def page_rank(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
     """(node, rank) of a graph with one (source, target, weight) row per pair; ranks add up to 1.
 
-    What is not passed along edges, be it damped or at a dead end, is spread over all nodes. Small
-    graphs are solved exactly, and all others by distributed power iteration.
+    What is not passed along edges, be it damped or at a dead end, is spread over all nodes. The
+    power iteration runs several passes as one query, and only then stores and tests the ranks.
     """
-    nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = attach(edges, outflow, ["source"]).selectExpr(
-        "source", "target", "weight / outflow AS share"
-    )
-    count = nodes.count()
-    if count == 0:
-        return nodes.withColumn("rank", F.lit(0.0))
-    if count <= direct_solve_nodes:
-        return _solve_ranks(nodes, shares, damping)
-    return _iterate_ranks(nodes, materialize(shares), damping, count)
+    return keeping_only_result(lambda: _iterate_ranks(edges, damping))

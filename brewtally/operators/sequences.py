@@ -26,23 +26,36 @@ CROWDED_ROWS = 2**BLOCK_BITS
 # Crowded keys are looked for in a sample in which they show up at least this often.
 _SIGHTINGS = 64
 
-# Any key after this many has under 0.1% of the rows, and goes through an ordinary window.
-MOST_CROWDED_KEYS = 1000
+# A key that holds less than this share of an average shuffle partition slows no task down.
+_HARMLESS_SHARE = 1 / 4
 
 
-def crowded_keys(rows: DataFrame, key: str) -> Column:
-    """A never-null condition for the values of `key` that have too many rows for one task.
+def crowded_values(rows: DataFrame, key: str) -> list:
+    """All values of `key` that have too many rows for one task.
 
-    This runs a small job over that one column. It only decides how the work is spread: results
-    are exact whichever keys it names.
+    Each fills a good share of a shuffle partition, so there can be only a few per partition. This
+    runs a small job over that one column. It only decides how the work is spread: results are
+    exact whichever keys it names.
     """
     sighted = rows.select(key).sample(_SIGHTINGS / CROWDED_ROWS, seed=0).groupBy(key).count()
-    often = sighted.where(F.col("count") >= _SIGHTINGS).orderBy(F.desc("count"))
-    found = [row[key] for row in often.take(MOST_CROWDED_KEYS)]
-    if not found:
+    often = sighted.where(F.col("count") >= _SIGHTINGS)
+    if often.isEmpty():
+        return []
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    harmless = _HARMLESS_SHARE * sighted.agg(F.sum("count")).scalar() / partitions
+    return [row[key] for row in often.where(F.col("count") >= harmless).collect()]
+
+
+def is_among(key: str, values: Sequence) -> Column:
+    """A never-null condition in which null is a value like any other."""
+    if not values:
         return F.lit(False)
-    named = F.col(key).isin([value for value in found if value is not None])
-    return F.isnull(key) | named if None in found else F.isnotnull(key) & named
+    named = F.col(key).isin([value for value in values if value is not None])
+    return F.isnull(key) | named if None in values else F.isnotnull(key) & named
+
+
+def crowded_keys(rows: DataFrame, key: str) -> Column:
+    return is_among(key, crowded_values(rows, key))
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,8 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brewtally.session import materialize
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -50,6 +52,10 @@ class Screening:
         values = {it: self._rules[name].parse(F.col(name)) for name, it in self._parsed.items()}
         return evaluate_once(self._raw, values)
 
+    def parse_once(self) -> None:
+        """Store the rows with their parsed cells, before several branches go on to read them."""
+        self._rows = materialize(self._rows)
+
     @cached_property
     def _faults(self) -> dict[str, Column]:
         checked = sorted(name for name, rule in self._rules.items() if not rule.lenient)

@@ -78,7 +78,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def discarding_steps() -> Iterator[None]:
-    """On leaving, remove the folders that `materialize` has made inside."""
+    """On leaving, remove the folders that `materialize` has made inside.
+
+    As a decorator, it suits the jobs whose result is read from a published table.
+    """
     made: list[OwnFolder] = []
     outer = _steps_in_scope.set(made)
     try:
@@ -89,6 +92,13 @@ def discarding_steps() -> Iterator[None]:
             folder.discard()
 
 
+def keeping_only_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `build` returns, and remove the steps that it stored on the way."""
+    outside = copy_context()
+    with discarding_steps():
+        return outside.run(materialize, build())
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, wait for all, and give their results in order."""
     actions = [inheritable_thread_target(spark)(action) for action in actions]

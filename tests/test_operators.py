@@ -14,7 +14,7 @@ from brewtally.operators.calendar import fill_days
 from brewtally.operators.dedup import first_of_equal_rows, keep_first, keep_last
 from brewtally.operators.joins import align_measures, match_keys, merge_preferring
 from brewtally.operators.stores import with_store_code
-from tests.building import frame
+from tests.building import frame, settings
 from tests.comparing import assert_rows, tuples
 
 BLOCK_WIDTHS = [1, 16, 10_000]
@@ -87,6 +87,13 @@ def test_crowded_keys_are_found_null_included(spark):
     assert_rows(verdicts, "", [(7, True), (4, False), (None, False)])
 
 
+def test_any_number_of_crowded_keys_is_found(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "CROWDED_ROWS", 64)
+    rows = spark.range(150_000, numPartitions=1).selectExpr("id % 1500 AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "400"}):
+        assert sorted(sequences.crowded_values(rows, "key")) == list(range(1500))
+
+
 def test_dedup_keeps_whole_rows_and_treats_null_keys_as_equal(spark):
     rows = frame(
         spark, "key string, seq long, value long", [(None, 2, 5), (None, 1, None), ("a", 3, 1)]
@@ -157,20 +164,18 @@ def test_the_nearest_seed_wins_over_a_smaller_label_further_off(spark):
     assert_rows(reached, "node label hops", list(zip(range(7), "bbbaaaa", [0, 1, 2, 3, 2, 1, 0])))
 
 
-@pytest.mark.parametrize("small_remainder", [0, graphs.SMALL_REMAINDER])
-def test_a_long_chain_is_followed_to_its_end(spark, small_remainder):
+def test_a_long_chain_is_followed_to_its_end(spark):
     chain = [(node, group) for node in range(29) for group in (node, node + 1)]
     memberships = frame(spark, "node long, group long", [*chain, (14, 70), (70, 70), (50, 50)])
     seeds = frame(spark, "node long, label string", [(0, "b"), (28, "a")])
     expected = [(node, "b" if node < 14 else "a", min(node, 28 - node)) for node in range(29)]
-    reached = graphs.nearest_seeds(memberships, seeds, small_remainder)
+    reached = graphs.nearest_seeds(memberships, seeds)
     assert_rows(reached, "node label hops", [*expected, (70, "a", 15)])
 
 
-@pytest.mark.parametrize("direct_solve_nodes", [0, graphs.DIRECT_SOLVE_NODES])
-def test_page_rank_satisfies_its_equation_with_a_dead_end(spark, direct_solve_nodes):
+def test_page_rank_satisfies_its_equation_with_a_dead_end(spark):
     edges = frame(spark, "source long, target long, weight long", [(1, 2, 3), (1, 3, 1), (2, 3, 2)])
-    rank = dict(tuples(graphs.page_rank(edges, direct_solve_nodes=direct_solve_nodes)))
+    rank = dict(tuples(graphs.page_rank(edges)))
     inflow = {1: 0, 2: rank[1] * 3 / 4, 3: rank[1] / 4 + rank[2]}
     for node, passed in inflow.items():
         assert rank[node] == pytest.approx(0.15 / 3 + 0.85 * (passed + rank[3] / 3), abs=1e-9)
