@@ -7,6 +7,8 @@ common members estimate the overlap. An audience that fits its sketch is compare
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ SIMILAR_FROM = 0.04
 
 # A member who is in more sketches than this is spread over several join keys.
 COMPANIES_PER_TILE = 256
+SIZE_CLASSES_IN_REACH = 2
 
 
 def sketch_audiences(contacts: DataFrame, size: int) -> DataFrame:
@@ -56,7 +59,7 @@ def _mark_widespread(sketches: DataFrame, threshold: float) -> DataFrame:
 
 
 def _side(rows: DataFrame, side: str, *kept: Column | str) -> DataFrame:
-    return rows.select(F.struct("company", "audience", "rate", "set_aside").alias(side), *kept)
+    return rows.select(F.struct("audience", "company", "rate", "set_aside").alias(side), *kept)
 
 
 def _similarity(shared_in_sketches: Column) -> Column:
@@ -65,46 +68,61 @@ def _similarity(shared_in_sketches: Column) -> Column:
 
 
 def _candidate_pairs(marked: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that could reach the threshold if they also shared all members set aside."""
+    """The pairs that could reach the threshold if they also shared all members set aside.
+
+    `a` has the smaller audience. One that is over 1 / threshold times as large cannot be similar,
+    so a company meets only those of its own and the next classes of size.
+    """
     searched = marked.where("NOT is_widespread AND spread > 1")
     tiles = F.ceil(F.col("spread") / COMPANIES_PER_TILE)
-    own_tile = F.pmod(F.xxhash64("company"), tiles).alias("tile")
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
-    smaller, larger = F.least("a.audience", "b.audience"), F.greatest("a.audience", "b.audience")
+    size_class = F.floor(SIZE_CLASSES_IN_REACH * F.log("audience") / math.log(1 / threshold + 1))
+    in_reach = F.explode(F.sequence(size_class, size_class + SIZE_CLASSES_IN_REACH))
+    own_tile = F.pmod(F.xxhash64("company"), tiles)
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    smaller = _side(searched, "a", "member_id", own_tile.alias("tile"), in_reach.alias("size"))
+    larger = _side(searched, "b", "member_id", every_tile.alias("tile"), size_class.alias("size"))
     at_most = F.col("shared") + F.greatest("a.set_aside", "b.set_aside")
     return (
-        _side(searched, "a", "member_id", own_tile)
-        .join(_side(searched, "b", "member_id", every_tile), ["member_id", "tile"])
-        .where((F.col("a.company") < F.col("b.company")) & (smaller >= threshold * larger))
+        smaller.join(larger, ["member_id", "tile", "size"])
+        .where((F.col("a") < F.col("b")) & (F.col("a.audience") >= threshold * F.col("b.audience")))
         .groupBy("a", "b")
         .agg(row_count("shared"))
         .where(_similarity(at_most) >= threshold)
     )
 
 
+def _shared_but_set_aside(pairs: DataFrame, marked: DataFrame) -> DataFrame:
+    """One row for each member whom a pair shares and whom one of the two has set aside."""
+    sides = "stack(2, a.company, b.company, b.company, a.company)"
+    both_ways = pairs.selectExpr("a", "b", f"{sides} AS (company, other)")
+    widespread = marked.where("is_widespread").select("company", "member_id")
+    claimed = attach(both_ways, widespread, ["company"], "inner")
+    held = marked.selectExpr("company AS other", "member_id")
+    confirmed = claimed.join(held, ["other", "member_id"], "left_semi")
+    return confirmed.select("a", "b", "member_id").distinct().selectExpr("a", "b", "1L AS shared")
+
+
 def similar_audiences(
     contacts: DataFrame, threshold: float = SIMILAR_FROM, sketch_size: int = SKETCH_MEMBERS
 ) -> DataFrame:
     """The pairs of companies whose estimated Jaccard similarity reaches the threshold."""
     sketches = materialize(sketch_audiences(contacts, sketch_size))
-    pairs = _candidate_pairs(_mark_widespread(sketches, threshold), threshold)
-    packed = sketches.groupBy("company").agg(F.collect_list("member_id"))
-    for side in "ab":
-        name = f"company_{side}"
-        named = pairs.withColumn(name, F.col(f"{side}.company"))
-        pairs = attach(named, packed.toDF(name, f"members_{side}"), [name])
-    in_both = F.size(F.array_intersect("members_a", "members_b"))
-    estimated = pairs.select(
-        "company_a",
-        "company_b",
-        F.col("a.audience").alias("audience_a"),
-        F.col("b.audience").alias("audience_b"),
-        _similarity(in_both).alias("similarity_estimate"),
+    marked = materialize(_mark_widespread(sketches, threshold))
+    pairs = materialize(_candidate_pairs(marked, threshold))
+    counted = pairs.union(_shared_but_set_aside(pairs, marked)).groupBy("a", "b")
+    estimated = counted.agg(_similarity(F.sum("shared")).alias("similarity_estimate"))
+    by_name = F.sort_array(F.array(*(F.struct(f"{it}.company", f"{it}.audience") for it in "ab")))
+    return estimated.where(F.col("similarity_estimate") >= threshold).select(
+        *(
+            by_name[place][column].alias(f"{column}_{side}")
+            for column in ("company", "audience")
+            for place, side in enumerate("ab")
+        ),
+        "similarity_estimate",
     )
-    return estimated.where(F.col("similarity_estimate") >= threshold)
 
 
 def approx_audience_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Find companies that attract the same students, so their sessions can be kept apart."""
-    tables = CleanTables(spark, source)
+    tables = CleanTables(spark, source, store_codes=False)
     return similar_audiences(company_contacts(tables.bookings, tables.brochures))

@@ -11,7 +11,7 @@ from brewtally.operators.quantiles import percentile, with_running_counts
 from brewtally.plans.reports.store_traffic import customer_days, with_return_gaps
 from brewtally.plans.tables.clean import CleanTables
 from brewtally.plans.tables.kpis import MONTH_KEY, by_month_and_store
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Source
 
 CUSTOMER_SKETCHES = "customer_sketches"
@@ -44,7 +44,7 @@ def estimate_customers(sketches: DataFrame) -> DataFrame:
 
 
 def approx_unique_customers(
-    spark: SparkSession, source: Source, destination: str | None = None
+    spark: SparkSession, source: Source, destination: Destination = None
 ) -> DataFrame:
     """Store a sketch per month and store, and estimate wider groups' customers from those alone."""
     sketches = sketch_customers(CleanTables(spark, source).published_orders)

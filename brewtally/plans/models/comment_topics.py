@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from brewtally.functions.aggregates import row_count
 from brewtally.functions.times import month_of
 from brewtally.operators.columns import where_present
+from brewtally.operators.joins import attach
 from brewtally.plans.tables.clean import CleanTables
 from brewtally.plans.tables.kpis import MONTH_KEY
 from brewtally.plans.tables.shift_reports import common_field_ids
@@ -21,15 +22,13 @@ TOPICS = 6
 TERMS_PER_TOPIC = 5
 ITERATIONS = 20
 
-# The model is a table of topics by terms that every task holds, so its vocabulary is bounded.
-MAX_TERMS = 2**18
-
-# Online learning updates the topics from about this many comments at a time.
-COMMENTS_PER_UPDATE = 100_000
+# The model is a table of topics by terms that every task holds. Terms are hashed into so many
+# columns, which bounds it without dropping any.
+TERM_BUCKETS = 2**16
 
 # Japanese has no spaces, but its content words are runs of kanji or katakana between hiragana.
 _TERM = r"[\p{IsHan}]+|[\p{IsKatakana}ー]{2,}|\p{IsLatin}{3,}"
-# Sentences have hiragana or several words; counts, ticked boxes and file names do not.
+# Sentences have hiragana or several words; counts, ticked boxes and file names never do.
 _PROSE = r"\p{IsHiragana}{2}|(?:\p{IsLatin}+ ){2}\p{IsLatin}"
 
 
@@ -38,20 +37,38 @@ def terms_in(text: Column) -> Column:
 
 
 def shift_comments(reports: DataFrame, skipped_ids: list[str]) -> DataFrame:
-    """(month, store_code, terms) for each free-text answer of a report, whatever its question."""
+    """(month, store_code, terms) for each answer, however terse, to a free-text question.
+
+    A question takes free text if anyone has answered it with a sentence.
+    """
     entries = where_present(reports, "store_code").select(
         month_of("shift_in_at").alias("month"), "store_code", F.inline("answers")
     )
     texts = entries.where(~F.col("question_id").isin(skipped_ids)).select(
-        *MONTH_KEY, F.explode("text_answers").alias("text")
+        *MONTH_KEY, "question_id", F.explode("text_answers").alias("text")
     )
-    prose = texts.where(F.col("text").rlike(_PROSE))
-    return prose.select(*MONTH_KEY, terms_in(F.col("text")).alias("terms")).where("size(terms) > 0")
+    terms, is_prose = terms_in(F.col("text")).alias("terms"), F.col("text").rlike(_PROSE)
+    worded = texts.select(*MONTH_KEY, "question_id", terms, is_prose.alias("is_prose"))
+    worded = materialize(worded.where("size(terms) > 0"))
+    free_text = worded.where("is_prose").select("question_id").distinct()
+    return attach(worded, free_text, ["question_id"], "left_semi").select(*MONTH_KEY, "terms")
 
 
-def _topic_labels(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    topics = sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
-    return [" ".join(vocabulary[term] for term in topic.termIndices) for topic in topics]
+def _topic_labels(model: LDAModel, hashing: HashingTF, comments: DataFrame) -> list[str]:
+    """Each topic's leading buckets, each named by the commonest term in it."""
+    leading = model.describeTopics(TERMS_PER_TOPIC).select(
+        "topic", F.posexplode("termIndices").alias("place", "bucket")
+    )
+    counted = comments.select(F.explode("terms").alias("term")).groupBy("term").count()
+    hashed = hashing.transform(counted.withColumn("terms", F.array("term")))
+    named = (
+        hashed.withColumn("bucket", F.unwrap_udt("features")["indices"][0])
+        .join(leading, "bucket")
+        .groupBy("topic", "place")
+        .agg(F.max(F.struct("count", "term"))["term"].alias("term"))
+    )
+    terms = sorted(named.collect())
+    return [" ".join(it.term for it in terms if it.topic == no) for no in range(model.getK())]
 
 
 def _weigh_topics(comments: DataFrame, mix: Column, labels: list[str]) -> DataFrame:
@@ -72,27 +89,22 @@ def _weigh_topics(comments: DataFrame, mix: Column, labels: list[str]) -> DataFr
 def learn_topics(comments: DataFrame, topics: int = TOPICS) -> DataFrame:
     """Each topic's mean share of the comments, per month and store, by latent Dirichlet allocation.
 
-    A term counts once per comment, so that one very long comment cannot claim a topic.
+    A term counts once per comment, so that one very long comment cannot claim a topic. Every
+    update of the topics sees all comments.
     """
     # Inference costs far more per row than reading does, so every core gets a share.
     cores = comments.sparkSession.sparkContext.defaultParallelism
     comments = materialize(comments.repartition(cores))
-    count = comments.count()
-    if count == 0:
+    if comments.isEmpty():
         return _weigh_topics(comments, F.lit([1.0]), [""])
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, binary=True
-    ).fit(comments)
-    vectors = vectorizer.transform(comments)
-    model = LDA(
-        k=topics,
-        seed=1,
-        maxIter=ITERATIONS,
-        learningOffset=1.0,
-        subsamplingRate=min(1.0, COMMENTS_PER_UPDATE / count),
-    ).fit(vectors)
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS, binary=True
+    )
+    vectors = hashing.transform(comments)
+    fitting = LDA(k=topics, seed=1, maxIter=ITERATIONS, learningOffset=1e-3, subsamplingRate=1.0)
+    model = fitting.fit(vectors)
     mix = vector_to_array(F.col("topicDistribution"))
-    return _weigh_topics(model.transform(vectors), mix, _topic_labels(model, vectorizer.vocabulary))
+    return _weigh_topics(model.transform(vectors), mix, _topic_labels(model, hashing, comments))
 
 
 def shift_comment_topics(spark: SparkSession, source: Source, topics: int = TOPICS) -> DataFrame:

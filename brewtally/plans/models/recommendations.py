@@ -63,10 +63,10 @@ def _regroup(history: DataFrame, groups: DataFrame, count_self: bool) -> DataFra
     )
 
 
-def taste_groups(history: DataFrame) -> DataFrame:
+def taste_groups(history: DataFrame, seed_groups: int = SEED_GROUPS) -> DataFrame:
     """(company, members, taste). A company that shares no student with a group is its own."""
     companies = history.groupBy("company").agg(row_count("members"))
-    seeds = companies.orderBy(F.desc("members"), "company").limit(SEED_GROUPS)
+    seeds = companies.orderBy(F.desc("members"), "company").limit(seed_groups)
     groups = _regroup(history, seeds.selectExpr("company", "company AS taste"), count_self=True)
     for _ in range(REGROUPINGS):
         groups = _regroup(history, groups, count_self=False)
@@ -96,9 +96,9 @@ def _shortlists(tastes: DataFrame, companies: DataFrame, picks: int) -> DataFram
     return listed.select("member_id", "company").distinct()
 
 
-def recommend(history: DataFrame, picks: int = PICKS) -> DataFrame:
+def recommend(history: DataFrame, picks: int = PICKS, seed_groups: int = SEED_GROUPS) -> DataFrame:
     """The best new companies for each member of a table of distinct (member_id, company) pairs."""
-    companies = materialize(taste_groups(history))
+    companies = materialize(taste_groups(history, seed_groups))
     tastes = _tastes(history, companies)
     sizes = companies.groupBy("taste").agg(F.sum("members").alias("group_members"))
     shares = attach(companies, sizes, ["taste"]).select(
@@ -121,10 +121,17 @@ def recommend(history: DataFrame, picks: int = PICKS) -> DataFrame:
 
 
 def company_recommendations(
-    spark: SparkSession, source: Source, history_before: date = HISTORY_BEFORE
+    spark: SparkSession,
+    source: Source,
+    history_before: date = HISTORY_BEFORE,
+    seed_groups: int = SEED_GROUPS,
 ) -> DataFrame:
-    """Recommend to each student five companies that they have not met, for staff invitations."""
-    tables = CleanTables(spark, source)
+    """Recommend to each student five companies that they have not met, for staff invitations.
+
+    `seed_groups` is the size of the model: the most taste groups that it can tell apart. Every
+    student and company takes part, whatever it is.
+    """
+    tables = CleanTables(spark, source, store_codes=False)
     contacts = company_contacts(tables.bookings, tables.brochures)
     history = contacts.where(F.col("met_at") < history_before).select("member_id", "company")
-    return recommend(materialize(history.distinct()))
+    return recommend(materialize(history.distinct()), seed_groups=seed_groups)

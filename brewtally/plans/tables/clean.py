@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from brewtally.operators.dedup import keep_last
 from brewtally.operators.sequences import crowded_keys
-from brewtally.plans.tables.brochures import build_brochures
-from brewtally.plans.tables.goals import build_monthly_goals, clean_daily_goals
+from brewtally.plans.tables.brochures import clean_brochures
+from brewtally.plans.tables.goals import build_daily_goals, build_monthly_goals
 from brewtally.plans.tables.orders import ALL_STORE_ORDERS, clean_orders
 from brewtally.plans.tables.reservations import (
     clean_reservations,
@@ -23,7 +23,7 @@ from brewtally.plans.tables.views import clean_views
 from brewtally.policy import KPI_STORES, PUBLISHED_STORES
 from brewtally.sinks.warehouse import Warehouse
 from brewtally.sources import Feeds, Source, open_feeds
-from brewtally.sources.feeds import WrappedFeeds
+from brewtally.sources.feeds import WrappedFeeds, empty_feed
 
 
 class RefreshedFeeds(WrappedFeeds):
@@ -38,10 +38,14 @@ class RefreshedFeeds(WrappedFeeds):
 
 
 class CleanTables:
-    """Nothing is stored here, so a job reads and shuffles only the columns that it uses."""
+    """Nothing is stored here, so a job reads and shuffles only the columns that it uses.
 
-    def __init__(self, spark: SparkSession, source: Source):
+    A job that has no use for `store_codes` says so, and then needs no store list.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source, store_codes: bool = True):
         self.feeds = open_feeds(spark, source)
+        self._store_codes = store_codes
 
     def crowded_customers(self, feed: str = "drink_orders") -> Column:
         """The condition for customers with too many rows in a feed to sort them in one task."""
@@ -49,7 +53,9 @@ class CleanTables:
 
     @cached_property
     def stores(self) -> DataFrame:
-        return self.feeds.read("stores")
+        if self._store_codes:
+            return self.feeds.read("stores")
+        return empty_feed(self.feeds.spark, "stores")
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -95,11 +101,11 @@ class CleanTables:
 
     @cached_property
     def brochures(self) -> DataFrame:
-        return build_brochures(self.feeds).rows
+        return clean_brochures(self.feeds.read("brochure_actions"), self.stores).rows
 
     @cached_property
     def daily_goals(self) -> DataFrame:
-        return clean_daily_goals(self.feeds.read("store_goals"), self.stores).rows
+        return build_daily_goals(self.feeds).rows
 
     @cached_property
     def monthly_goals(self) -> DataFrame:

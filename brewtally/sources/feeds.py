@@ -6,9 +6,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from brewtally.filesystem import Folder, literal_glob
 from brewtally.operators.columns import quoted
+from brewtally.session import no_rows
 from brewtally.sources.schemas import FEED_SCHEMAS
 
 
@@ -16,6 +18,10 @@ class FeedUnavailableError(RuntimeError):
     """A feed cannot be read at present."""
 
 
+def empty_feed(spark: SparkSession, feed: str) -> DataFrame:
+    return no_rows(spark, StructType.fromDDL(FEED_SCHEMAS[feed]))
+
+
 class Feeds(ABC):
     """The raw feeds named in `FEED_SCHEMAS`. Implement `read` to take them from elsewhere."""
 
@@ -30,6 +36,9 @@ class Feeds(ABC):
         """False if the source plainly lacks the feed. A feed that is there can still be faulty."""
         return True
 
+    def read_if_there(self, feed: str) -> DataFrame:
+        return self.read(feed) if self.has(feed) else empty_feed(self.spark, feed)
+
     def read_with_added_columns(self, feed: str) -> DataFrame:
         """Like `read`, plus any columns that people have added to the feed, where that is known."""
         return self.read(feed)
@@ -38,19 +47,31 @@ class Feeds(ABC):
         """A feed as a stream of arriving rows."""
         raise FeedUnavailableError(f"{type(self).__name__} cannot stream {feed}")
 
+    def unstreamed_files(self) -> DataFrame | None:
+        """The files that the stream of `inbox_files` never brings, if there can be any."""
+        return None
+
+    def unreadable_files(self, feed: str) -> DataFrame | None:
+        """(file_path, reason) of the files left out of a feed, if it comes from files."""
+        return None
+
+    def trace(self, feed: str, rejected: DataFrame) -> DataFrame:
+        """A feed's rejected rows with their place in the source, and any that it refused itself."""
+        return rejected
+
 
 class ParquetFeeds(Feeds):
     """Feeds stored as `<folder>/<feed>.parquet`, each a single file or a folder of files."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
-        self._folder = Folder(spark, folder)
+        self.folder = Folder(spark, folder)
 
     def _path(self, feed: str) -> str:
-        return literal_glob(self._folder / f"{feed}.parquet")
+        return literal_glob(self.folder / f"{feed}.parquet")
 
     def has(self, feed: str) -> bool:
-        return self._folder.exists(f"{feed}.parquet")
+        return self.folder.exists(f"{feed}.parquet")
 
     def read(self, feed: str) -> DataFrame:
         return self.spark.read.schema(FEED_SCHEMAS[feed]).parquet(self._path(feed))
@@ -70,7 +91,7 @@ class ParquetFeeds(Feeds):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream refuses the path of a single file, but takes a pattern that matches either kind.
-        return reader.parquet(f"{literal_glob(self._folder.uri)}/{{{feed}.parquet}}")
+        return reader.parquet(f"{literal_glob(self.folder.uri)}/{{{feed}.parquet}}")
 
 
 class WrappedFeeds(Feeds):
@@ -95,6 +116,15 @@ class WrappedFeeds(Feeds):
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         return self._serving(feed).stream(feed, files_per_batch)
 
+    def unstreamed_files(self) -> DataFrame | None:
+        return self._feeds.unstreamed_files()
+
+    def unreadable_files(self, feed: str) -> DataFrame | None:
+        return self._serving(feed).unreadable_files(feed)
+
+    def trace(self, feed: str, rejected: DataFrame) -> DataFrame:
+        return self._serving(feed).trace(feed, rejected)
+
 
 class FeedsWithOutage(WrappedFeeds):
     """Other feeds, less some that are known to be down or must not be trusted today."""

@@ -200,7 +200,7 @@ def test_topics_tell_stores_with_different_worries_apart(spark, feeds):
         "北店": [
             "牛乳の在庫が足りないです。",
             "牛乳の納品が遅れました。",
-            "在庫と納品をしらべました。",
+            "在庫、納品",
         ],
         "南店": [
             "空調が故障しています。",
