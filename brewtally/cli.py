@@ -17,8 +17,9 @@ from brewtally.plans.refresh.run import ALL_OUTPUTS, RefreshOptions, refresh_sum
 from brewtally.plans.tables.clean import RefreshedFeeds
 from brewtally.policy import LOCAL_ZONE, Period
 from brewtally.session import build_session
-from brewtally.sinks.warehouse import MissingTableError, Warehouse
+from brewtally.sinks.warehouse import Cataloged, Destination, MissingTableError, Warehouse
 from brewtally.sources import ExportedFeeds, Feeds, open_feeds
+from brewtally.sources.exports import ExportOptions
 from brewtally.sources.feeds import FeedsWithOutage
 from brewtally.sources.schemas import FEED_SCHEMAS
 from brewtally.streaming.runner import Pace
@@ -47,15 +48,25 @@ def _show(rows: DataFrame, limit: int = SUMMARY_ROWS) -> None:
     rows.show(limit, truncate=120)
 
 
-def _feeds(args: argparse.Namespace) -> Feeds:
-    if args.header:
-        return ExportedFeeds(build_session(), args.source, dict(args.header))
-    return open_feeds(build_session(), args.source)
+def _feeds(args: argparse.Namespace, strict: bool = False) -> Feeds:
+    feeds = open_feeds(build_session(), args.source)
+    if not isinstance(feeds, ExportedFeeds):
+        return feeds
+    options = ExportOptions(dict(args.header), strict, args.keep_added_columns)
+    return ExportedFeeds(feeds.spark, args.source, options)
+
+
+def _destination(args: argparse.Namespace) -> Destination:
+    if args.namespace:
+        return Cataloged(args.destination, args.namespace, dict(args.name))
+    if args.name:
+        raise UsageError("--name needs a --namespace")
+    return args.destination
 
 
 def _refresh(args: argparse.Namespace) -> int:
     """Rebuild and publish all tables and store sheets."""
-    feeds = FeedsWithOutage(_feeds(args), args.without)
+    feeds = FeedsWithOutage(_feeds(args, args.strict), args.without)
     options = RefreshOptions(
         run_date=args.run_date,
         run_id=args.run_id,
@@ -63,9 +74,8 @@ def _refresh(args: argparse.Namespace) -> int:
         strict=args.strict,
         publish_sessions=args.publish_sessions,
         sheets_after=args.sheets_after,
-        catalog_database=args.catalog_database,
     )
-    summary = refresh_summary(feeds, Warehouse(feeds.spark, args.destination), options)
+    summary = refresh_summary(feeds, Warehouse(feeds.spark, _destination(args)), options)
     _show(summary.drop("run_ok"))
     return 0 if summary.first().run_ok else 1
 
@@ -86,7 +96,7 @@ def _close(args: argparse.Namespace) -> int:
     except ValueError as error:
         raise UsageError(error) from error
     warehouse = Warehouse(build_session(), args.destination)
-    orders, reservations, views = map(warehouse.read, period_close.CLOSE_TABLES)
+    orders, reservations, views = period_close.close_inputs(warehouse, period)
     verdicts = period_close.close_verdicts(orders, reservations, views, period).cache()
     _show(verdicts)
     _show(period_close.backlog(reservations, period))
@@ -100,14 +110,15 @@ _READERS = {
     bool: lambda text: {"true": True, "false": False}[text.lower()],
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
-    tuple: lambda text: tuple(text.split(",")),
+    tuple: lambda text: tuple(int(it) if it.isdecimal() else it for it in text.split(",")),
     Period: lambda text: Period.of_months(*text.partition("-")[::2]),
 }
 
 
 def _job_arguments(job: Job, args: argparse.Namespace) -> dict[str, object]:
     parameters = inspect.signature(job).parameters
-    offered = {"destination": args.destination, "pace": Pace(args.files_per_batch, args.poll_every)}
+    pace = Pace(args.files_per_batch, args.poll_every)
+    offered = {"destination": _destination(args), "pace": pace}
     arguments = {name: value for name, value in offered.items() if name in parameters}
     readers = {name: _READERS.get(type(it.default)) for name, it in parameters.items()}
     for name, text in args.set:
@@ -131,7 +142,7 @@ def _run(args: argparse.Namespace) -> int:
         feeds = RefreshedFeeds(feeds, Warehouse(feeds.spark, args.orders_from))
     result = job(feeds.spark, feeds, **arguments)
     if args.destination and "destination" not in arguments:
-        result = Warehouse(feeds.spark, args.destination).overwrite(args.job, result)
+        result = Warehouse(feeds.spark, _destination(args)).overwrite(args.job, result)
     _show(result, args.rows)
     return 0
 
@@ -146,14 +157,10 @@ def _list_jobs(_args: argparse.Namespace) -> int:
 def _locate(args: argparse.Namespace) -> int:
     """Print the Parquet folders that make up a table now."""
     warehouse = Warehouse(build_session(), args.destination)
-    for folder in warehouse.folders(warehouse.contents(args.table)):
-        print(folder)
-    return 0
-
-
-def _stale(args: argparse.Namespace) -> int:
-    """Print the Parquet folders that no table uses any more."""
-    for folder in Warehouse(build_session(), args.destination).stale_folders():
+    contents = warehouse.contents(args.table)
+    if contents.deltas:
+        raise UsageError(f"{args.table} has changes that only `Warehouse.read` applies")
+    for folder in warehouse.folders(contents):
         print(folder)
     return 0
 
@@ -164,6 +171,11 @@ def _repeatable(metavar: str, summary: str, **more) -> dict:
 
 _SOURCE_OPTIONS = {
     "--header": _repeatable("USUAL=OWN", "exports spell this header their own way", type=_pair),
+    "--keep-added-columns": {"action": "store_true", "help": "exports: pass on unknown columns"},
+}
+_CATALOG_OPTIONS = {
+    "--namespace": {"help": "keep each table under a name in this namespace of the catalog"},
+    "--name": _repeatable("TABLE=NAME", "the name for a table in that namespace", type=_pair),
 }
 _PREVIEW_OPTIONS = {
     **_SOURCE_OPTIONS,
@@ -179,12 +191,13 @@ _REFRESH_OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail a table on any rejected row"},
     "--publish-sessions": {"action": "store_true", "help": "publish the session table as well"},
     "--sheets-after": {"type": datetime.fromisoformat, "help": "export only later reports"},
-    "--catalog-database": {"help": "keep a view of each table in this Spark SQL database"},
+    **_CATALOG_OPTIONS,
     "--only": _repeatable("TABLE", "build just this output", choices=ALL_OUTPUTS),
     "--without": _repeatable("FEED", "treat this feed as down", choices=FEED_SCHEMAS),
 }
 _RUN_OPTIONS = {
     **_SOURCE_OPTIONS,
+    **_CATALOG_OPTIONS,
     "--destination": {"help": "where to publish; default: a scratch folder"},
     "--orders-from": {"metavar": "DESTINATION", "help": "reports: reuse a refresh's clean orders"},
     "--set": _repeatable("NAME=VALUE", "give a parameter of the job", type=_pair),
@@ -201,7 +214,6 @@ _COMMANDS = {
     "run": (_run, ["job", "source"], _RUN_OPTIONS),
     "jobs": (_list_jobs, [], {}),
     "locate": (_locate, ["destination", "table"], {}),
-    "stale": (_stale, ["destination"], {}),
 }
 
 

@@ -5,9 +5,15 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+from brewtally import worker_files
+
+cloudpickle.register_pickle_by_value(worker_files)
+
 
 def literal_glob(path: str) -> str:
     """A path pattern for Spark's readers that matches just this path."""
@@ -45,6 +51,15 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def walk(self, part: str = "") -> Iterator[tuple[str, int]]:
+        """The relative path and length of every file at or under a path, hidden ones included."""
+        for entry in self._files.listStatus(self._path(part)):
+            path = entry.getPath().toString()[len(self.uri) + 1 :]
+            if entry.isDirectory():
+                yield from self.walk(path)
+            else:
+                yield path, entry.getLen()
+
     def read_note(self, name: str) -> dict:
         stream = self._files.open(self._path(name))
         try:

@@ -27,7 +27,7 @@ from brewtally.plans.tables.clean import CleanTables
 from brewtally.plans.tables.publishing import quarantine_of
 from brewtally.policy import PUBLISHED_STORES
 from brewtally.session import materialize
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Feeds, Source, open_feeds, schemas
 
 ALL_REJECTED_ROWS = quarantine_of("all_tables")
@@ -85,7 +85,7 @@ def _quarantine_entries(table: str, rejected: DataFrame, identifier: str) -> Dat
     )
 
 
-def rejected_rows(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def rejected_rows(spark: SparkSession, source: Source, destination: Destination = None) -> DataFrame:
     """Collect the rejected rows of all feeds in one quarantine, which keeps their cells as JSON."""
     feeds = open_feeds(spark, source)
     entries = [

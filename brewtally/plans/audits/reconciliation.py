@@ -17,6 +17,7 @@ from brewtally.plans.tables.orders import ORDER_KEY, screen_orders
 from brewtally.plans.tables.reservations import clean_reservations, with_booking_time
 from brewtally.policy import KPI_STORES
 from brewtally.sources import Source, open_feeds
+from brewtally.sources.feeds import empty_feed
 from brewtally.sources.schemas import ORDER_HEADERS, is_live
 
 
@@ -73,15 +74,16 @@ def compare_headcounts(sessions: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def session_headcount_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Check each session's hand-kept head counts against its individual bookings."""
-    tables = CleanTables(spark, source)
+    tables = CleanTables(spark, source, store_codes=False)
     return compare_headcounts(tables.current_sessions, tables.bookings)
 
 
-def exclusion_effects(raw: DataFrame, excluded: DataFrame, stores: DataFrame) -> DataFrame:
+def exclusion_effects(raw: DataFrame, excluded: DataFrame) -> DataFrame:
     """Only the listed sessions' rows are cleaned; copies share their session, so that is exact."""
     listed = where_present(excluded, "event_id")
     affected = attach(raw, listed, ["event_id"], "left_semi")
-    still_counted = clean_reservations(affected.where(~is_live()), stores).rows
+    no_stores = empty_feed(raw.sparkSession, "stores")
+    still_counted = clean_reservations(affected.where(~is_live()), no_stores).rows
     figures = [
         listed.groupBy("event_id").agg(row_count("times_listed")),
         affected.where(is_live()).groupBy("event_id").agg(row_count("live_rows_removed")),
@@ -97,7 +99,7 @@ def exclusion_effects(raw: DataFrame, excluded: DataFrame, stores: DataFrame) ->
 def excluded_session_leakage(spark: SparkSession, source: Source) -> DataFrame:
     """Show what the exclusion list removes, and what still counts because it is archived."""
     feeds = open_feeds(spark, source)
-    return exclusion_effects(*map(feeds.read, ("reservations", "excluded_sessions", "stores")))
+    return exclusion_effects(feeds.read("reservations"), feeds.read("excluded_sessions"))
 
 
 def compare_goals(daily_goals: DataFrame, monthly_goals: DataFrame) -> DataFrame:

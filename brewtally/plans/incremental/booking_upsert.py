@@ -7,26 +7,29 @@ from pyspark.sql import functions as F
 
 from brewtally.functions.aggregates import row_count
 from brewtally.functions.flags import STATUS_FLAGS
+from brewtally.operators.joins import match_keys
+from brewtally.plans.incremental.arrivals import ArchiveOnly, Arrivals
 from brewtally.plans.tables.publishing import CleanFeed, quarantine
 from brewtally.plans.tables.reservations import (
     BOOKING_KEY,
+    RESERVATION_COLUMNS,
     countable_reservations,
     describe_reservations,
     latest_versions,
     screen_reservations,
+    with_clubs,
 )
-from brewtally.session import materialize, run_together
-from brewtally.sinks.sliced import SlicedTable, by_key
-from brewtally.sinks.warehouse import Warehouse
-from brewtally.sources import Source, open_feeds
-from brewtally.sources.schemas import ARCHIVE, LIVE, is_live
+from brewtally.session import discarding_steps, materialize, run_together
+from brewtally.sinks.sliced import KeyedTable, by_key
+from brewtally.sinks.warehouse import Destination, Warehouse
+from brewtally.sources import Feeds, Source, open_feeds
 
 CURRENT_BOOKINGS = "current_bookings"
 BOOKING_VERSIONS = "booking_versions"
 
 BOOKING_COLUMNS = """
     event_id member_id seq connected_id start_at store_code company pickup_flag attendance
-    planned_attendance cancell no_show
+    planned_attendance cancell no_show versions status_changed
 """.split()
 
 
@@ -43,56 +46,66 @@ class BookingTable:
 
     def __init__(self, warehouse: Warehouse):
         slice_by = by_session(warehouse.spark)
-        self.current = SlicedTable(warehouse, CURRENT_BOOKINGS, slice_by)
-        self._log = SlicedTable(warehouse, BOOKING_VERSIONS, slice_by)
+        self.current = KeyedTable(warehouse, CURRENT_BOOKINGS, slice_by, BOOKING_KEY)
+        self._log = KeyedTable(warehouse, BOOKING_VERSIONS, slice_by, [*BOOKING_KEY, "seq"])
 
     def upsert(self, versions: DataFrame) -> None:
-        """Take in typed reservation rows. The highest `seq` wins, in whatever order they come."""
+        """Take in typed reservation rows. The highest `seq` wins, in whatever order they come.
+
+        A row that comes again under its `seq`, edited or not, takes the place of its earlier self.
+        """
         logged = versions.select(*BOOKING_KEY, "seq", *STATUS_FLAGS)
-        touched = self._log.merge(logged, lambda rows: rows.distinct())
-        flags = F.struct(*STATUS_FLAGS)
-        history = (
-            self._log.read(touched)
-            .groupBy(*BOOKING_KEY)
-            .agg(
-                row_count("versions"),
-                (F.min_by(flags, "seq") != F.max_by(flags, "seq")).alias("status_changed"),
-            )
+        if not self.current.exists():
+            self._log.replace(logged)
+            self.current.replace(_winners(versions, logged))
+            return
+        touched = self._log.labels(versions)
+        self._log.restate(logged.select(*self._log.keys), logged, touched)
+        stored, log = (
+            match_keys(table.read(touched), versions, BOOKING_KEY, "left_semi")
+            for table in (self.current, self._log)
         )
-        if self.current.exists():
-            versions = versions.unionByName(self.current.read(touched).select(*versions.columns))
-        self.current.replace(latest_versions(versions).join(history, list(BOOKING_KEY)), touched)
+        stored = materialize(stored)
+        rivals = match_keys(stored, versions, self._log.keys, "left_anti").select(*versions.columns)
+        self.current.exchange(stored, _winners(versions.union(rivals), log))
+
 
+def _winners(versions: DataFrame, log: DataFrame) -> DataFrame:
+    flags = F.struct(*STATUS_FLAGS)
+    history = log.groupBy(*BOOKING_KEY).agg(
+        row_count("versions"),
+        (F.min_by(flags, "seq") != F.max_by(flags, "seq")).alias("status_changed"),
+    )
+    return latest_versions(versions).join(history, list(BOOKING_KEY))
 
-def typed_versions(raw: DataFrame, stores: DataFrame) -> CleanFeed:
+
+def typed_versions(feeds: Feeds) -> CleanFeed:
     """Raw reservation rows as versions of bookings, repeats included."""
-    screening = screen_reservations(raw)
-    described = describe_reservations(screening.accepted, stores)
-    return CleanFeed(described.select(*BOOKING_COLUMNS), screening)
+    screening = screen_reservations(countable_reservations(feeds))
+    described = describe_reservations(screening.accepted, feeds.read("stores"))
+    enriched = with_clubs(described, feeds.read_if_there("clubs"))
+    return CleanFeed(enriched.select("seq", *RESERVATION_COLUMNS), screening)
 
 
+@discarding_steps()
 def reservation_status_upsert(
-    spark: SparkSession, source: Source, destination: str | None = None
+    spark: SparkSession, source: Source, destination: Destination = None
 ) -> DataFrame:
-    """Merge the live rows into the stored bookings, so that a settled status replaces a plan.
+    """Merge new rows into the stored bookings, so that a settled status replaces a plan.
 
-    The first run at a destination stores the archive as the starting point.
+    The first run at a destination stores the archive as the starting point. Every run takes in the
+    live tab and whatever has reached the archive since. The table has all reservation columns.
     """
     feeds, warehouse = open_feeds(spark, source), Warehouse(spark, destination)
     bookings = BookingTable(warehouse)
-    raw = countable_reservations(feeds)
-
-    def prepare(origin: str, rows: DataFrame) -> DataFrame:
-        feed = typed_versions(rows, feeds.read("stores"))
-        quarantine(warehouse, f"{CURRENT_BOOKINGS}_{origin}", feed)
-        return materialize(feed.rows)
 
-    def store_starting_point() -> None:
-        if not bookings.current.exists():
-            bookings.upsert(prepare(ARCHIVE, raw.where(~is_live())))
+    def merge() -> None:
+        arrivals = Arrivals(feeds, warehouse, CURRENT_BOOKINGS, ["reservations"])
+        for new in [arrivals] if bookings.current.exists() else [ArchiveOnly(feeds), arrivals]:
+            bookings.upsert(materialize(typed_versions(new).rows))
+            arrivals.mark_absorbed()
 
-    _, live = run_together(
-        spark, [store_starting_point, lambda: prepare(LIVE, raw.where(is_live()))]
+    run_together(
+        spark, [merge, lambda: quarantine(warehouse, CURRENT_BOOKINGS, typed_versions(feeds))]
     )
-    bookings.upsert(live)
-    return bookings.current.read()
+    return bookings.current.read().select(*BOOKING_COLUMNS)

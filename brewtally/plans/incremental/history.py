@@ -18,10 +18,10 @@ from brewtally.plans.tables.reservations import (
     screen_reservations,
 )
 from brewtally.session import materialize, run_together
-from brewtally.sinks.sliced import SlicedTable, by_time
+from brewtally.sinks.sliced import KeyedTable, by_time
 from brewtally.sinks.warehouse import Warehouse
 from brewtally.sources import Feeds
-from brewtally.sources.schemas import RESERVATION_HEADERS, is_live
+from brewtally.sources.schemas import RESERVATION_HEADERS
 
 
 @dataclass(frozen=True)
@@ -35,12 +35,11 @@ class Delivery:
     reservations: DataFrame
 
     @classmethod
-    def of(cls, feeds: Feeds, live: bool) -> Delivery:
-        """Either the rows of the live tabs or those of the archive."""
-        wanted, stores = is_live() if live else ~is_live(), feeds.read("stores")
-        orders = screen_orders(feeds.read("drink_orders").where(wanted)).accepted
+    def of(cls, feeds: Feeds) -> Delivery:
+        stores = feeds.read("stores")
+        orders = screen_orders(feeds.read("drink_orders")).accepted
         digest = F.unhex(F.sha2(F.to_json(F.struct(*RESERVATION_HEADERS)), 256))
-        versions = screen_reservations(countable_reservations(feeds).where(wanted)).accepted
+        versions = screen_reservations(countable_reservations(feeds)).accepted
         reservations = describe_reservations(versions.withColumn("digest", digest), stores)
         return cls(
             with_store_code(where_present(orders, "ordered_at"), stores).select(
@@ -65,8 +64,10 @@ class ActivityHistory:
 
     def __init__(self, warehouse: Warehouse):
         self._spark = spark = warehouse.spark
-        self.orders = SlicedTable(warehouse, "state/orders", by_time(spark, "ordered_at"))
-        self.reservations = SlicedTable(warehouse, "state/reservations", by_time(spark, "start_at"))
+        self.orders = KeyedTable(warehouse, "state/orders", by_time(spark, "ordered_at"), ORDER_KEY)
+        self.reservations = KeyedTable(
+            warehouse, "state/reservations", by_time(spark, "start_at"), ["digest"]
+        )
 
     def absorb(self, delivery: Delivery) -> None:
         merges = [

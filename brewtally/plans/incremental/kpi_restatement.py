@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from brewtally.functions.times import day_of
 from brewtally.operators.joins import align_measures, attach
+from brewtally.plans.incremental.arrivals import ArchiveOnly, Arrivals
 from brewtally.plans.incremental.history import ActivityHistory, Delivery
 from brewtally.plans.tables.kpis import DAY_KEY, attendance_per_day, visits_per_day
 from brewtally.policy import KPI_STORES
-from brewtally.session import materialize, run_together
+from brewtally.session import keeping_only_result, materialize, run_together
 from brewtally.sinks.sliced import SlicedTable, by_time
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Source, open_feeds
 
 DAILY_ACTUALS = "daily_actuals"
@@ -53,20 +54,25 @@ def restate(table: SlicedTable, history: ActivityHistory, delivery: Delivery) ->
 
 
 def daily_kpi_restatement(
-    spark: SparkSession, source: Source, destination: str | None = None
+    spark: SparkSession, source: Source, destination: Destination = None
 ) -> DataFrame:
-    """Bring the stored daily figures up to date with the live tabs, and list the changed days.
+    """Bring the stored daily figures up to date with new rows, and list the changed days.
 
-    The first run at a destination stores the archive's figures as the starting point.
+    The first run at a destination stores the archive's figures as the starting point. Every run
+    takes in the live tabs and whatever has reached the archive since.
     """
     feeds, warehouse = open_feeds(spark, source), Warehouse(spark, destination)
     history = ActivityHistory(warehouse)
     table = SlicedTable(warehouse, DAILY_ACTUALS, by_time(spark, "date"))
 
-    def store_starting_point() -> None:
+    def update() -> DataFrame:
+        arrivals = Arrivals(feeds, warehouse, DAILY_ACTUALS)
         if not table.exists():
-            history.absorb(Delivery.of(feeds, live=False))
+            history.absorb(Delivery.of(ArchiveOnly(feeds)))
             table.replace(daily_actuals(history.orders.read(), history.reservations.read()))
+            arrivals.mark_absorbed()
+        changes = restate(table, history, Delivery.of(arrivals).read_once())
+        arrivals.mark_absorbed()
+        return changes
 
-    _, live = run_together(spark, [store_starting_point, Delivery.of(feeds, live=True).read_once])
-    return restate(table, history, live)
+    return keeping_only_result(update)

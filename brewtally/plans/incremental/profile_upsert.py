@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from brewtally.operators.columns import where_present
 from brewtally.operators.joins import attach, stack
+from brewtally.plans.incremental.arrivals import ACTIVITY_FEEDS, ArchiveOnly, Arrivals
 from brewtally.plans.tables.orders import clean_orders
 from brewtally.plans.tables.profiles import PROFILE_COLUMNS, build_profiles
 from brewtally.plans.tables.reservations import clean_reservations, countable_reservations
 from brewtally.policy import RUN_DATE, fiscal_year_start
-from brewtally.session import materialize
-from brewtally.sinks.sliced import SlicedTable, by_key
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.session import discarding_steps, materialize
+from brewtally.sinks.sliced import KeyedTable, by_key
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Feeds, Source, open_feeds
-from brewtally.sources.schemas import is_live
 
 
 def _profiles_from(feeds: Feeds, pick: Callable[[DataFrame], DataFrame], since: date) -> DataFrame:
@@ -29,12 +29,12 @@ def _profiles_from(feeds: Feeds, pick: Callable[[DataFrame], DataFrame], since:
     return build_profiles(orders, reservations, stores, since)
 
 
-def customers_with_live_rows(feeds: Feeds) -> DataFrame:
-    live = (feeds.read(feed).where(is_live()) for feed in ("drink_orders", "reservations"))
-    return where_present(stack(it.select("connected_id") for it in live), "connected_id").distinct()
+def customers_in(feeds: Feeds) -> DataFrame:
+    named = stack(feeds.read(feed).select("connected_id") for feed in ACTIVITY_FEEDS)
+    return where_present(named, "connected_id").distinct()
 
 
-def update_profiles(table: SlicedTable, feeds: Feeds, customers: DataFrame, since: date) -> None:
+def update_profiles(table: KeyedTable, feeds: Feeds, customers: DataFrame, since: date) -> None:
     """Build these customers' profiles again, which inserts, updates or deletes them.
 
     Copies of a row share its customer, so everyone else's rows are left out before cleaning.
@@ -60,19 +60,24 @@ def profile_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return paired.select("shown.*", change.alias("change"))
 
 
+@discarding_steps()
 def user_profile_upsert(
-    spark: SparkSession, source: Source, destination: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, source: Source, destination: Destination = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Update the stored profiles from the live tabs, and tell what happened to each.
+    """Update the stored profiles from live and newly archived rows, and tell what happened to each.
 
     Every profile counts from the start of the fiscal year, so each such year has its own table.
     Its first run stores the archive's profiles as the starting point.
     """
     feeds, warehouse = open_feeds(spark, source), Warehouse(spark, destination)
     since = fiscal_year_start(run_date)
-    table = SlicedTable(warehouse, f"current_profiles_{since.year}", by_key(spark, "connected_id"))
+    name = f"current_profiles_{since.year}"
+    table = KeyedTable(warehouse, name, by_key(spark, "connected_id"), ["connected_id"])
+    arrivals = Arrivals(feeds, warehouse, name)
     if not table.exists():
-        table.replace(_profiles_from(feeds, lambda raw: raw.where(~is_live()), since))
+        table.replace(_profiles_from(ArchiveOnly(feeds), lambda raw: raw, since))
+        arrivals.mark_absorbed()
     before = table.read()
-    update_profiles(table, feeds, materialize(customers_with_live_rows(feeds)), since)
+    update_profiles(table, feeds, materialize(customers_in(arrivals)), since)
+    arrivals.mark_absorbed()
     return profile_changes(before, table.read())

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from brewtally.functions.numbers import parse_whole
 from brewtally.operators.validation import Rule, Screening
-from brewtally.plans.tables.publishing import CleanFeed, publish_feed, quarantine_of
+from brewtally.plans.tables.publishing import CleanFeed, file_quarantine_of, publish_feed
 from brewtally.plans.tables.reservations import clean_reservations, in_published_layout
 from brewtally.plans.tables.sessions import clean_sessions
 from brewtally.plans.tables.views import VIEW_COLUMNS, VIEW_RULES, describe_views
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.session import discarding_steps
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Source, open_feeds
 from brewtally.sources.csv_files import (
     FILE_ORDER,
@@ -33,13 +34,9 @@ SESSION_ARCHIVE = "session_archive"
 VIEWING_SHEETS = "viewing_sheets"
 
 
-def file_quarantine_of(folder: str) -> str:
-    return quarantine_of(f"{folder}_files")
-
-
 def decode_folder(warehouse: Warehouse, folder: CsvFolder, files: DataFrame) -> CsvScan:
     """Decode a folder's files once, and quarantine those that fit none of its encodings."""
-    scan = folder.scan(files).decoded_once()
+    scan = folder.scan(files)
     warehouse.overwrite(file_quarantine_of(folder.name), scan.undecodable)
     return scan
 
@@ -59,7 +56,7 @@ def clean_view_records(records: DataFrame) -> CleanFeed:
 def order_csv_ingest(
     spark: SparkSession,
     source: Source,
-    destination: str | None = None,
+    destination: Destination = None,
     encodings: Sequence[str] = ORDER_FILES.encodings,
 ) -> DataFrame:
     """Read the order files, whatever their encoding and column order, into one raw table.
@@ -72,8 +69,9 @@ def order_csv_ingest(
     return decode_folder(Warehouse(spark, destination), folder, files).records
 
 
+@discarding_steps()
 def reservation_archive_load(
-    spark: SparkSession, source: Source, destination: str | None = None
+    spark: SparkSession, source: Source, destination: Destination = None
 ) -> DataFrame:
     """Load the cp932 reservation files into a typed, flagged and enriched table."""
     feeds, warehouse = open_feeds(spark, source), Warehouse(spark, destination)
@@ -83,8 +81,9 @@ def reservation_archive_load(
     return publish_feed(warehouse, RESERVATION_ARCHIVE, feed)
 
 
+@discarding_steps()
 def session_archive_load(
-    spark: SparkSession, source: Source, destination: str | None = None
+    spark: SparkSession, source: Source, destination: Destination = None
 ) -> DataFrame:
     """Load the cp932 company session files into a typed table."""
     warehouse = Warehouse(spark, destination)
@@ -93,8 +92,9 @@ def session_archive_load(
     return publish_feed(warehouse, SESSION_ARCHIVE, feed)
 
 
+@discarding_steps()
 def viewing_sheet_ingest(
-    spark: SparkSession, source: Source, destination: str | None = None
+    spark: SparkSession, source: Source, destination: Destination = None
 ) -> DataFrame:
     """Load exported tabs of video views, without their blank rows and helper columns."""
     warehouse = Warehouse(spark, destination)

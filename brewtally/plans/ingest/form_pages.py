@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from brewtally.functions.answers import first_text
 from brewtally.functions.times import local_time, parse_instant
-from brewtally.plans.ingest.csv_loads import file_quarantine_of
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.plans.tables.publishing import file_quarantine_of
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Source, open_feeds
 from brewtally.sources.form_files import FORMS_FOLDER, scan_pages
 
@@ -24,9 +24,9 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
 
 
 def form_page_ingest(
-    spark: SparkSession, source: Source, destination: str | None = None
+    spark: SparkSession, source: Source, destination: Destination = None
 ) -> DataFrame:
     """Flatten the JSON pages of form responses, and quarantine the pages that are malformed."""
-    scan = scan_pages(open_feeds(spark, source).read("inbox_files")).parsed_once()
+    scan = scan_pages(open_feeds(spark, source).read("inbox_files"))
     Warehouse(spark, destination).overwrite(file_quarantine_of(FORMS_FOLDER), scan.malformed)
     return flatten_responses(scan.responses)

@@ -25,6 +25,7 @@ class Outcome:
     status: str
     row_count: int | None = None
     rejected_count: int = 0
+    unmapped_rows: int = 0
     omitted_columns: list[str] = field(default_factory=list)
     attempt: int = 1
     error: str | None = None
@@ -45,6 +46,7 @@ _SUMMARY_SCHEMA = pa.schema(
         "status": pa.string(),
         "row_count": pa.int64(),
         "rejected_count": pa.int64(),
+        "unmapped_rows": pa.int64(),
         "omitted_columns": pa.list_(pa.string()),
         "attempt": pa.int64(),
         "error": pa.string(),

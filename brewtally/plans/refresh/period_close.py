@@ -14,7 +14,7 @@ from brewtally.plans.tables.orders import ORDER_TABLE
 from brewtally.plans.tables.reservations import RESERVATION_TABLE
 from brewtally.plans.tables.views import VIEWING_TABLE
 from brewtally.policy import AWARD_FIRST_MONTH, AWARD_LAST_MONTH, KPI_STORES, Period
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Source, open_feeds
 
 CLOSE_TABLES = (ORDER_TABLE, RESERVATION_TABLE, VIEWING_TABLE)
@@ -121,38 +121,45 @@ def readiness_per_store(
     )
 
 
-def published_tables(
-    spark: SparkSession, source: Source, destination: str | None, *tables: str
-) -> list[DataFrame]:
-    """Read published feed tables, first publishing from `source` any that are not there yet."""
+def with_published(
+    spark: SparkSession, source: Source, destination: Destination, *tables: str
+) -> Warehouse:
+    """The destination, after publishing from `source` any of the feed tables that it lacks."""
     warehouse = Warehouse(spark, destination)
     if missing := [name for name in tables if not warehouse.exists(name)]:
         refresh(open_feeds(spark, source), warehouse, RefreshOptions(outputs=missing))
-    return [warehouse.read(name) for name in tables]
+    return warehouse
+
+
+def close_inputs(warehouse: Warehouse, period: Period) -> list[DataFrame]:
+    """The published orders, reservations and views, without the months before the period."""
+    return [warehouse.read(name, from_month=period.start) for name in CLOSE_TABLES]
 
 
 def period_close_check(
     spark: SparkSession,
     source: Source,
-    destination: str | None = None,
+    destination: Destination = None,
     first_month: str = AWARD_FIRST_MONTH,
     last_month: str = AWARD_LAST_MONTH,
 ) -> DataFrame:
     """Check that orders and views have arrived past a period's end and no booking in it is open."""
     period = Period.of_months(first_month, last_month)
-    return close_verdicts(*published_tables(spark, source, destination, *CLOSE_TABLES), period)
+    warehouse = with_published(spark, source, destination, *CLOSE_TABLES)
+    return close_verdicts(*close_inputs(warehouse, period), period)
 
 
 def pending_backlog(
     spark: SparkSession,
     source: Source,
-    destination: str | None = None,
+    destination: Destination = None,
     first_month: str = AWARD_FIRST_MONTH,
     last_month: str = AWARD_LAST_MONTH,
 ) -> DataFrame:
     """List the still-planned bookings that block closing a period, per store and in total."""
     period = Period.of_months(first_month, last_month)
-    return backlog(*published_tables(spark, source, destination, RESERVATION_TABLE), period)
+    warehouse = with_published(spark, source, destination, RESERVATION_TABLE)
+    return backlog(warehouse.read(RESERVATION_TABLE, from_month=period.start), period)
 
 
 def store_close_readiness(

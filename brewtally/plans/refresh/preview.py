@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from brewtally.operators.columns import quoted
 from brewtally.operators.joins import stack
-from brewtally.plans.refresh.run import ALL_TABLES, RefreshOptions, refresh
+from brewtally.plans.refresh.run import ALL_TABLES, RefreshFailedError, RefreshOptions, refresh
 from brewtally.policy import RUN_DATE
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Source, open_feeds
 
 FIRST_ROWS_TABLE = "first_rows"
@@ -57,15 +57,21 @@ def first_rows(tables: Mapping[str, DataFrame], length: int = HEAD_LENGTH) -> Da
 
 
 def preview_snapshot(
-    spark: SparkSession, source: Source, destination: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, source: Source, destination: Destination = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Save all eleven tables under `<destination>/preview`, and profile them as read back.
 
-    The first five rows of each table are saved beside them, in the table `first_rows`.
+    The first five rows of each table are saved beside them, in the table `first_rows`. A table that
+    cannot be built is logged and left out, so an earlier preview of it is not taken for new.
     """
     preview = preview_of(Warehouse(spark, destination))
     options = RefreshOptions(run_date, outputs=ALL_TABLES, publish_sessions=True)
-    refresh(open_feeds(spark, source), preview, options)
-    saved = {name: preview.read(name) for name in ALL_TABLES}
+    try:
+        outcomes = refresh(open_feeds(spark, source), preview, options)
+    except RefreshFailedError as failure:
+        outcomes = failure.outcomes
+        if not any(outcome.succeeded for outcome in outcomes):
+            raise
+    saved = {it.table_name: preview.read(it.table_name) for it in outcomes if it.succeeded}
     preview.overwrite(FIRST_ROWS_TABLE, first_rows(saved))
     return profile_columns(saved)

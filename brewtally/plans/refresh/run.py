@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewtally.functions.aggregates import total
+from brewtally.operators.joins import stack
 from brewtally.plans.refresh.journal import (
     BUILT,
     FAILED,
@@ -39,35 +40,44 @@ from brewtally.plans.tables.orders import (
 )
 from brewtally.plans.tables.profiles import PROFILE_TABLE, build_profiles
 from brewtally.plans.tables.publishing import (
+    CleanFeed,
     RejectedRowsError,
+    file_quarantine_of,
     publish_feed,
     quarantine,
     quarantine_of,
+    unmapped_stores_of,
 )
 from brewtally.plans.tables.reservations import RESERVATION_TABLE, build_reservations
 from brewtally.plans.tables.sessions import SESSION_TABLE, build_sessions
-from brewtally.plans.tables.shift_reports import SHIFT_REPORT_TABLE, build_shift_reports
+from brewtally.plans.tables.shift_reports import (
+    SHIFT_REPORT_COLUMNS,
+    SHIFT_REPORT_TABLE,
+    clean_shift_reports,
+    read_common_fields,
+)
 from brewtally.plans.tables.views import VIEWING_TABLE, build_views
 from brewtally.policy import RUN_DATE, fiscal_year_start
-from brewtally.session import run_together
-from brewtally.sinks.warehouse import Warehouse
-from brewtally.sources import Feeds, Source, open_feeds
+from brewtally.session import discarding_steps, materialize, run_together
+from brewtally.sinks.warehouse import Destination, Warehouse
+from brewtally.sources import Feeds, Source, open_exports, open_feeds
 from brewtally.sources.feeds import FeedsWithOutage
 
 logger = logging.getLogger(__name__)
 
-FEED_BUILDERS = {
-    ORDER_TABLE: build_orders,
-    RESERVATION_TABLE: build_reservations,
-    SESSION_TABLE: build_sessions,
-    SHIFT_REPORT_TABLE: build_shift_reports,
-    VIEWING_TABLE: build_views,
-    BROCHURE_TABLE: build_brochures,
-    DAILY_GOAL_TABLE: build_daily_goals,
-    MONTHLY_GOAL_TABLE: build_monthly_goals,
+# Table -> the feeds that it is cleaned from; it rejects rows of the first.
+FEEDS_OF_TABLE = {
+    ORDER_TABLE: ["drink_orders"],
+    RESERVATION_TABLE: ["reservations", "excluded_sessions", "clubs"],
+    SESSION_TABLE: ["company_sessions"],
+    SHIFT_REPORT_TABLE: ["form_responses"],
+    VIEWING_TABLE: ["video_views"],
+    BROCHURE_TABLE: ["brochure_actions"],
+    DAILY_GOAL_TABLE: ["store_goals"],
+    MONTHLY_GOAL_TABLE: ["store_goals"],
 }
 DERIVED_TABLES = (DAILY_KPI_TABLE, MONTHLY_KPI_TABLE, PROFILE_TABLE)
-ALL_TABLES = (*FEED_BUILDERS, *DERIVED_TABLES)
+ALL_TABLES = (*FEEDS_OF_TABLE, *DERIVED_TABLES)
 ALL_OUTPUTS = (*ALL_TABLES, STORE_EXPORT)
 
 
@@ -90,7 +100,6 @@ class RefreshOptions:
     strict: bool = False
     publish_sessions: bool = False
     sheets_after: datetime | None = None
-    catalog_database: str | None = None
 
     def __post_init__(self):
         if unknown := sorted(set(self.outputs) - set(ALL_OUTPUTS)):
@@ -104,18 +113,34 @@ class _Attempt:
         self._feeds = feeds
         self._warehouse = warehouse
         self._options = options
-        self._journal = Journal(warehouse.root, options.run_id or uuid.uuid4().hex)
-        earlier = self._journal.outcomes()
+        self._builders: dict[str, Callable[[Feeds], CleanFeed]] = {
+            ORDER_TABLE: build_orders,
+            RESERVATION_TABLE: build_reservations,
+            SESSION_TABLE: build_sessions,
+            SHIFT_REPORT_TABLE: lambda _: replace(
+                self._reports, rows=self._reports.rows.select(*SHIFT_REPORT_COLUMNS)
+            ),
+            VIEWING_TABLE: build_views,
+            BROCHURE_TABLE: build_brochures,
+            DAILY_GOAL_TABLE: build_daily_goals,
+            MONTHLY_GOAL_TABLE: build_monthly_goals,
+        }
+        self._journal = Journal(warehouse.root, options.run_id) if options.run_id else None
+        earlier = self._journal.outcomes() if self._journal else []
         self._number = max((outcome.attempt for outcome in earlier), default=0) + 1
         self._outcomes = {outcome.table_name: outcome for outcome in earlier if outcome.is_final}
 
+    @discarding_steps()
     def run(self) -> list[Outcome]:
-        """Clean all feeds side by side, then derive the rest from the tables just written."""
-        lone_feeds = (ORDER_TABLE, RESERVATION_TABLE, SESSION_TABLE, VIEWING_TABLE, BROCHURE_TABLE)
+        """Work side by side; no output waits for a table that the figures do not use."""
+        branches = [self._figures, self._forms, partial(self._feed, SESSION_TABLE)]
+        run_together(self._warehouse.spark, branches)
+        return [self._outcomes[name] for name in ALL_OUTPUTS if name in self._outcomes]
+
+    def _figures(self) -> None:
+        lone_feeds = (ORDER_TABLE, RESERVATION_TABLE, VIEWING_TABLE, BROCHURE_TABLE)
         spark = self._warehouse.spark
-        run_together(
-            spark, [*(partial(self._feed, table) for table in lone_feeds), self._goals, self._forms]
-        )
+        run_together(spark, [*(partial(self._feed, table) for table in lone_feeds), self._goals])
         run_together(
             spark,
             [
@@ -124,18 +149,18 @@ class _Attempt:
                 partial(self._derive, PROFILE_TABLE, self._profiles),
             ],
         )
-        return [self._outcomes[name] for name in ALL_OUTPUTS if name in self._outcomes]
+
+    @cached_property
+    def _reports(self) -> CleanFeed:
+        """The forms are cleaned once, for both the report table and the sheets."""
+        feed = clean_shift_reports(read_common_fields(self._feeds), self._feeds.read("stores"))
+        return replace(feed, rows=materialize(feed.rows.select(*SHIFT_REPORT_COLUMNS, "answers")))
 
     def _is_usable(self, table: str) -> bool:
         """An input that this run was not asked to build counts as it was last published."""
         outcome = self._outcomes.get(table)
         return outcome.succeeded if outcome else self._warehouse.exists(table)
 
-    def _written(self, table: str, stored: DataFrame) -> Outcome:
-        if self._options.catalog_database:
-            self._warehouse.register(table, self._options.catalog_database)
-        return Outcome(table, WRITTEN, stored.count())
-
     def _settle(self, table: str, build: Callable[[], Outcome], needs: Sequence[str] = ()) -> None:
         """Build one output unless it is done, and record how that went."""
         if table in self._outcomes or table not in self._options.outputs:
@@ -150,23 +175,32 @@ class _Attempt:
         if outcome.error:
             logger.warning("%s keeps its old contents: %s", table, outcome.error)
         self._outcomes[table] = replace(outcome, attempt=self._number)
-        self._journal.record(self._outcomes[table])
+        if self._journal:
+            self._journal.record(self._outcomes[table])
 
     def _feed(self, table: str) -> None:
         self._settle(table, partial(self._build_feed, table))
 
     def _build_feed(self, table: str) -> Outcome:
         warehouse, strict = self._warehouse, self._options.strict
-        feed = FEED_BUILDERS[table](self._feeds)
+        sources = FEEDS_OF_TABLE[table]
+        feed = self._builders[table](self._feeds)
+        feed = replace(feed, trace=partial(self._feeds.trace, sources[0]))
+        if unreadable := [it for it in map(self._feeds.unreadable_files, sources) if it is not None]:
+            warehouse.overwrite(file_quarantine_of(table), stack(unreadable))
         if table == SESSION_TABLE and not self._options.publish_sessions:
             quarantine(warehouse, table, feed, strict)
             outcome = Outcome(table, BUILT, feed.rows.count())
         elif table == ORDER_TABLE:
-            outcome = self._written(table, publish_orders(warehouse, feed, strict))
+            outcome = Outcome(table, WRITTEN, publish_orders(warehouse, feed, strict).count())
         else:
-            outcome = self._written(table, publish_feed(warehouse, table, feed, strict))
-        rejected = warehouse.read(quarantine_of(table)).count() if feed.screening else 0
-        return replace(outcome, rejected_count=rejected)
+            outcome = Outcome(table, WRITTEN, publish_feed(warehouse, table, feed, strict).count())
+        if feed.screening:
+            outcome = replace(outcome, rejected_count=warehouse.read(quarantine_of(table)).count())
+        if feed.looks_up_stores:
+            unmapped = warehouse.read(unmapped_stores_of(table)).agg(total("row_count"))
+            outcome = replace(outcome, unmapped_rows=unmapped.first()[0])
+        return outcome
 
     def _goals(self) -> None:
         """Both goal tables come from one workbook, which is not trusted if its daily tabs fail."""
@@ -183,8 +217,8 @@ class _Attempt:
         self._settle(STORE_EXPORT, self._export, needs=[SHIFT_REPORT_TABLE])
 
     def _export(self) -> Outcome:
-        folder = sheets_folder(self._warehouse)
-        answers = export_store_sheets(self._feeds, folder, self._options.sheets_after)
+        folder, after = sheets_folder(self._warehouse), self._options.sheets_after
+        answers = export_store_sheets(self._feeds, folder, after, self._reports.rows)
         return Outcome(STORE_EXPORT, WRITTEN, answers.count())
 
     def _derive(
@@ -193,7 +227,7 @@ class _Attempt:
         def build() -> Outcome:
             stored = self._warehouse.overwrite(table, plan())
             omitted = sorted(set(all_columns) - set(stored.columns))
-            return replace(self._written(table, stored), omitted_columns=omitted)
+            return Outcome(table, WRITTEN, stored.count(), omitted_columns=omitted)
 
         self._settle(table, build, needs=[ORDER_TABLE, RESERVATION_TABLE])
 
@@ -239,7 +273,7 @@ def refresh_summary(feeds: Feeds, warehouse: Warehouse, options: RefreshOptions)
 
 
 def full_refresh(
-    spark: SparkSession, source: Source, destination: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, source: Source, destination: Destination = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Rebuild all eleven tables, publish ten, export the store sheets and summarise the run."""
     feeds, warehouse = open_feeds(spark, source), Warehouse(spark, destination)
@@ -247,10 +281,27 @@ def full_refresh(
     return summarize(spark, outcomes).select("table_name", "status", "row_count")
 
 
+@discarding_steps()
+def refresh_from_exports(
+    spark: SparkSession, source: Source, destination: Destination = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Refresh straight from archive files, sheet tabs and form JSON, and count what was amiss.
+
+    Unreadable files are quarantined and fail nothing. A table whose feed is unavailable has the
+    status `failed`, and like a skipped one it has no counts.
+    """
+    feeds, warehouse = open_exports(spark, source), Warehouse(spark, destination)
+    summary = refresh_summary(feeds, warehouse, RefreshOptions(run_date))
+    is_built = F.col("status").isin(WRITTEN, BUILT)
+    counts = ("row_count", "rejected_count", "unmapped_rows")
+    known = (F.when(is_built, F.col(name)).alias(name) for name in counts)
+    return summary.select("table_name", "status", *known)
+
+
 def refresh_with_failed_feeds(
     spark: SparkSession,
     source: Source,
-    destination: str | None = None,
+    destination: Destination = None,
     run_date: date = RUN_DATE,
     down: Sequence[str] = ("video_views", "store_goals"),
 ) -> DataFrame:
@@ -261,7 +312,7 @@ def refresh_with_failed_feeds(
 
 
 def refresh_strict(
-    spark: SparkSession, source: Source, destination: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, source: Source, destination: Destination = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Refresh so that one rejected row fails its table and holds back the tables that need it."""
     feeds, warehouse = open_feeds(spark, source), Warehouse(spark, destination)
@@ -272,7 +323,7 @@ def refresh_strict(
 def refresh_resume(
     spark: SparkSession,
     source: Source,
-    destination: str | None = None,
+    destination: Destination = None,
     run_date: date = RUN_DATE,
     run_id: str | None = None,
 ) -> DataFrame:

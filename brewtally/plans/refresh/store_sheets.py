@@ -8,15 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewtally.functions.answers import answer_to
-from brewtally.functions.times import parse_time, time_cell
+from brewtally.functions.times import parse_time
 from brewtally.operators.columns import where_present
-from brewtally.operators.sequences import Blocks, crowded_keys, number_rows
 from brewtally.plans.tables.clean import CleanTables
 from brewtally.plans.tables.forms import answered_ids, form_questions
 from brewtally.plans.tables.shift_reports import SHIFT_REPORT_COLUMNS
 from brewtally.session import materialize
 from brewtally.sinks.sheets import SHEET_FILE, write_sheets
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Feeds, Source, open_feeds
 from brewtally.sources.csv_files import describe_csv, scan_csv
 from brewtally.sources.files import read_files
@@ -51,21 +50,24 @@ def own_questions(items: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def with_own_answers(reports: DataFrame, questions: DataFrame) -> DataFrame:
-    """The reports of known stores, each with `own_answers` to its store's questions."""
+    """Add each report's `own_answers` to its store's questions, in form order."""
     # A list holds one page of the form, whatever the number of reports.
     page = F.sort_array(F.collect_list(F.struct("item_no", "title", "question_id")))
-    pages = questions.groupBy("store_code").agg(page.alias("page"))
+    by_store = questions.withColumnRenamed("section", "store_code").groupBy("store_code")
+    pages = by_store.agg(page.alias("page"))
     answered = F.transform(
         F.coalesce("page", F.array()),
         lambda it: it.withField("answer", answer_to(it["question_id"])).dropFields("question_id"),
     )
-    placed = where_present(reports, "store_code").join(pages, "store_code", "left")
-    return placed.select(*SHIFT_REPORT_COLUMNS, answered.alias("own_answers"))
+    return reports.join(pages, "store_code", "left").withColumn("own_answers", answered)
 
 
-def read_store_reports(feeds: Feeds) -> DataFrame:
+def read_store_reports(feeds: Feeds, reports: DataFrame | None = None) -> DataFrame:
+    """The reports of known stores with their own answers. Pass `reports` if they are cleaned."""
+    reports = CleanTables(feeds.spark, feeds).shift_reports if reports is None else reports
     questions = own_questions(feeds.read("form_items"), feeds.read("form_responses"))
-    return with_own_answers(CleanTables(feeds.spark, feeds).shift_reports, questions)
+    answered = with_own_answers(where_present(reports, "store_code"), questions)
+    return answered.select(*SHIFT_REPORT_COLUMNS, "own_answers")
 
 
 def is_submitted_after(after: datetime | None) -> Column:
@@ -79,18 +81,11 @@ def write_store_sheets(reports: DataFrame, folder: str, after: datetime | None =
     common_headers = F.lit([DISPLAY_NAMES[column] for column in SHIFT_REPORT_COLUMNS])
     common_cells = F.array(*(F.col(column).cast("string") for column in SHIFT_REPORT_COLUMNS))
     sheet = F.col("store_code").alias("sheet")
-    is_wanted = is_submitted_after(after)
     header = F.concat(common_headers, "own_answers.title").alias("cells")
-    headers = reports.groupBy(sheet, header).agg(F.count_if(is_wanted).alias("row_count"))
-    numbered = number_rows(
-        reports.where(is_wanted),
-        keys=["store_code"],
-        order=["submitted_at", "response_id"],
-        blocks=Blocks(time_cell("submitted_at"), crowded_keys(reports, "store_code")),
-        name="row_no",
-    )
     cells = F.concat(common_cells, "own_answers.answer").alias("cells")
-    write_sheets(headers, numbered.select(sheet, "row_no", cells), folder)
+    order = ["submitted_at", "response_id"]
+    rows = reports.where(is_submitted_after(after)).select(sheet, cells, *order)
+    write_sheets(reports.select(sheet, header).distinct(), rows, order, folder)
 
 
 def one_row_per_answer(reports: DataFrame) -> DataFrame:
@@ -100,8 +95,10 @@ def one_row_per_answer(reports: DataFrame) -> DataFrame:
     )
 
 
-def export_store_sheets(feeds: Feeds, folder: str, after: datetime | None = None) -> DataFrame:
-    reports = materialize(read_store_reports(feeds))
+def export_store_sheets(
+    feeds: Feeds, folder: str, after: datetime | None = None, reports: DataFrame | None = None
+) -> DataFrame:
+    reports = materialize(read_store_reports(feeds, reports))
     write_store_sheets(reports, folder, after)
     return one_row_per_answer(reports.where(is_submitted_after(after)))
 
@@ -131,7 +128,7 @@ def _first_submissions(spark: SparkSession, folder: str) -> DataFrame:
 def store_report_export(
     spark: SparkSession,
     source: Source,
-    destination: str | None = None,
+    destination: Destination = None,
     after: datetime | None = None,
 ) -> DataFrame:
     """Write one sheet per store, and return one row per exported report and own question."""
@@ -142,7 +139,7 @@ def store_report_export(
 def store_report_reexport(
     spark: SparkSession,
     source: Source,
-    destination: str | None = None,
+    destination: Destination = None,
     after: datetime = REEXPORT_AFTER,
 ) -> DataFrame:
     """Export the full sheets, cut them back to the reports after a time, and compare the two."""

@@ -79,7 +79,7 @@ def outcome_cube(bookings: DataFrame) -> DataFrame:
 
 def reservation_outcome_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Break booking outcomes down by every combination of format, grade and booking channel."""
-    return outcome_cube(CleanTables(spark, source).bookings)
+    return outcome_cube(CleanTables(spark, source, store_codes=False).bookings)
 
 
 def overlapping_bookings(bookings: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def overlapping_bookings(bookings: DataFrame) -> DataFrame:
 
 def double_bookings(spark: SparkSession, source: Source) -> DataFrame:
     """Find students booked into overlapping sessions, which blocks seats and inflates points."""
-    return overlapping_bookings(CleanTables(spark, source).bookings)
+    return overlapping_bookings(CleanTables(spark, source, store_codes=False).bookings)
 
 
 def traffic_during(sessions: DataFrame, orders: DataFrame) -> DataFrame:

@@ -2,45 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewtally.filesystem import Folder
 from brewtally.functions.aggregates import row_count
 from brewtally.functions.numbers import or_zero
 from brewtally.operators.joins import stack
-from brewtally.plans.refresh.period_close import published_tables
+from brewtally.plans.refresh.period_close import with_published
 from brewtally.plans.refresh.store_sheets import export_store_sheets, measure_sheets, sheets_folder
 from brewtally.plans.tables.brochures import BROCHURE_TABLE
 from brewtally.plans.tables.clean import CleanTables
-from brewtally.session import run_together
-from brewtally.sinks.warehouse import Warehouse
-from brewtally.sources import ParquetFeeds, Source, open_feeds
-from brewtally.sources.csv_files import ORDER_FILES, RESERVATION_FILES, VIEW_FILES
+from brewtally.plans.tables.publishing import warn_of_unreadable
+from brewtally.policy import CATALOG_NAMESPACE
+from brewtally.session import discarding_steps, run_together
+from brewtally.sinks.warehouse import Cataloged, Destination, Warehouse, qualified
+from brewtally.sources import ParquetFeeds, Source, open_exports, open_feeds
+from brewtally.sources.csv_files import ORDER_FILES, RESERVATION_FILES, fitting_encoding
+from brewtally.sources.exports import CLUB_TAB, EXCLUSION_TAB
 from brewtally.sources.form_files import scan_pages
-from brewtally.sources.schemas import FEED_SCHEMAS
+from brewtally.sources.schemas import FEED_SCHEMAS, FILE_TABLES
 
 
 def csv_folder_scan(spark: SparkSession, source: Source) -> DataFrame:
     """Show the reservation files' records as text, stacked by header name."""
-    return RESERVATION_FILES.scan(open_feeds(spark, source).read("inbox_files")).records
+    scan = RESERVATION_FILES.scan(open_feeds(spark, source).read("inbox_files"))
+    warn_of_unreadable(scan.undecodable)
+    return scan.records
 
 
 def csv_encoding_fallback(spark: SparkSession, source: Source) -> DataFrame:
     """Show the first encoding that fits each order file, or null if none does."""
-    return ORDER_FILES.scan(open_feeds(spark, source).read("inbox_files")).files
+    files = ORDER_FILES.own_files(open_feeds(spark, source).read("inbox_files"))
+    encoding = fitting_encoding(F.col("file_bytes"), ORDER_FILES.encodings)
+    return files.select("file_path", encoding.alias("encoding"))
 
 
-def worksheet_scan(spark: SparkSession, source: Source) -> DataFrame:
-    """Show the exported view tabs as text, without their blank rows."""
-    scan = VIEW_FILES.scan(open_feeds(spark, source).read("inbox_files"))
-    return scan.filled_records.drop("unknown_cells")
+def worksheet_scan(
+    spark: SparkSession,
+    source: Source,
+    workbook: str = "reservations",
+    tabs: Sequence[int | str] = (0, EXCLUSION_TAB, CLUB_TAB),
+) -> DataFrame:
+    """Show the tabs picked by position or title: each record's filled cells as `header=cell`."""
+    feeds = open_exports(spark, source)
+    picked = run_together(spark, [partial(feeds.tab, workbook, tab, {}) for tab in tabs])
+    warn_of_unreadable(stack(it.unreadable for it in picked))
+    cells = F.transform(F.map_entries("unknown_cells"), lambda it: F.concat_ws("=", it.key, it.value))
+    records = stack(it.rows.withColumn("tab", F.lit(str(tab))) for tab, it in zip(tabs, picked))
+    return records.select("tab", "file_path", "row_no", cells.alias("cells"))
 
 
 def form_responses_scan(spark: SparkSession, source: Source) -> DataFrame:
     """List the responses on all delivered pages, each with its number of answers."""
-    responses = scan_pages(open_feeds(spark, source).read("inbox_files")).responses
+    scan = scan_pages(open_feeds(spark, source).read("inbox_files"))
+    warn_of_unreadable(scan.malformed)
+    responses = scan.responses
     answer_count = or_zero(F.array_size("answers")).cast("long")
     return responses.withColumn("answer_count", answer_count).drop("answers")
 
@@ -51,8 +72,8 @@ def answers_per_question(responses: DataFrame) -> DataFrame:
 
 
 def form_definition_scan(spark: SparkSession, source: Source) -> DataFrame:
-    """List the items of the form, each with the number of answers fetched for it."""
-    feeds = open_feeds(spark, source)
+    """List the items of the form's JSON definition, each with its answers on the delivered pages."""
+    feeds = open_exports(spark, source)
     columns = ["item_no", "title", "is_page_break"]
     items = feeds.read("form_items").select(*columns, "question_item.question.question_id")
     used = items.join(answers_per_question(feeds.read("form_responses")), "question_id", "left")
@@ -68,37 +89,45 @@ def store_dimension(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def published_table_scan(
-    spark: SparkSession, source: Source, destination: str | None = None
+    spark: SparkSession,
+    source: Source,
+    destination: Destination = None,
+    namespace: str = CATALOG_NAMESPACE,
 ) -> DataFrame:
-    """Query the published brochure table with SQL: the requests and the latest one per store."""
-    (brochures,) = published_tables(spark, source, destination, BROCHURE_TABLE)
+    """Query the brochure table by its catalog name: the requests and the latest one per store."""
+    catalog = Cataloged(Warehouse(spark, destination).root.uri, namespace)
+    with_published(spark, source, catalog, BROCHURE_TABLE).register(BROCHURE_TABLE, namespace)
     return spark.sql(
         "SELECT store_code, count(*) AS requests, max(requested_at) AS last_requested_at"
-        " FROM {brochures} GROUP BY store_code",
-        brochures=brochures,
+        f" FROM {qualified(namespace, BROCHURE_TABLE)} GROUP BY store_code"
     )
 
 
 def overwrite_sink(
-    spark: SparkSession, source: Source, destination: str | None = None
+    spark: SparkSession, source: Source, destination: Destination = None
 ) -> DataFrame:
     """Replace the table `current_sessions` with each session's last version, and read it back."""
     sessions = CleanTables(spark, source).current_sessions
     return Warehouse(spark, destination).overwrite("current_sessions", sessions)
 
 
+@discarding_steps()
 def parquet_snapshot(
-    spark: SparkSession, source: Source, destination: str | None = None
+    spark: SparkSession, source: Source, destination: Destination = None
 ) -> DataFrame:
     """Save the raw feeds as Parquet, so that later jobs need not decode exports again.
 
-    The destination can then serve as a source. It must not hold these feeds yet.
+    The destination can then serve as a source. An earlier snapshot there is overwritten, but a
+    destination from which the feeds are being read is refused.
     """
     feeds, folder = open_feeds(spark, source), Warehouse(spark, destination).root
-    names = [name for name in FEED_SCHEMAS if name != "inbox_files" and feeds.has(name)]
+    names = [name for name in FEED_SCHEMAS if name not in FILE_TABLES and feeds.has(name)]
 
     def save(name: str) -> None:
-        feeds.read_with_added_columns(name).write.parquet(folder / f"{name}.parquet")
+        rows, path = feeds.read_with_added_columns(name), folder / f"{name}.parquet"
+        if any(Folder(spark, unquote(it)).uri.startswith(path) for it in rows.inputFiles()[:1]):
+            raise ValueError(f"a snapshot cannot replace its own source {path}")
+        rows.write.parquet(path, "overwrite")
 
     run_together(spark, [partial(save, name) for name in names])
     saved = ParquetFeeds(spark, folder.uri)
@@ -108,7 +137,7 @@ def parquet_snapshot(
 
 
 def partitioned_export(
-    spark: SparkSession, source: Source, destination: str | None = None
+    spark: SparkSession, source: Source, destination: Destination = None
 ) -> DataFrame:
     """Write the store sheets, and give the rows and columns of each as read back."""
     folder = sheets_folder(Warehouse(spark, destination))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,19 @@ from brewtally.functions.text import replace_in_turn, visit_id
 from brewtally.functions.times import day_of, parse_time
 from brewtally.operators.dedup import keep_first
 from brewtally.operators.joins import stack
-from brewtally.operators.sequences import Blocks, arrival_block, crowded_keys, number_rows
+from brewtally.operators.sequences import (
+    Blocks,
+    arrival_block,
+    crowded_values,
+    is_among,
+    number_rows,
+)
 from brewtally.operators.stores import with_store_code
 from brewtally.operators.validation import Rule, Screening
-from brewtally.plans.tables.publishing import CleanFeed, stage_feed
+from brewtally.plans.tables.publishing import CleanFeed, beside_quarantine, report_unmapped
 from brewtally.policy import PUBLISHED_STORES
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.session import discarding_steps, run_together
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Feeds, Source, open_feeds
 
 ORDER_TABLE = "order_table"
@@ -77,24 +85,27 @@ def number_first_copies(accepted: DataFrame, crowded: Column) -> DataFrame:
 def build_orders(feeds: Feeds) -> CleanFeed:
     """The clean, numbered orders of all stores in their published layout."""
     raw = feeds.read("drink_orders")
-    screening = screen_orders(raw)
-    numbered = number_first_copies(screening.accepted, crowded_keys(raw, "connected_id"))
+    screening, crowded = screen_orders(raw), crowded_values(raw, "connected_id")
+    if crowded:
+        screening.parse_once()
+    numbered = number_first_copies(screening.accepted, is_among("connected_id", crowded))
     orders = describe_orders(numbered, feeds.read("stores")).select("seq", *ORDER_COLUMNS)
     return CleanFeed(orders, screening, looks_up_stores=True)
 
 
 def publish_orders(warehouse: Warehouse, feed: CleanFeed, strict: bool = False) -> DataFrame:
-    """Publish the orders of regular stores, and keep those of all stores for later jobs.
-
-    The rows are written once, in two slices; the published table is one of them.
-    """
-    slice_by = f"if(store_code < {PUBLISHED_STORES.below}, 'published', 'withheld')"
-    staged = stage_feed(warehouse, ORDER_TABLE, feed, strict, slice_by)
-    warehouse.publish(ALL_STORE_ORDERS, staged)
-    warehouse.publish(ORDER_TABLE, staged.only(["published"]))
-    return warehouse.read(ORDER_TABLE)
-
-
-def order_table(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+    """Keep the orders of all stores for later jobs, and publish those of the regular stores."""
+    keep = partial(warehouse.overwrite, ALL_STORE_ORDERS, feed.rows, internal=True)
+    kept = beside_quarantine(warehouse, ORDER_TABLE, feed, strict, keep)
+    regular = kept.where(PUBLISHED_STORES.covers())
+    steps = [
+        lambda: warehouse.overwrite(ORDER_TABLE, regular, dated_by="ordered_at"),
+        lambda: report_unmapped(warehouse, ORDER_TABLE, kept),
+    ]
+    return run_together(warehouse.spark, steps)[0]
+
+
+@discarding_steps()
+def order_table(spark: SparkSession, source: Source, destination: Destination = None) -> DataFrame:
     """Publish one deduplicated, keyed and numbered table of the regular stores' orders."""
     return publish_orders(Warehouse(spark, destination), build_orders(open_feeds(spark, source)))

@@ -21,7 +21,7 @@ from brewtally.operators.joins import merge_preferring
 from brewtally.operators.stores import with_store_name
 from brewtally.plans.tables.clean import CleanTables
 from brewtally.policy import PUBLISHED_STORES, RUN_DATE, fiscal_year_start
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Source
 
 PROFILE_TABLE = "user_profiles"
@@ -95,7 +95,7 @@ def profiles_on(tables: CleanTables, run_date: date) -> DataFrame:
 
 
 def user_profiles(
-    spark: SparkSession, source: Source, destination: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, source: Source, destination: Destination = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Publish each customer's visits, attendance, fiscal-year activity and home store."""
     profiles = profiles_on(CleanTables(spark, source), run_date)

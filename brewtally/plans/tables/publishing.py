@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brewtally.operators.stores import unmapped_names
 from brewtally.operators.validation import Screening
 from brewtally.session import run_together
-from brewtally.sinks.warehouse import Contents, Warehouse
+from brewtally.sinks.warehouse import Warehouse
+
+logger = logging.getLogger(__name__)
+
+NAMES_IN_WARNING = 20
 
 
 class RejectedRowsError(ValueError):
@@ -22,17 +29,26 @@ class RejectedRowsError(ValueError):
 
 @dataclass(frozen=True)
 class CleanFeed:
-    """A feed's clean rows, the check that set the others aside, and if it names stores."""
+    """A feed's clean rows, the check that set the others aside, and if it names stores.
+
+    `trace` adds to the rejected rows whatever their source can tell about them.
+    """
 
     rows: DataFrame
     screening: Screening | None = None
     looks_up_stores: bool = False
+    dated_by: str | None = None
+    trace: Callable[[DataFrame], DataFrame] = lambda rejected: rejected
 
 
 def quarantine_of(table: str) -> str:
     return f"quarantine/{table}"
 
 
+def file_quarantine_of(name: str) -> str:
+    return quarantine_of(f"{name}_files")
+
+
 def unmapped_stores_of(table: str) -> str:
     return f"unmapped_stores/{table}"
 
@@ -41,37 +57,43 @@ def quarantine(warehouse: Warehouse, table: str, feed: CleanFeed, strict: bool =
     """Replace a table's quarantine with its rejected rows. If `strict`, there must be none."""
     if feed.screening is None:
         return
-    rejected = warehouse.overwrite(quarantine_of(table), feed.screening.rejected)
+    rejected = warehouse.overwrite(quarantine_of(table), feed.trace(feed.screening.rejected))
     if strict and (count := rejected.count()):
         raise RejectedRowsError(table, count)
 
 
-def stage_feed(
-    warehouse: Warehouse,
-    table: str,
-    feed: CleanFeed,
-    strict: bool = False,
-    slice_by: str | None = None,
-) -> Contents:
-    """Do everything that can fail on the way to replacing a table, short of replacing it."""
+def warn_of_unreadable(files: DataFrame) -> None:
+    """Log the (file_path, reason) of files that gave no rows, where no quarantine keeps them."""
+    if first := files.orderBy("file_path").take(NAMES_IN_WARNING):
+        listed = ", ".join(f"{path} ({reason})" for path, reason in first)
+        logger.warning("%d files were left out: %s", files.count(), listed)
+
 
-    def stage_rows() -> Contents:
-        staged = warehouse.stage(table, feed.rows, slice_by)
-        if feed.looks_up_stores:
-            warehouse.overwrite(unmapped_stores_of(table), unmapped_names(warehouse.load(staged)))
-        return staged
+def report_unmapped(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
+    """List the store names that got no code beside the table, and warn of them in the log."""
+    names = warehouse.overwrite(unmapped_stores_of(table), unmapped_names(rows))
+    if worst := names.orderBy(F.desc("row_count"), "store").take(NAMES_IN_WARNING):
+        listed = ", ".join(f"{name!r} ({count} rows)" for name, count in worst)
+        logger.warning("%s: no store code for %s; see %s", table, listed, unmapped_stores_of(table))
 
+
+def beside_quarantine(
+    warehouse: Warehouse, table: str, feed: CleanFeed, strict: bool, write: Callable[[], DataFrame]
+) -> DataFrame:
+    """Write a feed's rows while its quarantine is written, or if `strict` once that is empty."""
     if strict:
         quarantine(warehouse, table, feed, strict=True)
-        return stage_rows()
-    steps = [stage_rows, lambda: quarantine(warehouse, table, feed)]
-    return run_together(warehouse.spark, steps)[0]
+        return write()
+    return run_together(warehouse.spark, [write, lambda: quarantine(warehouse, table, feed)])[0]
 
 
 def publish_feed(
     warehouse: Warehouse, table: str, feed: CleanFeed, strict: bool = False
 ) -> DataFrame:
     """Replace a table with a feed's clean rows, and return it as read back."""
-    staged = stage_feed(warehouse, table, feed, strict)
-    warehouse.publish(table, staged)
-    return warehouse.load(staged)
+    stored = beside_quarantine(
+        warehouse, table, feed, strict, lambda: warehouse.overwrite(table, feed.rows, feed.dated_by)
+    )
+    if feed.looks_up_stores:
+        report_unmapped(warehouse, table, stored)
+    return stored

@@ -19,9 +19,9 @@ from brewtally.operators.stores import with_store_code
 from brewtally.operators.validation import Rule, Screening, evaluate_once
 from brewtally.plans.tables.publishing import CleanFeed, publish_feed
 from brewtally.plans.tables.sessions import IN_STORE, ONLINE, USUAL_SESSION_SECONDS
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Feeds, Source, open_feeds
-from brewtally.sources.schemas import LIVE, RESERVATION_HEADERS
+from brewtally.sources.schemas import RESERVATION_HEADERS, is_live
 
 RESERVATION_TABLE = "reservation_table"
 
@@ -46,8 +46,8 @@ PRIORITY_SESSION = "注力している"
 
 def drop_excluded(raw: DataFrame, excluded: DataFrame) -> DataFrame:
     """Remove the live rows of sessions that must not count. Archived rows are final and stay."""
-    listed = excluded.select("event_id", F.lit(LIVE).alias("origin"))
-    return attach(raw, listed, ["event_id", "origin"], "left_anti")
+    live = attach(raw.where(is_live()), excluded.select("event_id"), ["event_id"], "left_anti")
+    return raw.where(~is_live()).union(live)
 
 
 def countable_reservations(feeds: Feeds) -> DataFrame:
@@ -86,7 +86,7 @@ def clean_reservations(
     """Every distinct valid version of every booking."""
     screening = screen_reservations(raw)
     rows = describe_reservations(distinct_versions(screening.accepted, arrival), stores)
-    return CleanFeed(rows, screening, looks_up_stores=True)
+    return CleanFeed(rows, screening, looks_up_stores=True, dated_by="start_at")
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def build_reservations(feeds: Feeds) -> CleanFeed:
 
 
 def reservation_table(
-    spark: SparkSession, source: Source, destination: str | None = None
+    spark: SparkSession, source: Source, destination: Destination = None
 ) -> DataFrame:
     """Publish the archived and live bookings with their times, flags, stores and clubs."""
     feed = build_reservations(open_feeds(spark, source))

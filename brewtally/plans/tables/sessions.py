@@ -14,7 +14,7 @@ from brewtally.operators.columns import where_present
 from brewtally.operators.dedup import first_of_equal_rows
 from brewtally.operators.validation import Rule, Screening
 from brewtally.plans.tables.publishing import CleanFeed, publish_feed, quarantine
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Feeds, Source, open_feeds
 from brewtally.sources.schemas import SESSION_HEADERS, is_live
 
@@ -88,7 +88,7 @@ def build_sessions(feeds: Feeds) -> CleanFeed:
 
 
 def session_table(
-    spark: SparkSession, source: Source, destination: str | None = None, publish: bool = False
+    spark: SparkSession, source: Source, destination: Destination = None, publish: bool = False
 ) -> DataFrame:
     """Build the typed table of company sessions; it is published only on request."""
     feed = build_sessions(open_feeds(spark, source))

@@ -9,7 +9,7 @@ from brewtally.functions.times import parse_day
 from brewtally.operators.columns import lead_with
 from brewtally.operators.validation import Rule, Screening
 from brewtally.plans.tables.publishing import CleanFeed, publish_feed
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Feeds, Source, open_feeds
 from brewtally.sources.schemas import VIEW_HELPER_HEADERS
 
@@ -29,14 +29,14 @@ def clean_views(raw: DataFrame) -> CleanFeed:
     """Every valid row, repeats included, under the store code that the row itself gives."""
     screening = Screening(raw, VIEW_RULES)
     rows = lead_with(describe_views(screening.accepted), ["seq", *VIEW_COLUMNS])
-    return CleanFeed(rows, screening)
+    return CleanFeed(rows, screening, dated_by="date")
 
 
 def build_views(feeds: Feeds) -> CleanFeed:
     return clean_views(feeds.read_with_added_columns("video_views"))
 
 
-def viewing_table(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def viewing_table(spark: SparkSession, source: Source, destination: Destination = None) -> DataFrame:
     """Publish the typed sheet of completed video views."""
     feed = build_views(open_feeds(spark, source))
     return publish_feed(Warehouse(spark, destination), VIEWING_TABLE, feed)

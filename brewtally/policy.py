@@ -15,6 +15,19 @@ GUEST_CARD = "U0000000000"
 # Stands for "no store" and "no member" in the tables that do not allow nulls there.
 UNKNOWN_ID = 0
 
+# Where dashboards look for the tables, and the names that they know them by.
+CATALOG_NAMESPACE = "brewtally"
+PUBLISHED_NAMES = {
+    "order_table": "order",
+    "reservation_table": "meetup",
+    "shift_report_table": "report_new",
+    "daily_goal_table": "goal",
+    "monthly_goal_table": "goal_monthly",
+    "daily_store_kpis": "daily",
+    "monthly_store_kpis": "monthly",
+    "user_profiles": "user",
+}
+
 FISCAL_FIRST_MONTH = 4
 LOCAL_ZONE = "+09:00"
 

@@ -1,4 +1,4 @@
-"""Tables that are updated in place, one slice at a time."""
+"""Tables that are updated in place: small ones by slice, large ones by key."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewtally.session import collect_bounded
-from brewtally.sinks.warehouse import Contents, Warehouse
+from brewtally.operators.joins import match_keys
+from brewtally.session import collect_bounded, discarding_steps, materialize
+from brewtally.sinks.warehouse import DELETED, Contents, Warehouse, newest_changes, with_changes
 
 # Session settings that make slices finer, so that a late row rewrites less of a very large table.
 TIME_SLICE_SETTING = "spark.brewtally.timeSlice"
@@ -18,6 +19,11 @@ KEY_SLICES_SETTING = "spark.brewtally.keySlices"
 # Readable times span 300 years, so even daily slices stay below this.
 MAX_SLICES = 120_000
 
+# Deltas are folded into the slices once they hold this share of the table's rows.
+DELTA_SHARE = 1 / 8
+
+Combine = Callable[[DataFrame], DataFrame]
+
 
 def by_time(spark: SparkSession, column: str) -> str:
     """Slice labels such as `2025-04`, or `2025-04-30` if the time slice is set to `day`."""
@@ -67,20 +73,18 @@ class SlicedTable:
         self, rows: DataFrame, labels: Sequence[str] | None = None, batch: int | None = None
     ) -> None:
         """Make `rows` the whole of the named slices, or of the table if none are named."""
+        staged = self._staged(rows, labels)
+        self.warehouse.publish(self.name, replace(staged, last_batch=batch))
+
+    def _staged(self, rows: DataFrame, labels: Sequence[str] | None) -> Contents:
         before = None if labels is None else self._contents()
         # Rebalancing gives few files per slice, yet still spreads a huge slice over many tasks.
         grouped = rows.withColumn("_label", F.expr(self.slice_by)).hint("rebalance", "_label")
         staged = self.warehouse.stage(self.name, grouped.drop("_label"), self.slice_by)
         kept = before.only(before.slices.keys() - set(labels)).slices if before else {}
-        after = replace(staged, slices={**kept, **staged.slices}, last_batch=batch)
-        self.warehouse.publish(self.name, after)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch: int | None = None,
-    ) -> list[str]:
+        return replace(staged, slices={**kept, **staged.slices})
+
+    def merge(self, changes: DataFrame, combine: Combine, batch: int | None = None) -> list[str]:
         """Fold changes into the slices that they touch, and return the labels of those.
 
         `combine` reduces stored and new rows together to one row per key. If it adds up rather
@@ -94,13 +98,83 @@ class SlicedTable:
         labels = self.labels(changes)
         applied = None not in (batch, before.last_batch) and batch <= before.last_batch
         if labels and not applied:
-            stored = self.warehouse.load(before.only(labels))
-            self.replace(combine(stored.unionByName(changes)), labels, batch)
+            self._fold(changes, combine, labels, batch)
         return labels
 
+    def _fold(
+        self, changes: DataFrame, combine: Combine, labels: Sequence[str], batch: int | None
+    ) -> None:
+        self.replace(combine(self.read(labels).unionByName(changes)), labels, batch)
+
     def restate(self, keys: DataFrame, fresh: DataFrame, labels: Sequence[str]) -> None:
         """Replace the rows of the given keys by `fresh`; all of them lie in the named slices."""
         if self.exists():
             untouched = self.read(labels).join(keys, keys.columns, "left_anti")
             fresh = fresh.unionByName(untouched)
         self.replace(fresh, labels)
+
+
+@dataclass(frozen=True)
+class KeyedTable(SlicedTable):
+    """A sliced table with one row per `keys`, whose updates write only the rows that change.
+
+    The keys must decide a row's slice. Changed rows are appended as a delta, which takes the
+    deltas of about its own size along. There are thus only a few deltas, and a row is written a
+    logarithmic number of times before it is folded into its slice.
+    """
+
+    keys: Sequence[str]
+
+    def stored_labels(self) -> list[str]:
+        contents = self._contents()
+        deltas = self.warehouse.load_deltas(contents) if contents else []
+        return sorted({*super().stored_labels(), *(it for d in deltas for it in self.labels(d))})
+
+    def read(self, labels: Sequence[str] | None = None) -> DataFrame:
+        rows = super().read(labels)
+        return rows if labels is None else rows.where(F.expr(self.slice_by).isin(list(labels)))
+
+    def _staged(self, rows: DataFrame, labels: Sequence[str] | None) -> Contents:
+        staged = super()._staged(rows, labels)
+        return replace(staged, keys=self.keys, slice_rows=self.warehouse.load(staged).count())
+
+    def _fold(
+        self, changes: DataFrame, combine: Combine, labels: Sequence[str], batch: int | None
+    ) -> None:
+        with discarding_steps():
+            old = materialize(match_keys(self.read(labels), changes, self.keys, "left_semi"))
+            self.exchange(old, combine(old.unionByName(changes)), batch)
+
+    def restate(self, keys: DataFrame, fresh: DataFrame, labels: Sequence[str]) -> None:
+        self.exchange(match_keys(self.read(labels), keys, keys.columns, "left_semi"), fresh)
+
+    def _differences(self, old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+        def packed(rows: DataFrame, name: str) -> DataFrame:
+            return rows.select(F.struct(*self.keys).alias("key"), F.struct(*columns).alias(name))
+
+        paired = packed(old, "old").join(packed(new, "new"), "key", "full")
+        differing = paired.where("NOT old <=> new").withColumn("row", F.coalesce("new", "old"))
+        return differing.select("row.*", F.isnull("new").alias(DELETED))
+
+    @discarding_steps()
+    def exchange(self, old: DataFrame, new: DataFrame, batch: int | None = None) -> None:
+        """Put `new` in the place of the stored rows `old`, in one step."""
+        before = self._contents()
+        changes = materialize(self._differences(old, new, before.schema.names))
+        size, deltas = changes.count(), list(before.deltas)
+        if size == 0:
+            return
+        must_fold = size + sum(rows for _, rows in deltas) >= DELTA_SHARE * before.slice_rows
+        while deltas and (must_fold or deltas[-1][1] <= 2 * size):
+            size += deltas.pop()[1]
+        taken_along = self.warehouse.load_deltas(before)[len(deltas) :]
+        changes = newest_changes([*taken_along, changes], self.keys)
+        if must_fold:
+            labels = self.labels(changes)
+            stored = self.warehouse.load(replace(before.only(labels), deltas=()))
+            after = self._staged(with_changes(stored, changes, self.keys), labels)
+        else:
+            folder = self.warehouse.stage(self.name, changes).slices["all"]
+            after = replace(before, deltas=[*deltas, (folder, size)])
+        last_batch = before.last_batch if batch is None else batch
+        self.warehouse.publish(self.name, replace(after, last_batch=last_batch))

@@ -1,16 +1,19 @@
-"""Published Parquet tables that readers see whole or not at all.
+"""Parquet tables under one destination, which a failed job leaves as they were.
 
-Spark's own overwrite deletes a table before it writes the new one, so a failed job loses it. Here
-Spark always writes to a new folder under `_files/`, and a numbered note in `<table>/` then says
-which folders make up the table. A table can be cut into slices, months for example, so that an
-update rewrites only the slices that it touches. Each table expects one writer at a time.
+A table that is rebuilt as a whole is a plain Parquet folder of its name. It has one partition,
+which Spark's dynamic overwrite exchanges only once all new files are written.
+
+A table that is updated in place has numbered notes in that folder instead. The last note says
+which of the table's folders under `_files/` make it up, so that an update and the number of its
+batch appear in one step. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import date
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,24 +21,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brewtally.filesystem import Folder, literal_glob
+from brewtally.functions.times import month_of
 from brewtally.operators.columns import quoted
+from brewtally.operators.dedup import keep_last
+from brewtally.operators.joins import match_keys, stack
 from brewtally.session import no_rows, scratch_folder
 
+DELETED = "is_deleted"
 _SLICE_COLUMN = "table_slice"
+_MONTH_COLUMN = "table_month"
+_WHOLE = f"{_SLICE_COLUMN}=all"
 
 
 class MissingTableError(LookupError):
     """The table has never been published."""
 
 
+@dataclass(frozen=True)
+class Cataloged:
+    """A destination whose tables are also kept under names in a namespace of Spark's catalog.
+
+    A table that `names` does not mention keeps its own name.
+    """
+
+    folder: str | None
+    namespace: str
+    names: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self):
+        if len({name.lower() for name in self.names.values()}) < len(self.names):
+            raise ValueError("two tables cannot be published under one name")
+
+    def name_of(self, table: str) -> str:
+        return self.names.get(table, table)
+
+
+Destination = str | Cataloged | None
+
+
 @dataclass(frozen=True)
 class Contents:
-    """What a table consists of: a schema and the folder of each slice."""
+    """What a table consists of: a schema and the folder of each slice.
+
+    `deltas` are (folder, row count), oldest first. Their rows replace or delete, by `keys`, those
+    of the slices, which hold `slice_rows` in all.
+    """
 
     schema: StructType
     slices: dict[str, str] = field(default_factory=dict)
     sliced_by: str | None = None
     last_batch: int | None = None
+    keys: Sequence[str] = ()
+    slice_rows: int = 0
+    deltas: Sequence[tuple[str, int]] = ()
 
     def only(self, labels: Iterable[str]) -> Contents:
         wanted = set(labels)
@@ -46,27 +84,79 @@ def _note_of(table: str, version: int) -> str:
     return f"{table}/{version:010d}.json"
 
 
+def qualified(namespace: str, name: str) -> str:
+    return ".".join(map(quoted, [*namespace.split("."), name]))
+
+
+def newest_changes(deltas: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    if len(deltas) == 1:
+        return deltas[0]
+    numbered = (delta.withColumn("_delta", F.lit(no)) for no, delta in enumerate(deltas))
+    return keep_last(stack(numbered), keys, ["_delta"]).drop("_delta")
+
+
+def with_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """While the changes are few enough to broadcast, the other rows are not shuffled."""
+    standing = changes.where(~F.col(DELETED)).drop(DELETED)
+    return match_keys(rows, changes, keys, "left_anti").unionByName(standing)
+
+
 class Warehouse:
     """The tables under one root folder; without a root, a new folder in the shared scratch area."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: Destination = None):
         self.spark = spark
-        self.root = Folder(spark, root or scratch_folder(spark, "warehouse").uri)
+        self.catalog = root if isinstance(root, Cataloged) else None
+        folder = self.catalog.folder if self.catalog else root
+        self.root = Folder(spark, folder or scratch_folder(spark, "warehouse").uri)
+        if self.catalog:
+            namespace = ".".join(map(quoted, self.catalog.namespace.split(".")))
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+
+    def overwrite(
+        self, table: str, rows: DataFrame, dated_by: str | None = None, internal: bool = False
+    ) -> DataFrame:
+        """Replace a table, schema included, and return it as read back.
+
+        Rows are grouped by the month of the column `dated_by`, so that `read` can skip months.
+        The catalog names neither an `internal` table nor one in a group such as `quarantine/`.
+        """
+        if self._has_notes(table):
+            self.publish(table, self.stage(table, rows))
+            return self.read(table)
+        contents = Contents(rows.schema, {"all": f"{table}/{_WHOLE}"})
+        if dated_by:
+            rows = rows.withColumn(_MONTH_COLUMN, month_of(dated_by))
+            rows = rows.sortWithinPartitions(_MONTH_COLUMN)
+        before = self.root.names(f"{table}/{_WHOLE}")
+        writer = rows.withColumn(_SLICE_COLUMN, F.lit("all")).write.partitionBy(_SLICE_COLUMN)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.root / table, "overwrite")
+        if self.root.names(f"{table}/{_WHOLE}") == before:
+            # There were no rows, and so no partition to exchange.
+            empty = no_rows(self.spark, rows.schema)
+            empty.write.parquet(self.root / f"{table}/{_WHOLE}", "overwrite")
+        if self.catalog and not internal and "/" not in table:
+            view = qualified(self.catalog.namespace, self.catalog.name_of(table))
+            self._point_view(view, contents)
+        return self.load(contents)
+
+    def _free_folder(self, table: str) -> str:
+        """The first of a table's folders that neither this version nor the one before reads."""
+        version = self._version(table)
+        recent = [self._noted(table, no) for no in (version - 1, version) if no > 0]
+        paths = [path for it in recent for path in (*it.slices.values(), *dict(it.deltas))]
+        in_use = {path.partition(f"/{_SLICE_COLUMN}=")[0] for path in paths}
+        return next(it for no in count() if (it := f"_files/{table}/{no}") not in in_use)
 
     def stage(self, table: str, rows: DataFrame, slice_by: str | None = None) -> Contents:
         """Write rows where no reader looks yet. `slice_by` is a SQL expression for slice labels."""
-        folder = self.root.new_subfolder(f"_files/{table}/write")
-        try:
-            if slice_by is None:
-                rows.write.parquet(folder.uri)
-                return Contents(rows.schema, {"all": folder.name})
-            labelled = rows.withColumn(_SLICE_COLUMN, F.expr(slice_by))
-            labelled.write.partitionBy(_SLICE_COLUMN).parquet(folder.uri)
-        except BaseException:
-            folder.discard()
-            raise
-        written = self.root.names(folder.name)
-        slices = {name.partition("=")[2]: f"{folder.name}/{name}" for name in written}
+        folder = self._free_folder(table)
+        if slice_by is None:
+            rows.write.parquet(self.root / folder, "overwrite")
+            return Contents(rows.schema, {"all": folder})
+        writer = rows.withColumn(_SLICE_COLUMN, F.expr(slice_by)).write.partitionBy(_SLICE_COLUMN)
+        writer.option("partitionOverwriteMode", "static").parquet(self.root / folder, "overwrite")
+        slices = {name.partition("=")[2]: f"{folder}/{name}" for name in self.root.names(folder)}
         return Contents(rows.schema, slices, slice_by)
 
     def _version(self, table: str) -> int:
@@ -83,74 +173,72 @@ class Warehouse:
         note = {**vars(contents), "schema": contents.schema.jsonValue()}
         self.root.write_note(_note_of(table, self._version(table) + 1), note)
 
-    def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table, schema included, and return it as read back."""
-        contents = self.stage(table, rows)
-        self.publish(table, contents)
-        return self.load(contents)
-
     def append(self, table: str, rows: DataFrame, label: str) -> None:
         """Add rows as one more slice. A label used again is replaced, so retries are safe."""
         staged = self.stage(table, rows)
         earlier = self.contents(table).slices if self.exists(table) else {}
         self.publish(table, replace(staged, slices={**earlier, label: staged.slices["all"]}))
 
-    def exists(self, table: str) -> bool:
+    def _has_notes(self, table: str) -> bool:
         return self.root.exists(_note_of(table, 1))
 
-    def contents(self, table: str) -> Contents:
-        version = self._version(table)
-        if version == 0:
-            raise MissingTableError(f"no table {table} in {self.root.uri}")
+    def exists(self, table: str) -> bool:
+        return self._has_notes(table) or bool(self.root.names(f"{table}/{_WHOLE}"))
+
+    def _noted(self, table: str, version: int) -> Contents:
         note = self.root.read_note(_note_of(table, version))
         return Contents(**{**note, "schema": StructType.fromJson(note["schema"])})
 
+    def _whole(self, table: str) -> DataFrame:
+        if not self.exists(table):
+            raise MissingTableError(f"no table {table} in {self.root.uri}")
+        return self.spark.read.parquet(literal_glob(self.root / f"{table}/{_WHOLE}"))
+
+    def contents(self, table: str) -> Contents:
+        if self._has_notes(table):
+            return self._noted(table, self._version(table))
+        return Contents(self.read(table).schema, {"all": f"{table}/{_WHOLE}"})
+
+    def load_deltas(self, contents: Contents) -> list[DataFrame]:
+        schema = StructType(list(contents.schema)).add(DELETED, "boolean")
+        paths = (literal_glob(self.root / folder) for folder, _ in contents.deltas)
+        return [self.spark.read.schema(schema).parquet(path) for path in paths]
+
     def load(self, contents: Contents) -> DataFrame:
-        if not contents.slices:
-            return no_rows(self.spark, contents.schema)
-        paths = map(literal_glob, self.folders(contents))
-        return self.spark.read.schema(contents.schema).parquet(*paths)
+        if paths := [literal_glob(folder) for folder in self.folders(contents)]:
+            rows = self.spark.read.schema(contents.schema).parquet(*paths)
+        else:
+            rows = no_rows(self.spark, contents.schema)
+        if not contents.deltas:
+            return rows
+        changes = newest_changes(self.load_deltas(contents), contents.keys)
+        return with_changes(rows, changes, contents.keys)
 
     def folders(self, contents: Contents) -> list[str]:
-        """The plain Parquet folders that hold these contents, for tools other than this one."""
+        """The plain Parquet folders of the slices, for tools other than this one."""
         return [self.root / path for path in contents.slices.values()]
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now. The result stays the same if the table is replaced later."""
-        return self.load(self.contents(table))
+    def read(self, table: str, from_month: date | None = None) -> DataFrame:
+        """The table as it is now. Given `from_month`, a dated table leaves out earlier rows."""
+        if self._has_notes(table):
+            return self.load(self.contents(table))
+        rows = self._whole(table)
+        if from_month and _MONTH_COLUMN in rows.columns:
+            rows = rows.where(F.col(_MONTH_COLUMN) >= from_month.replace(day=1))
+        return rows.drop(_MONTH_COLUMN)
 
-    def register(self, table: str, database: str) -> None:
-        """Point the catalog view `<database>.<table>` at the table as it is now, for SQL users."""
-        contents = self.contents(table)
+    def _point_view(self, view: str, contents: Contents) -> None:
         types = {quoted(column.name): column.dataType.simpleString() for column in contents.schema}
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
         parts = [
-            f"SELECT * FROM parquet.{quoted(literal_glob(it))}" for it in self.folders(contents)
+            f"SELECT {', '.join(types)} FROM parquet.{quoted(literal_glob(folder))}"
+            for folder in self.folders(contents)
         ] or [f"SELECT {nulls} WHERE false"]
-        view = f"{quoted(database)}.{quoted(table)}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(parts)}")
 
-    def _tables(self) -> list[str]:
-        outer = self.root.names()
-        groups = (name for name in outer if not self.exists(name))
-        inner = [f"{group}/{name}" for group in groups for name in self.root.names(group)]
-        return [name for name in outer + inner if self.exists(name)]
-
-    def stale_folders(self) -> list[str]:
-        """The written folders that are no longer part of any table.
-
-        Nothing here removes them: they may still be read, or be a write that is under way. One is
-        safe to expire if it is still listed once all jobs that were running have ended.
-        """
-        tables = self._tables()
-        in_use = {path for table in tables for path in self.contents(table).slices.values()}
-        partly_in_use = {path.rpartition("/")[0] for path in in_use}
-
-        def stale_in(folder: str) -> Iterator[str]:
-            for path in (f"{folder}/{name}" for name in self.root.names(folder)):
-                if path in partly_in_use:
-                    yield from stale_in(path)
-                elif path not in in_use:
-                    yield self.root / path
-
-        return [path for table in tables for path in stale_in(f"_files/{table}")]
+    def register(self, table: str, namespace: str) -> None:
+        """Point the catalog view `<namespace>.<table>` at the table as it is now."""
+        contents = self.contents(table)
+        if contents.deltas:
+            raise ValueError(f"{table} has changes that only `read` applies")
+        self._point_view(qualified(namespace, table), contents)

@@ -19,5 +19,12 @@ def open_feeds(spark: SparkSession, source: Source) -> Feeds:
     names = folder.names()
     if not names:
         raise FileNotFoundError(f"no feeds in {folder.uri}")
-    holds_parquet = any(name.endswith(".parquet") for name in names)
+    holds_parquet = any(name.endswith(".parquet") for name in set(names) - {"stores.parquet"})
     return (ParquetFeeds if holds_parquet else ExportedFeeds)(spark, folder.uri)
+
+
+def open_exports(spark: SparkSession, source: Source) -> ExportedFeeds:
+    """The feeds in a folder's exported files, even if it holds Parquet feeds as well."""
+    if isinstance(source, ExportedFeeds):
+        return source
+    return ExportedFeeds(spark, source.folder.uri if isinstance(source, ParquetFeeds) else source)

@@ -7,11 +7,13 @@ nothing from the package and is sent along with the tasks, so workers need not h
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, islice, zip_longest
+from operator import methodcaller
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +23,7 @@ MISSING_CELLS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "
 
 RECORDS_PER_CHUNK = 250
 CHUNKS_PER_BATCH = 80
+_BYTES_PER_STEP = 1 << 20
 
 # A carriage return with no line feed is text, but the csv module takes it for a line end. It is
 # hidden behind a lone surrogate, which decoded text cannot contain.
@@ -28,42 +31,52 @@ _LONE_RETURN = re.compile("\r(?!\n)")
 _HIDDEN_RETURN = "\ud800"
 
 
+def _fits(content: bytes, encoding: str) -> bool:
+    decoder = codecs.getincrementaldecoder(encoding)()
+    try:
+        for start in range(0, len(content), _BYTES_PER_STEP):
+            decoder.decode(content[start : start + _BYTES_PER_STEP])
+        decoder.decode(b"", final=True)
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def first_fitting(content: bytes, encodings: Sequence[str]) -> str | None:
+    return next((encoding for encoding in encodings if _fits(content, encoding)), None)
+
+
 class CsvText:
-    """A file in the first encoding that fits all of it; if none does, it has no records."""
+    """A file in the first encoding that fits all of it; if none does, it has no records.
+
+    It is decoded line by line, so a long file is in memory only as its bytes.
+    """
 
     def __init__(self, content: bytes, encodings: Sequence[str]):
-        self.encoding, self.text = None, ""
-        for encoding in encodings:
-            try:
-                self.text = content.decode(encoding).removeprefix("\N{BYTE ORDER MARK}")
-            except UnicodeDecodeError:
-                continue
-            self.encoding = encoding
-            break
-        masked, self._lone_returns = _LONE_RETURN.subn(_HIDDEN_RETURN, self.text)
-        self._lines = io.StringIO(masked, newline="\n")
+        self.encoding = first_fitting(content, encodings)
+        self._content = content if self.encoding else b""
+        self._lines = io.BytesIO(self._content)
+        if self.encoding == "utf-8" and self._content.startswith(codecs.BOM_UTF8):
+            self._lines.seek(len(codecs.BOM_UTF8))
 
     def records(self) -> Iterator[list[str]]:
         """The records that have not been read yet, header first and without empty lines."""
         csv.field_size_limit(2**31 - 1)
-        records = filter(None, csv.reader(self._lines))
-        if not self._lone_returns:
-            return records
+        lines = map(methodcaller("decode", self.encoding), self._lines)
+        if self._content.count(b"\r") == self._content.count(b"\r\n"):
+            return filter(None, csv.reader(lines))
+        records = filter(None, csv.reader(_LONE_RETURN.sub(_HIDDEN_RETURN, it) for it in lines))
         return ([cell.replace(_HIDDEN_RETURN, "\r") for cell in record] for record in records)
 
-    def pieces(self, length: int) -> Iterator[tuple[int, bytes]]:
-        """Headed files of `length` records, each with the number of records before it."""
-        records = self.records()
-        next(records, None)
-        start, before = self._lines.tell(), 0
-        header = self.text[:start]
-        while True:
-            count = sum(1 for _ in islice(records, length))
-            end = self._lines.tell()
-            yield before, (header + self.text[start:end]).encode(self.encoding or "ascii")
-            if count < length:
-                return
-            start, before = end, before + count
+    def read_so_far(self, start: int = 0) -> bytes:
+        return self._content[start : self._lines.tell()]
+
+    def pieces(self, length: int) -> Iterator[bytes]:
+        """The bytes of the remaining records, `length` of them at a time."""
+        records, start = self.records(), self._lines.tell()
+        while sum(1 for _ in islice(records, length)):
+            yield self.read_so_far(start)
+            start = self._lines.tell()
 
 
 def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
@@ -82,27 +95,28 @@ def describe_files(contents: pa.Array, encodings: pa.Array) -> pa.Array:
     return pa.array(descriptions, pa.struct(fields))
 
 
-def cut_files(files: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Replace each (file_path, file_bytes, encodings, rows_before) by its pieces, in that shape."""
-    for batch in files:
-        for path, content, encodings, _ in _rows_of([batch]):
-            file = CsvText(content, encodings)
-            fitting = [file.encoding] if file.encoding else []
-            for before, piece in file.pieces(length):
-                yield pa.record_batch([[path], [piece], [fitting], [before]], schema=batch.schema)
+def fitting_encodings(contents: pa.Array, encodings: pa.Array) -> pa.Array:
+    pairs = zip(contents, encodings.to_pylist())
+    return pa.array([first_fitting(content.as_py(), tried) for content, tried in pairs], pa.string())
 
 
 def _file_columns(
-    path: str, file: CsvText, before: int, headers: Sequence[str]
+    path: str, file: CsvText, before: int, headers: Sequence[str], piece_records: int
 ) -> Iterator[list[Sequence]]:
-    """A file in chunks of columns: path, row number, encoding, other cells, then `headers`.
+    """A file in chunks of columns: path, row number, encoding, piece, other cells, `headers`.
 
-    Row 0 stands for the file itself, and each further row for a record.
+    Row 0 stands for the file itself, and each further row for a record. Records after the first
+    `piece_records` are passed on as pieces: headed files, each with the number of the row before it.
     """
+
+    def lone_row(row_no: int, piece: bytes | None) -> list[Sequence]:
+        return [[path], [row_no], [file.encoding], [piece], [None], *([None] for _ in headers)]
+
     if before == 0:
-        yield [[path], [0], [file.encoding], [None], *([None] for _ in headers)]
-    records = file.records()
+        yield lone_row(0, None)
+    records = islice(file.records(), piece_records + 1)
     own_headers = next(records, [])
+    head = file.read_so_far()
     while chunk := list(islice(records, RECORDS_PER_CHUNK)):
         columns = {}
         for header, cells in zip(own_headers, zip_longest(*chunk, fillvalue="")):
@@ -114,8 +128,11 @@ def _file_columns(
             for row in zip(*columns.values())
         ]
         row_nos = range(before + 1, before + len(chunk) + 1)
-        yield [[path] * len(chunk), row_nos, nulls, others or [[]] * len(chunk), *known]
+        yield [[path] * len(chunk), row_nos, nulls, nulls, others or [[]] * len(chunk), *known]
         before += len(chunk)
+    for piece in file.pieces(piece_records):
+        yield lone_row(before, head + piece)
+        before += piece_records
 
 
 def _cell_array(cells: Sequence[str | None]) -> pa.Array:
@@ -124,11 +141,12 @@ def _cell_array(cells: Sequence[str | None]) -> pa.Array:
 
 
 def _as_batch(chunks: list[list[Sequence]], names: Iterable[str]) -> pa.RecordBatch:
-    paths, row_nos, encodings, others, *cells = (list(chain(*parts)) for parts in zip(*chunks))
+    paths, row_nos, encodings, pieces, others, *cells = (list(chain(*it)) for it in zip(*chunks))
     columns = {
         "file_path": pa.array(paths, pa.string()),
         "row_no": pa.array(row_nos, pa.int64()),
         "encoding": pa.array(encodings, pa.string()),
+        "piece": pa.array(pieces, pa.binary()),
         "unknown_cells": pa.array(others, pa.map_(pa.string(), pa.string())),
         **dict(zip(names, map(_cell_array, cells))),
     }
@@ -136,13 +154,14 @@ def _as_batch(chunks: list[list[Sequence]], names: Iterable[str]) -> pa.RecordBa
 
 
 def decode_files(
-    files: Iterable[pa.RecordBatch], headers: dict[str, str]
+    files: Iterable[pa.RecordBatch], headers: dict[str, str], piece_records: int
 ) -> Iterator[pa.RecordBatch]:
     """Turn (file_path, file_bytes, encodings, rows_before) into batches of a bounded length."""
+    wanted = [*headers.values()]
     chunks = (
         chunk
         for path, content, encodings, before in _rows_of(files)
-        for chunk in _file_columns(path, CsvText(content, encodings), before, [*headers.values()])
+        for chunk in _file_columns(path, CsvText(content, encodings), before, wanted, piece_records)
     )
     while gathered := list(islice(chunks, CHUNKS_PER_BATCH)):
         yield _as_batch(gathered, headers)

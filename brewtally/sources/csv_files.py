@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark import cloudpickle
@@ -21,7 +21,6 @@ cloudpickle.register_pickle_by_value(csv_decoding)
 # A record's place in order of arrival, for rows that come from files and have no `seq`.
 FILE_ORDER = ("file_path", "row_no")
 
-LARGE_FILE_BYTES = 8 * 2**20
 RECORDS_PER_PIECE = 20_000
 
 
@@ -32,10 +31,6 @@ class CsvScan:
     rows: DataFrame
     columns: tuple[str, ...]
 
-    def decoded_once(self) -> CsvScan:
-        """Store the decoded rows, for callers that go on to use them several times."""
-        return replace(self, rows=materialize(self.rows))
-
     @property
     def records(self) -> DataFrame:
         """(file_path, row_no) and the wanted cells as text; missing cells are null."""
@@ -44,7 +39,7 @@ class CsvScan:
     @property
     def filled_records(self) -> DataFrame:
         """The records of a sheet export, less its blank rows, with a map of `unknown_cells`."""
-        filled = F.isnotnull(F.coalesce(*self.columns)) | (F.size("unknown_cells") > 0)
+        filled = F.isnotnull(F.coalesce(*self.columns, F.lit(None))) | (F.size("unknown_cells") > 0)
         return self.rows.where(filled).drop("encoding")
 
     @property
@@ -62,32 +57,37 @@ def scan_csv(
     files: DataFrame,
     headers: Mapping[str, str],
     encodings: Sequence[str],
-    large_file_bytes: int = LARGE_FILE_BYTES,
     records_per_piece: int = RECORDS_PER_PIECE,
 ) -> CsvScan:
     """Decode each file with the first encoding that fits, and pick its columns by header.
 
-    Ordinary files are parsed where they are read. A large one is only cut at record boundaries
-    there, and the rest of the work on its pieces is spread over the cluster.
+    The bytes are scanned once, and the outcome is stored. The task that reads a file decodes its
+    first piece. Any further pieces it only cuts at record boundaries, for other tasks to decode.
     """
-    whole = files.select("file_path", "file_bytes").withColumns(
-        {
-            "encodings": F.lit(list(encodings)).cast("array<string>"),
-            "rows_before": F.lit(0).cast("long"),
-        }
-    )
-    is_large = F.octet_length("file_bytes") > large_file_bytes
-    cut = partial(csv_decoding.cut_files, length=records_per_piece)
-    pieces = whole.where(is_large).mapInArrow(cut, whole.schema)
-    parts = whole.where(~is_large).union(pieces.repartition("file_path", "rows_before"))
     schema = ", ".join(
         [
-            "file_path string, row_no bigint, encoding string, unknown_cells map<string, string>",
+            "file_path string, row_no bigint, encoding string, piece binary",
+            "unknown_cells map<string, string>",
             *(f"{column} string" for column in headers),
         ]
     )
-    decode = partial(csv_decoding.decode_files, headers=dict(headers))
-    return CsvScan(parts.mapInArrow(decode, schema), tuple(headers))
+    decode = partial(
+        csv_decoding.decode_files, headers=dict(headers), piece_records=records_per_piece
+    )
+    tried = F.lit(list(encodings)).cast("array<string>")
+    whole = files.select("file_path", "file_bytes", tried.alias("tried"), F.lit(0).alias("before"))
+    first_pass = materialize(whole.mapInArrow(decode, schema))
+    rows, pieces = first_pass.where("piece IS NULL"), first_pass.where("piece IS NOT NULL")
+    if not pieces.isEmpty():
+        spread = pieces.selectExpr("file_path", "piece", "array(encoding) AS tried", "row_no")
+        spread = spread.repartition("file_path", "row_no")
+        rows = rows.union(materialize(spread.mapInArrow(decode, schema)))
+    return CsvScan(rows.drop("piece"), tuple(headers))
+
+
+def fitting_encoding(content: Column, encodings: Sequence[str]) -> Column:
+    """The first of the encodings that fits a file, or null. No record is parsed."""
+    return F.arrow_udf(csv_decoding.fitting_encodings, "string")(content, F.lit(list(encodings)))
 
 
 def describe_csv(content: Column, encodings: Column) -> Column:
@@ -98,7 +98,7 @@ def describe_csv(content: Column, encodings: Column) -> Column:
 
 def with_typed_ids(records: DataFrame) -> DataFrame:
     """Turn id cells into whole numbers, as in the raw feeds; an unreadable id becomes null."""
-    ids = [name for name in schemas.ID_COLUMNS if name in records.columns]
+    ids = [name for name in schemas.ID_COLUMNS if (name, "string") in records.dtypes]
     return records.withColumns({name: parse_whole(name) for name in ids})
 
 
@@ -125,6 +125,6 @@ CSV_FOLDERS = (ORDER_FILES, RESERVATION_FILES, SESSION_FILES, VIEW_FILES)
 
 
 def is_worksheet(workbook: str, tab: int | str) -> Column:
-    """Picks a tab by position or by name from a folder of `<position>_<name>.csv` exports."""
-    name = rf"0*{tab}_[^/]*" if isinstance(tab, int) else rf"\d+_{re.escape(tab)}"
-    return lies_in(workbook, rf"{name}\.(?i:csv)")
+    """Picks the CSV pieces of a tab, by its position or exact title, from `<position>_<title>/`."""
+    folder = rf"{tab}_[^/]*" if isinstance(tab, int) else rf"(?:0|[1-9]\d*)_{re.escape(tab)}"
+    return lies_in(workbook, rf"{folder}/[^/]*\.(?i:csv)")

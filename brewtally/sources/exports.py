@@ -3,27 +3,35 @@
     orders/  reservations/  sessions/       archive CSV files
     views/                                  exported tabs of video views
     forms/                                  JSON pages of form responses
-    form.json                               the form's definition
-    stores.csv                              the store list
-    workbooks/<workbook>/<position>_<tab name>.csv
-                                            live tabs, lists, brochure actions and goals
+    form_definition.json                    the form's definition
+    sheets/<workbook>/<position>_<title>/   the CSV pieces of live tabs, lists, brochures and goals
+    stores.csv or stores.parquet            the store list
 
-A feed with a missing or unreadable file is unavailable as a whole, since tables built from a part
-of it would replace complete ones.
+The files may also come packed into the tables `inbox_files` and `export_files`. Rows arrive in
+the order archive before live, then file path, then place in the file. A feed is unavailable if a
+folder or tab of it has no file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from contextvars import copy_context
+from dataclasses import dataclass, field
 from threading import Lock
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brewtally.filesystem import Folder
+from brewtally.functions.numbers import parse_whole
+from brewtally.operators.dedup import keep_first
 from brewtally.operators.joins import attach, stack
-from brewtally.session import collect_bounded
+from brewtally.operators.sequences import Blocks, number_rows
+from brewtally.operators.validation import Rule, Screening
+from brewtally.session import collect_bounded, materialize, run_together
 from brewtally.sources import csv_files, schemas
 from brewtally.sources.csv_files import (
     CsvFolder,
@@ -33,86 +41,118 @@ from brewtally.sources.csv_files import (
     scan_csv,
     with_typed_ids,
 )
-from brewtally.sources.feeds import Feeds, FeedUnavailableError
-from brewtally.sources.files import is_csv_in, read_files, require_files, stream_files
-from brewtally.sources.form_files import FORMS_FOLDER, page_files, read_form_definition, scan_pages
+from brewtally.sources.feeds import Feeds, FeedUnavailableError, ParquetFeeds
+from brewtally.sources.files import is_csv_in, overlooked_files, read_files, stream_files
+from brewtally.sources.form_files import (
+    DEFINITION_FILE,
+    FORMS_FOLDER,
+    page_files,
+    read_form_definition,
+    scan_pages,
+)
+
+T = TypeVar("T")
 
-# The names of the two list tabs in the reservation workbook.
+# The titles of the two list tabs in the reservation workbook.
 EXCLUSION_TAB = "カウント対象外Meetup"
 CLUB_TAB = "部活ID"
 
+SHEETS_FOLDER = "sheets"
+SHEET_ENCODINGS = ("utf-8",)
+MAX_ADDED_COLUMNS = 1000
+
 # Where the feeds lie that a chain can do without.
 _OPTIONAL_FOLDERS = {
     "video_views": "views",
-    "brochure_actions": "workbooks/brochures",
-    "store_goals": "workbooks/goals",
+    "brochure_actions": f"{SHEETS_FOLDER}/brochures",
+    "store_goals": f"{SHEETS_FOLDER}/goals",
 }
 
-SHEET_ENCODINGS = ("utf-8",)
-MAX_ADDED_COLUMNS = 1000
-
-# `seq` is laid out as (part of the feed, file, row); a file of at most 2 GB has under 2**31 rows.
+# `seq` is laid out as (file, row); a file of at most 2 GB has under 2**31 rows.
 _ROW_BITS = 31
-_FILE_BITS = 29
 
 
-def _seq(part: int, file_no: Column, row_no: str) -> Column:
-    within_part = F.shiftleft(file_no.cast("long"), _ROW_BITS) + F.col(row_no)
-    return within_part + (part << (_ROW_BITS + _FILE_BITS))
+@dataclass(frozen=True)
+class ExportOptions:
+    """How to read exports.
 
+    `header_aliases` maps a header in `schemas` to the one that these files use instead. If `strict`,
+    an unreadable file or a tab that lacks a header makes its feed unavailable; otherwise the file
+    is left out and the column is null. `added_columns` passes on the cells of unknown headers.
+    """
 
-def _refuse_unreadable(files: DataFrame) -> None:
-    for file_path, reason in files.take(1):
-        raise FeedUnavailableError(f"{file_path} is {reason}")
+    header_aliases: Mapping[str, str] = field(default_factory=dict)
+    strict: bool = False
+    added_columns: bool = False
 
 
-class ExportedFeeds(Feeds):
-    """Feeds read from a folder of exports.
+@dataclass(frozen=True)
+class Assembled:
+    """Rows from files, the files that gave none, and the records that are no rows of the feed."""
 
-    `header_aliases` maps a header in `schemas` to the one that these files use instead.
-    """
+    rows: DataFrame
+    unreadable: DataFrame | None = None
+    refused: DataFrame | None = None
+
+    @classmethod
+    def of(cls, *parts: Assembled) -> Assembled:
+        return cls(stack(it.rows for it in parts), stack(it.unreadable for it in parts))
 
-    def __init__(
-        self, spark: SparkSession, folder: str, header_aliases: Mapping[str, str] | None = None
-    ):
+    def marked(self, column: str, value: object) -> Assembled:
+        return Assembled(self.rows.withColumn(column, F.lit(value)), self.unreadable, self.refused)
+
+
+class ExportedFeeds(Feeds):
+    """Feeds read from a folder of exports. Each file is decoded once, whoever asks for it."""
+
+    def __init__(self, spark: SparkSession, folder: str, options: ExportOptions = ExportOptions()):
         super().__init__(spark)
-        self._folder = folder
-        self._aliases = header_aliases or {}
-        self._assembled: dict[str, DataFrame] = {}
-        self._locks = {feed: Lock() for feed in schemas.FEED_SCHEMAS}
-        self._assemblers = {
+        self._folder = Folder(spark, folder)
+        self._tables = ParquetFeeds(spark, folder)
+        self._options = options
+        self._scope = copy_context()
+        self._made: dict[str, object] = {}
+        self._locks: dict[str, Lock] = defaultdict(Lock)
+        self._assemblers: dict[str, Callable[[], Assembled]] = {
             "drink_orders": lambda: self._archive_and_live(csv_files.ORDER_FILES),
             "reservations": lambda: self._archive_and_live(csv_files.RESERVATION_FILES),
             "company_sessions": lambda: self._archive_and_live(csv_files.SESSION_FILES),
-            "excluded_sessions": lambda: self._tab(
+            "excluded_sessions": lambda: self.tab(
                 "reservations", EXCLUSION_TAB, schemas.EXCLUSION_HEADERS
             ),
-            "clubs": lambda: self._tab("reservations", CLUB_TAB, schemas.CLUB_HEADERS),
+            "clubs": lambda: self.tab("reservations", CLUB_TAB, schemas.CLUB_HEADERS),
             "video_views": self._views,
-            "brochure_actions": lambda: self._tab("brochures", 0, schemas.BROCHURE_HEADERS),
+            "brochure_actions": lambda: self.tab("brochures", 0, schemas.BROCHURE_HEADERS),
             "store_goals": self._goals,
             "stores": self._stores,
-            "form_items": lambda: read_form_definition(self._files("form.json")),
+            "form_items": self._form,
             "form_responses": self._responses,
-            "inbox_files": self._files,
+            "inbox_files": lambda: Assembled(self._files("inbox_files")),
+            "export_files": lambda: Assembled(self._files("export_files")),
         }
 
-    def _rows(self, feed: str) -> DataFrame:
-        """A feed's files are decoded once, even if several tables ask for it at the same time."""
-        with self._locks[feed]:
-            if feed not in self._assembled:
-                self._assembled[feed] = with_typed_ids(self._assemblers[feed]())
-        return self._assembled[feed]
+    def _once(self, name: str, make: Callable[[], T]) -> T:
+        """What is made here lasts as long as these feeds, whichever job first asks for it."""
+        with self._locks[name]:
+            if name not in self._made:
+                self._made[name] = self._scope.copy().run(make)
+        return self._made[name]
+
+    def _feed(self, feed: str) -> Assembled:
+        return self._once(feed, self._assemblers[feed])
 
     def has(self, feed: str) -> bool:
-        return Folder(self.spark, self._folder).exists(_OPTIONAL_FOLDERS.get(feed, ""))
+        part = _OPTIONAL_FOLDERS.get(feed)
+        return part is None or not self._under(part).isEmpty()
 
     def read(self, feed: str) -> DataFrame:
-        return self._rows(feed).select(*StructType.fromDDL(schemas.FEED_SCHEMAS[feed]).names)
+        rows = self._feed(feed).rows
+        declared = StructType.fromDDL(schemas.FEED_SCHEMAS[feed]).names
+        return rows if feed == "form_responses" else rows.select(*declared)
 
     def read_with_added_columns(self, feed: str) -> DataFrame:
-        rows, declared = self._rows(feed), self.read(feed).columns
-        if "unknown_cells" not in rows.columns:
+        rows, declared = self._feed(feed).rows, self.read(feed).columns
+        if not (self._options.added_columns and "unknown_cells" in rows.columns):
             return rows.select(*declared)
         headers = rows.select(F.explode(F.map_keys("unknown_cells"))).distinct()
         added = [
@@ -123,97 +163,136 @@ class ExportedFeeds(Feeds):
         return rows.select(*declared, *added)
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
-        if feed == "inbox_files":
-            return stream_files(self.spark, self._folder, files_per_batch)
+        if feed == "inbox_files" and not self._tables.has(feed):
+            return stream_files(self.spark, self._folder.uri, files_per_batch)
         return super().stream(feed, files_per_batch)
 
-    def _files(self, part: str = "") -> DataFrame:
-        return read_files(self.spark, self._folder, part)
+    def unstreamed_files(self) -> DataFrame:
+        return overlooked_files(self.spark, self._folder.uri)
 
-    def _spelled(self, headers: Mapping[str, str]) -> dict[str, str]:
-        return {column: self._aliases.get(header, header) for column, header in headers.items()}
-
-    def _scan(
-        self, files: DataFrame, headers: Mapping[str, str], encodings: Sequence[str]
-    ) -> CsvScan:
-        scan = scan_csv(files, self._spelled(headers), encodings).decoded_once()
-        _refuse_unreadable(scan.undecodable)
-        return scan
-
-    def _sheet(
-        self, files: DataFrame, what: str, headers: Mapping[str, str], optional: Sequence[str] = ()
-    ) -> DataFrame:
-        """The one file of a hand-kept sheet. A renamed header is refused, not read as nulls."""
-        described = describe_csv(F.col("file_bytes"), F.lit(list(SHEET_ENCODINGS)))
-        found = files.select(described["header"].alias("header")).take(2)
-        if len(found) != 1 or found[0].header is None:
-            raise FeedUnavailableError(f"expected exactly one readable file for {what}")
-        needed = (name for column, name in self._spelled(headers).items() if column not in optional)
-        if absent := [name for name in needed if name not in found[0].header]:
-            raise FeedUnavailableError(f"{what} lacks the headers {', '.join(absent)}")
-        return self._scan(files, headers, SHEET_ENCODINGS).filled_records
+    def unreadable_files(self, feed: str) -> DataFrame | None:
+        return self._feed(feed).unreadable
 
-    def _scan_folder(self, folder: CsvFolder) -> CsvScan:
-        files = self._files(folder.name).where(is_csv_in(folder.name))
-        files = require_files(files, f"CSV file in {folder.name}/")
-        return self._scan(files, folder.headers, folder.encodings)
+    def trace(self, feed: str, rejected: DataFrame) -> DataFrame:
+        if "seq" in rejected.columns:
+            place = {
+                "file_no": F.shiftright("seq", _ROW_BITS),
+                "row_no": F.col("seq") % (1 << _ROW_BITS),
+            }
+            rejected = attach(rejected.withColumns(place), self._file_numbers(), ["file_no"])
+        refused = self._feed(feed).refused
+        return (rejected if refused is None else stack([rejected, refused])).drop("file_no")
+
+    def _files(self, table: str, part: str = "") -> DataFrame:
+        if self._tables.has(table):
+            return self._tables.read(table).where(F.col("file_path").startswith(part))
+        return read_files(self.spark, self._folder.uri, part)
+
+    def _under(self, part: str) -> DataFrame:
+        is_export = part.startswith(SHEETS_FOLDER) or part == DEFINITION_FILE
+        return self._files("export_files" if is_export else "inbox_files", part)
 
     @staticmethod
-    def _in_file_order(records: DataFrame, scan: CsvScan) -> DataFrame:
-        # This window sees one row per file name, no more than the folder's listing holds.
-        by_name = Window.partitionBy(F.substring_index("file_path", "/", 1)).orderBy("file_path")
-        numbered = scan.files.select("file_path", F.row_number().over(by_name).alias("file_no"))
-        return attach(records, numbered, ["file_path"]).withColumns(
+    def _required(files: DataFrame, what: str) -> DataFrame:
+        if files.isEmpty():
+            raise FeedUnavailableError(f"found no file for {what}")
+        return files
+
+    def _file_numbers(self) -> DataFrame:
+        """`file_no` by `file_path`, with the sheets last. Paths are ranked range by range."""
+
+        def number() -> DataFrame:
+            both = (self._files(table).select("file_path") for table in schemas.FILE_TABLES)
+            is_sheet = F.col("file_path").startswith(f"{SHEETS_FOLDER}/")
+            order = ["is_sheet", "file_path"]
+            ranged = stack(both).distinct().withColumn("is_sheet", is_sheet).orderBy(*order)
+            ranged = ranged.withColumns({"range": F.spark_partition_id(), "listing": F.lit(0)})
+            blocks = Blocks(F.col("range"))
+            ranked = number_rows(materialize(ranged), ["listing"], order, blocks, "file_no")
+            return materialize(ranked.select("file_path", "file_no"))
+
+        return self._once("file numbers", number)
+
+    def _in_arrival_order(self, records: DataFrame) -> DataFrame:
+        return attach(with_typed_ids(records), self._file_numbers(), ["file_path"]).withColumns(
             {
-                "seq": _seq(0, F.col("file_no"), "row_no"),
+                "seq": F.shiftleft(F.col("file_no").cast("long"), _ROW_BITS) + F.col("row_no"),
                 "file_name": F.substring_index("file_path", "/", -1),
             }
         )
 
-    def _tab(
-        self,
-        workbook: str,
-        tab: int | str,
-        headers: Mapping[str, str],
-        part: int = 0,
-        optional: Sequence[str] = (),
-    ) -> DataFrame:
-        folder = f"workbooks/{workbook}"
-        files = self._files(folder).where(is_worksheet(folder, tab))
-        records = self._sheet(files, f"tab {tab} of {folder}", headers, optional)
-        return records.withColumn("seq", _seq(part, F.lit(0), "row_no"))
-
-    def _archive_and_live(self, folder: CsvFolder) -> DataFrame:
-        scan = self._scan_folder(folder)
-        archive = self._in_file_order(scan.records, scan)
-        live = self._tab(folder.name, 0, folder.headers, part=1)
-        return stack(
-            [
-                archive.withColumn("origin", F.lit(schemas.ARCHIVE)),
-                live.withColumn("origin", F.lit(schemas.LIVE)),
-            ]
+    def _spelled(self, headers: Mapping[str, str]) -> dict[str, str]:
+        aliases = self._options.header_aliases
+        return {column: aliases.get(header, header) for column, header in headers.items()}
+
+    def _tolerated(self, faulty_files: DataFrame) -> DataFrame:
+        for file_path, reason in faulty_files.take(1) if self._options.strict else ():
+            raise FeedUnavailableError(f"{file_path}: {reason}")
+        return faulty_files
+
+    def _scan_folder(self, folder: CsvFolder) -> CsvScan:
+        files = self._required(self._under(folder.name).where(is_csv_in(folder.name)), folder.name)
+        return scan_csv(files, self._spelled(folder.headers), folder.encodings)
+
+    def tab(
+        self, workbook: str, tab: int | str, headers: Mapping[str, str], optional: Sequence[str] = ()
+    ) -> Assembled:
+        """The records, less blank ones, of all pieces of the tab with this position or title."""
+        folder, headers = f"{SHEETS_FOLDER}/{workbook}", self._spelled(headers)
+        pieces = self._under(folder).where(is_worksheet(folder, tab))
+        self._required(pieces, f"tab {tab} of {folder}")
+        needed = F.lit([header for column, header in headers.items() if column not in optional])
+        found = describe_csv(F.col("file_bytes"), F.lit(list(SHEET_ENCODINGS)))["header"]
+        absent = F.array_join(F.array_except(needed, found), ", ")
+        lacking = pieces.select("file_path", F.concat(F.lit("lacks the headers "), absent))
+        self._tolerated(lacking.where(absent != ""))
+        scan = scan_csv(pieces, headers, SHEET_ENCODINGS)
+        unreadable = self._tolerated(scan.undecodable)
+        return Assembled(self._in_arrival_order(scan.filled_records), unreadable)
+
+    def _archive_and_live(self, folder: CsvFolder) -> Assembled:
+        scan, live = run_together(
+            self.spark,
+            [lambda: self._scan_folder(folder), lambda: self.tab(folder.name, 0, folder.headers)],
         )
+        archive = Assembled(self._in_arrival_order(scan.records), self._tolerated(scan.undecodable))
+        live = live.marked("origin", schemas.LIVE).marked("file_name", None)
+        return Assembled.of(archive.marked("origin", schemas.ARCHIVE), live)
 
-    def _views(self) -> DataFrame:
+    def _views(self) -> Assembled:
         scan = self._scan_folder(csv_files.VIEW_FILES)
-        return self._in_file_order(scan.filled_records, scan)
+        coded = Screening(scan.filled_records, {"store_code": Rule(parse_whole)})
+        return Assembled(
+            self._in_arrival_order(coded.accepted),
+            self._tolerated(scan.undecodable),
+            with_typed_ids(coded.rejected.drop("unknown_cells")),
+        )
 
-    def _goals(self) -> DataFrame:
-        def numbered(tab: int, headers: Mapping[str, str], *optional: str) -> DataFrame:
-            return self._tab("goals", tab, headers, tab, optional).withColumn("tab_no", F.lit(tab))
+    def _goals(self) -> Assembled:
+        def numbered(tab: int, headers: Mapping[str, str], *optional: str):
+            return lambda: self.tab("goals", tab, headers, optional).marked("tab_no", tab)
 
         monthly = numbered(schemas.MONTHLY_GOAL_TAB, schemas.MONTHLY_GOAL_HEADERS)
         daily = (
             numbered(tab, schemas.DAILY_GOAL_HEADERS, "store_code")
             for tab in schemas.DAILY_GOAL_TABS
         )
-        return stack([monthly, *daily])
-
-    def _stores(self) -> DataFrame:
-        return self._sheet(self._files("stores.csv"), "the store list", schemas.STORE_HEADERS)
-
-    def _responses(self) -> DataFrame:
-        files = require_files(page_files(self._files(FORMS_FOLDER)), f"page in {FORMS_FOLDER}/")
-        scan = scan_pages(files).parsed_once()
-        _refuse_unreadable(scan.malformed)
-        return scan.responses
+        return Assembled.of(*run_together(self.spark, [monthly, *daily]))
+
+    def _stores(self) -> Assembled:
+        if self._tables.has("stores"):
+            return Assembled(self._tables.read("stores"))
+        file = read_files(self.spark, self._folder.uri, "stores.csv")
+        listed = scan_csv(file, self._spelled(schemas.STORE_HEADERS), SHEET_ENCODINGS)
+        return Assembled(self._required(with_typed_ids(listed.filled_records), "the store list"))
+
+    def _form(self) -> Assembled:
+        file = self._under(DEFINITION_FILE).where(F.col("file_path") == DEFINITION_FILE)
+        return Assembled(read_form_definition(self._required(file, "the form definition")))
+
+    def _responses(self) -> Assembled:
+        scan = scan_pages(self._required(page_files(self._under(FORMS_FOLDER)), FORMS_FOLDER))
+        identified = dict.fromkeys(["response_id", "create_time"], Rule(required=True))
+        complete = Screening(scan.responses, identified)
+        firsts = keep_first(complete.accepted, ["response_id"], ["file_path", "response_no"])
+        return Assembled(materialize(firsts), self._tolerated(scan.malformed), complete.rejected)

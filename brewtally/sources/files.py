@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewtally import worker_files
 from brewtally.filesystem import Folder, literal_glob
+from brewtally.sources.feeds import empty_feed
+from brewtally.sources.schemas import FILE_SCHEMA
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_HIDDEN_FROM_SPARK = re.compile(r"\..*|_(?!metadata|common_metadata)[^=]*|.*\._COPYING_", re.DOTALL)
 
 
 class NoFilesError(FileNotFoundError):
@@ -21,18 +27,39 @@ def _relative(files: DataFrame, root: str) -> DataFrame:
     return files.select(path.alias("file_path"), F.col("content").alias("file_bytes"))
 
 
+def overlooked_files(spark: SparkSession, root: str, part: str = "") -> DataFrame:
+    """The files that Spark's reader passes over: empty ones, and names such as `_late.csv`."""
+    folder, empty, hidden = Folder(spark, root), [], []
+    for path, length in folder.walk(part) if folder.exists(part) else ():
+        if length == 0:
+            empty.append(path)
+        elif any(map(_HIDDEN_FROM_SPARK.fullmatch, path.split("/"))):
+            hidden.append(path)
+    files = empty_feed(spark, "inbox_files")
+    if empty:
+        listed = spark.createDataFrame(pa.table({"file_path": empty}))
+        files = files.union(listed.withColumn("file_bytes", F.lit(b"")))
+    if hidden:
+        listed = spark.createDataFrame(pa.table({"file_path": hidden}))
+        read = partial(worker_files.read_whole, root=folder.uri)
+        files = files.union(listed.mapInArrow(read, FILE_SCHEMA))
+    return files
+
+
 def read_files(spark: SparkSession, root: str, part: str = "") -> DataFrame:
-    """The files at any depth under `root`, or under one subfolder or file of it.
+    """All files at any depth under `root`, or under one subfolder or file of it, if that exists.
 
-    Executors read the bytes. Spark skips files of no length and names that start with `_` or `.`.
+    Executors read the bytes.
     """
-    root = Folder(spark, root).uri
+    folder, others = Folder(spark, root), overlooked_files(spark, root, part)
+    if not folder.exists(part):
+        return others
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return _relative(reader.load(literal_glob(f"{root}/{part}")), root)
+    return _relative(reader.load(literal_glob(folder / part)), folder.uri).union(others)
 
 
 def stream_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like `read_files`, as a stream in which each file arrives once."""
+    """A stream in which each file under `root` arrives once, but for `overlooked_files`."""
     root = Folder(spark, root).uri
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     if files_per_batch:

@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
+import operator
+import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from brewtally.operators.validation import evaluate_once
 from brewtally.session import materialize
+from brewtally.sources.feeds import FeedUnavailableError
 from brewtally.sources.files import lies_in
 
 FORMS_FOLDER = "forms"
+DEFINITION_FILE = "form_definition.json"
 
-# Answers are a map, so that pages may hold any question ids.
+# Answers are a map, so that pages may hold any question ids. Texts are read as variants, because
+# Spark would turn any other JSON value into a string without a word.
 PAGE_SCHEMA = """struct<responses: array<struct<
-    responseId: string,
-    createTime: string,
-    answers: map<string, struct<textAnswers: struct<answers: array<struct<value: string>>>>>
+    responseId: variant,
+    createTime: variant,
+    answers: map<string, struct<textAnswers: struct<answers: array<struct<value: variant>>>>>
 >>>"""
 DEFINITION_SCHEMA = """struct<items: array<struct<
-    title: string,
+    title: variant,
     pageBreakItem: map<string, string>,
-    questionItem: struct<question: struct<questionId: string>>
+    questionItem: struct<question: struct<questionId: variant>>
 >>>"""
+_LAST_MEMBER = uuid.uuid4().hex
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
     "allowSingleQuotes": "false",
@@ -31,23 +39,43 @@ _STRICT_JSON = {
 }
 
 
+def _holds_only_texts(value: Column, kind: DataType) -> Column:
+    """Whether every variant in a value is a string or null."""
+    if isinstance(kind, VariantType):
+        holds = F.schema_of_variant(value).isin("STRING", "VOID")
+    elif isinstance(kind, StructType):
+        holds = reduce(operator.and_, (_holds_only_texts(value[f.name], f.dataType) for f in kind))
+    elif isinstance(kind, ArrayType):
+        holds = F.forall(value, lambda it: _holds_only_texts(it, kind.elementType))
+    elif isinstance(kind, MapType):
+        holds = F.forall(F.map_values(value), lambda it: _holds_only_texts(it, kind.valueType))
+    else:
+        return F.lit(True)
+    return F.coalesce(holds, F.lit(True))
+
+
 def _documents(files: DataFrame, schema: str) -> DataFrame:
     """(file_path, document), the document being null unless the file is UTF-8 JSON of that shape.
 
     Spark stops reading at the end of the first value and would overlook anything after it. The
-    text is therefore parsed inside an envelope, whose last member must be reached.
+    text is therefore parsed as the first member of an object. It is exactly one value only if the
+    one other member is the last, whose name no file can know.
     """
     decoded = F.try_validate_utf8(F.col("file_bytes").cast("string"))
     text = F.regexp_replace(decoded, r"\A\x{FEFF}", "")
     envelope = F.from_json(
-        F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}')),
-        f"struct<body: {schema}, complete: boolean, malformed: string>",
+        F.concat(F.lit('{"members":{"body":'), text, F.lit(f',"{_LAST_MEMBER}":null}}}}')),
+        f"struct<members: map<string, {schema}>, malformed: string>",
         _STRICT_JSON,
     )
-    return evaluate_once(files, {"envelope": envelope}).selectExpr(
-        "file_path",
-        "if(envelope.complete AND envelope.malformed IS NULL, envelope.body, NULL) AS document",
+    body = F.col("envelope.members")["body"]
+    is_sound = (
+        F.isnull("envelope.malformed")
+        & (F.map_keys("envelope.members") == F.lit(["body", _LAST_MEMBER]))
+        & _holds_only_texts(body, DataType.fromDDL(schema))
     )
+    document = F.when(is_sound, body.cast(schema.replace("variant", "string"))).alias("document")
+    return evaluate_once(files, {"envelope": envelope}).select("file_path", document)
 
 
 def _answer_entries(answers: Column) -> Column:
@@ -68,10 +96,6 @@ class PageScan:
 
     pages: DataFrame
 
-    def parsed_once(self) -> PageScan:
-        """Store the parsed pages, for callers that go on to use them several times."""
-        return PageScan(materialize(self.pages))
-
     @property
     def responses(self) -> DataFrame:
         """(file_path, response_no) and the columns of the `form_responses` feed."""
@@ -97,15 +121,16 @@ def page_files(files: DataFrame) -> DataFrame:
 
 
 def scan_pages(files: DataFrame) -> PageScan:
-    """Parse the `.json` files directly in `forms/`, without leaving the JVM."""
-    return PageScan(_documents(page_files(files), PAGE_SCHEMA))
+    """Parse the `.json` files directly in `forms/`, without leaving the JVM, and store them."""
+    return PageScan(materialize(_documents(page_files(files), PAGE_SCHEMA)))
 
 
 def read_form_definition(files: DataFrame) -> DataFrame:
-    """The `form_items` feed from a definition document. A malformed one fails the job."""
-    malformed = F.raise_error(F.concat(F.lit("malformed form definition: "), "file_path"))
-    items = F.coalesce("document", malformed)["items"]
-    listed = _documents(files, DEFINITION_SCHEMA).select(F.posexplode(items).alias("at", "it"))
+    """The `form_items` feed from a definition document. A malformed one is an error."""
+    parsed = materialize(_documents(files, DEFINITION_SCHEMA))
+    for (path,) in parsed.where("document IS NULL").select("file_path").take(1):
+        raise FeedUnavailableError(f"the form definition {path} is malformed")
+    listed = parsed.select(F.posexplode("document.items").alias("at", "it"))
     question = F.struct(F.col("it.questionItem.question.questionId").alias("question_id"))
     return listed.select(
         F.col("at").cast("long").alias("item_no"),

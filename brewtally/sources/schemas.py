@@ -143,6 +143,10 @@ def _cells(names: Iterable[str]) -> str:
     return ", ".join(f"{name} {'bigint' if name in ID_COLUMNS else 'string'}" for name in names)
 
 
+# Delivered and exported files, packed into tables with their paths.
+FILE_TABLES = ("inbox_files", "export_files")
+FILE_SCHEMA = "file_path string, file_bytes binary"
+
 _DELIVERY = "seq bigint, origin string, file_name string"
 
 # `seq` is a row's place in order of arrival. It is unique within a feed, but is not time order.
@@ -164,7 +168,7 @@ FEED_SCHEMAS = {
         "response_id string, create_time string,"
         " answers array<struct<question_id: string, text_answers: array<string>>>"
     ),
-    "inbox_files": "file_path string, file_bytes binary",
+    **dict.fromkeys(FILE_TABLES, FILE_SCHEMA),
 }
 
 

@@ -1,6 +1,6 @@
 """Tables that are kept current as feed files arrive.
 
 Rows can be months late and must still count, so there are no watermarks. Most streams keep their
-state in the sliced table that they publish, which a batch rewrites only where it touches it.
+state in the table that they publish, to which a batch writes only the rows that it changes.
 Running a job again at the same destination goes on from its saved progress.
 """

@@ -16,8 +16,9 @@ from brewtally.plans.tables.reservations import (
     screen_reservations,
 )
 from brewtally.plans.tables.sessions import IN_STORE
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Source, open_feeds
+from brewtally.sources.feeds import empty_feed
 from brewtally.streaming.runner import Pace, append_batch, run_stream
 
 ATTENDEE_ORDERS = "attendee_orders"
@@ -25,6 +26,7 @@ ATTENDEE_ORDERS = "attendee_orders"
 SECONDS_BEFORE_START = HOUR
 SECONDS_AFTER_START = 2 * HOUR
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,14 +39,14 @@ STATE_ON_DISK = {
 def match_attendees(reservations: DataFrame, orders: DataFrame) -> DataFrame:
     """Each in-store attendance with each of that customer's orders there around its start.
 
-    Both sides are made distinct first, so every match comes once. The hour is part of the join
-    key, which spreads the guest card over many keys and keeps other hours from being compared.
+    Only the matches are made distinct, so an order is held in the join's state alone. The hour is
+    part of the key, which spreads the guest card and keeps other hours from being compared.
     """
     attendance_key = ["event_id", "connected_id", "store", "start_at"]
     order_key = ["order_id", "connected_id", "store", "ordered_at"]
     in_store = reservations.where((F.col("attendance") == 1) & (F.col("meetup_type") == IN_STORE))
     attended = where_present(in_store, *attendance_key).select(*attendance_key).distinct()
-    placed = where_present(orders, *order_key).select(*order_key).distinct()
+    placed = where_present(orders, *order_key).select(*order_key)
     earliest = F.col("start_at") - seconds(SECONDS_BEFORE_START)
     latest = F.col("start_at") + seconds(SECONDS_AFTER_START)
     hours = F.explode(F.sequence(time_cell(earliest), time_cell(latest)))
@@ -53,26 +55,35 @@ def match_attendees(reservations: DataFrame, orders: DataFrame) -> DataFrame:
         .join(placed.withColumn("hour", time_cell("ordered_at")), ["connected_id", "store", "hour"])
         .where(F.col("ordered_at").between(earliest, latest))
         .select(*attendance_key, "order_id", "ordered_at")
+        .distinct()
     )
 
 
 def stream_attendee_orders(
-    spark: SparkSession, source: Source, destination: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Source,
+    destination: Destination = None,
+    pace: Pace = Pace(),
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Join the reservation stream with the order stream, and append each match once.
 
     A match is never taken back, so this is a native stream-stream join whose cost per batch
     follows the batch. Either side may be late by any margin, so its state is never evicted.
+    The first run fixes the number of `state_partitions` for good, so choose it for the years to
+    come. With 0 it is the session's number of shuffle partitions if that is set, else its cores.
     """
     feeds, warehouse = open_feeds(spark, source), Warehouse(spark, destination)
     arriving = feeds.stream("reservations", pace.files_per_batch)
     valid = screen_reservations(drop_excluded(arriving, feeds.read("excluded_sessions"))).accepted
     matches = match_attendees(
-        describe_reservations(valid, feeds.read("stores")),
+        describe_reservations(valid, empty_feed(spark, "stores")),
         screen_orders(feeds.stream("drink_orders", pace.files_per_batch)).accepted,
     )
     append = partial(append_batch, warehouse, ATTENDEE_ORDERS)
-    cores = spark.sparkContext.defaultParallelism
-    settings = {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(cores)}
+    usual = {**STATE_ON_DISK, _PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    settings = {name: spark.conf.get(name, value) for name, value in usual.items()}
+    if state_partitions:
+        settings[_PARTITIONS] = str(state_partitions)
     run_stream(matches, append, warehouse, ATTENDEE_ORDERS, pace, settings)
     return warehouse.read(ATTENDEE_ORDERS)

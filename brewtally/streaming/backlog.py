@@ -19,8 +19,8 @@ from brewtally.plans.tables.reservations import (
     latest_versions,
     screen_reservations,
 )
-from brewtally.sinks.sliced import SlicedTable
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.sinks.sliced import KeyedTable, SlicedTable
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Source, open_feeds
 from brewtally.streaming.runner import Pace, run_stream
 
@@ -28,7 +28,7 @@ STREAMED_BACKLOG = "streamed_backlog"
 
 
 def stream_pending_backlog(
-    spark: SparkSession, source: Source, destination: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: Source, destination: Destination = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the count of planned bookings per store and month current as outcomes stream in.
 
@@ -36,8 +36,9 @@ def stream_pending_backlog(
     whatever an older version contributed, even under another month or store.
     """
     feeds, warehouse = open_feeds(spark, source), Warehouse(spark, destination)
-    bookings = SlicedTable(warehouse, f"state/{STREAMED_BACKLOG}_bookings", by_session(spark))
-    subtotals = SlicedTable(warehouse, f"state/{STREAMED_BACKLOG}_subtotals", "booking_slice")
+    state = f"state/{STREAMED_BACKLOG}"
+    bookings = KeyedTable(warehouse, f"{state}_bookings", by_session(spark), BOOKING_KEY)
+    subtotals = SlicedTable(warehouse, f"{state}_subtotals", "booking_slice")
 
     def apply_batch(versions: DataFrame, _batch: int) -> None:
         slices = bookings.merge(versions, latest_versions)

@@ -14,7 +14,7 @@ from brewtally.plans.tables.goals import build_monthly_goals, current_monthly_go
 from brewtally.plans.tables.kpis import MONTH_KEY
 from brewtally.policy import KPI_STORES
 from brewtally.sinks.sliced import SlicedTable, by_time
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Source, open_feeds
 from brewtally.streaming.runner import Pace, run_stream
 
@@ -46,7 +46,7 @@ def goal_progress(counts: DataFrame, monthly_goals: DataFrame) -> DataFrame:
 
 
 def stream_brochure_goals(
-    spark: SparkSession, source: Source, destination: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: Source, destination: Destination = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Follow brochure requests as they stream in; a late one can move a store's moment earlier."""
     feeds, warehouse = open_feeds(spark, source), Warehouse(spark, destination)

@@ -14,7 +14,7 @@ from brewtally.plans.tables.views import clean_views
 from brewtally.policy import KPI_STORES
 from brewtally.session import materialize, run_together
 from brewtally.sinks.sliced import SlicedTable, by_time
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Source, open_feeds
 from brewtally.streaming.orders import OrderState
 from brewtally.streaming.runner import Pace, run_stream
@@ -23,7 +23,7 @@ STREAMED_KPIS = "streamed_daily_kpis"
 
 
 def stream_daily_kpis(
-    spark: SparkSession, source: Source, destination: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: Source, destination: Destination = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the daily figures current; a batch works out again only the days that it touches.
 

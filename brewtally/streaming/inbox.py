@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,13 @@ from pyspark.sql import functions as F
 from brewtally.functions.numbers import parse_whole
 from brewtally.operators.joins import stack
 from brewtally.operators.validation import Rule, Screening
-from brewtally.plans.ingest.csv_loads import file_quarantine_of
 from brewtally.plans.tables.orders import ORDER_RULES
-from brewtally.plans.tables.publishing import quarantine_of
-from brewtally.session import run_together
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.plans.tables.publishing import file_quarantine_of, quarantine_of
+from brewtally.session import discarding_steps, run_together
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Source, open_feeds
 from brewtally.sources.csv_files import ORDER_FILES
-from brewtally.streaming.runner import Pace, append_batch, run_stream
+from brewtally.streaming.runner import Pace, run_stream
 
 INBOX_ORDERS = "inbox_orders"
 INBOX_LEDGER = "inbox_ledger"
@@ -42,24 +42,45 @@ def ledger_entries(files: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _load(warehouse: Warehouse, files: DataFrame, label: str) -> None:
+    scan = ORDER_FILES.scan(files)
+    screening = Screening(scan.records, RECORD_RULES)
+    loaded = {
+        INBOX_ORDERS: screening.accepted,
+        quarantine_of(INBOX_ORDERS): screening.rejected,
+        file_quarantine_of(INBOX_ORDERS): scan.undecodable,
+    }
+    run_together(warehouse.spark, [partial(warehouse.append, *it, label) for it in loaded.items()])
+    # The ledger comes last, so it never lists a file whose records are not there yet.
+    warehouse.append(INBOX_LEDGER, ledger_entries(scan.files, screening.marked), label)
+
+
+@discarding_steps()
+def _load_unstreamed(warehouse: Warehouse, files: DataFrame | None) -> None:
+    """Load the files that no batch brings. A sweep that is stopped gets its label again."""
+    if files is None or not warehouse.exists(INBOX_LEDGER):
+        return
+    new = ORDER_FILES.own_files(files).join(warehouse.read(INBOX_LEDGER), "file_path", "left_anti")
+    if not new.isEmpty():
+        sweeps = sum(label.startswith("sweep-") for label in warehouse.contents(INBOX_LEDGER).slices)
+        _load(warehouse, new, f"sweep-{sweeps}")
+
+
 def stream_inbox_orders(
-    spark: SparkSession, source: Source, destination: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: Source, destination: Destination = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Watch the order folder, load each new CSV file exactly once, and return the ledger."""
     feeds, warehouse = open_feeds(spark, source), Warehouse(spark, destination)
+    one_writer = Lock()
 
     def apply_batch(files: DataFrame, batch: int) -> None:
-        scan = ORDER_FILES.scan(files).decoded_once()
-        screening = Screening(scan.records, RECORD_RULES)
-        loaded = {
-            INBOX_ORDERS: screening.accepted,
-            quarantine_of(INBOX_ORDERS): screening.rejected,
-            file_quarantine_of(INBOX_ORDERS): scan.undecodable,
-        }
-        run_together(spark, [partial(append_batch, warehouse, *it, batch) for it in loaded.items()])
-        # The ledger comes last, so it never lists a file whose records are not there yet.
-        append_batch(warehouse, INBOX_LEDGER, ledger_entries(scan.files, screening.marked), batch)
+        with one_writer:
+            _load(warehouse, files, f"batch-{batch}")
+
+    def sweep() -> None:
+        with one_writer:
+            _load_unstreamed(warehouse, feeds.unstreamed_files())
 
     arriving = ORDER_FILES.own_files(feeds.stream("inbox_files", pace.files_per_batch))
-    run_stream(arriving, apply_batch, warehouse, INBOX_LEDGER, pace)
+    run_stream(arriving, apply_batch, warehouse, INBOX_LEDGER, pace, meanwhile=sweep)
     return warehouse.read(INBOX_LEDGER)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from brewtally.operators.stores import with_store_code
 from brewtally.plans.tables.orders import ORDER_KEY, screen_orders
 from brewtally.session import run_together
-from brewtally.sinks.sliced import SlicedTable, by_time
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.sinks.sliced import KeyedTable, by_time
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Source, open_feeds
 from brewtally.streaming.runner import Pace, quarantine_batch, run_stream
 
@@ -35,7 +35,7 @@ class OrderState:
     def __init__(
         self, warehouse: Warehouse, name: str, stores: DataFrame, cells: Sequence[str] = ()
     ):
-        self.table = SlicedTable(warehouse, name, by_time(warehouse.spark, "ordered_at"))
+        self.table = KeyedTable(warehouse, name, by_time(warehouse.spark, "ordered_at"), ORDER_KEY)
         self._stores = stores
         self._cells = cells
 
@@ -48,7 +48,7 @@ class OrderState:
 
 
 def stream_order_dedup(
-    spark: SparkSession, source: Source, destination: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: Source, destination: Destination = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep one row per order as archive and live rows stream in, and count its copies."""
     feeds, warehouse = open_feeds(spark, source), Warehouse(spark, destination)

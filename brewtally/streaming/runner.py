@@ -16,6 +16,7 @@ ApplyBatch = Callable[[DataFrame, int], None]
 
 # The number of the empty batch that creates the tables of a stream that has seen no file yet.
 _BEFORE_ANY_BATCH = -1
+_SECONDS_BETWEEN_CALLS = 60
 
 
 @dataclass(frozen=True)
@@ -27,16 +28,19 @@ class Pace:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Settings for a query that is started inside, and copies them; the session's own ones win."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _applying(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Settings for a query that is started inside, and copies them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_stream(
@@ -46,8 +50,12 @@ def run_stream(
     table: str,
     pace: Pace,
     settings: Mapping[str, str] | None = None,
+    meanwhile: Callable[[], None] = lambda: None,
 ) -> None:
-    """Feed batches to `apply_batch`, which keeps `table` current and may get a batch twice."""
+    """Feed batches to `apply_batch`, which keeps `table` current and may get a batch twice.
+
+    `meanwhile` is called from time to time while the stream runs, and once more at its end.
+    """
     progress = f"_progress/{table}"
     if warehouse.exists(table) and not warehouse.root.exists(progress):
         # Batches would be numbered from 0 again, and be mistaken for those already applied.
@@ -59,14 +67,16 @@ def run_stream(
 
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(apply_and_tidy_up).trigger(**trigger)
-    with _defaults(warehouse.spark, settings or {}):
+    with _applying(warehouse.spark, settings or {}):
         query = writer.start(checkpointLocation=warehouse.root / progress)
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_SECONDS_BETWEEN_CALLS):
+            meanwhile()
     finally:
         query.stop()
     if not warehouse.exists(table):
         apply_and_tidy_up(no_rows(warehouse.spark, rows.schema), _BEFORE_ANY_BATCH)
+    meanwhile()
 
 
 def append_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch: int) -> None:

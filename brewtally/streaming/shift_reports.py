@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brewtally.plans.tables.forms import without_refetches
 from brewtally.plans.tables.publishing import quarantine_of
 from brewtally.plans.tables.shift_reports import (
+    SHIFT_KEY,
     SHIFT_REPORT_COLUMNS,
     common_field_ids,
     latest_submissions,
@@ -15,8 +16,8 @@ from brewtally.plans.tables.shift_reports import (
     with_common_fields,
 )
 from brewtally.session import run_together
-from brewtally.sinks.sliced import SlicedTable, by_key, by_time
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.sinks.sliced import KeyedTable, by_key, by_time
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Source, open_feeds
 from brewtally.streaming.runner import Pace, run_stream
 
@@ -24,16 +25,16 @@ STREAMED_REPORTS = "streamed_shift_reports"
 
 
 def stream_shift_reports(
-    spark: SparkSession, source: Source, destination: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: Source, destination: Destination = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep one report per staff member and shift, each resubmission replacing the earlier one.
 
     The table keeps each report's exact `create_time`, so an older response that comes late loses.
     """
     feeds, warehouse = open_feeds(spark, source), Warehouse(spark, destination)
-    reports = SlicedTable(warehouse, STREAMED_REPORTS, by_time(spark, "shift_in_at"))
-    quarantine = SlicedTable(
-        warehouse, quarantine_of(STREAMED_REPORTS), by_key(spark, "response_id")
+    reports = KeyedTable(warehouse, STREAMED_REPORTS, by_time(spark, "shift_in_at"), SHIFT_KEY)
+    quarantine = KeyedTable(
+        warehouse, quarantine_of(STREAMED_REPORTS), by_key(spark, "response_id"), ["response_id"]
     )
 
     def apply_batch(fields: DataFrame, _batch: int) -> None:

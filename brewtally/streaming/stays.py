@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brewtally.functions.aggregates import row_count
-from brewtally.functions.times import HOUR, seconds, seconds_between, time_cell
+from brewtally.functions.times import HOUR, day_of, seconds, seconds_between, time_cell
 from brewtally.operators.columns import where_present
 from brewtally.operators.joins import attach
 from brewtally.operators.sequences import up_to_here
 from brewtally.plans.tables.orders import ORDER_KEY, screen_orders
 from brewtally.session import materialize
-from brewtally.sinks.sliced import SlicedTable, by_time
-from brewtally.sinks.warehouse import Warehouse
+from brewtally.sinks.sliced import KeyedTable, by_time
+from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Source, open_feeds
 from brewtally.streaming.orders import OrderState
 from brewtally.streaming.runner import Pace, run_stream
@@ -22,6 +22,7 @@ CUSTOMER_STAYS = "customer_stays"
 
 STAY_GAP_SECONDS = 2 * HOUR
 _GUEST_AT_STORE = ("connected_id", "store_code")
+_GUEST_ON_DAY = ("connected_id", "day")
 
 
 def group_into_stays(orders: DataFrame) -> DataFrame:
@@ -48,54 +49,49 @@ def group_into_stays(orders: DataFrame) -> DataFrame:
     )
 
 
-def _slices_between(table: SlicedTable, times: DataFrame, open_ended: bool = False) -> list[str]:
-    """The stored time slices from that of the earliest of `times` to that of the latest."""
-    ends = table.labels(times)
-    return [
-        label
-        for label in table.stored_labels()
-        if ends and ends[0] <= label and (open_ended or label <= ends[-1])
-    ]
+def _each_day(start: Column, end: Column) -> Column:
+    return F.explode(F.sequence(day_of(start), day_of(end))).alias("day")
 
 
-def regroup_around(arrived: DataFrame, orders: SlicedTable, stays: SlicedTable) -> None:
+def regroup_around(arrived: DataFrame, orders: KeyedTable, stays: KeyedTable) -> None:
     """Group again the orders near those that arrived, and replace the stays that they were in.
 
     A late order can extend a stay or join two, and an earlier copy can move an order to another
-    store. All that happens within a gap of the customer's arrivals or inside a stay that comes so
-    near, so no other stay is looked at.
+    store. All that happens on a day within a gap of the arrival, or inside a stay that reaches into
+    such a day, so nothing that lies between a customer's arrivals is looked at.
     """
-    reach = seconds(STAY_GAP_SECONDS)
-    spans = materialize(
-        arrived.groupBy("connected_id").agg(
-            (F.min("ordered_at") - reach).alias("low"), (F.max("ordered_at") + reach).alias("high")
-        )
+    time, reach = F.col("ordered_at"), seconds(STAY_GAP_SECONDS)
+    near = arrived.select("connected_id", _each_day(time - reach, time + reach))
+    touched = materialize(near.distinct())
+    if not (months := stays.labels(touched.selectExpr("day AS ended_at"))):
+        return
+    not_yet_ended = stays.read([label for label in stays.stored_labels() if label >= months[0]])
+    customers = touched.select("connected_id").distinct()
+    theirs = attach(not_yet_ended, customers, ["connected_id"], "left_semi")
+    lasting = _each_day(F.col("started_at"), F.col("ended_at"))
+    reaching_in = attach(theirs.select("*", lasting), touched, _GUEST_ON_DAY, "left_semi")
+    outdated = materialize(reaching_in.drop("day").distinct())
+
+    covered = outdated.select(*_GUEST_AT_STORE, "started_at", "ended_at", lasting)
+    days = covered.select(*_GUEST_ON_DAY).union(touched)
+    stored = orders.read(orders.labels(days.selectExpr("day AS ordered_at")))
+    dated = stored.withColumn("day", day_of(time))
+    further_days = attach(covered, touched, _GUEST_ON_DAY, "left_anti")
+    inside = attach(dated, further_days, [*_GUEST_AT_STORE, "day"], "inner").where(
+        "ordered_at BETWEEN started_at AND ended_at"
     )
-    not_yet_ended = _slices_between(stays, spans.selectExpr("low AS ended_at"), open_ended=True)
-    their_stays = attach(stays.read(not_yet_ended), spans, ["connected_id"], "inner")
-    outdated = materialize(their_stays.where("ended_at >= low AND started_at <= high"))
-    widened = outdated.groupBy(*_GUEST_AT_STORE).agg(
-        F.min("started_at").alias("lower"), F.max("ended_at").alias("higher")
-    )
-    ends = spans.selectExpr("explode(array(low, high)) AS ordered_at").union(
-        outdated.selectExpr("explode(array(started_at, ended_at))")
-    )
-    theirs = attach(orders.read(_slices_between(orders, ends)), spans, ["connected_id"], "inner")
-    nearby = attach(theirs, widened, _GUEST_AT_STORE).where(
-        "ordered_at BETWEEN least(low, lower) AND greatest(high, higher)"
-    )
-    fresh = materialize(group_into_stays(nearby))
-    touched = stays.labels(outdated.select("ended_at").union(fresh.select("ended_at")))
-    stays.restate(outdated.select(*_GUEST_AT_STORE, "started_at"), fresh, touched)
+    nearby = attach(dated, touched, _GUEST_ON_DAY, "left_semi").union(inside.select(*dated.columns))
+    stays.exchange(outdated, group_into_stays(nearby))
 
 
 def stream_customer_stays(
-    spark: SparkSession, source: Source, destination: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: Source, destination: Destination = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the table of stays current as orders stream in, leaving no outdated stay behind."""
     feeds, warehouse = open_feeds(spark, source), Warehouse(spark, destination)
     orders = OrderState(warehouse, f"state/{CUSTOMER_STAYS}_orders", feeds.read("stores"))
-    stays = SlicedTable(warehouse, CUSTOMER_STAYS, by_time(spark, "ended_at"))
+    stay_key = [*_GUEST_AT_STORE, "ended_at"]
+    stays = KeyedTable(warehouse, CUSTOMER_STAYS, by_time(spark, "ended_at"), stay_key)
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
         orders.absorb(arrived, batch)

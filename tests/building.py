@@ -106,11 +106,12 @@ def write_rows(path: Path, feed: str, rows: Iterable[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(numbered, _arrow_schema(FEED_SCHEMAS[feed])), path)
 
 
-def write_feeds(folder: Path, **rows: Iterable[dict]) -> str:
-    """Write all feeds: the given ones, the usual stores and form, and the others empty."""
+def write_feeds(folder: Path, **rows: Iterable[dict] | None) -> str:
+    """Write the given feeds, the usual stores and form, and the others empty. None omits one."""
     rows = {"stores": STORES, "form_items": COMMON_QUESTIONS, **rows}
     for feed in FEED_SCHEMAS:
-        write_rows(folder / f"{feed}.parquet" / "0.parquet", feed, rows.get(feed, []))
+        if rows.get(feed, []) is not None:
+            write_rows(folder / f"{feed}.parquet" / "0.parquet", feed, rows.get(feed, []))
     return str(folder)
 
 

@@ -119,8 +119,10 @@ class _Maker(random.Random):
         ]
         places = self.sample(range(-(2**21), 2**22), len(rows))
         origins = ["archive", "archive", "live", "live", "LIVE"]
+        files = ["orders_202509_1.csv", "orders_202510_1.csv", "ORDERS_202510_2.csv", None]
         return [
-            {**row, "seq": seq, "origin": self.choice(origins)} for row, seq in zip(rows, places)
+            {**row, "seq": seq, "origin": self.choice(origins), "file_name": files[seq % 4]}
+            for row, seq in zip(rows, places)
         ]
 
     def order(self) -> dict:

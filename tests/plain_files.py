@@ -14,8 +14,8 @@ MISSING = {"", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "None"}
 _CELL = re.compile(r'(?:"((?:[^"]|"")*)(?:"|\Z))?(.*?)(,|\r?\n|\Z)', re.DOTALL)
 
 
-def inbox_of(folder: str) -> dict[str, bytes]:
-    table = pq.read_table(f"{folder}/inbox_files.parquet")
+def inbox_of(folder: str, name: str = "inbox_files") -> dict[str, bytes]:
+    table = pq.read_table(f"{folder}/{name}.parquet")
     return dict(sorted(zip(table["file_path"].to_pylist(), table["file_bytes"].to_pylist())))
 
 

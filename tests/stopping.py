@@ -7,21 +7,22 @@ from contextlib import contextmanager
 
 import pytest
 
-from brewtally.sinks.warehouse import Contents, Warehouse
+from brewtally.sinks.warehouse import Warehouse
 
 
 @contextmanager
 def stopped_before_publishing(table: str) -> Iterator[None]:
     """Expect the job inside to fail there, with all that it published earlier left in place."""
-    publish = Warehouse.publish
 
-    def publish_or_stop(warehouse: Warehouse, name: str, contents: Contents) -> None:
-        if name == table:
-            raise RuntimeError("stopped on purpose")
-        publish(warehouse, name, contents)
+    def stopping(publish):
+        def publish_or_stop(warehouse: Warehouse, name: str, *arguments, **options):
+            if name == table:
+                raise RuntimeError("stopped on purpose")
+            return publish(warehouse, name, *arguments, **options)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(
-        Exception, match="stopped on purpose"
-    ):
-        patch.setattr(Warehouse, "publish", publish_or_stop)
+        return publish_or_stop
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        for method in ("publish", "overwrite"):
+            patch.setattr(Warehouse, method, stopping(getattr(Warehouse, method)))
         yield

@@ -1,10 +1,14 @@
 """Updates end at the table that a rebuild gives, and can be stopped and repeated."""
 
+import pytest
+
 from brewtally.operators import sequences
 from brewtally.plans.incremental.booking_upsert import reservation_status_upsert
 from brewtally.plans.incremental.kpi_restatement import daily_kpi_restatement
 from brewtally.plans.incremental.order_merge import order_file_merge
+from brewtally.plans.incremental.order_withdrawal import order_file_withdrawal
 from brewtally.plans.incremental.profile_upsert import user_profile_upsert
+from brewtally.plans.tables.reservations import RESERVATION_COLUMNS
 from brewtally.sinks.warehouse import Warehouse
 from brewtally.sources.schemas import ORDER_HEADERS
 from tests.building import csv_bytes, inbox, order, reservation
@@ -94,3 +98,58 @@ def test_a_crowded_customer_is_numbered_on_in_file_order(spark, feeds, monkeypat
     }
     merged = order_file_merge(spark, feeds(drink_orders=orders[:10], inbox_files=inbox(files)))
     assert_rows(merged, "order_id visit_count", [(no, no) for no in range(1, 151)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (daily_kpi_restatement, "daily_actuals"),
+        (user_profile_upsert, "current_profiles_2025"),
+        (reservation_status_upsert, "current_bookings"),
+    ],
+)
+def test_rows_that_reach_the_archive_later_are_taken_in_once(spark, feeds, tmp_path, job, table):
+    orders = [order(1, "2025-01-01"), order(2, "2025-02-02", "U3", file_name="late.csv")]
+    bookings = [reservation(1, 1, "参加予定"), reservation(1, 1), reservation(1, 2)]
+    updated, rebuilt = (Warehouse(spark, str(tmp_path / it)) for it in ("updated", "rebuilt"))
+    job(spark, feeds(drink_orders=orders[:1], reservations=bookings[:1]), updated.root.uri)
+    source = feeds(drink_orders=orders, reservations=bookings)
+    job(spark, source, rebuilt.root.uri)
+    assert tuples(updated.read(table)) != tuples(rebuilt.read(table))
+    for _ in range(2):
+        before = updated.contents(table)
+        job(spark, source, updated.root.uri)
+        assert_same_rows(updated.read(table), rebuilt.read(table))
+    assert updated.contents(table) == before
+
+
+def test_an_edited_live_row_replaces_itself_in_the_full_booking_table(spark, feeds, destination):
+    for status in ("参加予定", "参加"):
+        source = feeds(reservations=[reservation(1, 1, status, origin="live")], clubs=None)
+        merged = reservation_status_upsert(spark, source, destination)
+    assert_rows(merged, "attendance versions", [(1, 1)])
+    stored = Warehouse(spark, destination).read("current_bookings")
+    assert set(RESERVATION_COLUMNS) <= set(stored.columns)
+
+
+def test_a_withdrawal_can_be_stopped_repeated_and_followed_by_another(spark, feeds, destination):
+    copies = [(1, "a", "茶"), (2, "a", None), (3, "c", None), (1, "b", "水"), (4, "c", None)]
+    source = feeds(drink_orders=[order(no, None, file_name=it, drink=d) for no, it, d in copies])
+
+    def withdraw(*prefixes):
+        changes = order_file_withdrawal(spark, source, destination, prefixes)
+        return tuples(changes, "order_id", "change", "old_visit_count", "visit_count", "drink")
+
+    assert withdraw() == []
+    with stopped_before_publishing("standing_orders"):
+        withdraw("a")
+    assert withdraw("a") == [
+        (1, "replaced", 1, 2, "水"),
+        (2, "deleted", 2, None, None),
+        (3, "renumbered", 3, 1, None),
+        (4, "renumbered", 4, 3, None),
+    ]
+    assert withdraw("a") == []
+    assert withdraw("b") == [(1, "deleted", 2, None, None), (4, "renumbered", 3, 2, None)]
+    stored = Warehouse(spark, destination).read("standing_orders")
+    assert_rows(stored, "order_id visit_count", [(3, 1), (4, 2)])

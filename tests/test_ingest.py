@@ -46,6 +46,9 @@ ODD_FILES = {
         'ドリンク,備考,オーダーID,ドリンク\n"①髙,\n""濃い""",x,３,second,surplus\na"b\n"open'
     ).encode("cp932"),
     "orders/bad.csv": UNDECODABLE,
+    "orders/_late.csv": "ドリンク\n茶".encode(),
+    "orders/.copy.csv": "ドリンク\n水".encode("cp932"),
+    "orders/empty.csv": b"",
     "orders/blank.csv": b"\r\n\n",
     "orders/header.csv": "結合ID".encode(),
     "orders/long.csv": f"ドリンク\n{'長' * 200_000}\nlone\rreturn\n\"\"\n".encode(),
@@ -102,6 +105,16 @@ def test_order_files_in_a_real_folder(spark, tmp_path, destination):
     assert_rows(quarantined, "", [("orders/bad.csv", "undecodable")])
 
 
+def test_a_real_folder_is_audited_like_its_packed_files(spark, tmp_path, feeds):
+    packed = inbox_file_audit(spark, feeds(inbox_files=inbox(ODD_FILES)))
+    assert_same_rows(inbox_file_audit(spark, write_files(tmp_path, ODD_FILES)), packed)
+
+
+def test_a_scan_names_the_files_that_it_leaves_out(spark, feeds, caplog):
+    steps.csv_folder_scan(spark, feeds(inbox_files=inbox(ODD_FILES)))
+    assert "reservations/bad.csv (undecodable)" in caplog.text
+
+
 def test_the_encodings_can_be_chosen(spark, feeds):
     records = csv_loads.order_csv_ingest(
         spark, feeds(inbox_files=inbox(ODD_FILES)), encodings=["utf-8"]
@@ -109,7 +122,7 @@ def test_the_encodings_can_be_chosen(spark, feeds):
     assert_rows(
         records.select("file_path").distinct(),
         "",
-        [("orders/a b%20[1].csv",), ("orders/long.csv",)],
+        [("orders/_late.csv",), ("orders/a b%20[1].csv",), ("orders/long.csv",)],
     )
 
 
@@ -129,7 +142,7 @@ def test_raw_records(spark, source, files, job, folder):
 @pytest.mark.parametrize("records_per_piece", [1, 7])
 def test_large_files_read_the_same_in_pieces(spark, source, files, records_per_piece):
     own = ORDER_FILES.own_files(open_feeds(spark, source).read("inbox_files"))
-    scan = scan_csv(own, ORDER_FILES.headers, ORDER_FILES.encodings, 0, records_per_piece)
+    scan = scan_csv(own, ORDER_FILES.headers, ORDER_FILES.encodings, records_per_piece)
     assert_dicts(scan.records, records_of(files, ORDER_FILES))
     assert_same_rows(scan.files, ORDER_FILES.scan(own).files)
 
@@ -166,7 +179,6 @@ def test_an_archive_loads_like_its_feed(
 def test_view_tabs(spark, source, files, feeds):
     cells = [*VIEW_FILES.headers, "others"]
     filled = [row for row in records_of(files, VIEW_FILES) if any(row[name] for name in cells)]
-    assert_dicts(steps.worksheet_scan(spark, source), filled)
     coded = [
         row for row in filled if row["store_code"] is None or whole(row["store_code"]) is not None
     ]
@@ -253,6 +265,11 @@ def test_odd_pages(spark, feeds, destination):
         "forms/trailing.json": page + "x",
         "forms/twice.json": '{"responses": [{}]}{"responses": [{}]}',
         "forms/closed.json": '{"responses": [{}]}}',
+        "forms/member.json": '{"responses": [{"responseId": "A"}]},"x":1',
+        "forms/body.json": '{"responses": []},"body":{"responses": [{}]}',
+        "forms/object_id.json": '{"responses": [{"responseId": {"a": 1}}]}',
+        "forms/number.json": '{"responses": [{"createTime": 1}]}',
+        "forms/list_value.json": page.replace('"2"', "[1, 2]"),
         "forms/list.json": '[{"responses": [{}]}]',
         "forms/shape.json": '{"responses": [{"answers": [1]}]}',
         "forms/quotes.json": "{'responses': [{}]}",

@@ -5,13 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from brewtally.operators import sequences
 from brewtally.operators.joins import attach
+from brewtally.plans.refresh import period_close
 from brewtally.plans.reports import customers, goal_tracking, sessions, store_traffic
 from brewtally.plans.tables import kpis
 from brewtally.plans.tables.clean import CleanTables
-from brewtally.plans.tables.orders import number_first_copies, screen_orders
+from brewtally.plans.tables.orders import build_orders, number_first_copies, screen_orders
 from brewtally.plans.tables.profiles import profiles_on
-from brewtally.policy import RUN_DATE
+from brewtally.plans.tables.reservations import countable_reservations
+from brewtally.policy import RUN_DATE, Period
 from tests.building import settings
 
 PLANS = {
@@ -69,6 +72,26 @@ def test_ordinary_customers_are_deduplicated_and_numbered_in_one_shuffle(tables,
     assert plan_of(number_first_copies(accepted, F.lit(False))).count("Exchange") == 1
 
 
+def test_order_times_are_parsed_once_with_a_crowded_customer(tables, plan_of, monkeypatch):
+    monkeypatch.setattr(sequences, "CROWDED_ROWS", 64)
+    feed = build_orders(tables.feeds)
+    plans = plan_of(feed.rows) + plan_of(feed.screening.rejected)
+    assert "_block" in plans and not re.search(r"RLIKE\(ordered_at|drink_orders", plans)
+
+
+def test_archived_reservations_bypass_the_exclusion_join(spark, tables, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        before_the_join, _, below = plan_of(countable_reservations(tables.feeds)).partition("LeftAnti")
+    assert "Not(EqualNullSafe(origin,live))" in before_the_join and "Exchange" not in before_the_join
+    assert "[EqualNullSafe(origin,live)" in below
+
+
+def test_the_close_check_skips_the_months_before_its_period(spark, messy, plan_of):
+    warehouse = period_close.with_published(spark, messy, None, *period_close.CLOSE_TABLES)
+    for table in period_close.close_inputs(warehouse, Period.of_months("202509", "202511")):
+        assert "GreaterThanOrEqual(table_month,2025-09-01)" in plan_of(table)
+
+
 def test_a_crowded_key_is_split_even_between_two_aggregations(spark, plan_of):
     rows = spark.range(200_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     per_key = rows.groupBy("key").agg(F.min("id").alias("first"))

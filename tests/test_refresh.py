@@ -8,12 +8,16 @@ import pytest
 
 from brewtally.cli import main
 from brewtally.plans.refresh import run
+from brewtally.plans.refresh.catalog import catalog_publish
 from brewtally.plans.refresh.preview import preview_of, preview_snapshot
 from brewtally.plans.refresh.run import ALL_TABLES, RefreshFailedError, RefreshOptions, refresh
 from brewtally.plans.refresh.store_sheets import store_report_export
 from brewtally.plans.steps.files import parquet_snapshot
+from brewtally.policy import PUBLISHED_NAMES
+from brewtally.session import shared_folder
 from brewtally.sinks.warehouse import Warehouse
 from brewtally.sources import ExportedFeeds, open_feeds, schemas
+from brewtally.sources.exports import ExportOptions
 from brewtally.sources.feeds import FeedsWithOutage, FeedUnavailableError
 from tests.building import (
     COMMON_QUESTIONS,
@@ -93,23 +97,23 @@ def exported_files():
         "views/a.csv": tab(schemas.VIEW_HEADERS, "video_views"),
         "forms/1.json": page_bytes(ROWS["form_responses"], indent=1),
         "forms/2.json": b"{}",
-        "form.json": json.dumps({"items": [item(row) for row in ROWS["form_items"]]}).encode(),
+        "form_definition.json": json.dumps({"items": [*map(item, ROWS["form_items"])]}).encode(),
         "stores.csv": csv_bytes(schemas.STORE_HEADERS, STORES),
-        "workbooks/orders/0_live.csv": tab(schemas.ORDER_HEADERS, "drink_orders", origin="live"),
-        "workbooks/reservations/0_live.csv": tab(
+        "sheets/orders/0_live/a.csv": tab(schemas.ORDER_HEADERS, "drink_orders", origin="live"),
+        "sheets/reservations/0_live/a.csv": tab(
             schemas.RESERVATION_HEADERS, "reservations", origin="live"
         ),
-        "workbooks/reservations/1_カウント対象外Meetup.csv": tab(
+        "sheets/reservations/1_カウント対象外Meetup/a.csv": tab(
             schemas.EXCLUSION_HEADERS, "excluded_sessions"
         ),
-        "workbooks/reservations/10_部活ID.csv": tab(schemas.CLUB_HEADERS, "clubs"),
-        "workbooks/sessions/0_live.csv": tab(
+        "sheets/reservations/10_部活ID/a.csv": tab(schemas.CLUB_HEADERS, "clubs"),
+        "sheets/sessions/0_live/a.csv": tab(
             schemas.SESSION_HEADERS, "company_sessions", origin="live"
         ),
-        "workbooks/brochures/0_taps.csv": tab(schemas.BROCHURE_HEADERS, "brochure_actions"),
-        "workbooks/goals/0_months.csv": tab(schemas.MONTHLY_GOAL_HEADERS, "store_goals", tab_no=0),
-        "workbooks/goals/1_old.csv": tab(schemas.DAILY_GOAL_HEADERS, "store_goals", tab_no=1),
-        "workbooks/goals/2_new.csv": tab(schemas.DAILY_GOAL_HEADERS, "store_goals", tab_no=2),
+        "sheets/brochures/0_taps/a.csv": tab(schemas.BROCHURE_HEADERS, "brochure_actions"),
+        "sheets/goals/0_months/a.csv": tab(schemas.MONTHLY_GOAL_HEADERS, "store_goals", tab_no=0),
+        "sheets/goals/1_old/a.csv": tab(schemas.DAILY_GOAL_HEADERS, "store_goals", tab_no=1),
+        "sheets/goals/2_new/a.csv": tab(schemas.DAILY_GOAL_HEADERS, "store_goals", tab_no=2),
     }
 
 
@@ -178,26 +182,62 @@ def test_a_snapshot_of_exports_serves_as_a_source(spark, exports, destination):
     assert [row.file_name for row in arrivals] == ["a.csv", "b.CSV", None, None]
 
 
+def test_a_snapshot_can_be_taken_again_but_not_of_itself(spark, source, feeds, destination):
+    parquet_snapshot(spark, feeds(), destination)
+    assert dict(tuples(parquet_snapshot(spark, source, destination)))["drink_orders"] == 4
+    with pytest.raises(ValueError, match="its own source"):
+        parquet_snapshot(spark, destination, destination)
+    assert open_feeds(spark, destination).read("drink_orders").count() == 4
+
+
+def test_a_second_refresh_leaves_nothing_over(spark, source, destination):
+    def sizes():
+        steps = Path(shared_folder(spark).removeprefix("file:")).glob("brewtally/step-*")
+        return len(all_files(destination)), len(list(steps))
+
+    run.full_refresh(spark, source, destination)
+    first = sizes()
+    run.full_refresh(spark, source, destination)
+    assert sizes() == first
+    assert spark.read.parquet(f"{destination}/order_table").count() == 2
+
+
+def test_names_in_the_catalog_follow_a_single_table_job(spark, messy, messy_rows, feeds):
+    archived = [row for row in messy_rows["drink_orders"] if row["origin"] != "live"]
+    earlier = feeds(**{**messy_rows, "drink_orders": archived})
+    counts, expected = catalog_publish(spark, messy, namespace="shop"), []
+    for table in set(ALL_TABLES) - {"session_table"}:
+        name, before = PUBLISHED_NAMES.get(table, table), stated_result(table, earlier)
+        after = stated_result(table, messy) if table == "order_table" else before
+        assert_same_rows(spark.table(f"shop.`{name}`"), after)
+        expected.append((table, name, before.num_rows, after.num_rows))
+    assert_rows(counts, "", expected)
+
+
+def test_a_preview_goes_on_without_a_feed_that_is_down(spark, source):
+    profile = preview_snapshot(spark, FeedsWithOutage(open_feeds(spark, source), ["video_views"]))
+    assert {name for (name,) in tuples(profile, "table_name")} == {*ALL_TABLES} - {"viewing_table"}
+
+
 def test_exports_can_spell_headers_their_own_way_and_add_columns(spark, tmp_path):
     folder = write_files(tmp_path, {"views/a.csv": "日付,再生数,備考\n2025/9/1,4,手入力".encode()})
-    views = ExportedFeeds(
-        spark, folder, {"視聴完了数": "再生数"}
-    ).read_with_added_columns("video_views")
+    options = ExportOptions({"視聴完了数": "再生数"}, added_columns=True)
+    views = ExportedFeeds(spark, folder, options).read_with_added_columns("video_views")
     assert_rows(views, "viewing 備考", [("4", "手入力")])
 
 
-def test_a_tab_with_a_renamed_header_is_refused(spark, tmp_path):
+def test_a_tab_with_a_renamed_header_is_refused_if_strict(spark, tmp_path):
     renamed = csv_bytes({**schemas.BROCHURE_HEADERS, "acted_at": "時刻"}, [])
-    folder = write_files(tmp_path, {"workbooks/brochures/0_taps.csv": renamed})
+    folder = write_files(tmp_path, {"sheets/brochures/0_taps/a.csv": renamed})
     with pytest.raises(FeedUnavailableError, match="lacks the headers 日時"):
-        open_feeds(spark, folder).read("brochure_actions")
+        ExportedFeeds(spark, folder, ExportOptions(strict=True)).read("brochure_actions")
 
 
-def test_one_undecodable_export_makes_its_feed_unavailable(spark, tmp_path):
+def test_one_undecodable_export_makes_its_feed_unavailable_if_strict(spark, tmp_path):
     # The bytes of the bad file are made up for the test.
     folder = write_files(tmp_path, {**exported_files(), "orders/c.csv": b"\x81 \x81"})
     with pytest.raises(FeedUnavailableError, match="orders/c.csv"):
-        open_feeds(spark, folder).read("drink_orders")
+        ExportedFeeds(spark, folder, ExportOptions(strict=True)).read("drink_orders")
 
 
 def test_failed_tables_keep_their_contents_and_hold_back_only_what_needs_them(
@@ -205,14 +245,18 @@ def test_failed_tables_keep_their_contents_and_hold_back_only_what_needs_them(
 ):
     warehouse = Warehouse(spark, destination)
     refresh(open_feeds(spark, source), warehouse)
-    before = {name: warehouse.contents(name) for name in ALL_TABLES if warehouse.exists(name)}
+
+    def files_of(name):
+        return sorted(warehouse.read(name).inputFiles())
+
+    before = {name: files_of(name) for name in ALL_TABLES if warehouse.exists(name)}
 
     def failed_refresh(folder, options):
         with pytest.raises(RefreshFailedError) as failure:
             refresh(open_feeds(spark, folder), warehouse, options)
-        unchanged = {name for name in before if warehouse.contents(name) == before[name]}
+        unchanged = {name for name in before if files_of(name) == before[name]}
         assert unchanged == statuses(failure.value.outcomes, "failed", "skipped")
-        before.update({name: warehouse.contents(name) for name in before})
+        before.update({name: files_of(name) for name in before})
         return unchanged
 
     bad_order = feeds(**{**ROWS, "drink_orders": [order(1, "不明")]})

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,12 +12,13 @@ from brewtally.filesystem import Folder
 from brewtally.session import (
     collect_bounded,
     discarding_steps,
+    keeping_only_result,
     materialize,
     run_together,
     shared_folder,
 )
 from brewtally.sinks.sheets import write_sheets
-from brewtally.sinks.sliced import TIME_SLICE_SETTING, SlicedTable, by_time
+from brewtally.sinks.sliced import TIME_SLICE_SETTING, KeyedTable, SlicedTable, by_key, by_time
 from brewtally.sinks.warehouse import Contents, MissingTableError, Warehouse
 from tests.building import at, frame, settings
 from tests.comparing import assert_rows
@@ -35,12 +37,26 @@ def test_a_failed_write_leaves_the_old_table_and_no_files(spark, destination):
     assert sorted(Path(destination).rglob("*.parquet")) == before
 
 
-def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path):
+def test_a_table_can_be_replaced_from_itself_and_by_no_rows(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "odd [name] 置場"))
     old = warehouse.overwrite("numbers", spark.range(2))
     warehouse.overwrite("numbers", old.selectExpr("id + 10 AS other"))
-    assert_rows(old, "id", [(0,), (1,)])
     assert_rows(warehouse.read("numbers"), "other", [(10,), (11,)])
+    assert_rows(pq.read_table(tmp_path / "odd [name] 置場/numbers"), "other", [(10,), (11,)])
+    warehouse.overwrite("numbers", spark.range(9).where("id < 0"))
+    assert warehouse.read("numbers").columns == ["id"] and warehouse.read("numbers").isEmpty()
+
+
+def test_a_reader_keeps_its_version_while_the_table_is_updated(spark, destination):
+    table = SlicedTable(Warehouse(spark, destination), "numbers", "'one'")
+    table.replace(spark.range(2))
+    old = table.read()
+    table.replace(old.selectExpr("id + 10 AS other"))
+    assert_rows(old, "id", [(0,), (1,)])
+    assert_rows(table.read(), "other", [(10,), (11,)])
+    for _ in range(5):
+        table.replace(spark.range(2))
+    assert len(list(Path(destination).rglob("*.parquet"))) == 3
 
 
 def test_the_last_of_many_versions_is_found(spark, destination):
@@ -90,8 +106,36 @@ def test_a_merge_rewrites_only_touched_slices_and_applies_a_batch_once(spark, de
         ) == ["2025-02", "undated"]
     assert_rows(table.read(), "", [(at("2025-01-01"), 1), (at("2025-02-01"), 2), (None, 2)])
     assert table.read(["2025-01"]).inputFiles() == january
-    stale = table.warehouse.stale_folders()
-    assert [folder.rpartition("=")[2] for folder in stale] == ["2025-02", "undated"]
+
+
+def add_up_by_id(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+
+@pytest.mark.parametrize("stored", [100, 50_000])
+def test_a_one_row_batch_writes_one_row_however_large_the_table(spark, destination, stored):
+    table = KeyedTable(Warehouse(spark, destination), "counts", by_key(spark, "id"), ["id"])
+    table.merge(spark.range(stored).selectExpr("id", "1L AS n"), add_up_by_id, batch=0)
+    before = set(Path(destination).rglob("*.parquet"))
+    for _ in range(2):
+        table.merge(spark.range(1).selectExpr("id", "1L AS n"), add_up_by_id, batch=1)
+    written = set(Path(destination).rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 1
+    assert_rows(table.read().agg(F.count("n"), F.sum("n")), "", [(stored, stored + 1)])
+
+
+def test_deltas_stay_few_and_are_folded_in_time(spark, destination):
+    warehouse, expected, deltas = Warehouse(spark, destination), dict.fromkeys(range(80), 0), []
+    table = KeyedTable(warehouse, "counts", "cast(coalesce(id, 0) % 2 AS string)", ["id"])
+    table.replace(frame(spark, "id long, n long", expected.items()))
+    for no, ids in enumerate([range(6), [None], [0], [7, 90, 91]], 1):
+        keys = frame(spark, "id long", [(it,) for it in ids])
+        fresh = keys.withColumn("n", F.lit(no).cast("long")).where(F.lit(no != 3))
+        table.restate(keys, fresh, table.labels(keys))
+        expected = {k: n for k, n in (expected | dict.fromkeys(ids, no)).items() if n != 3}
+        assert_rows(warehouse.read("counts"), "", list(expected.items()))
+        deltas.append(len(warehouse.contents("counts").deltas))
+    assert deltas == [1, 2, 2, 0]
 
 
 def test_a_table_cannot_change_its_slicing_by_accident(spark, destination):
@@ -107,25 +151,20 @@ def sheets_in(folder):
     return {path.name: path.read_bytes().decode() for path in Path(folder).glob("[!.]*")}
 
 
-def test_sheets_continue_in_further_files_and_leave_no_old_rows(spark, destination):
+def test_a_sheet_is_one_ordered_file_however_many_tasks_write_it(spark, destination):
     def export(sheets, rows):
-        counted = [(it, sum(row[0] == it for row in rows), ["a", "b,c"]) for it in sheets]
-        headers = frame(spark, "sheet long, row_count long, cells array<string>", counted)
+        headers = frame(spark, "sheet long, cells array<string>", [(it, ["a", "b,c"]) for it in sheets])
         numbered = frame(spark, "sheet long, row_no long, cells array<string>", rows)
-        write_sheets(headers, numbered, destination, rows_per_file=2)
-
-    head = 'a,"b,c"\n'
-    export(
-        [1, 2], [(1, 3, ["3", 'x"\ny']), (1, 2, ["2", ""]), (1, 1, ["1", None]), (2, 1, ["9", "9"])]
-    )
-    other = {"2.csv": head + "9,9\n"}
-    assert sheets_in(destination) == {
-        "1.csv": head + '1,\n2,""\n',
-        "1.2.csv": head + '3,"x""\ny"\n',
-        **other,
-    }
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            write_sheets(headers, numbered, ["row_no"], destination)
+
+    head, other = 'a,"b,c"\n', {"2.csv": 'a,"b,c"\n1,\n2,""\n3,"x""\ny"\n'}
+    odd = [(2, 3, ["3", 'x"\ny']), (2, 2, ["2", ""]), (2, 1, ["1", None])]
+    export([1, 2], [*odd, *((1, no, [str(no), "x"]) for no in reversed(range(5000)))])
+    long = head + "".join(f"{no},x\n" for no in range(5000))
+    assert sheets_in(destination) == {"1.csv": long, **other}
     export([1], [])
-    assert sheets_in(destination) == {"1.csv": head, "1.2.csv": head, **other}
+    assert sheets_in(destination) == {"1.csv": head, **other}
 
 
 def test_files_are_replaced_only_on_request(spark, tmp_path):
@@ -154,6 +193,17 @@ def test_only_the_steps_made_in_a_scope_are_discarded(spark):
     assert outside.exists() and not any(path.exists() for path in inside)
 
 
+def test_a_result_outlives_the_steps_that_led_to_it(spark):
+    steps = []
+
+    def build():
+        steps.append(materialize(spark.range(1, numPartitions=1)))
+        return steps[0]
+
+    assert_rows(keeping_only_result(build), "", [(0,)])
+    assert not Path(urlparse(steps[0].inputFiles()[0]).path).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

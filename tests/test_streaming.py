@@ -5,15 +5,17 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from time import sleep
 
+import pyarrow.parquet as pq
 import pytest
 
 from brewtally.jobs import all_jobs
 from brewtally.sinks.sliced import TIME_SLICE_SETTING
 from brewtally.sinks.warehouse import Warehouse
+from brewtally.streaming.attendee_orders import stream_attendee_orders
 from brewtally.streaming.orders import stream_order_dedup
 from brewtally.streaming.runner import Pace
 from brewtally.streaming.stays import stream_customer_stays
-from tests.building import STORES, at, order, settings, write_feeds, write_rows
+from tests.building import STORES, at, order, reservation, settings, write_feeds, write_rows
 from tests.comparing import assert_rows, assert_same_rows, stated_result
 from tests.stopping import stopped_before_publishing
 
@@ -89,6 +91,30 @@ def test_a_late_order_joins_two_stays_and_an_earlier_copy_parts_them_again(
         )
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_order_dedup", "stream_daily_kpis", "stream_customer_stays", "stream_pending_backlog"]
+)
+def test_a_late_row_does_not_rewrite_the_rows_before_it(spark, feeds, destination, name):
+    def rows(ids):
+        orders = [order(no, "2025-01-01", f"U{no}", seq=no) for no in ids]
+        return {"drink_orders": orders, "reservations": [reservation(1, no, seq=no) for no in ids]}
+
+    source = feeds(**rows(range(3000)))
+    all_jobs()[name](spark, source, destination)
+    before = set(Path(destination).rglob("*.parquet"))
+    for feed, late in rows([3000]).items():
+        write_rows(Path(source, f"{feed}.parquet", "late.parquet"), feed, late)
+    assert_same_rows(all_jobs()[name](spark, source, destination), stated_result(name, source))
+    written = set(Path(destination).rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(path).num_rows for path in written) <= 3
+
+
+def test_the_join_s_state_has_the_partitions_asked_for(spark, feeds, destination):
+    stream_attendee_orders(spark, feeds(stores=None), destination, state_partitions=3)
+    state = Path(destination, "_progress/attendee_orders/state/0")
+    assert sorted(it.name for it in state.glob("[0-9]*")) == ["0", "1", "2"]
+
+
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path, destination):
     source = tmp_path / "feeds"
     write_rows(source / "stores.parquet", "stores", STORES)
