@@ -21,7 +21,7 @@ from brewtally.llm.runtime import settle, shuffle_width, supply_workers
 from brewtally.llm.words import or_empty
 
 ITEMS_PER_TASK = 50_000
-_BUNDLES_PER_CELL, _ITEMS_PER_BUNDLE = 16, 32
+_ITEMS_PER_CELL, _FEWEST_BUNDLES = 512, 16
 # One item in so many skips a level. This small change lets the last level balance to the byte.
 _UNBUNDLED_ONE_IN = 32
 
@@ -71,12 +71,14 @@ def _difference_cells(items: DataFrame, cells: int, parts: int, level: int) -> D
 def _place_items(items: DataFrame, shards: int, items_per_task: int, level: int = 0) -> DataFrame:
     """The `shard` of each `item`."""
     count = items.count()
-    if count <= max(items_per_task, _BUNDLES_PER_CELL * _ITEMS_PER_BUNDLE):
+    if count <= max(items_per_task, 2 * _ITEMS_PER_CELL):
         placed = _difference_cells(items, 1, shards, level)
         return placed.select("item", F.col("part").cast("int").alias("shard"))
     skips = F.pmod(F.xxhash64(F.lit(level), "item"), F.lit(_UNBUNDLED_ONE_IN)) == 0
-    cells = math.ceil(count / (_BUNDLES_PER_CELL * _ITEMS_PER_BUNDLE))
-    packed = _difference_cells(items.where(~skips), cells, _BUNDLES_PER_CELL, level)
+    cells = math.ceil(count / _ITEMS_PER_CELL)
+    # Bundles are made no coarser than the next level needs them.
+    parts = max(_FEWEST_BUNDLES, items_per_task // (2 * cells))
+    packed = _difference_cells(items.where(~skips), cells, parts, level)
     bundled = settle(
         packed.select("item", "size", F.xxhash64(F.lit(level), "part").alias("bundle")).union(
             items.where(skips).select("item", "size", F.col("item").alias("bundle"))
