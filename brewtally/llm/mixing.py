@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from brewtally.llm.grouping import salted_join, with_total_before
 from brewtally.llm.runtime import settle
 from brewtally.llm.words import word_count
+from brewtally.session import keeping_only_result
 
 _HALVINGS_PER_PASS, _PASSES = 6, 4
 _TOLERANCE = 1e-12
@@ -130,6 +131,31 @@ def _drawn_blocks(blocked: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _draw(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+    totals = F.sum("n_tokens").alias("source_tokens"), F.count("*").alias("members")
+    sources = _budgeted(settle(sizes.groupBy("source").agg(*totals)), recipe)
+    seed = F.lit(recipe.seed)
+    blocked = salted_join(sizes, sources, "source", F.col("doc_id")).withColumn(
+        "block", F.pmod(F.xxhash64(seed, "doc_id"), F.col("blocks"))
+    )
+    drawn = blocked.withColumn("unit", F.struct("source", "block")).join(
+        _drawn_blocks(blocked, recipe.seed), "unit"
+    )
+    in_block = Window.partitionBy("unit", "epoch").orderBy(
+        F.xxhash64(seed, "epoch", "doc_id"), "doc_id"
+    )
+    offset = F.col("block_start") + F.sum("n_tokens").over(in_block) - F.col("n_tokens")
+    position = (F.col("block_start") / F.col("quota")).alias("position")
+    return (
+        drawn.withColumn("token_offset", offset)
+        .where(F.col("token_offset") + F.col("n_tokens") / 2 <= F.col("quota"))
+        .select(
+            *("doc_id", "source", "n_tokens", "epoch", "block", "token_offset"),
+            *(position, "weight", "exponent"),
+        )
+    )
+
+
 def plan_mixture(
     docs: DataFrame,
     recipe: Recipe = Recipe(),
@@ -153,30 +179,7 @@ def plan_mixture(
         F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), tokens.alias("n")
     )
     summed = counted.groupBy("source", "doc_id").agg(F.sum("n").cast("long").alias("n_tokens"))
-    sizes = settle(summed.where(F.col("n_tokens") > 0))
-    totals = F.sum("n_tokens").alias("source_tokens"), F.count("*").alias("members")
-    sources = _budgeted(settle(sizes.groupBy("source").agg(*totals)), recipe)
-
-    seed = F.lit(recipe.seed)
-    blocked = salted_join(sizes, sources, "source", F.col("doc_id")).withColumn(
-        "block", F.pmod(F.xxhash64(seed, "doc_id"), F.col("blocks"))
-    )
-    drawn = blocked.withColumn("unit", F.struct("source", "block")).join(
-        _drawn_blocks(blocked, recipe.seed), "unit"
-    )
-    in_block = Window.partitionBy("unit", "epoch").orderBy(
-        F.xxhash64(seed, "epoch", "doc_id"), "doc_id"
-    )
-    offset = F.col("block_start") + F.sum("n_tokens").over(in_block) - F.col("n_tokens")
-    position = (F.col("block_start") / F.col("quota")).alias("position")
-    return (
-        drawn.withColumn("token_offset", offset)
-        .where(F.col("token_offset") + F.col("n_tokens") / 2 <= F.col("quota"))
-        .select(
-            *("doc_id", "source", "n_tokens", "epoch", "block", "token_offset"),
-            *(position, "weight", "exponent"),
-        )
-    )
+    return keeping_only_result(lambda: _draw(settle(summed.where("n_tokens > 0")), recipe))
 
 
 def mix_sources(
@@ -187,8 +190,7 @@ def mix_sources(
     source_column: str = "source",
 ) -> DataFrame:
     """The rows of `docs`, unchanged, each as often as `plan_mixture` draws it."""
-    plan = plan_mixture(docs, recipe, tokens, id_column, source_column)
-    draws = settle(plan.select("doc_id", "source")).alias("draws")
+    draws = plan_mixture(docs, recipe, tokens, id_column, source_column).alias("draws")
     same = [
         F.col(f"docs.{id_column}").eqNullSafe(F.col("draws.doc_id")),
         F.col(f"docs.{source_column}").eqNullSafe(F.col("draws.source")),

@@ -27,6 +27,7 @@ from brewtally.llm.sketching import ShingleSets, are_similar, band_keys, spannin
 from brewtally.llm.words import byte_lengths, text_blocks
 from brewtally.operators.graphs import connected_components
 from brewtally.operators.joins import attach
+from brewtally.session import keeping_only_result
 
 _BLOCK_BYTES = 1 << 20
 _SHINGLES_PER_ROW = 250
@@ -160,10 +161,8 @@ def _tiles(open_entries: DataFrame, blocks: DataFrame) -> DataFrame:
     meetings = present.join(others, "bucket").where(needs_search).drop("bucket").distinct()
 
     def sides(family: str, blocks: str) -> Column:
-        numbers = F.sequence(F.lit(0), F.col(blocks) - 1)
-        return F.explode(
-            F.transform(numbers, lambda n: F.struct(F.col(family).alias("family"), n.alias("block")))
-        )
+        numbers, named = F.sequence(F.lit(0), F.col(blocks) - 1), F.col(family).alias("family")
+        return F.explode(F.transform(numbers, lambda no: F.struct(named, no.alias("block"))))
 
     tiles = (
         meetings.withColumn("one", sides("family", "blocks"))
@@ -231,7 +230,8 @@ def near_duplicate_classes(
     A null text, or one without words, has no shingles and is linked with nothing. Rows without an
     id are left out. Rows that share an id are one document, with the text that has most shingles.
     """
-    return _classify(docs, likeness, id_column, text_column).drop("version")
+    classes = keeping_only_result(lambda: _classify(docs, likeness, id_column, text_column))
+    return classes.drop("version")
 
 
 def drop_near_duplicates(
@@ -241,8 +241,8 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """One unchanged row for each class of `near_duplicate_classes`: that of its smallest id."""
-    classes = _classify(docs, likeness, id_column, text_column)
-    kept = settle(classes.where("kept").select("doc_id", "version"))
+    classes = keeping_only_result(lambda: _classify(docs, likeness, id_column, text_column))
+    kept = classes.where("kept").select("doc_id", "version")
     rows = docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
         F.xxhash64(F.col(text_column).cast("string")).alias("version"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from brewtally.llm.grouping import salted_join, with_total_before
 from brewtally.llm.runtime import settle, shuffle_width, supply_workers
 from brewtally.llm.words import or_empty
+from brewtally.session import keeping_only_result
 
 ITEMS_PER_TASK = 50_000
 _ITEMS_PER_CELL, _FEWEST_BUNDLES = 512, 16
@@ -134,7 +135,7 @@ def assign_shards(
         F.xxhash64(group).alias("item"),
         *([text.alias("text")] if with_text else []),
     )
-    return _assign(settle(rows), shards, items_per_task)
+    return keeping_only_result(lambda: _assign(settle(rows), shards, items_per_task))
 
 
 def write_shards(assigned: DataFrame, destination: str) -> None:

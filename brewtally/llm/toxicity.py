@@ -28,6 +28,7 @@ from brewtally.llm.runtime import Batches, map_batches, settle, supply_workers
 from brewtally.llm.string_kernel import Landmarks, WordClassifier
 from brewtally.llm.words import SplitTexts, byte_lengths, or_empty, text_blocks
 from brewtally.operators.joins import attach
+from brewtally.session import discarding_steps
 
 THRESHOLD = 0.7
 _BLOCK_BYTES = 4 << 20
@@ -36,6 +37,7 @@ _PIECE_LETTERS = 32
 _STEM_LETTERS = (4, 5, 6)
 # The share of rows with an insult that are expected to be labelled toxic.
 _INSULT_PRECISION = 0.95
+_INDEPENDENT_ROWS = 3
 # Weights of a constant and of the three `_signals`, where the labels do not say otherwise.
 _PRIOR_WEIGHTS = np.array([0.0, 4.0, 1.0, 0.0])
 
@@ -182,7 +184,8 @@ def _witnesses(sightings: DataFrame, words: DataFrame) -> DataFrame:
         F.count_distinct("toxic_row").alias("rows"), F.max("is_best").alias("is_best")
     )
     elsewhere = F.sum("rows") - F.max("rows")
-    stands_alone = (elsewhere >= 3) & (elsewhere >= _INSULT_PRECISION * (elsewhere + F.col("clean")))
+    is_pure = elsewhere >= _INSULT_PRECISION * (elsewhere + F.col("clean"))
+    stands_alone = (elsewhere >= _INDEPENDENT_ROWS) & is_pure
     judged = by_lead.groupBy("word", "clean").agg(
         F.sum("rows").alias("rows"), (F.max("is_best") | stands_alone).alias("is_witness")
     )
@@ -245,6 +248,7 @@ def _readable(text: Column) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
+@discarding_steps()
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,

@@ -30,6 +30,7 @@ from brewtally.llm.warc_format import (
 )
 from brewtally.llm.words import or_empty
 from brewtally.operators.joins import attach
+from brewtally.session import discarding_steps
 
 _PAGE_ID = "Page-ID"
 _BATCH_BYTES = 4 << 20
@@ -118,6 +119,7 @@ def _write_files(
         yield pa.record_batch(list(zip(*index)), schema=_INDEX)
 
 
+@discarding_steps()
 def write_archive(
     pages: DataFrame,
     destination: str,
