@@ -55,7 +55,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """
     vocabulary = standard_vocabulary(spark)
     encoded = encode_texts(docs, vocabulary, keep=["doc_id", "lang", "source"], packed=True)
-    decoded = decode_tokens(encoded, vocabulary, keep=encoded.columns)
+    # Stored in between, the two steps take turns in one Python worker instead of needing two.
+    decoded = decode_tokens(settle(encoded), vocabulary, keep=encoded.columns)
     digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
     return decoded.withColumns(digests).drop("decoded")
 
