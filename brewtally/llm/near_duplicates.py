@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewtally.llm.arrays import portions
@@ -132,7 +132,7 @@ def _compare_with_homes(candidates: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _blocks(contested: DataFrame, tile_shingles: int) -> DataFrame:
-    """The `family` of each document, and which of the family's `blocks` is its `block`.
+    """The `family` of each document, and its `block` within that.
 
     A class that fills a block is a family of its own, which needs no search within. Smaller classes
     that share a home form a mixed family. Families keep bucket-mates together, so that a document
@@ -148,26 +148,25 @@ def _blocks(contested: DataFrame, tile_shingles: int) -> DataFrame:
     )
     placed = attach(contested, families, ["home", "is_linked"], "inner")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")
-    return placed.select("doc_id", "label", "family", "blocks", block)
+    return placed.select("doc_id", "label", "family", block)
 
 
 def _tiles(open_entries: DataFrame, blocks: DataFrame) -> DataFrame:
-    """`family`, `block` and `tile`: the tiles that each block is a side of."""
-    present = open_entries.join(blocks, "doc_id").select("bucket", "family", "blocks").distinct()
-    others = present.toDF("bucket", "other_family", "other_blocks")
+    """`family`, `block` and `tile`: a tile for every two blocks that meet in an open bucket."""
+    located = open_entries.join(blocks, "doc_id")
+    present = settle(located.select("bucket", "family", "block").distinct())
+    families = present.drop("block").distinct()
     needs_search = (F.col("family") < F.col("other_family")) | (
         (F.col("family") == F.col("other_family")) & ~F.col("family.is_settled")
     )
-    meetings = present.join(others, "bucket").where(needs_search).drop("bucket").distinct()
-
-    def sides(family: str, blocks: str) -> Column:
-        numbers, named = F.sequence(F.lit(0), F.col(blocks) - 1), F.col(family).alias("family")
-        return F.explode(F.transform(numbers, lambda no: F.struct(named, no.alias("block"))))
-
+    meetings = families.join(families.toDF("bucket", "other_family"), "bucket").where(needs_search)
+    sides = present.select("bucket", "family", F.struct("family", "block").alias("one"))
     tiles = (
-        meetings.withColumn("one", sides("family", "blocks"))
-        .withColumn("other", sides("other_family", "other_blocks"))
+        meetings.join(sides, ["bucket", "family"])
+        .join(sides.toDF("bucket", "other_family", "other"), ["bucket", "other_family"])
         .where(F.col("one") <= F.col("other"))
+        .select("one", "other")
+        .distinct()
     )
     both = F.array_distinct(F.array("one", "other"))
     return tiles.select(F.inline(both), F.xxhash64("one", "other").alias("tile"))
