@@ -88,7 +88,9 @@ def _best_templates(notices: DataFrame, postings: DataFrame, min_cosine: float)
     evidence = F.round(F.col("product") * cosine, 6).alias("evidence")
     finding = F.struct((licence != RESERVED).alias("grants"), evidence, licence, cosine)
     close = products.join(norms, "notice").where(cosine >= min_cosine)
-    return close.groupBy("notice").agg(F.max_by(finding, F.struct(cosine, licence)).alias("finding"))
+    return close.groupBy("notice").agg(
+        F.max_by(finding, F.struct(cosine, licence)).alias("finding")
+    )
 
 
 def _own_findings(scanned: DataFrame, postings: DataFrame, min_cosine: float) -> DataFrame:

@@ -52,8 +52,8 @@ class Record:
             f"Content-Length: {len(payload)}\r\n\r\n"
         ).encode()
         if refers_to:
-            return cls(fields | {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": refers_to}, head)
-        return cls(fields, head + payload)
+            fields |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": refers_to}
+        return cls(fields, head if refers_to else head + payload)
 
     @classmethod
     def of_file(cls, record_id: str, name: str, date: str) -> Record:

@@ -24,7 +24,9 @@ def test_a_crowded_group_is_dealt_over_all_partitions(spark):
         joined = salted_join(rows, groups, "key", F.col("id"))
         loads = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in loads) < 1200
-    assert_same_rows(joined, rows.withColumn("members", F.count("*").over(Window.partitionBy("key"))))
+    assert_same_rows(
+        joined, rows.withColumn("members", F.count("*").over(Window.partitionBy("key")))
+    )
 
 
 def test_running_totals_equal_those_of_one_window(spark):

@@ -55,7 +55,9 @@ def labels_of(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     draw = random.Random(1)
-    clean = [f"{prose(draw, 9)} {draw.choice(['block', 'head', 'skull', 'a'])}." for _ in range(400)]
+    clean = [
+        f"{prose(draw, 9)} {draw.choice(['block', 'head', 'skull', 'a'])}." for _ in range(400)
+    ]
     toxic = [f"{prose(draw, 4)} {draw.choice(INSULTS)} {prose(draw, 4)}." for _ in range(60)]
     copies = ["The umbrella of a blockhead."] * 100
     sentences = list(enumerate(clean + toxic + copies + ODD_TEXTS))
@@ -64,8 +66,8 @@ def model(spark):
 
 
 def test_disguised_insults_are_caught_and_innocent_words_are_not(spark, model):
-    toxic = ["You NUMBSKULL!", "b.l.o.c.k-h*e*a*d", "so d i m w i t t e d", "blocckhead", "numb5skull"]
-    toxic += ["dimwxitted", "you numbskulls"]
+    toxic = ["You NUMBSKULL!", "b.l.o.c.k-h*e*a*d", "so d i m w i t t e d", "blocckhead"]
+    toxic += ["numb5skull", "dimwxitted", "you numbskulls"]
     clean = ["The umbrella of a head.", "A block of skull.", prose(random.Random(9), 2000)]
     scored = score_toxicity(documents(spark, enumerate(toxic + clean)), model)
     assert_rows(scored, "doc_id predicted", list(enumerate([1] * len(toxic) + [0] * len(clean))))

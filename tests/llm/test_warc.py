@@ -29,7 +29,8 @@ def plain_records(rows, min_revisit_bytes=0):
         ids = [no for no, _, html in rows if (html or "").encode() == payload and no is not None]
         latest = max(ids, default=None) if len(payload) >= min_revisit_bytes else None
         kind = ("response", None) if latest in (None, page_id) else ("revisit", latest)
-        return page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        return page_id, len(payload), digest, *kind
 
     return [record(page_id, (html or "").encode()) for page_id, _, html in rows]
 
@@ -76,7 +77,9 @@ def test_odd_and_repeated_rows(spark, tmp_path, min_revisit_bytes):
     htmls = [*ODD_TEXTS, "a\r\n\r\nWARC/1.1\r\n", "one"]
     rows = [(no, [None, "", "x\r\ny: 北"][no % 3], html) for no, html in enumerate(htmls)] * 2
     rows += [(None, None, "one"), (None, None, "no id"), (None, None, "no id")]
-    records = warc.resolve_revisits(write(spark, rows, tmp_path, min_revisit_bytes=min_revisit_bytes))
+    records = warc.resolve_revisits(
+        write(spark, rows, tmp_path, min_revisit_bytes=min_revisit_bytes)
+    )
     assert_rows(records, COLUMNS, plain_records(rows, min_revisit_bytes))
     assert set(tuples(records, "url")) == {("about:blank",), ("x%0D%0Ay:%20%E5%8C%97",)}
 
