@@ -85,7 +85,9 @@ def _pass_ranks(ranks: DataFrame, shares: DataFrame, floor: DataFrame) -> DataFr
 
 
 def _iterate_ranks(edges: DataFrame, damping: float) -> DataFrame:
-    ends = edges.selectExpr("inline(array((source AS node, weight), (target AS node, 0L AS weight)))")
+    ends = edges.selectExpr(
+        "inline(array((source AS node, weight), (target AS node, 0L AS weight)))"
+    )
     nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
     shares = attach(edges, nodes.withColumnRenamed("node", "source"), ["source"])
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")

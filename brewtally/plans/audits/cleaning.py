@@ -85,7 +85,9 @@ def _quarantine_entries(table: str, rejected: DataFrame, identifier: str) -> Dat
     )
 
 
-def rejected_rows(spark: SparkSession, source: Source, destination: Destination = None) -> DataFrame:
+def rejected_rows(
+    spark: SparkSession, source: Source, destination: Destination = None
+) -> DataFrame:
     """Collect the rejected rows of all feeds in one quarantine, which keeps their cells as JSON."""
     feeds = open_feeds(spark, source)
     entries = [

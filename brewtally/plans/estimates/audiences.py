@@ -16,7 +16,7 @@ from brewtally.functions.aggregates import row_count
 from brewtally.operators.joins import attach
 from brewtally.plans.reports.companies import company_contacts
 from brewtally.plans.tables.clean import CleanTables
-from brewtally.session import materialize
+from brewtally.session import keeps_only_result, materialize
 from brewtally.sources import Source
 
 # At this size, a similarity of 0.06 is estimated with a standard error of about 0.005. The
@@ -122,6 +122,7 @@ def similar_audiences(
     )
 
 
+@keeps_only_result
 def approx_audience_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Find companies that attract the same students, so their sessions can be kept apart."""
     tables = CleanTables(spark, source, store_codes=False)

@@ -41,14 +41,20 @@ class Arrivals(WrappedFeeds):
     """
 
     def __init__(
-        self, feeds: Feeds, warehouse: Warehouse, table: str, tracked: Sequence[str] = ACTIVITY_FEEDS
+        self,
+        feeds: Feeds,
+        warehouse: Warehouse,
+        table: str,
+        tracked: Sequence[str] = ACTIVITY_FEEDS,
     ):
         super().__init__(feeds)
         self._warehouse = warehouse
         self._ledger = f"state/{table}_absorbed"
         self._tracked = tracked
         checksum = F.bit_xor(F.xxhash64("seq")).alias("checksum")
-        marked = (self._archive(it).select(F.lit(it).alias("feed"), *_PORTION, "seq") for it in tracked)
+        marked = (
+            self._archive(it).select(F.lit(it).alias("feed"), *_PORTION, "seq") for it in tracked
+        )
         portions = stack(marked).groupBy("feed", *_PORTION).agg(row_count("rows"), checksum)
         self._portions = materialize(portions)
         self._late = self._portions
@@ -69,6 +75,17 @@ class Arrivals(WrappedFeeds):
         late = match_keys(self._archive(feed), portions, _PORTION, "left_semi")
         return rows.where(is_live()).union(late.drop("block"))
 
+    def is_renumbered(self) -> bool:
+        """Whether a known file's rows have moved in `seq`, so that stored places are out of date.
+
+        That happens to exported files when a late one is named to come before them.
+        """
+        if not (self._has_late and self._warehouse.exists(self._ledger)):
+            return False
+        absorbed = self._warehouse.read(self._ledger)
+        gone = match_keys(absorbed, self._portions, ["feed", *_PORTION], "left_anti")
+        return not match_keys(gone, self._portions, ["feed", "file_name"], "left_semi").isEmpty()
+
     def mark_absorbed(self) -> None:
         """Call this once the table holds the archive as it was when these arrivals were made."""
         if self._has_late:

@@ -31,6 +31,7 @@ BOOKING_COLUMNS = """
     event_id member_id seq connected_id start_at store_code company pickup_flag attendance
     planned_attendance cancell no_show versions status_changed
 """.split()
+_LOGGED = (*BOOKING_KEY, "seq", *STATUS_FLAGS)
 
 
 def by_session(spark: SparkSession) -> str:
@@ -49,17 +50,17 @@ class BookingTable:
         self.current = KeyedTable(warehouse, CURRENT_BOOKINGS, slice_by, BOOKING_KEY)
         self._log = KeyedTable(warehouse, BOOKING_VERSIONS, slice_by, [*BOOKING_KEY, "seq"])
 
+    def load(self, versions: DataFrame) -> None:
+        """Start afresh from these typed reservation rows."""
+        self._log.replace(versions.select(*_LOGGED))
+        self.current.replace(_winners(versions, versions))
+
     def upsert(self, versions: DataFrame) -> None:
         """Take in typed reservation rows. The highest `seq` wins, in whatever order they come.
 
         A row that comes again under its `seq`, edited or not, takes the place of its earlier self.
         """
-        logged = versions.select(*BOOKING_KEY, "seq", *STATUS_FLAGS)
-        if not self.current.exists():
-            self._log.replace(logged)
-            self.current.replace(_winners(versions, logged))
-            return
-        touched = self._log.labels(versions)
+        logged, touched = versions.select(*_LOGGED), self._log.labels(versions)
         self._log.restate(logged.select(*self._log.keys), logged, touched)
         stored, log = (
             match_keys(table.read(touched), versions, BOOKING_KEY, "left_semi")
@@ -101,9 +102,12 @@ def reservation_status_upsert(
 
     def merge() -> None:
         arrivals = Arrivals(feeds, warehouse, CURRENT_BOOKINGS, ["reservations"])
-        for new in [arrivals] if bookings.current.exists() else [ArchiveOnly(feeds), arrivals]:
-            bookings.upsert(materialize(typed_versions(new).rows))
+        if not bookings.current.exists() or arrivals.is_renumbered():
+            known = feeds if bookings.current.exists() else ArchiveOnly(feeds)
+            bookings.load(materialize(typed_versions(known).rows))
             arrivals.mark_absorbed()
+        bookings.upsert(materialize(typed_versions(arrivals).rows))
+        arrivals.mark_absorbed()
 
     run_together(
         spark, [merge, lambda: quarantine(warehouse, CURRENT_BOOKINGS, typed_versions(feeds))]

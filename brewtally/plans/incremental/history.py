@@ -69,6 +69,14 @@ class ActivityHistory:
             warehouse, "state/reservations", by_time(spark, "start_at"), ["digest"]
         )
 
+    def load(self, delivery: Delivery) -> None:
+        """Start afresh from a delivery."""
+        writes = [
+            lambda: self.orders.replace(keep_first(delivery.orders, ORDER_KEY)),
+            lambda: self.reservations.replace(keep_first(delivery.reservations, ["digest"])),
+        ]
+        run_together(self._spark, writes)
+
     def absorb(self, delivery: Delivery) -> None:
         merges = [
             lambda: self.orders.merge(delivery.orders, lambda it: keep_first(it, ORDER_KEY)),

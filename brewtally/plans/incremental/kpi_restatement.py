@@ -11,7 +11,7 @@ from brewtally.plans.incremental.arrivals import ArchiveOnly, Arrivals
 from brewtally.plans.incremental.history import ActivityHistory, Delivery
 from brewtally.plans.tables.kpis import DAY_KEY, attendance_per_day, visits_per_day
 from brewtally.policy import KPI_STORES
-from brewtally.session import keeping_only_result, materialize, run_together
+from brewtally.session import keeps_only_result, materialize, run_together
 from brewtally.sinks.sliced import SlicedTable, by_time
 from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Source, open_feeds
@@ -53,6 +53,7 @@ def restate(table: SlicedTable, history: ActivityHistory, delivery: Delivery) ->
     return changed_figures(old, table.read(slices))
 
 
+@keeps_only_result
 def daily_kpi_restatement(
     spark: SparkSession, source: Source, destination: Destination = None
 ) -> DataFrame:
@@ -64,15 +65,13 @@ def daily_kpi_restatement(
     feeds, warehouse = open_feeds(spark, source), Warehouse(spark, destination)
     history = ActivityHistory(warehouse)
     table = SlicedTable(warehouse, DAILY_ACTUALS, by_time(spark, "date"))
-
-    def update() -> DataFrame:
-        arrivals = Arrivals(feeds, warehouse, DAILY_ACTUALS)
-        if not table.exists():
-            history.absorb(Delivery.of(ArchiveOnly(feeds)))
-            table.replace(daily_actuals(history.orders.read(), history.reservations.read()))
-            arrivals.mark_absorbed()
-        changes = restate(table, history, Delivery.of(arrivals).read_once())
+    arrivals = Arrivals(feeds, warehouse, DAILY_ACTUALS)
+    if not table.exists():
+        history.load(Delivery.of(ArchiveOnly(feeds)))
+        table.replace(daily_actuals(history.orders.read(), history.reservations.read()))
         arrivals.mark_absorbed()
-        return changes
-
-    return keeping_only_result(update)
+    elif arrivals.is_renumbered():
+        history.load(Delivery.of(feeds))
+    changes = restate(table, history, Delivery.of(arrivals).read_once())
+    arrivals.mark_absorbed()
+    return changes

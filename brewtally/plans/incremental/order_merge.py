@@ -14,7 +14,7 @@ from brewtally.plans.ingest.csv_loads import decode_folder
 from brewtally.plans.tables.orders import ORDER_COLUMNS, ORDER_KEY, build_orders, clean_orders
 from brewtally.plans.tables.publishing import quarantine
 from brewtally.policy import PUBLISHED_STORES
-from brewtally.session import materialize, run_together
+from brewtally.session import discarding_steps, materialize, run_together
 from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Feeds, Source, open_feeds
 from brewtally.sources.csv_files import FILE_ORDER, ORDER_FILES, with_typed_ids
@@ -61,6 +61,7 @@ def add_orders(warehouse: Warehouse, delivered: DataFrame) -> None:
         warehouse.append(MERGED_ORDERS, numbered, label=uuid.uuid4().hex)
 
 
+@discarding_steps()
 def order_file_merge(
     spark: SparkSession, source: Source, destination: Destination = None
 ) -> DataFrame:
@@ -73,9 +74,8 @@ def order_file_merge(
     def store_starting_point() -> None:
         if not warehouse.exists(MERGED_ORDERS):
             no_file = F.lit(None).cast("string").alias("file_path")
-            warehouse.overwrite(
-                MERGED_ORDERS, build_orders(feeds).rows.select(*ORDER_COLUMNS, no_file)
-            )
+            orders = build_orders(feeds).rows.select(*ORDER_COLUMNS, no_file)
+            warehouse.append(MERGED_ORDERS, orders, label="feed")
 
     _, delivered = run_together(
         spark, [store_starting_point, lambda: read_delivered_orders(feeds, warehouse)]

@@ -11,7 +11,7 @@ from brewtally.operators.dedup import keep_first
 from brewtally.operators.joins import attach, match_keys
 from brewtally.operators.sequences import Blocks, arrival_block, crowded_keys, number_rows
 from brewtally.plans.tables.orders import ORDER_KEY, build_orders, describe_orders, screen_orders
-from brewtally.session import keeping_only_result, materialize
+from brewtally.session import keeps_only_result, materialize
 from brewtally.sinks.sliced import KeyedTable, by_time
 from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Feeds, Source, open_feeds
@@ -70,6 +70,7 @@ def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def order_file_withdrawal(
     spark: SparkSession,
     source: Source,
@@ -83,10 +84,6 @@ def order_file_withdrawal(
     """
     feeds, warehouse = open_feeds(spark, source), Warehouse(spark, destination)
     table = KeyedTable(warehouse, STANDING_ORDERS, by_time(spark, "ordered_at"), ORDER_KEY)
-
-    def apply() -> DataFrame:
-        if not table.exists():
-            table.replace(build_orders(feeds).rows)
-        return withdraw(table, feeds, _record(warehouse, file_prefixes))
-
-    return keeping_only_result(apply)
+    if not table.exists():
+        table.replace(build_orders(feeds).rows)
+    return withdraw(table, feeds, _record(warehouse, file_prefixes))

@@ -43,7 +43,9 @@ def reservation_workbook_load(
     feeds, warehouse = open_exports(spark, source), Warehouse(spark, destination)
     lists = ("excluded_sessions", "clubs")
     live_tab = partial(feeds.tab, "reservations", 0, RESERVATION_HEADERS)
-    live, excluded, clubs = run_together(spark, [live_tab, *(partial(feeds.read, it) for it in lists)])
+    live, excluded, clubs = run_together(
+        spark, [live_tab, *(partial(feeds.read, it) for it in lists)]
+    )
     unreadable = stack([live.unreadable, *map(feeds.unreadable_files, lists)])
     warehouse.overwrite(file_quarantine_of(RESERVATION_WORKBOOK), unreadable)
     raw = live.rows.select(*FILE_ORDER, F.lit(LIVE).alias("origin"), *RESERVATION_HEADERS)

@@ -15,7 +15,7 @@ from brewtally.operators.joins import attach
 from brewtally.plans.tables.clean import CleanTables
 from brewtally.plans.tables.kpis import MONTH_KEY
 from brewtally.plans.tables.shift_reports import common_field_ids
-from brewtally.session import materialize
+from brewtally.session import keeps_only_result, materialize
 from brewtally.sources import Source
 
 TOPICS = 6
@@ -107,6 +107,7 @@ def learn_topics(comments: DataFrame, topics: int = TOPICS) -> DataFrame:
     return _weigh_topics(model.transform(vectors), mix, _topic_labels(model, hashing, comments))
 
 
+@keeps_only_result
 def shift_comment_topics(spark: SparkSession, source: Source, topics: int = TOPICS) -> DataFrame:
     """Learn the themes of staff's shift comments, and show their weight per store and month."""
     tables = CleanTables(spark, source)

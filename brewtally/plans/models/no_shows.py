@@ -16,7 +16,7 @@ from brewtally.operators.joins import attach
 from brewtally.plans.models.classification import predict_probability
 from brewtally.plans.tables.clean import CleanTables
 from brewtally.plans.tables.reservations import with_booking_time
-from brewtally.session import materialize
+from brewtally.session import keeps_only_result, materialize
 from brewtally.sources import Source
 
 PREDICT_FROM = date(2025, 9, 1)
@@ -70,6 +70,7 @@ def predict_no_shows(bookings: DataFrame, predict_from: date) -> DataFrame:
     return scored.select("event_id", "member_id", "start_at", "no_show", "no_show_probability")
 
 
+@keeps_only_result
 def no_show_prediction(
     spark: SparkSession, source: Source, predict_from: date = PREDICT_FROM
 ) -> DataFrame:

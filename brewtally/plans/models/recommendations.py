@@ -20,7 +20,7 @@ from brewtally.operators.joins import attach
 from brewtally.operators.sequences import Blocks, number_rows
 from brewtally.plans.reports.companies import company_contacts
 from brewtally.plans.tables.clean import CleanTables
-from brewtally.session import materialize
+from brewtally.session import keeps_only_result, materialize
 from brewtally.sources import Source
 
 HISTORY_BEFORE = date(2025, 9, 1)
@@ -120,6 +120,7 @@ def recommend(history: DataFrame, picks: int = PICKS, seed_groups: int = SEED_GR
     )
 
 
+@keeps_only_result
 def company_recommendations(
     spark: SparkSession,
     source: Source,

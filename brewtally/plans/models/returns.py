@@ -13,7 +13,7 @@ from brewtally.functions.times import day_of
 from brewtally.operators.columns import where_present
 from brewtally.plans.models.classification import predict_probability
 from brewtally.plans.tables.clean import CleanTables
-from brewtally.session import materialize
+from brewtally.session import keeps_only_result, materialize
 from brewtally.sources import Source
 
 CUT_OFF = date(2025, 10, 1)
@@ -72,6 +72,7 @@ def predict_returns(orders: DataFrame, cut_off: date, horizon: int = HORIZON_DAY
     )
 
 
+@keeps_only_result
 def customer_return_prediction(
     spark: SparkSession, source: Source, cut_off: date = CUT_OFF
 ) -> DataFrame:

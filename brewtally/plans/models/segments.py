@@ -16,7 +16,7 @@ from brewtally.operators.joins import attach
 from brewtally.plans.tables.clean import CleanTables
 from brewtally.plans.tables.profiles import profiles_on
 from brewtally.policy import RUN_DATE
-from brewtally.session import materialize, run_together
+from brewtally.session import keeps_only_result, materialize, run_together
 from brewtally.sources import Source
 
 SEGMENTS = 5
@@ -71,6 +71,7 @@ def segment_customers(profiles: DataFrame, segments: int = SEGMENTS) -> DataFram
     return attach(customers, labels, BEHAVIOUR)
 
 
+@keeps_only_result
 def customer_segments(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
     """Group customers into five segments by how they visit and attend, for targeted campaigns."""
     return segment_customers(profiles_on(CleanTables(spark, source), run_date))

@@ -9,7 +9,7 @@ from brewtally.operators.graphs import nearest_seeds
 from brewtally.operators.joins import attach
 from brewtally.plans.tables.clean import CleanTables
 from brewtally.plans.tables.sessions import IN_STORE
-from brewtally.session import materialize
+from brewtally.session import keeps_only_result, materialize
 from brewtally.sources import Source
 
 
@@ -29,6 +29,7 @@ def distance_to_clubs(bookings: DataFrame, clubs: DataFrame) -> DataFrame:
     return everyone.selectExpr("node AS member_id", "hops", "label AS nearest_club_id")
 
 
+@keeps_only_result
 def club_reach_hops(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how many meetings lie between each attendee and the nearest club member."""
     tables = CleanTables(spark, source, store_codes=False)

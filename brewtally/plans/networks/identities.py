@@ -10,7 +10,7 @@ from brewtally.operators.columns import where_present
 from brewtally.operators.graphs import connected_components
 from brewtally.operators.joins import attach
 from brewtally.policy import GUEST_CARD
-from brewtally.session import materialize
+from brewtally.session import keeps_only_result, materialize
 from brewtally.sources import Source, open_feeds
 
 
@@ -37,6 +37,7 @@ def cluster_identities(reservations: DataFrame) -> DataFrame:
     return attach(customers, sizes, ["person_id"]).select("connected_id", *sizes.columns)
 
 
+@keeps_only_result
 def customer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Find customer keys that belong together, and so split one student over several profiles."""
     return cluster_identities(open_feeds(spark, source).read("reservations"))

@@ -186,7 +186,8 @@ class _Attempt:
         sources = FEEDS_OF_TABLE[table]
         feed = self._builders[table](self._feeds)
         feed = replace(feed, trace=partial(self._feeds.trace, sources[0]))
-        if unreadable := [it for it in map(self._feeds.unreadable_files, sources) if it is not None]:
+        listings = map(self._feeds.unreadable_files, sources)
+        if unreadable := [files for files in listings if files is not None]:
             warehouse.overwrite(file_quarantine_of(table), stack(unreadable))
         if table == SESSION_TABLE and not self._options.publish_sessions:
             quarantine(warehouse, table, feed, strict)

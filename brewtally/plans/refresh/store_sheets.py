@@ -13,7 +13,7 @@ from brewtally.operators.columns import where_present
 from brewtally.plans.tables.clean import CleanTables
 from brewtally.plans.tables.forms import answered_ids, form_questions
 from brewtally.plans.tables.shift_reports import SHIFT_REPORT_COLUMNS
-from brewtally.session import materialize
+from brewtally.session import keeps_only_result, materialize
 from brewtally.sinks.sheets import SHEET_FILE, write_sheets
 from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Feeds, Source, open_feeds
@@ -136,6 +136,7 @@ def store_report_export(
     return export_store_sheets(open_feeds(spark, source), folder, after)
 
 
+@keeps_only_result
 def store_report_reexport(
     spark: SparkSession,
     source: Source,

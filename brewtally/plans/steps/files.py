@@ -52,7 +52,9 @@ def worksheet_scan(
     feeds = open_exports(spark, source)
     picked = run_together(spark, [partial(feeds.tab, workbook, tab, {}) for tab in tabs])
     warn_of_unreadable(stack(it.unreadable for it in picked))
-    cells = F.transform(F.map_entries("unknown_cells"), lambda it: F.concat_ws("=", it.key, it.value))
+    cells = F.transform(
+        F.map_entries("unknown_cells"), lambda it: F.concat_ws("=", it.key, it.value)
+    )
     records = stack(it.rows.withColumn("tab", F.lit(str(tab))) for tab, it in zip(tabs, picked))
     return records.select("tab", "file_path", "row_no", cells.alias("cells"))
 
@@ -72,7 +74,7 @@ def answers_per_question(responses: DataFrame) -> DataFrame:
 
 
 def form_definition_scan(spark: SparkSession, source: Source) -> DataFrame:
-    """List the items of the form's JSON definition, each with its answers on the delivered pages."""
+    """List the items of the form's JSON definition, each with its delivered answers."""
     feeds = open_exports(spark, source)
     columns = ["item_no", "title", "is_page_break"]
     items = feeds.read("form_items").select(*columns, "question_item.question.question_id")

@@ -36,7 +36,9 @@ def build_views(feeds: Feeds) -> CleanFeed:
     return clean_views(feeds.read_with_added_columns("video_views"))
 
 
-def viewing_table(spark: SparkSession, source: Source, destination: Destination = None) -> DataFrame:
+def viewing_table(
+    spark: SparkSession, source: Source, destination: Destination = None
+) -> DataFrame:
     """Publish the typed sheet of completed video views."""
     feed = build_views(open_feeds(spark, source))
     return publish_feed(Warehouse(spark, destination), VIEWING_TABLE, feed)

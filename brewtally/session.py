@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -99,6 +100,11 @@ def keeping_only_result(build: Callable[[], DataFrame]) -> DataFrame:
         return outside.run(materialize, build())
 
 
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """`keeping_only_result` as a decorator."""
+    return wraps(job)(lambda *args, **kwargs: keeping_only_result(lambda: job(*args, **kwargs)))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, wait for all, and give their results in order."""
     actions = [inheritable_thread_target(spark)(action) for action in actions]

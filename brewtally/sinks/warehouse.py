@@ -109,6 +109,7 @@ class Warehouse:
         self.catalog = root if isinstance(root, Cataloged) else None
         folder = self.catalog.folder if self.catalog else root
         self.root = Folder(spark, folder or scratch_folder(spark, "warehouse").uri)
+        self._written: dict[str, tuple[list[str], StructType]] = {}
         if self.catalog:
             namespace = ".".join(map(quoted, self.catalog.namespace.split(".")))
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
@@ -131,7 +132,9 @@ class Warehouse:
         before = self.root.names(f"{table}/{_WHOLE}")
         writer = rows.withColumn(_SLICE_COLUMN, F.lit("all")).write.partitionBy(_SLICE_COLUMN)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.root / table, "overwrite")
-        if self.root.names(f"{table}/{_WHOLE}") == before:
+        if (after := self.root.names(f"{table}/{_WHOLE}")) != before:
+            self._written[table] = after, rows.schema
+        else:
             # There were no rows, and so no partition to exchange.
             empty = no_rows(self.spark, rows.schema)
             empty.write.parquet(self.root / f"{table}/{_WHOLE}", "overwrite")
@@ -190,9 +193,12 @@ class Warehouse:
         return Contents(**{**note, "schema": StructType.fromJson(note["schema"])})
 
     def _whole(self, table: str) -> DataFrame:
-        if not self.exists(table):
+        """Files that were written here need no job to find out their schema."""
+        if not (files := self.root.names(f"{table}/{_WHOLE}")):
             raise MissingTableError(f"no table {table} in {self.root.uri}")
-        return self.spark.read.parquet(literal_glob(self.root / f"{table}/{_WHOLE}"))
+        written, schema = self._written.get(table, (None, None))
+        reader = self.spark.read.schema(schema) if files == written else self.spark.read
+        return reader.parquet(literal_glob(self.root / f"{table}/{_WHOLE}"))
 
     def contents(self, table: str) -> Contents:
         if self._has_notes(table):

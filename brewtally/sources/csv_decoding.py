@@ -97,7 +97,9 @@ def describe_files(contents: pa.Array, encodings: pa.Array) -> pa.Array:
 
 def fitting_encodings(contents: pa.Array, encodings: pa.Array) -> pa.Array:
     pairs = zip(contents, encodings.to_pylist())
-    return pa.array([first_fitting(content.as_py(), tried) for content, tried in pairs], pa.string())
+    return pa.array(
+        [first_fitting(content.as_py(), tried) for content, tried in pairs], pa.string()
+    )
 
 
 def _file_columns(
@@ -106,7 +108,7 @@ def _file_columns(
     """A file in chunks of columns: path, row number, encoding, piece, other cells, `headers`.
 
     Row 0 stands for the file itself, and each further row for a record. Records after the first
-    `piece_records` are passed on as pieces: headed files, each with the number of the row before it.
+    `piece_records` are passed on as pieces: headed files, numbered like the row before them.
     """
 
     def lone_row(row_no: int, piece: bytes | None) -> list[Sequence]:

@@ -68,17 +68,18 @@ _OPTIONAL_FOLDERS = {
     "store_goals": f"{SHEETS_FOLDER}/goals",
 }
 
-# `seq` is laid out as (file, row); a file of at most 2 GB has under 2**31 rows.
+# `seq` is laid out as (archive or sheet, file, row); a file of at most 2 GB has under 2**31 rows.
 _ROW_BITS = 31
+_FIRST_SHEET_FILE = 1 << 30
 
 
 @dataclass(frozen=True)
 class ExportOptions:
     """How to read exports.
 
-    `header_aliases` maps a header in `schemas` to the one that these files use instead. If `strict`,
-    an unreadable file or a tab that lacks a header makes its feed unavailable; otherwise the file
-    is left out and the column is null. `added_columns` passes on the cells of unknown headers.
+    `header_aliases` maps a header in `schemas` to the one that these files use instead. If
+    `strict`, an unreadable file or a tab that lacks a header makes its feed unavailable; otherwise
+    the file is left out and the column is null. `added_columns` passes on unknown headers' cells.
     """
 
     header_aliases: Mapping[str, str] = field(default_factory=dict)
@@ -179,7 +180,8 @@ class ExportedFeeds(Feeds):
                 "file_no": F.shiftright("seq", _ROW_BITS),
                 "row_no": F.col("seq") % (1 << _ROW_BITS),
             }
-            rejected = attach(rejected.withColumns(place), self._file_numbers(), ["file_no"])
+            files = self._feed(feed).rows.select("file_no", "file_path").distinct()
+            rejected = attach(rejected.withColumns(place), files, ["file_no"])
         refused = self._feed(feed).refused
         return (rejected if refused is None else stack([rejected, refused])).drop("file_no")
 
@@ -199,17 +201,18 @@ class ExportedFeeds(Feeds):
         return files
 
     def _file_numbers(self) -> DataFrame:
-        """`file_no` by `file_path`, with the sheets last. Paths are ranked range by range."""
+        """Each path's `file_no` in its archive folder or workbook, counted range by range."""
 
         def number() -> DataFrame:
             both = (self._files(table).select("file_path") for table in schemas.FILE_TABLES)
             is_sheet = F.col("file_path").startswith(f"{SHEETS_FOLDER}/")
-            order = ["is_sheet", "file_path"]
-            ranged = stack(both).distinct().withColumn("is_sheet", is_sheet).orderBy(*order)
-            ranged = ranged.withColumns({"range": F.spark_partition_id(), "listing": F.lit(0)})
+            folder = F.regexp_substr("file_path", F.lit(f"(?:{SHEETS_FOLDER}/)?[^/]+"))
+            listed = stack(both).distinct().orderBy("file_path")
+            ranged = listed.withColumns({"range": F.spark_partition_id(), "folder": folder})
             blocks = Blocks(F.col("range"))
-            ranked = number_rows(materialize(ranged), ["listing"], order, blocks, "file_no")
-            return materialize(ranked.select("file_path", "file_no"))
+            ranked = number_rows(materialize(ranged), ["folder"], ["file_path"], blocks, "place")
+            file_no = F.col("place") + F.when(is_sheet, _FIRST_SHEET_FILE).otherwise(0)
+            return materialize(ranked.select("file_path", file_no.alias("file_no")))
 
         return self._once("file numbers", number)
 
@@ -235,7 +238,11 @@ class ExportedFeeds(Feeds):
         return scan_csv(files, self._spelled(folder.headers), folder.encodings)
 
     def tab(
-        self, workbook: str, tab: int | str, headers: Mapping[str, str], optional: Sequence[str] = ()
+        self,
+        workbook: str,
+        tab: int | str,
+        headers: Mapping[str, str],
+        optional: Sequence[str] = (),
     ) -> Assembled:
         """The records, less blank ones, of all pieces of the tab with this position or title."""
         folder, headers = f"{SHEETS_FOLDER}/{workbook}", self._spelled(headers)

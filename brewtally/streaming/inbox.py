@@ -62,7 +62,9 @@ def _load_unstreamed(warehouse: Warehouse, files: DataFrame | None) -> None:
         return
     new = ORDER_FILES.own_files(files).join(warehouse.read(INBOX_LEDGER), "file_path", "left_anti")
     if not new.isEmpty():
-        sweeps = sum(label.startswith("sweep-") for label in warehouse.contents(INBOX_LEDGER).slices)
+        sweeps = sum(
+            label.startswith("sweep-") for label in warehouse.contents(INBOX_LEDGER).slices
+        )
         _load(warehouse, new, f"sweep-{sweeps}")
 
 

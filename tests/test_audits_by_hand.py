@@ -4,7 +4,7 @@ from datetime import date
 
 from brewtally.plans.audits import arrivals, cleaning, reconciliation
 from brewtally.plans.refresh.period_close import store_close_readiness
-from tests.building import at, order, reservation, response, session
+from tests.building import order, reservation, response, session
 from tests.comparing import assert_rows
 
 day = date.fromisoformat
@@ -109,7 +109,9 @@ def test_archive_and_live_copies_differ_in_cells_not_in_spelling(spark, feeds):
     compared = reconciliation.order_source_reconciliation(
         spark, feeds(drink_orders=orders, stores=None)
     )
-    assert_rows(compared, "", [(day("2025-01-01"), 1, 1, 1, 1, 1, False), (None, 1, 0, 0, 0, 0, True)])
+    assert_rows(
+        compared, "", [(day("2025-01-01"), 1, 1, 1, 1, 1, False), (None, 1, 0, 0, 0, 0, True)]
+    )
 
 
 def test_head_counts_against_current_bookings(spark, feeds):
@@ -156,12 +158,16 @@ def test_revised_goals_conflict_and_the_last_one_counts(spark, feeds):
     daily = [("2024/2/1", "1"), ("2024/2/1", "2.5"), ("2024/2/29", None)]
     goals = [{"tab_no": 1, "target_day": it, "store_code": 101, "du_goal": du} for it, du in daily]
     monthly = [("2024/2", "99"), ("2024/2", "10"), ("2024/3", "0")]
-    goals += [{"tab_no": 0, "target_month": m, "store_code": 101, "du_goal": du} for m, du in monthly]
+    goals += [
+        {"tab_no": 0, "target_month": m, "store_code": 101, "du_goal": du} for m, du in monthly
+    ]
     expected = [
         (day("2024-02-01"), 101, 2, 27, 1, 2, 2.5, 10.0, 0.25),
         (day("2024-03-01"), 101, 0, 31, 0, 1, 0.0, 0.0, None),
     ]
-    assert_rows(reconciliation.goal_consistency_audit(spark, feeds(store_goals=goals)), "", expected)
+    assert_rows(
+        reconciliation.goal_consistency_audit(spark, feeds(store_goals=goals)), "", expected
+    )
 
 
 def test_reports_beside_orders_and_bookings_made(spark, feeds):

@@ -74,7 +74,9 @@ def rows(files, packed):
 
     goal_headers = [schemas.MONTHLY_GOAL_HEADERS, *[schemas.DAILY_GOAL_HEADERS] * 2]
     goals = [
-        {**row, "tab_no": no} for no, it in enumerate(goal_headers) for row in tab(files, "goals", no, it)
+        {**row, "tab_no": no}
+        for no, headers in enumerate(goal_headers)
+        for row in tab(files, "goals", no, headers)
     ]
     views = filled(records_of(files, csv_files.VIEW_FILES), schemas.VIEW_HEADERS)
     sheets = {
@@ -109,7 +111,8 @@ def plain(spark, rows, tmp_path_factory):
 def test_a_refresh_from_a_real_folder(spark, files, rows, plain, tmp_path, destination, caplog):
     store_list = csv_bytes(schemas.STORE_HEADERS, rows["stores"])
     folder = write_files(tmp_path / "exports", {**files, "stores.csv": store_list})
-    summary, warehouse = refresh_from_exports(spark, folder, destination), Warehouse(spark, destination)
+    summary = refresh_from_exports(spark, folder, destination)
+    warehouse = Warehouse(spark, destination)
 
     rejected = tuples(stated_result("rejected_rows", plain), "table_name", "row_ref")
     unmapped = tuples(stated_result("unmapped_store_audit", plain), "feed", "row_count")

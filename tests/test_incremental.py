@@ -10,8 +10,9 @@ from brewtally.plans.incremental.order_withdrawal import order_file_withdrawal
 from brewtally.plans.incremental.profile_upsert import user_profile_upsert
 from brewtally.plans.tables.reservations import RESERVATION_COLUMNS
 from brewtally.sinks.warehouse import Warehouse
-from brewtally.sources.schemas import ORDER_HEADERS
-from tests.building import csv_bytes, inbox, order, reservation
+from brewtally.sources.exports import CLUB_TAB, EXCLUSION_TAB
+from brewtally.sources.schemas import ORDER_HEADERS, RESERVATION_HEADERS, STORE_HEADERS
+from tests.building import STORES, csv_bytes, inbox, order, reservation, write_files
 from tests.comparing import assert_rows, assert_same_rows, stated_result, tuples
 from tests.stopping import stopped_before_publishing
 
@@ -123,6 +124,19 @@ def test_rows_that_reach_the_archive_later_are_taken_in_once(spark, feeds, tmp_p
     assert updated.contents(table) == before
 
 
+def test_a_late_export_that_is_named_to_come_first_doubles_no_version(spark, tmp_path, destination):
+    def archived(status):
+        return csv_bytes(RESERVATION_HEADERS, [reservation(1, 1, status)], "cp932")
+
+    tabs = ["0_live", f"1_{EXCLUSION_TAB}", f"2_{CLUB_TAB}"]
+    files = {f"sheets/reservations/{tab}/a.csv": b"" for tab in tabs}
+    files["stores.csv"] = csv_bytes(STORE_HEADERS, STORES)
+    for name, status in [("b", "参加"), ("a", "参加予定")]:
+        files[f"reservations/{name}.csv"] = archived(status)
+        merged = reservation_status_upsert(spark, write_files(tmp_path / "in", files), destination)
+    assert_rows(merged, "attendance versions status_changed", [(1, 2, True)])
+
+
 def test_an_edited_live_row_replaces_itself_in_the_full_booking_table(spark, feeds, destination):
     for status in ("参加予定", "参加"):
         source = feeds(reservations=[reservation(1, 1, status, origin="live")], clubs=None)

@@ -81,8 +81,9 @@ def test_order_times_are_parsed_once_with_a_crowded_customer(tables, plan_of, mo
 
 def test_archived_reservations_bypass_the_exclusion_join(spark, tables, plan_of):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        before_the_join, _, below = plan_of(countable_reservations(tables.feeds)).partition("LeftAnti")
-    assert "Not(EqualNullSafe(origin,live))" in before_the_join and "Exchange" not in before_the_join
+        plan = plan_of(countable_reservations(tables.feeds))
+    beside, _, below = plan.partition("LeftAnti")
+    assert "Not(EqualNullSafe(origin,live))" in beside and "Exchange" not in beside
     assert "[EqualNullSafe(origin,live)" in below
 
 

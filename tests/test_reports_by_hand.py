@@ -26,7 +26,9 @@ def test_stores_tie_for_the_award_after_rounding_to_six_decimals(report):
     goals = [(101, "1"), (101, "3"), (102, "3.000001"), (499, "3.0001")]
     ranking = report(
         "store_award_ranking",
-        drink_orders=[order(no, "2025-11-30", store=it) for no, it in enumerate(["北店", "南店", "別館"])],
+        drink_orders=[
+            order(no, "2025-11-30", store=it) for no, it in enumerate(["北店", "南店", "別館"])
+        ],
         store_goals=[
             {"tab_no": 0, "target_month": "2025/9", "store_code": code, "du_goal": goal}
             for code, goal in goals
@@ -34,7 +36,9 @@ def test_stores_tie_for_the_award_after_rounding_to_six_decimals(report):
     )
     ranks = [(101, 1, 3.0, 1), (102, 1, 3.000001, 1), (499, 1, 3.0001, 3)]
     assert_rows(ranking.where("metric = 'du'"), "store_code actual goal store_rank", ranks)
-    assert_rows(ranking.where("metric != 'du'"), "goal attainment store_rank", [(0.0, None, None)] * 9)
+    assert_rows(
+        ranking.where("metric != 'du'"), "goal attainment store_rank", [(0.0, None, None)] * 9
+    )
 
 
 def test_pacing_covers_the_whole_month_and_projects_its_end(report):
@@ -42,7 +46,9 @@ def test_pacing_covers_the_whole_month_and_projects_its_end(report):
     pacing = report(
         "goal_pacing",
         drink_orders=[order(1, "2025-02-01"), order(2, "2025-02-01"), order(3, "2025-02-02")],
-        store_goals=[{"tab_no": 1, "target_day": it, "store": "北", "du_goal": du} for it, du in goals],
+        store_goals=[
+            {"tab_no": 1, "target_day": it, "store": "北", "du_goal": du} for it, du in goals
+        ],
     )
     expected = [
         (1, 0.0, 1, 0.0, 10.0, None, None),
@@ -91,7 +97,9 @@ def test_a_student_who_attends_and_requests_is_reached_once(report):
     engagement = report(
         "company_engagement",
         stores=None,
-        company_sessions=[session(1, company="甲社"), session(2, company="甲社", canceled_at="2025/8/1")],
+        company_sessions=[
+            session(1, company="甲社"), session(2, company="甲社", canceled_at="2025/8/1")
+        ],
         reservations=[
             *(reservation(1, no, company="甲社", satisfaction=it) for no, it in ratings.items()),
             reservation(1, 4, "無断欠席", company="甲社", satisfaction="5"),
@@ -102,7 +110,9 @@ def test_a_student_who_attends_and_requests_is_reached_once(report):
 
 
 def test_the_median_fill_of_an_even_number_of_sessions(report):
-    sessions = [session(no, student_attendance=str(no), student_reserved="8") for no in (1, 2, 4, 8)]
+    sessions = [
+        session(no, student_attendance=str(no), student_reserved="8") for no in (1, 2, 4, 8)
+    ]
     sessions += [
         session(5, canceled_at="2025/8/1"),
         session(6, student_attendance_max="0", student_attendance="1", student_reserved="1"),
@@ -115,7 +125,9 @@ def test_the_cube_tells_a_null_grade_from_all_grades(report):
     bookings = [reservation(1, 1, grade="1年"), reservation(1, 2, "無断欠席", grade="1年")]
     bookings += [reservation(1, no, "キャンセル") for no in (3, 4)]
     by_grade = [("1年", 2, 0.0, 0.5), (None, 2, 1.0, None)]
-    expected = [(no, *row) for no in range(8) for row in ([(None, 4, 0.5, 0.5)] if no & 2 else by_grade)]
+    expected = [
+        (no, *row) for no in range(8) for row in ([(None, 4, 0.5, 0.5)] if no & 2 else by_grade)
+    ]
     cube = report("reservation_outcome_cube", reservations=bookings, stores=None)
     assert_rows(cube, "rolled_up grade bookings cancel_rate no_show_rate", expected)
 
@@ -140,9 +152,13 @@ def test_traffic_counts_a_session_s_start_but_not_its_end(report):
     traffic = report(
         "session_store_traffic",
         company_sessions=[session(1, meetup_type="Meetup (店舗開催)"), session(2)],
-        drink_orders=[*(order(1, f"2025-{it}") for it in times), order(2, "2025-09-01 10:30", None)],
+        drink_orders=[
+            *(order(1, f"2025-{it}") for it in times), order(2, "2025-09-01 10:30", None)
+        ],
+    )
+    assert_rows(
+        traffic, "event_id order_count customers orders_week_before uplift", [(1, 3, 1, 1, 2)]
     )
-    assert_rows(traffic, "event_id order_count customers orders_week_before uplift", [(1, 3, 1, 1, 2)])
 
 
 def test_a_booking_follows_a_lead_for_exactly_thirty_days(report):
@@ -150,7 +166,9 @@ def test_a_booking_follows_a_lead_for_exactly_thirty_days(report):
     conversion = report(
         "brochure_conversion",
         stores=None,
-        brochure_actions=[*(request(no, "2025-01-01 12:00") for no in booked), request(2, "2025/1/9")],
+        brochure_actions=[
+            *(request(no, "2025-01-01 12:00") for no in booked), request(2, "2025/1/9")
+        ],
         reservations=[
             reservation(1, no, ["参加", "キャンセル"][no > 1], company="甲社", reservation_day=f"2025-{it}")
             for no, it in booked.items()
@@ -161,7 +179,9 @@ def test_a_booking_follows_a_lead_for_exactly_thirty_days(report):
 
 def test_staff_with_equal_invitations_share_a_rank(report):
     def shift(no, staff, **answers):
-        return response(f"R{no}", "2025-01-20T00:00:00Z", f"1-{no} 9:00", staff_number=staff, **answers)
+        return response(
+            f"R{no}", "2025-01-20T00:00:00Z", f"1-{no} 9:00", staff_number=staff, **answers
+        )
 
     shifts = [
         shift(1, "1", staff_name="甲 一", invitation="1"),
@@ -212,11 +232,15 @@ def test_a_day_is_judged_from_the_fifty_sixth_and_beyond_five_spreads(report):
 def test_stores_share_customers_however_often_these_order(report):
     visits = [("U1", "北店"), ("U1", "北店"), ("U1", "OVERSEAS"), ("U2", "北店"), ("U3", "南店")]
     orders = [order(no, None, who, store=store) for no, (who, store) in enumerate(visits)]
-    assert_rows(report("store_customer_overlap", drink_orders=orders), "", [(101, 901, 2, 1, 1, 0.5)])
+    assert_rows(
+        report("store_customer_overlap", drink_orders=orders), "", [(101, 901, 2, 1, 1, 0.5)]
+    )
 
 
 def test_a_cohort_has_a_row_for_a_month_in_which_nobody_came(report):
-    orders = [order(1, "2025-03-01", store="南店"), order(2, "2025-01-31"), order(3, "2025-01-01", "U2")]
+    orders = [
+        order(1, "2025-03-01", store="南店"), order(2, "2025-01-31"), order(3, "2025-01-01", "U2")
+    ]
     expected = [(JANUARY, 101, no, 2, active, active / 2) for no, active in enumerate([2, 0, 1])]
     assert_rows(report("cohort_retention", drink_orders=orders), "", expected)
 
@@ -240,7 +264,9 @@ def test_a_visit_is_credited_for_exactly_seven_days(report):
     credited = report(
         "booking_visit_attribution",
         drink_orders=[order(1, "2025-01-01 12:00"), order(2, "2025-01-01 12:00", store="南店")],
-        reservations=[reservation(no, 1, reservation_day=f"2025-{it}") for no, it in enumerate(booked)],
+        reservations=[
+            reservation(no, 1, reservation_day=f"2025-{it}") for no, it in enumerate(booked)
+        ],
     )
     expected = [(0, None, None), (1, 102, 0), (2, 102, 604_800), (3, None, None)]
     assert_rows(credited, "event_id visit_store_code seconds_since_visit", expected)

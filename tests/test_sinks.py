@@ -153,7 +153,9 @@ def sheets_in(folder):
 
 def test_a_sheet_is_one_ordered_file_however_many_tasks_write_it(spark, destination):
     def export(sheets, rows):
-        headers = frame(spark, "sheet long, cells array<string>", [(it, ["a", "b,c"]) for it in sheets])
+        headers = frame(
+            spark, "sheet long, cells array<string>", [(it, ["a", "b,c"]) for it in sheets]
+        )
         numbered = frame(spark, "sheet long, row_no long, cells array<string>", rows)
         with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             write_sheets(headers, numbered, ["row_no"], destination)

@@ -92,7 +92,8 @@ def test_a_late_order_joins_two_stays_and_an_earlier_copy_parts_them_again(
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_order_dedup", "stream_daily_kpis", "stream_customer_stays", "stream_pending_backlog"]
+    "name",
+    ["stream_order_dedup", "stream_daily_kpis", "stream_customer_stays", "stream_pending_backlog"],
 )
 def test_a_late_row_does_not_rewrite_the_rows_before_it(spark, feeds, destination, name):
     def rows(ids):
