@@ -1,6 +1,6 @@
 """Count tables stored as sorted hash arrays, which tasks write and workers map into memory.
 
-A table is cut into shards by the leading bits of its 64-bit keys. A shard is one file: its sorted
+A table is cut into shards by the leading bits of its 64-bit keys. A file of a shard holds sorted
 keys, then each column of counts in the narrowest integer type that holds it.
 """
 
@@ -43,8 +43,8 @@ class ShardFile:
         store.create_dir(path)
         with store.open_output_stream(f"{path}/{shard.name}") as file:
             for column, width in zip([keys, *columns], [8, *widths]):
-                data = column.astype(f"<u{width}").tobytes()
-                file.write(data.ljust(_padded(len(data)), b"\0"))
+                size = file.write(np.ascontiguousarray(column, f"<u{width}"))
+                file.write(bytes(_padded(size) - size))
         return shard
 
     def mapped(self, local_folder: str) -> list[np.ndarray]:
@@ -74,7 +74,7 @@ class CountTable:
     folder: str
     shards: int
     columns: int
-    files: dict[int, ShardFile]
+    files: dict[int, list[ShardFile]]
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """The counts of each key, one row per column, and zeros for a key that is absent."""
@@ -83,7 +83,7 @@ class CountTable:
         shards = shard_of(distinct, self.shards)
         starts = run_starts(shards).tolist()
         for start, end in zip(starts, [*starts[1:], len(distinct)]):
-            if file := self.files.get(shards[start]):
+            for file in self.files.get(shards[start], ()):
                 stored, *columns = file.mapped(_local_path(self.folder))
                 found, at = find(stored, distinct[start:end])
                 for row, column in zip(counts, columns):

@@ -8,6 +8,7 @@ the fly, so scoring shuffles nothing and the model never passes through the driv
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,12 +21,13 @@ from pyspark.sql.types import StructType
 from brewtally.filesystem import Folder
 from brewtally.llm.arrays import run_sums, sequence_hash
 from brewtally.llm.hash_tables import CountTable, ShardFile, make_mappable
-from brewtally.llm.ngram_counts import BLOCK_BYTES, CONTEXTS, GRAMS, count_ngrams, padded_tokens
-from brewtally.llm.runtime import Batches, map_batches
+from brewtally.llm.ngram_counts import CONTEXTS, GRAMS, count_ngrams, padded_tokens
+from brewtally.llm.runtime import Batches, map_batches, settle
 from brewtally.llm.words import or_empty, text_blocks
-from brewtally.session import collect_bounded, scratch_folder
+from brewtally.session import collect_bounded, discarding_steps, scratch_folder
 
-TEXT_BYTES_PER_SHARD = 16 << 20
+TEXT_BYTES_PER_SHARD = 8 << 20
+_SCORED_BYTES = 4 << 20
 _MANIFEST = "model.json"
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -80,10 +82,9 @@ class LanguageModel:
             return [it for it in manifest["files"] if (it["kind"], it["length"]) == (kind, length)]
 
         def table(kind: str, length: int, columns: int) -> CountTable:
-            shards = {
-                it["shard"]: ShardFile(it["name"], it["entries"], it["widths"])
-                for it in files(kind, length)
-            }
+            shards = defaultdict(list)
+            for it in files(kind, length):
+                shards[it["shard"]].append(ShardFile(it["name"], it["entries"], it["widths"]))
             return CountTable(tables, manifest["shards"], columns, shards)
 
         def summed(length: int, field: str, size: int) -> list[int]:
@@ -99,10 +100,11 @@ class LanguageModel:
         )
         distinct = sum(it["entries"] for it in files(GRAMS, 1))
         (once, twice), (total, tokens) = summed(1, "counts_of_counts", 2), summed(1, "totals", 2)
-        return cls(levels, np.array([total, once, twice, distinct - once - twice]), tokens, distinct)
+        empty_context = np.array([total, once, twice, distinct - once - twice])
+        return cls(levels, empty_context, tokens, distinct)
 
     def score_block(self, texts: pa.Array) -> list[np.ndarray]:
-        """Per text: its tokens, the known ones, and log10 probabilities by add-one and the model."""
+        """Per text: its tokens, the known ones, and its add-one and Kneser-Ney log10 scores."""
         stream, places, lengths = padded_tokens(texts, len(self.levels))
         words = [stream[places]]
         count, seen = self.levels[0].grams.look_up(words[0])
@@ -119,6 +121,7 @@ class LanguageModel:
         return [lengths, known, base_score, run_sums(np.log10(probability), lengths)]
 
 
+@discarding_steps()
 def train_language_model(
     docs: DataFrame,
     order: int = 2,
@@ -143,7 +146,7 @@ def train_language_model(
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     shards = math.ceil(size / text_bytes_per_shard)
     listing = count_ngrams(texts, tables.uri, order, shards)
-    files = [row.asDict() for row in collect_bounded(listing, 2 * order * shards, "shard files")]
+    files = [row.asDict() for row in collect_bounded(listing, 4 * order * shards, "shard files")]
     manifest = {"order": order, "shards": shards, "tables": tables.name, "files": files}
     folder.write_note(_MANIFEST, manifest)
     return LanguageModel.load(spark, folder.uri)
@@ -157,14 +160,16 @@ def score_texts(
     `score` is the log10 probability of the whole text, and `base_score` the same under add-one
     unigrams. A null text is empty. Repeated rows and null ids are scored like any other.
     """
-    texts = docs.select(F.col(id_column).alias("doc_id"), or_empty(F.col(text_column)).alias("text"))
+    texts = docs.select(
+        F.col(id_column).alias("doc_id"), or_empty(F.col(text_column)).alias("text")
+    )
     scores = StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")
     schema = StructType([texts.schema["doc_id"], *scores])
 
     def score(batches: Batches) -> Batches:
-        for block in text_blocks(batches, BLOCK_BYTES // 2):
+        for block in text_blocks(batches, _SCORED_BYTES):
             columns = [block["doc_id"], *model.score_block(block["text"])]
             yield pa.record_batch(columns, schema.names)
 
     perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))
-    return map_batches(texts, score, schema).withColumn("perplexity", perplexity)
+    return settle(map_batches(texts, score, schema)).withColumn("perplexity", perplexity)

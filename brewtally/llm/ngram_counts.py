@@ -17,16 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from brewtally.llm.arrays import offsets_of, run_starts, sequence_hash, spans
+from brewtally.llm.arrays import offsets_of, portions, run_starts, sequence_hash, spans
 from brewtally.llm.hash_tables import ShardFile, shard_of
-from brewtally.llm.runtime import Batches, map_batches, settle, shuffle_width
-from brewtally.llm.words import SplitTexts, text_blocks
+from brewtally.llm.runtime import STEP_BATCH_BYTES, Batches, map_batches, settle, shuffle_width
+from brewtally.llm.words import SplitTexts, byte_lengths, text_blocks
 from brewtally.operators.joins import stack
 
 START, END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0x3C6EF372FE94F82A)
 GRAMS, CONTEXTS = "grams", "contexts"
-BLOCK_BYTES = 8 << 20
-_UNMERGED_ROWS = 1 << 20
+_COUNTED_BYTES = STEP_BATCH_BYTES + (1 << 20)
+_SPLIT_BYTES = 2 << 20
+_UNMERGED_ROWS = 1 << 19
 
 _STORED = pa.struct(
     {
@@ -48,13 +49,15 @@ def padded_tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray,
 
     A text's words follow `order - 1` start marks, which are no tokens, and precede its end token.
     """
-    split = SplitTexts.of(texts)
-    bounds = offsets_of(split.lengths + order)
+    splits = (SplitTexts.of(texts[part]) for part in portions(byte_lengths(texts), _SPLIT_BYTES))
+    words, lengths = map(np.concatenate, zip(*((it.hashes(), it.lengths) for it in splits)))
+    pa.default_memory_pool().release_unused()
+    bounds = offsets_of(lengths + order)
     firsts = bounds[:-1] + order - 1
     stream = np.full(bounds[-1], START)
-    stream[spans(firsts, split.lengths)] = split.hashes()
+    stream[spans(firsts, lengths)] = words
     stream[bounds[1:] - 1] = END
-    return stream, spans(firsts, split.lengths + 1), split.lengths + 1
+    return stream, spans(firsts, lengths + 1), lengths + 1
 
 
 @dataclass(frozen=True)
@@ -100,6 +103,7 @@ def _merge(packets: Iterator[bytes], words: int, counts: int) -> _Tally:
         if rows > _UNMERGED_ROWS:
             tally = summed(waiting)
             waiting, rows = [np.stack([*tally.words, *tally.counts])], 0
+            del tally
         waiting.append(np.frombuffer(packet, np.uint64).reshape(words + counts, -1))
         rows += waiting[-1].shape[1]
     return summed(waiting)
@@ -112,10 +116,14 @@ class _Counter:
     shards: int
 
     def count_texts(self, batches: Batches) -> Batches:
-        for block in text_blocks(batches, BLOCK_BYTES):
-            stream, places, _ = padded_tokens(block["text"], self.order)
-            words = [stream[places - back] for back in reversed(range(self.order))]
-            yield _Tally.of(words, [np.ones(len(places), np.uint8)]).packets(GRAMS, self.shards)
+        for block in text_blocks(batches, _COUNTED_BYTES):
+            yield self._tally(block["text"]).packets(GRAMS, self.shards)
+
+    def _tally(self, texts: pa.Array) -> _Tally:
+        stream, places, _ = padded_tokens(texts, self.order)
+        words = [stream[places - back] for back in reversed(range(self.order))]
+        del stream, places
+        return _Tally.of(words, [np.ones(len(words[0]), np.uint8)])
 
     def merge_shards(self, batches: Batches, length: int) -> Batches:
         """Store the shards of sequences of `length` words, whose packets arrive together."""
@@ -127,6 +135,7 @@ class _Counter:
                 yield self._store(kind, shard, tally.keys, tally.counts)
             else:
                 yield from self._finish_grams(shard, tally)
+            del tally
 
     def _finish_grams(self, shard: int, tally: _Tally) -> Batches:
         # Below the top order a gram counts its distinct predecessors, unless it can have none.
@@ -143,12 +152,16 @@ class _Counter:
     def _store(
         self, kind: str, shard: int, keys: np.ndarray, counts: list[np.ndarray]
     ) -> pa.RecordBatch:
-        stored = asdict(ShardFile.write(self.folder, keys, counts)) | {
-            "totals": [int(column.sum()) for column in counts],
-            "counts_of_counts": [int((counts[0] == times).sum()) for times in (1, 2, 3, 4)],
-        }
-        report = {"kind": kind, "shard": shard, "stored": stored}
-        return pa.RecordBatch.from_pylist([report], _MESSAGE)
+        """The few large counts get a file of their own, so that all others take one byte."""
+        is_large, reports = np.any([column > 255 for column in counts], axis=0), []
+        for chosen in filter(np.any, [~is_large, is_large]):
+            columns = [column[chosen] for column in counts]
+            stored = asdict(ShardFile.write(self.folder, keys[chosen], columns)) | {
+                "totals": [int(column.sum()) for column in columns],
+                "counts_of_counts": [int((columns[0] == times).sum()) for times in (1, 2, 3, 4)],
+            }
+            reports.append({"kind": kind, "shard": shard, "stored": stored})
+        return pa.RecordBatch.from_pylist(reports, _MESSAGE)
 
 
 def count_ngrams(texts: DataFrame, folder: str, order: int, shards: int) -> DataFrame:

@@ -18,7 +18,11 @@ from brewtally.session import materialize, scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_BATCH_BYTES = 8 << 20
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(STEP_BATCH_BYTES),
+}
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -54,15 +58,18 @@ def settle(rows: DataFrame) -> DataFrame:
     """Store `rows` in the shared folder and free the shuffle files that produced them.
 
     Spark would otherwise keep those files until a garbage collection happens to notice them, and
-    a job of many steps would need the disk of all its shuffles at once.
+    a job of many steps would need the disk of all its shuffles at once. Python workers get their
+    rows in small batches, as they and the JVM each hold a batch several times over.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
+    for name, value in _STEP_SETTINGS.items():
+        settings.set(name, value)
     try:
         return materialize(rows)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def shuffle_width(rows: DataFrame) -> int:

@@ -21,7 +21,9 @@ class PlainModel:
     def __init__(self, texts, order):
         self.order, self.followers = order, defaultdict(Counter)
         self.words = Counter(gram[-1] for text in texts for gram in self.grams(text))
-        seen = Counter(gram[i:] for text in texts for gram in self.grams(text) for i in range(order))
+        seen = Counter(
+            gram[i:] for text in texts for gram in self.grams(text) for i in range(order)
+        )
         predecessors = Counter(gram[1:] for gram in seen)
         spectrum = defaultdict(Counter)
         for gram, times in seen.items():
@@ -30,7 +32,9 @@ class PlainModel:
             spectrum[len(gram)][count] += 1
         self.discounts = {length: self.estimate(n) for length, n in spectrum.items()}
         self.masses = {
-            context: (it.total(), sum(self.discounts[len(context) + 1][min(n, 3)] for n in it.values()))
+            context: (
+                it.total(), sum(self.discounts[len(context) + 1][min(n, 3)] for n in it.values())
+            )
             for context, it in self.followers.items()
         }
 
@@ -103,7 +107,7 @@ def test_a_shard_file_is_mapped_with_counts_of_any_size(tmp_path):
     counts = [np.array([1, 2, 255]), np.array([2**40, 0, 7])]
     shard = ShardFile.write(f"file:{tmp_path}", keys, counts)
     assert shard.widths == [1, 8] and not shard.mapped(str(tmp_path))[0].flags.owndata
-    table = CountTable(f"file:{tmp_path}", 1, 2, {0: shard})
+    table = CountTable(f"file:{tmp_path}", 1, 2, {0: [shard]})
     found = table.look_up(np.array([2**64 - 1, 4, 3], np.uint64))
     assert found.tolist() == [[255, 0, 1], [7, 0, 2**40]]
 
