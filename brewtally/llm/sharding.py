@@ -21,7 +21,7 @@ from brewtally.llm.runtime import settle, shuffle_width, supply_workers
 from brewtally.llm.words import or_empty
 from brewtally.session import keeping_only_result
 
-ITEMS_PER_TASK = 50_000
+ITEMS_PER_SHARD = 256
 _ITEMS_PER_CELL, _FEWEST_BUNDLES = 512, 16
 # One item in so many skips a level. This small change lets the last level balance to the byte.
 _UNBUNDLED_ONE_IN = 32
@@ -111,7 +111,7 @@ def assign_shards(
     id_column: str = "doc_id",
     text_column: str = "text",
     with_text: bool = False,
-    items_per_task: int = ITEMS_PER_TASK,
+    items_per_shard: int = ITEMS_PER_SHARD,
 ) -> DataFrame:
     """`doc_id`, `size`, `text_crc32`, `shard` and `slot` of every row, and `text` if asked for.
 
@@ -119,7 +119,7 @@ def assign_shards(
     the checksum 0. Rows with the same `group`, by default the text, share a shard even if they
     overfill it, and null is a group like any other. Slots count from 0 in a shuffled but repeatable
     order. Repeated rows and null ids get slots of their own. With fewer groups than shards the last
-    shards stay empty. `items_per_task` should be several hundred times the number of shards.
+    shards stay empty. The last level differences at most about `items_per_shard` for each shard.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -135,7 +135,7 @@ def assign_shards(
         F.xxhash64(group).alias("item"),
         *([text.alias("text")] if with_text else []),
     )
-    return keeping_only_result(lambda: _assign(settle(rows), shards, items_per_task))
+    return keeping_only_result(lambda: _assign(settle(rows), shards, shards * items_per_shard))
 
 
 def write_shards(assigned: DataFrame, destination: str) -> None:

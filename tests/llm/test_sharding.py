@@ -51,7 +51,7 @@ def test_many_levels_balance_around_a_crowded_group(spark):
     draw = random.Random(1)
     texts = [f"{no} {'x' * draw.randrange(400)}" for no in range(12_000)] + ["y" * 70] * 6_000
     docs = documents(spark, enumerate(texts))
-    assigned = assign_shards(docs, 6, with_text=True, items_per_task=600).toArrow()
+    assigned = assign_shards(docs, 6, with_text=True, items_per_shard=100).toArrow()
     sizes = shard_bytes(assigned)
     assert len(sizes) == 6 and sizes[-1] - sizes[0] < 0.01 * sizes[0]
     assert len(set(tuples(assigned, "text", "shard"))) == len(set(texts))
