@@ -1,9 +1,9 @@
 """Toxicity by a subsequence string-kernel support vector machine with Nyström landmarks.
 
-The machine judges single words, so that an insult is not diluted by the text around it. Training
-on labelled sentences, or longer texts, is therefore multiple-instance learning (Andrews et al.,
-2002): every word of a clean row is a negative example, and the words that best explain the label
-of a toxic row are its positive ones. Platt scaling turns a text's margins into a probability.
+The machine judges single words. Training on labelled sentences, or longer texts, is therefore
+multiple-instance learning (Andrews et al., 2002): every word of a clean row is a negative example,
+and the words that best explain the label of a toxic row are its positive ones. Platt scaling turns
+a text's margins into a probability, and learns how much a lone slip in a long text counts.
 
 The kernel tolerates inserted letters. Digits and punctuation inside a word are ignored, and
 letters that are spaced out are read as one word.
@@ -32,6 +32,7 @@ from brewtally.session import discarding_steps
 
 THRESHOLD = 0.7
 _BLOCK_BYTES = 4 << 20
+_SENTENCE_END = r"(?<=[.!?])\s++|\n\s*+"
 _SPELLED_OUT_LETTERS = 4
 _PIECE_LETTERS = 32
 _STEM_LETTERS = (4, 5, 6)
@@ -304,6 +305,23 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def toxic_sentences(
+    docs: DataFrame,
+    model: ToxicityModel,
+    threshold: float = THRESHOLD,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """`doc_id`, `sentence_no` (from 0), `sentence` and `score` of the sentences that offend.
+
+    A sentence ends at a line break, or at white space after `.`, `!` or `?`. A null text has none.
+    """
+    each = F.posexplode(F.split(text_column, _SENTENCE_END)).alias("sentence_no", "sentence")
+    sentences = docs.select(F.col(id_column).alias("doc_id"), each)
+    scored = sentences.withColumn("score", toxicity(docs.sparkSession, F.col("sentence"), model))
+    return scored.where(F.col("score") >= threshold)
+
+
 def drop_toxic(
     docs: DataFrame,
     model: ToxicityModel,

@@ -14,7 +14,7 @@ import pytest
 
 from brewtally.llm import queries, string_kernel
 from brewtally.llm.string_kernel import Landmarks
-from brewtally.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from brewtally.llm.toxicity import drop_toxic, score_toxicity, toxic_sentences, train_toxicity
 from tests.building import frame
 from tests.comparing import assert_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -79,6 +79,12 @@ def test_an_insult_at_the_end_of_a_very_long_text_counts(spark, model):
     assert tuples(drop_toxic(docs, model)) == tuples(docs.where("doc_id = 1"))
 
 
+def test_the_offending_sentences_can_be_listed(spark, model):
+    docs = documents(spark, [(1, "A block. What a numbskull!\nThe end."), (2, None), (3, "")])
+    found = toxic_sentences(docs, model)
+    assert_rows(found, "doc_id sentence_no sentence", [(1, 1, "What a numbskull!")])
+
+
 def test_odd_and_repeated_rows_score_low(spark, model):
     rows = [*enumerate(ODD_TEXTS)] * 2 + [(None, "no id")]
     scores = [score for (score,) in tuples(score_toxicity(documents(spark, rows), model), "score")]
