@@ -16,7 +16,7 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from brewtally.llm.arrays import find, run_starts
-from brewtally.llm.runtime import open_store
+from brewtally.worker_files import open_store
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:

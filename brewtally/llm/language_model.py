@@ -2,7 +2,7 @@
 
 Tokens are a text's words with A-Z in lower case, and one end mark. Every n-gram of the training
 texts is kept, under a 64-bit hash. Workers map the count tables into memory and interpolate on
-the fly, so scoring shuffles nothing and the model never passes through the driver.
+the fly, so scoring shuffles nothing and the model is never collected.
 """
 
 from __future__ import annotations

@@ -9,7 +9,6 @@ from importlib import resources
 from weakref import WeakSet
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,10 +73,3 @@ def settle(rows: DataFrame) -> DataFrame:
 
 def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path by which a Python worker reaches a URI as Hadoop spells it."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from brewtally.filesystem import Folder, literal_glob
 from brewtally.llm.grouping import salted_join
-from brewtally.llm.runtime import Batches, map_batches, open_store, settle, shuffle_width
+from brewtally.llm.runtime import Batches, map_batches, settle, shuffle_width
 from brewtally.llm.warc_format import (
     ArchiveWriter,
     Record,
@@ -31,6 +31,7 @@ from brewtally.llm.warc_format import (
 from brewtally.llm.words import or_empty
 from brewtally.operators.joins import attach
 from brewtally.session import discarding_steps
+from brewtally.worker_files import open_store
 
 _PAGE_ID = "Page-ID"
 _BATCH_BYTES = 4 << 20
