@@ -101,8 +101,14 @@ def learn_topics(comments: DataFrame, topics: int = TOPICS) -> DataFrame:
         inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS, binary=True
     )
     vectors = hashing.transform(comments)
-    fitting = LDA(k=topics, seed=1, maxIter=ITERATIONS, learningOffset=1e-3, subsamplingRate=1.0)
-    model = fitting.fit(vectors)
+    model = LDA(
+        k=topics,
+        seed=1,
+        maxIter=ITERATIONS,
+        learningOffset=1e-3,
+        subsamplingRate=1.0,
+        optimizeDocConcentration=False,
+    ).fit(vectors)
     mix = vector_to_array(F.col("topicDistribution"))
     return _weigh_topics(model.transform(vectors), mix, _topic_labels(model, hashing, comments))
 

@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch as patched
 
 import pytest
 
@@ -13,6 +14,7 @@ from brewtally.plans.refresh.preview import preview_of, preview_snapshot
 from brewtally.plans.refresh.run import ALL_TABLES, RefreshFailedError, RefreshOptions, refresh
 from brewtally.plans.refresh.store_sheets import store_report_export
 from brewtally.plans.steps.files import parquet_snapshot
+from brewtally.plans.tables import shift_reports
 from brewtally.policy import PUBLISHED_NAMES
 from brewtally.session import shared_folder
 from brewtally.sinks.warehouse import Warehouse
@@ -202,6 +204,14 @@ def test_a_second_refresh_leaves_nothing_over(spark, source, destination):
     assert spark.read.parquet(f"{destination}/order_table").count() == 2
 
 
+def test_a_refresh_cleans_the_forms_once_for_table_and_sheets(spark, source):
+    options = RefreshOptions(outputs=["shift_report_table", "store_report_export"])
+    resolve = shift_reports.latest_submissions
+    with patched.object(shift_reports, "latest_submissions", wraps=resolve) as resolving:
+        outcomes = refresh(open_feeds(spark, source), Warehouse(spark), options)
+    assert resolving.call_count == 1 and [it.row_count for it in outcomes] == [3, 3]
+
+
 def test_names_in_the_catalog_follow_a_single_table_job(spark, messy, messy_rows, feeds):
     archived = [row for row in messy_rows["drink_orders"] if row["origin"] != "live"]
     earlier = feeds(**{**messy_rows, "drink_orders": archived})

@@ -46,7 +46,7 @@ def test_orders_are_deduplicated_then_numbered_across_all_stores(spark, feeds, d
     warehouse = Warehouse(spark, destination)
     assert_rows(warehouse.read("clean_orders").where("seq = 4"), "du_id", [("NaT_U1_nan",)])
     assert_rows(warehouse.read("unmapped_stores/order_table"), "", [("不明店", 1)])
-    assert warehouse.stale_folders() == []
+    assert warehouse.root.names() == "clean_orders order_table quarantine unmapped_stores".split()
     rejected = warehouse.read("quarantine/order_table")
     assert_rows(rejected, "seq ordered_at bad_columns", [(7, "不明", ["order_id", "ordered_at"])])
 
