@@ -31,6 +31,7 @@ from brewtally.session import keeping_only_result
 
 _BLOCK_BYTES = 1 << 20
 _SHINGLES_PER_ROW = 250
+_POINTER_JUMPS = 2
 
 
 @dataclass(frozen=True)
@@ -131,22 +132,32 @@ def _compare_with_homes(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     return map_batches(pairs, compare, "doc_id long, home long, n_shingles long, label long")
 
 
+def _summits(labelled: DataFrame) -> DataFrame:
+    """The `summit` that each document reaches by going from home to home a few times.
+
+    Homes are ever more central, so a whole crowd of bucket-mates soon arrives at the same one.
+    """
+    summits = labelled.selectExpr("doc_id", "home AS summit")
+    for _ in range(_POINTER_JUMPS):
+        onward = attach(summits, summits.toDF("summit", "beyond"), ["summit"], "inner")
+        summits = onward.selectExpr("doc_id", "beyond AS summit")
+    return summits
+
+
 def _blocks(contested: DataFrame, tile_shingles: int) -> DataFrame:
     """The `family` of each document, and its `block` within that.
 
     A class that fills a block is a family of its own, which needs no search within. Smaller classes
-    that share a home form a mixed family. Families keep bucket-mates together, so that a document
-    is sent to a few tiles rather than once for each of its buckets.
+    that share a summit form a mixed family. Families pack bucket-mates into full blocks, so that a
+    document is sent to a few tiles rather than once for each of its buckets or mates.
     """
-    weight = F.sum(F.col("n_shingles") + _SHINGLES_PER_ROW).alias("weight")
-    is_linked = (F.col("label") == F.col("home")).alias("is_linked")
-    contested = contested.select("*", is_linked)
-    parts = contested.groupBy("home", "is_linked").agg(weight)
-    is_settled = (F.col("is_linked") & (F.col("weight") >= tile_shingles)).alias("is_settled")
-    families = parts.withColumn("family", F.struct("home", is_settled)).withColumn(
-        "blocks", F.ceil(F.sum("weight").over(Window.partitionBy("family")) / tile_shingles)
-    )
-    placed = attach(contested, families, ["home", "is_linked"], "inner")
+    blocks = F.ceil(F.sum(F.col("n_shingles") + _SHINGLES_PER_ROW) / tile_shingles).alias("blocks")
+    large = contested.groupBy("label").agg(blocks).where(F.col("blocks") > 1)
+    is_settled = F.col("blocks").isNotNull()
+    name = F.when(is_settled, F.col("label")).otherwise(F.col("summit"))
+    family = F.struct(name.alias("name"), is_settled.alias("is_settled")).alias("family")
+    members = attach(contested, large, ["label"]).select("doc_id", "label", "n_shingles", family)
+    placed = attach(members, members.groupBy("family").agg(blocks), ["family"], "inner")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")
     return placed.select("doc_id", "label", "family", block)
 
@@ -185,7 +196,8 @@ def _search_open_buckets(
     is_open = (F.min("label") != F.max("label")).alias("is_open")
     buckets = entries.join(labelled, "doc_id").groupBy("bucket").agg(is_open).where("is_open")
     open_entries = settle(attach(entries, buckets, ["bucket"], "inner").select("doc_id", "bucket"))
-    contested = labelled.join(open_entries, "doc_id", "left_semi")
+    climbed = labelled.join(_summits(labelled), "doc_id")
+    contested = settle(climbed.join(open_entries, "doc_id", "left_semi"))
     blocks = settle(_blocks(contested, likeness.tile_shingles))
     members = blocks.join(candidates.select("doc_id", "text"), "doc_id")
     dealt = attach(members, _tiles(open_entries, blocks), ["family", "block"], "inner")
