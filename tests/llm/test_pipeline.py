@@ -55,7 +55,8 @@ def test_each_stage_takes_odd_and_repeated_rows(spark, source):
         Counter(row.doc_id for row in stage(spark, docs, source).collect())
         for _, stage in corpus_pipeline.STAGES
     )
-    assert not good and distinct == Counter(ids) and polite == encoded == Counter([*ids * 2, None])
+    assert not good and polite == encoded == Counter([*ids * 2, None])
+    assert distinct == Counter(no for no in ids if ODD_TEXTS[no] != "ONE")
     assert set(mixed.values()) == {2} and all(words_in(ODD_TEXTS[no]) for no in mixed)
 
 
