@@ -1,8 +1,8 @@
 """Writing pages to dictionary-compressed WARC archives, and reading them back.
 
-Tasks stream their own archive files under names that are new for each attempt. An index of all
-records is committed by Spark beside them, and only the files that it names belong to the archive,
-so a task may be lost or run twice.
+Tasks stream their own archive files into a staging folder, under names that are new for each
+attempt, and Spark commits an index of all records. Only the files that it names are moved into the
+archive, so a task that is lost or run twice leaves nothing behind for any reader to find.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import partial
 from itertools import chain
 
 import pyarrow as pa
@@ -108,7 +109,7 @@ def _write_files(
     for first in pages:
         file_id, index = uuid.uuid4(), []
         name = f"{file_id.hex}.warc.zst"
-        with store.open_output_stream(f"{path}/{name}.open", compression=None) as file:
+        with store.open_output_stream(f"{path}/{name}", compression=None) as file:
             writer = ArchiveWriter(file, dictionary, options.level)
             writer.write(Record.of_file(f"<{file_id.urn}>", name, options.date))
             for page in chain([first], pages):
@@ -116,10 +117,23 @@ def _write_files(
                 index.append((page["page_id"], name, offset, length))
                 if offset + length >= options.file_bytes or len(index) >= options.file_records:
                     break
-        store.move(f"{path}/{name}.open", f"{path}/{name}")
         yield pa.record_batch(list(zip(*index)), schema=_INDEX)
 
 
+def _publish(pages: DataFrame, folder: Folder, dictionary: bytes, options: ArchiveOptions) -> None:
+    """The index moves last: an archive exists from the moment that it has one."""
+    staging = folder.new_subfolder("_staging")
+    write = partial(_write_files, folder=staging.uri, dictionary=dictionary, options=options)
+    try:
+        map_batches(pages, write, from_arrow_schema(_INDEX)).write.parquet(f"{staging.uri}/index")
+        files = read_index(pages.sparkSession, staging.uri).select("file").distinct()
+        for (name,) in files.toLocalIterator():
+            folder.move(f"{staging.name}/{name}", name)
+        folder.move(f"{staging.name}/index", "index")
+    finally:
+        staging.discard()
+
+
 @discarding_steps()
 def write_archive(
     pages: DataFrame,
@@ -138,6 +152,8 @@ def write_archive(
     """
     options = options or ArchiveOptions()
     folder = Folder(pages.sparkSession, destination)
+    if folder.exists("index"):
+        raise FileExistsError(folder / "index")
     payload = or_empty(F.col(html_column)).cast("binary")
     pages = pages.select(
         F.col(id_column).cast("long").alias("page_id"),
@@ -154,11 +170,7 @@ def write_archive(
     dictionary = _learn_dictionary(pages, payloads, options)
     repeated = payloads.where((F.col("members") > 1) & (F.col("size") >= options.min_revisit_bytes))
     resolved = salted_join(pages, settle(repeated), "content", F.col("page_id"), "left")
-    uri = folder.uri
-    index = map_batches(
-        resolved, lambda it: _write_files(it, uri, dictionary, options), from_arrow_schema(_INDEX)
-    )
-    index.write.parquet(folder / "index")
+    _publish(resolved, folder, dictionary, options)
 
 
 def read_index(spark: SparkSession, archive: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import zstandard
 
 from brewtally.llm import queries, warc
+from brewtally.llm.runtime import map_batches
 from brewtally.llm.warc_format import read_records
 from tests.building import frame
 from tests.comparing import assert_rows, tuples
@@ -94,6 +95,24 @@ def test_files_of_lost_attempts_are_ignored_and_damage_is_not(spark, tmp_path):
         records.count()
 
 
+def test_a_task_that_runs_twice_leaves_each_record_once(spark, tmp_path, monkeypatch):
+    def twice(rows, step, schema):
+        def attempts(batches):
+            batches = list(batches)
+            list(step(iter(batches)))
+            return step(iter(batches))
+
+        return map_batches(rows, attempts, schema)
+
+    monkeypatch.setattr(warc, "map_batches", twice)
+    rows = [(no, f"https://example.org/{no}", f"<p>{no}</p>") for no in range(20)]
+    write(spark, rows, tmp_path, file_records=3)
+    indexed = {name for (name,) in tuples(warc.read_index(spark, str(tmp_path)), "file")}
+    assert {path.name for path in tmp_path.iterdir()} == {*indexed, "index"}
+    with pytest.raises(FileExistsError):
+        write(spark, rows, tmp_path)
+
+
 def test_an_empty_table(spark, tmp_path):
     assert warc.resolve_revisits(write(spark, [], tmp_path)).isEmpty()
 
