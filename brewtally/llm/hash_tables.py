@@ -1,14 +1,16 @@
 """Count tables stored as sorted hash arrays, which tasks write and workers map into memory.
 
-A table is cut into shards by the leading bits of its 64-bit keys. A file of a shard holds sorted
-keys, then each column of counts in the narrowest integer type that holds it.
+A table is cut into shards by the leading bits of its 64-bit keys, and a task holds one shard in
+memory at a time. Consecutive shards are appended to one part: a file of sorted keys beside a file
+with a row of counts for each. A larger table thus has longer files, and no more of them.
 """
 
 from __future__ import annotations
 
+import mmap
 import os
 import uuid
-from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,37 +26,42 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
 
 
-def _padded(size: int) -> int:
-    return -(-size // 8) * 8
-
-
 @dataclass(frozen=True)
-class ShardFile:
+class SortedArray:
+    """The two files of some keys and their counts, which take `width` bytes each."""
+
     name: str
-    entries: int
-    widths: Sequence[int]
-
-    @classmethod
-    def write(cls, folder: str, keys: np.ndarray, columns: Sequence[np.ndarray]) -> ShardFile:
-        """Each attempt writes under a new name, so that a retried task cannot spoil a file."""
-        widths = [np.min_scalar_type(int(column.max())).itemsize for column in columns]
-        shard = cls(f"{uuid.uuid4().hex}.counts", len(keys), widths)
+    width: int
+
+    def mapped(self, local_folder: str) -> tuple[np.ndarray, np.ndarray]:
+        """The keys and their rows. The operating system shares their pages between workers."""
+
+        def content(suffix: str, width: int) -> np.ndarray:
+            with open(os.path.join(local_folder, f"{self.name}.{suffix}"), "rb") as file:
+                pages = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+            return np.frombuffer(pages, f"<u{width}")
+
+        keys = content("keys", 8)
+        return keys, content("counts", self.width).reshape(len(keys), -1)
+
+
+class ArrayWriter:
+    """Each attempt writes under a new name, so that a retried task cannot spoil a file."""
+
+    def __init__(self, folder: str, width: int, open_files: ExitStack):
+        self.array = SortedArray(uuid.uuid4().hex, width)
         store, path = open_store(folder)
         store.create_dir(path)
-        with store.open_output_stream(f"{path}/{shard.name}") as file:
-            for column, width in zip([keys, *columns], [8, *widths]):
-                size = file.write(np.ascontiguousarray(column, f"<u{width}"))
-                file.write(bytes(_padded(size) - size))
-        return shard
-
-    def mapped(self, local_folder: str) -> list[np.ndarray]:
-        """The keys and the columns. The operating system shares their pages between workers."""
-        content = np.memmap(os.path.join(local_folder, self.name), mode="r")
-        arrays, offset = [], 0
-        for width in (8, *self.widths):
-            arrays.append(np.frombuffer(content, f"<u{width}", self.entries, offset))
-            offset += _padded(width * self.entries)
-        return arrays
+        self._keys, self._counts = (
+            open_files.enter_context(store.open_output_stream(f"{path}/{self.array.name}.{suffix}"))
+            for suffix in ("keys", "counts")
+        )
+
+    def append(self, keys: np.ndarray, columns: list[np.ndarray]) -> None:
+        """The keys must ascend, and lie above all earlier ones."""
+        narrow = [column.astype(f"<u{self.array.width}") for column in columns]
+        self._keys.write(np.ascontiguousarray(keys, "<u8"))
+        self._counts.write(np.column_stack(narrow).ravel())
 
 
 def make_mappable(spark: SparkSession, folder: str) -> None:
@@ -73,19 +80,19 @@ def _local_path(folder: str) -> str:
 class CountTable:
     folder: str
     shards: int
+    shards_per_part: int
     columns: int
-    files: dict[int, list[ShardFile]]
+    parts: dict[int, list[SortedArray]]
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """The counts of each key, one row per column, and zeros for a key that is absent."""
         distinct, places = np.unique(keys, return_inverse=True)
         counts = np.zeros((self.columns, len(distinct)), np.int64)
-        shards = shard_of(distinct, self.shards)
-        starts = run_starts(shards).tolist()
+        parts = shard_of(distinct, self.shards) // self.shards_per_part
+        starts = run_starts(parts).tolist()
         for start, end in zip(starts, [*starts[1:], len(distinct)]):
-            for file in self.files.get(shards[start], ()):
-                stored, *columns = file.mapped(_local_path(self.folder))
+            for array in self.parts.get(parts[start], ()):
+                stored, rows = array.mapped(_local_path(self.folder))
                 found, at = find(stored, distinct[start:end])
-                for row, column in zip(counts, columns):
-                    row[start:end][found] = column[at]
+                counts[:, start:end][:, found] = rows[at].T
         return counts.take(places, axis=1)

@@ -20,9 +20,9 @@ from pyspark.sql.types import StructType
 
 from brewtally.filesystem import Folder
 from brewtally.llm.arrays import run_sums, sequence_hash
-from brewtally.llm.hash_tables import CountTable, ShardFile, make_mappable
+from brewtally.llm.hash_tables import CountTable, SortedArray, make_mappable
 from brewtally.llm.ngram_counts import CONTEXTS, GRAMS, count_ngrams, padded_tokens
-from brewtally.llm.runtime import Batches, map_batches, settle
+from brewtally.llm.runtime import Batches, map_batches, settle, shuffle_width
 from brewtally.llm.words import or_empty, text_blocks
 from brewtally.session import collect_bounded, discarding_steps, scratch_folder
 
@@ -82,10 +82,10 @@ class LanguageModel:
             return [it for it in manifest["files"] if (it["kind"], it["length"]) == (kind, length)]
 
         def table(kind: str, length: int, columns: int) -> CountTable:
-            shards = defaultdict(list)
+            parts = defaultdict(list)
             for it in files(kind, length):
-                shards[it["shard"]].append(ShardFile(it["name"], it["entries"], it["widths"]))
-            return CountTable(tables, manifest["shards"], columns, shards)
+                parts[it["part"]].append(SortedArray(it["name"], it["width"]))
+            return CountTable(tables, **manifest["layout"], columns=columns, parts=parts)
 
         def summed(length: int, field: str, size: int) -> list[int]:
             return [sum(it[field][i] for it in files(GRAMS, length)) for i in range(size)]
@@ -134,6 +134,7 @@ def train_language_model(
     A null or empty text is just an end mark. All unknown words together count as one more word, so
     a model of no texts gives every token the probability 1. The model appears whole or not at all.
     Nothing is pruned: each order above 2 adds tables about as large as the texts themselves.
+    `text_bytes_per_shard` bounds a task's memory, and the shuffle partitions the number of files.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -145,9 +146,11 @@ def train_language_model(
     texts = docs.select(or_empty(F.col(text_column)).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     shards = math.ceil(size / text_bytes_per_shard)
-    listing = count_ngrams(texts, tables.uri, order, shards)
-    files = [row.asDict() for row in collect_bounded(listing, 4 * order * shards, "shard files")]
-    manifest = {"order": order, "shards": shards, "tables": tables.name, "files": files}
+    width = shuffle_width(texts)
+    layout = {"shards": shards, "shards_per_part": math.ceil(shards / width)}
+    listing = count_ngrams(texts, tables.uri, order, **layout)
+    files = [row.asDict() for row in collect_bounded(listing, 4 * order * width, "count arrays")]
+    manifest = {"order": order, "layout": layout, "tables": tables.name, "files": files}
     folder.write_note(_MANIFEST, manifest)
     return LanguageModel.load(spark, folder.uri)
 

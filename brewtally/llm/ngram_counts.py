@@ -7,7 +7,9 @@ the totals of its contexts, and the continuation counts of the next lower order.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from itertools import groupby
 
@@ -18,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from brewtally.llm.arrays import offsets_of, portions, run_starts, sequence_hash, spans
-from brewtally.llm.hash_tables import ShardFile, shard_of
-from brewtally.llm.runtime import STEP_BATCH_BYTES, Batches, map_batches, settle, shuffle_width
+from brewtally.llm.hash_tables import ArrayWriter, shard_of
+from brewtally.llm.runtime import STEP_BATCH_BYTES, Batches, map_batches, settle
 from brewtally.llm.words import SplitTexts, byte_lengths, text_blocks
 from brewtally.operators.joins import stack
 
@@ -31,14 +33,15 @@ _UNMERGED_ROWS = 1 << 19
 
 _STORED = pa.struct(
     {
+        "part": pa.int64(),
         "name": pa.string(),
         "entries": pa.int64(),
-        "widths": pa.list_(pa.int32()),
+        "width": pa.int32(),
         "totals": pa.list_(pa.int64()),
         "counts_of_counts": pa.list_(pa.int64()),
     }
 )
-# A row either carries a packet to a shard or reports that a shard has been stored.
+# A row either carries a packet to a shard or reports that an array has been stored.
 _MESSAGE = pa.schema(
     {"kind": pa.string(), "shard": pa.int64(), "packet": pa.binary(), "stored": _STORED}
 )
@@ -109,11 +112,40 @@ def _merge(packets: Iterator[bytes], words: int, counts: int) -> _Tally:
     return summed(waiting)
 
 
+class _PartWriter:
+    """The few large counts get an array of their own, so that all others take one byte."""
+
+    def __init__(self, folder: str, open_files: ExitStack):
+        self._folder, self._open_files = folder, open_files
+        self._writers: dict[int, ArrayWriter] = {}
+        self._sums: dict[int, np.ndarray] = {}
+
+    def append(self, keys: np.ndarray, counts: list[np.ndarray]) -> None:
+        is_large = np.any([column > 255 for column in counts], axis=0)
+        for width, chosen in [(1, ~is_large), (8, is_large)]:
+            if not chosen.any():
+                continue
+            if width not in self._writers:
+                self._writers[width] = ArrayWriter(self._folder, width, self._open_files)
+            columns = [column[chosen] for column in counts]
+            self._writers[width].append(keys[chosen], columns)
+            summed = [chosen, *(columns[0] == times for times in (1, 2, 3, 4)), *columns]
+            sums = np.array([int(column.sum()) for column in summed])
+            self._sums[width] = self._sums.get(width, 0) + sums
+
+    def reports(self) -> Iterator[dict]:
+        for width, writer in self._writers.items():
+            sums = self._sums[width].tolist()
+            figures = {"entries": sums[0], "counts_of_counts": sums[1:5], "totals": sums[5:]}
+            yield asdict(writer.array) | figures
+
+
 @dataclass(frozen=True)
 class _Counter:
     folder: str
     order: int
     shards: int
+    shards_per_part: int
 
     def count_texts(self, batches: Batches) -> Batches:
         for block in text_blocks(batches, _COUNTED_BYTES):
@@ -125,58 +157,56 @@ class _Counter:
         del stream, places
         return _Tally.of(words, [np.ones(len(words[0]), np.uint8)])
 
-    def merge_shards(self, batches: Batches, length: int) -> Batches:
-        """Store the shards of sequences of `length` words, whose packets arrive together."""
+    def merge_parts(self, batches: Batches, length: int) -> Batches:
+        """Store the parts of sequences of `length` words, whose packets arrive shard by shard."""
+
+        def part_of(row: tuple) -> tuple[str, int]:
+            return row[0].as_py(), row[1].as_py() // self.shards_per_part
+
         rows = (row for batch in batches for row in zip(*batch.columns[:3]))
-        for (kind, shard), group in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
+        for (kind, part), packets in groupby(rows, part_of):
             counts = 4 if kind == CONTEXTS else 1 if length == self.order else 2
-            tally = _merge((row[2].as_py() for row in group), length, counts)
-            if kind == CONTEXTS:
-                yield self._store(kind, shard, tally.keys, tally.counts)
-            else:
-                yield from self._finish_grams(shard, tally)
-            del tally
-
-    def _finish_grams(self, shard: int, tally: _Tally) -> Batches:
+            with ExitStack() as open_files:
+                writer = _PartWriter(self.folder, open_files)
+                for _, shard in groupby(packets, lambda row: row[1].as_py()):
+                    tally = _merge((row[2].as_py() for row in shard), length, counts)
+                    if kind == CONTEXTS:
+                        writer.append(tally.keys, tally.counts)
+                    else:
+                        yield from self._finish_grams(tally, writer)
+                    del tally
+            reports = [{"kind": kind, "stored": it | {"part": part}} for it in writer.reports()]
+            yield pa.RecordBatch.from_pylist(reports, _MESSAGE)
+
+    def _finish_grams(self, tally: _Tally, writer: _PartWriter) -> Batches:
         # Below the top order a gram counts its distinct predecessors, unless it can have none.
         seen = tally.counts[0]
         adjusted = np.where(tally.words[0] == START, seen, tally.counts[-1])
         if len(tally.words) == 1:
-            yield self._store(GRAMS, shard, tally.keys, [adjusted, seen])
+            writer.append(tally.keys, [adjusted, seen])
             return
-        yield self._store(GRAMS, shard, tally.keys, [adjusted])
+        writer.append(tally.keys, [adjusted])
         followers = [adjusted, adjusted == 1, adjusted == 2, adjusted > 2]
         yield _Tally.of(tally.words[:-1], followers).packets(CONTEXTS, self.shards)
         yield _Tally.of(tally.words[1:], [seen, seen > 0]).packets(GRAMS, self.shards)
 
-    def _store(
-        self, kind: str, shard: int, keys: np.ndarray, counts: list[np.ndarray]
-    ) -> pa.RecordBatch:
-        """The few large counts get a file of their own, so that all others take one byte."""
-        is_large, reports = np.any([column > 255 for column in counts], axis=0), []
-        for chosen in filter(np.any, [~is_large, is_large]):
-            columns = [column[chosen] for column in counts]
-            stored = asdict(ShardFile.write(self.folder, keys[chosen], columns)) | {
-                "totals": [int(column.sum()) for column in columns],
-                "counts_of_counts": [int((columns[0] == times).sum()) for times in (1, 2, 3, 4)],
-            }
-            reports.append({"kind": kind, "shard": shard, "stored": stored})
-        return pa.RecordBatch.from_pylist(reports, _MESSAGE)
-
 
-def count_ngrams(texts: DataFrame, folder: str, order: int, shards: int) -> DataFrame:
-    """Store all count tables for the column `text`, and list their files.
+def count_ngrams(
+    texts: DataFrame, folder: str, order: int, shards: int, shards_per_part: int
+) -> DataFrame:
+    """Store all count tables for the column `text`, with one task per part, and list their arrays.
 
-    Only files that are listed count, which leaves out those of failed or speculative attempts.
+    Only arrays that are listed count, which leaves out those of failed or speculative attempts.
     """
-    counter, schema = _Counter(folder, order, shards), from_arrow_schema(_MESSAGE)
-    tasks = min(shuffle_width(texts), 4 * shards)
+    counter, schema = _Counter(folder, order, shards, shards_per_part), from_arrow_schema(_MESSAGE)
+    parts = math.ceil(shards / shards_per_part)
+    part = F.floor(F.col("shard") / shards_per_part).cast("int")
     messages, listings = map_batches(texts, counter.count_texts, schema), []
     for length in range(order, 0, -1):
         packets = messages.where(F.col("packet").isNotNull()).drop("stored")
-        dealt = packets.repartition(tasks, "kind", "shard").sortWithinPartitions("kind", "shard")
-        merged = map_batches(dealt, lambda it, n=length: counter.merge_shards(it, n), schema)
+        dealt = packets.repartitionById(parts, part).sortWithinPartitions("kind", "shard")
+        merged = map_batches(dealt, lambda it, n=length: counter.merge_parts(it, n), schema)
         messages = settle(merged)
         reports = messages.where(F.col("stored").isNotNull())
-        listings.append(reports.select("kind", F.lit(length).alias("length"), "shard", "stored.*"))
+        listings.append(reports.select("kind", F.lit(length).alias("length"), "stored.*"))
     return stack(listings)

@@ -4,13 +4,15 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from contextlib import ExitStack
 
 import numpy as np
 import pytest
 
 from brewtally.llm import queries
-from brewtally.llm.hash_tables import CountTable, ShardFile
+from brewtally.llm.hash_tables import ArrayWriter, CountTable
 from brewtally.llm.language_model import LanguageModel, score_texts, train_language_model
+from brewtally.llm.runtime import shuffle_width
 from tests.comparing import assert_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose
 
@@ -102,16 +104,29 @@ def test_empty_tables(spark):
     assert_rows(score_texts(documents(spark, [(1, "a")]), model), "", [(1, 2, 0, 0.0, 0.0, 1.0)])
 
 
-def test_a_shard_file_is_mapped_with_counts_of_any_size(tmp_path):
+def test_an_array_written_in_pieces_is_mapped_with_counts_of_any_size(tmp_path):
     keys = np.array([3, 2**63, 2**64 - 1], np.uint64)
     counts = [np.array([1, 2, 255]), np.array([2**40, 0, 7])]
-    shard = ShardFile.write(f"file:{tmp_path}", keys, counts)
-    assert shard.widths == [1, 8] and not shard.mapped(str(tmp_path))[0].flags.owndata
-    table = CountTable(f"file:{tmp_path}", 1, 2, {0: [shard]})
+    with ExitStack() as open_files:
+        writer = ArrayWriter(f"file:{tmp_path}", 8, open_files)
+        for piece in (slice(0, 1), slice(1, 3)):
+            writer.append(keys[piece], [column[piece] for column in counts])
+    assert not writer.array.mapped(str(tmp_path))[0].flags.owndata
+    table = CountTable(f"file:{tmp_path}", 2, 2, 2, {0: [writer.array]})
     found = table.look_up(np.array([2**64 - 1, 4, 3], np.uint64))
     assert found.tolist() == [[255, 0, 1], [7, 0, 2**40]]
 
 
+def test_more_shards_make_no_more_files_and_change_no_score(spark):
+    texts = training_texts()
+    docs = documents(spark, enumerate(texts))
+    model, plain = train_language_model(docs, 3, text_bytes_per_shard=300), PlainModel(texts, 3)
+    table = model.levels[-1].grams
+    assert table.shards > 200 and sum(map(len, table.parts.values())) <= 2 * shuffle_width(docs)
+    expected = [(no, *plain.row(text)) for no, text in enumerate(texts)]
+    assert_rows(score_texts(docs, model), COLUMNS, expected)
+
+
 def test_the_sample_is_scored_without_learning_from_its_held_out_part(spark, sample):
     source = sample("sf0.001")
     rows = tuples(queries.read_table(spark, source, "documents"), "doc_id", "text")
