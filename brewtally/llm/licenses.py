@@ -1,8 +1,8 @@
 """Licence scans: TF-IDF cosines of notices to templates, then inheritance down the directories.
 
-Anywhere in a file, a notice is a comment block or a line that uses licensing words. In a licence
-file, so are the whole text and its paragraphs. Each distinct notice is scored once, by a sparse
-join of its terms with those of the templates.
+Anywhere in a file, a notice is a comment block or a line. In a licence file, so are the whole text
+and its paragraphs. Each distinct notice is scored once, by a sparse join of its terms with those of
+the templates. Only passages that provably cannot reach the least cosine are skipped.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ MIN_COSINE = 0.6
 UNRECOGNISED = "NOASSERTION"
 
 _LICENCE_FILE = r"(?i)(?:\A|/)(?:(?:un)?licen[sc]e|copying)(?:-[\w.-]+|\.(?:txt|md|rst|lesser))?\z"
-_CUE = r"(?i)licen[sc]e|copyright|rights reserved|public domain|permission|redistribut|cc by|cc0"
 _COMMENT_BLOCK = "|".join(
     [
         r"(?s:/\*.*?(?:\*/|\z))",
@@ -33,21 +32,54 @@ _COMMENT_BLOCK = "|".join(
 )
 # Words and version numbers. Articles and years say nothing about a licence.
 _TERM = r"\b(?!(?:the|an?|\d{4})\b)(?:\d++(?:\.\d++)*+|\p{L}[\p{L}\d]*+)"
+# A heading such as "Version 2.0" is close to some licences' titles, but names none of them.
+_VERSION_TERM = r"\A(?:version|[\d. ])++\z"
+_ROUNDING = 1e-8
 
 
-def _notices(text: Column, is_licence_file: Column) -> Column:
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+
+
+def _terms(text: Column) -> Column:
+    """All words and pairs of adjacent words."""
+
+    def with_pairs(words: Column) -> Column:
+        pairs = F.transform(words, lambda word, i: F.concat(F.get(words, i - 1), F.lit(" "), word))
+        return F.concat(words, F.array_compact(pairs))
+
+    # As the argument of a lambda, the words are extracted once instead of once per pair.
+    return F.transform(F.array(_words(text)), with_pairs)[0]
+
+
+def _cues(postings: DataFrame, min_cosine: float) -> Column:
+    """Terms of which a passage needs at least one to reach `min_cosine` with any template.
+
+    By Cauchy-Schwarz, a cosine is at most the length of the part of the unit-length template that
+    the passage shares. Each template's shortest terms, which are the likeliest in ordinary text,
+    are left out for as long as they together stay under `min_cosine`.
+    """
+    shorter = Window.partitionBy("template").orderBy(F.length("term"), "term")
+    reach = F.sqrt(F.sum(F.col("weight") ** 2).over(shorter))
+    weights = postings.select("term", F.inline("postings")).withColumn("reach", reach)
+    needed = weights.where(F.col("reach") >= min_cosine - _ROUNDING).select("term").collect()
+    return F.split(F.lit("\n".join(sorted({row.term for row in needed}))), "\n")
+
+
+def _is_worth_scoring(text: Column, is_licence_file: Column, cues: Column) -> Column:
+    return is_licence_file | F.arrays_overlap(_terms(text), cues)
+
+
+def _notices(text: Column, is_licence_file: Column, cues: Column) -> Column:
     headers = F.concat(F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0), F.split(text, "\n"))
     everything = F.concat(headers, F.array(text), F.split(text, r"\n[ \t\r]*+\n"))
-    passages = F.when(is_licence_file, everything).when(text.rlike(_CUE), headers)
-    return F.array_distinct(F.filter(passages, lambda passage: passage.rlike(_CUE)))
+    passages = F.array_distinct(F.when(is_licence_file, everything).otherwise(headers))
+    return F.filter(passages, lambda passage: _is_worth_scoring(passage, is_licence_file, cues))
 
 
 def _term_frequencies(passages: DataFrame, key: str) -> DataFrame:
     """`key`, `term` and the damped count `tf` of the words and word pairs of each `passage`."""
-    words = F.regexp_extract_all(F.lower("passage"), F.lit(_TERM), 0).alias("words")
-    pairs = F.transform("words", lambda word, i: F.concat(F.get("words", i - 1), F.lit(" "), word))
-    term = F.explode(F.concat("words", F.array_compact(pairs))).alias("term")
-    terms = passages.select(key, words).select(key, term)
+    terms = passages.select(key, F.explode(_terms(F.col("passage"))).alias("term"))
     return terms.groupBy(key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
@@ -77,9 +109,13 @@ def _best_templates(notices: DataFrame, postings: DataFrame, min_cosine: float)
     terms = terms.withColumn("own", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
     norms = terms.groupBy("notice").agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("norm"))
     products = (
-        terms.select("notice", "own", F.inline("postings"))
+        terms.select("notice", "term", "own", F.inline("postings"))
         .groupBy("notice", "template")
-        .agg(F.sum(F.col("own") * F.col("weight")).alias("product"))
+        .agg(
+            F.sum(F.col("own") * F.col("weight")).alias("product"),
+            F.every(F.col("term").rlike(_VERSION_TERM)).alias("is_bare_version"),
+        )
+        .where("NOT is_bare_version")
     )
     cosine = F.round(F.col("product") / F.col("norm"), 9).alias("cosine")
     licence = F.col("template.license").alias("license")
@@ -138,16 +174,18 @@ def scan_licenses(
     path, text = F.col(path_column).cast("string"), or_empty(F.col(text_column))
     is_licence_file = F.coalesce(path.rlike(_LICENCE_FILE), F.lit(False))
     folders = F.split(F.regexp_replace(path, r"(?:\A|/)[^/]*+\z", ""), "/")
-    scanned = settle(
-        files.select(
-            F.col(id_column).alias("doc_id"),
-            path.alias("path"),
-            F.filter(folders, lambda name: ~name.isin("", ".")).alias("directory"),
-            is_licence_file.alias("is_licence_file"),
-            _notices(text, is_licence_file).alias("notices"),
-        ).withColumn("content", F.unhex(F.md5(F.to_json("notices"))))
+    postings = settle(_template_postings(files.sparkSession, templates))
+    cues = _cues(postings, min_cosine)
+    located = files.select(
+        F.col(id_column).alias("doc_id"),
+        path.alias("path"),
+        F.filter(folders, lambda name: ~name.isin("", ".")).alias("directory"),
+        is_licence_file.alias("is_licence_file"),
+        F.when(_is_worth_scoring(text, is_licence_file, cues), text).alias("text"),
     )
-    postings = _template_postings(files.sparkSession, templates)
+    notices = _notices(F.col("text"), F.col("is_licence_file"), cues)
+    quoted = located.withColumn("notices", notices).drop("text")
+    scanned = settle(quoted.withColumn("content", F.unhex(F.md5(F.to_json("notices")))))
     findings = settle(_own_findings(scanned, postings, min_cosine))
     named = scanned.drop("notices")
     judged = attach(named.where("content IS NOT NULL"), findings, ["content"]).unionByName(

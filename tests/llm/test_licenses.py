@@ -44,6 +44,32 @@ def test_short_notices_anywhere_in_a_text_but_no_mere_mention(spark):
     assert_rows(found, "doc_id license", list(enumerate(notices.values())))
 
 
+def test_notices_need_no_particular_keyword(spark):
+    notices = {
+        "Released under CC-BY-NC 4.0.": "CC-BY-NC-4.0",
+        "CC-BY-SA-4.0": "CC-BY-SA-4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
+        "Released under BSD 3-Clause": "BSD-3-Clause",
+        "Released under MIT.": "MIT",
+    }
+    tree = [("LICENSE", "ISC License", "ISC", "licence_file")]
+    tree += [("CHANGES", "Version 2\n\nVersion 2.0\n\n# Version 2.1", "ISC", "inherited")]
+    for no, (text, name) in enumerate(notices.items()):
+        tree += [
+            (f"{no}.txt", f"some words\n{text}\nmore words", name, "header"),
+            (f"{no}/LICENSE", text, name, "licence_file"),
+            (f"{no}/a.txt", "some words", name, "inherited"),
+        ]
+    found = scan(spark, [(1, path, text) for path, text, *_ in tree])
+    assert_rows(found, "path license basis", [(path, *verdict) for path, _, *verdict in tree])
+
+
+def test_what_is_scored_follows_the_templates_and_the_least_cosine(spark):
+    rows = [(1, "a", "For our staff only."), (2, "b", "our"), (3, "c", "other words")]
+    found = scan(spark, rows, templates={"House": ["for our staff only"]}, min_cosine=0.37)
+    assert_rows(found, "doc_id license", [(1, "House"), (2, "House"), (3, None)])
+
+
 def test_files_inherit_from_the_nearest_directory_with_a_licence_file(spark):
     bsd = f"/*\n{wording('BSD-3-Clause', ' * ')} */\nint x;"
     tree = [
