@@ -1,6 +1,7 @@
 """Licence scans: TF-IDF cosines of notices to templates, then inheritance down the directories.
 
-Anywhere in a file, a notice is a comment block or a line. In a licence file, so are the whole text
+Anywhere in a file, a notice is a comment block, a line, or the run of adjacent lines that is
+closest to a template, be it part of a paragraph or many. In a licence file, so are the whole text
 and its paragraphs. Each distinct notice is scored once, by a sparse join of its terms with those of
 the templates. Only passages that provably cannot reach the least cosine are skipped.
 """
@@ -13,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brewtally.llm.grouping import salted_join
+from brewtally.llm.license_runs import RunFinder
 from brewtally.llm.license_templates import RESERVED, TEMPLATES
-from brewtally.llm.runtime import settle
+from brewtally.llm.runtime import settle, supply_workers
 from brewtally.llm.words import or_empty
 from brewtally.operators.joins import attach
 
@@ -66,15 +68,28 @@ def _cues(postings: DataFrame, min_cosine: float) -> Column:
     return F.split(F.lit("\n".join(sorted({row.term for row in needed}))), "\n")
 
 
-def _is_worth_scoring(text: Column, is_licence_file: Column, cues: Column) -> Column:
-    return is_licence_file | F.arrays_overlap(_terms(text), cues)
+def _candidate_runs(text: Column, postings: DataFrame, min_cosine: float) -> Column:
+    """The `first` line and the `size` of the runs worth scoring; null if nothing can match."""
+    supply_workers(postings.sparkSession)
+    terms = postings.withColumn("is_version", F.col("term").rlike(_VERSION_TERM)).collect()
+    finder = RunFinder(sorted(terms), min_cosine - _ROUNDING)
+    search = F.arrow_udf(
+        lambda texts: finder.candidates(texts), "array<struct<first: int, size: int>>"
+    )
+    return search(F.transform(F.split(text, "\n"), _words))
+
 
+def _notices(text: Column, runs: Column, is_licence_file: Column, cues: Column) -> Column:
+    def quote(lines: Column) -> Column:
+        return F.transform(
+            runs, lambda run: F.array_join(F.slice(lines, run.first + 1, run.size), "\n")
+        )
 
-def _notices(text: Column, is_licence_file: Column, cues: Column) -> Column:
-    headers = F.concat(F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0), F.split(text, "\n"))
-    everything = F.concat(headers, F.array(text), F.split(text, r"\n[ \t\r]*+\n"))
-    passages = F.array_distinct(F.when(is_licence_file, everything).otherwise(headers))
-    return F.filter(passages, lambda passage: _is_worth_scoring(passage, is_licence_file, cues))
+    lines, comments = F.split(text, "\n"), F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)
+    quoted = F.coalesce(F.transform(F.array(lines), quote)[0], F.array())
+    everything = F.concat(quoted, comments, F.array(text), F.split(text, r"\n[ \t\r]*+\n"))
+    headers = F.concat(quoted, F.filter(comments, lambda it: F.arrays_overlap(_terms(it), cues)))
+    return F.array_distinct(F.when(is_licence_file, everything).when(runs.isNotNull(), headers))
 
 
 def _term_frequencies(passages: DataFrame, key: str) -> DataFrame:
@@ -181,10 +196,10 @@ def scan_licenses(
         path.alias("path"),
         F.filter(folders, lambda name: ~name.isin("", ".")).alias("directory"),
         is_licence_file.alias("is_licence_file"),
-        F.when(_is_worth_scoring(text, is_licence_file, cues), text).alias("text"),
-    )
-    notices = _notices(F.col("text"), F.col("is_licence_file"), cues)
-    quoted = located.withColumn("notices", notices).drop("text")
+        text.alias("text"),
+    ).withColumn("runs", _candidate_runs(F.col("text"), postings, min_cosine))
+    notices = _notices(F.col("text"), F.col("runs"), F.col("is_licence_file"), cues)
+    quoted = located.withColumn("notices", notices).drop("text", "runs")
     scanned = settle(quoted.withColumn("content", F.unhex(F.md5(F.to_json("notices")))))
     findings = settle(_own_findings(scanned, postings, min_cosine))
     named = scanned.drop("notices")

@@ -30,6 +30,24 @@ def test_every_licence_is_found_as_a_header_and_as_a_tag(spark):
     assert_rows(found, "doc_id license", [(no, name) for no, (name, _) in enumerate(texts)])
 
 
+def test_every_licence_is_found_wrapped_without_comment_marks(spark):
+    filler = "\n".join(f"Step {no} of this software is to copy part{no}." for no in range(60))
+    texts = []
+    for name, (template, *_) in TEMPLATES.items():
+        words = " ".join(template.split())
+        paragraphs = "\n\n".join(textwrap.fill(it, 78) for it in textwrap.wrap(words, 120))
+        texts += [
+            (name, wording(name)),
+            (name, f"{filler}\n{textwrap.fill(words, 78)}\n{filler}"),
+            (name, f"{filler}\n\nAll rights reserved.\n\n{paragraphs}\n\n{filler}"),
+        ]
+    texts.append(("GPL-3.0", f"GNU Affero General Public License\n{filler}\n{wording('GPL-3.0')}"))
+    found = scan(spark, [(no, "README", text) for no, (_, text) in enumerate(texts)])
+    expected = [(no, name, 1.0) for no, (name, _) in enumerate(texts) if name != RESERVED]
+    assert_rows(found.where(found.license != RESERVED), "doc_id license cosine", expected)
+    assert_rows(found, "doc_id license", [(no, name) for no, (name, _) in enumerate(texts)])
+
+
 def test_short_notices_anywhere_in_a_text_but_no_mere_mention(spark):
     notices = {
         "Released under the MIT License.": "MIT",
