@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brewtally.functions.aggregates import row_count, total, totals
 from brewtally.functions.flags import STATUS_FLAGS
 from brewtally.functions.numbers import attainment, ratio
-from brewtally.functions.times import DAY, month_of, seconds, seconds_between, time_cell
+from brewtally.functions.times import DAY, month_of, seconds_between, time_cell
 from brewtally.operators.columns import where_present
 from brewtally.operators.joins import attach
 from brewtally.operators.quantiles import median, with_running_counts
+from brewtally.operators.sequences import up_to_here
 from brewtally.operators.stores import with_store_code
 from brewtally.plans.tables.clean import CleanTables
 from brewtally.plans.tables.sessions import IN_STORE, USUAL_SESSION_SECONDS
@@ -124,29 +125,73 @@ def double_bookings(spark: SparkSession, source: Source) -> DataFrame:
     return overlapping_bookings(CleanTables(spark, source, store_codes=False).bookings)
 
 
+def _traffic_cell(second: Column) -> Column:
+    return F.floor(second / TRAFFIC_CELL_SECONDS)
+
+
+def _cut_cells(slot_cells: DataFrame) -> DataFrame:
+    """Per store and cell: the `edges` of its slots, and when the `earliest` of them opens.
+
+    Consecutive cells belong to one `chain` for as long as a slot runs on from each into the next.
+    """
+    begins = F.col("cell") * TRAFFIC_CELL_SECONDS
+    edges = F.array(F.greatest("opens", begins), F.least("closes", begins + TRAFFIC_CELL_SECONDS))
+    so_far = up_to_here(Window.partitionBy("store_code").orderBy("cell"))
+    return (
+        slot_cells.withColumn("edge", F.explode(edges))
+        .groupBy("store_code", "cell")
+        .agg(F.collect_set("edge").alias("edges"), F.min("opens").alias("earliest"))
+        .withColumn("chain", F.max(F.when(F.col("earliest") >= begins, F.col("cell"))).over(so_far))
+    )
+
+
+def _orders_per_piece(orders: DataFrame, cells: DataFrame) -> DataFrame:
+    """All `orders` between two edges, and the `known` ones, which have a customer.
+
+    A `piece` is named by its first second. Its counts are split by the piece of the customer's
+    `previous` order, where one slot could cover both.
+    """
+    second = F.col("second")
+    timed = orders.select("store_code", "connected_id", time_cell("ordered_at", 1).alias("second"))
+    own_orders = Window.partitionBy("connected_id", "store_code", "chain").orderBy("piece")
+    within_reach = F.when(F.col("previous") >= F.col("earliest"), F.col("previous"))
+    return (
+        timed.withColumn("cell", _traffic_cell(second))
+        .join(cells, ["store_code", "cell"])
+        .where((F.array_min("edges") <= second) & (second < F.array_max("edges")))
+        .withColumn("piece", F.array_max(F.filter("edges", lambda edge: edge <= second)))
+        .withColumn("previous", F.lag("piece").over(own_orders))
+        .groupBy("store_code", "piece", within_reach.alias("previous"))
+        .agg(row_count("orders"), F.count("connected_id").alias("known"))
+    )
+
+
 def traffic_during(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Each session's orders and customers at its store, and the orders of a week before.
 
-    Sessions that share a store and hours are counted once, as one slot, so an order is repeated
-    for the few slots that cover it rather than for every session in them.
+    Sessions that share a store and hours are one slot. Orders are counted once, in the pieces
+    that the slots cut the time into, and a slot adds up its pieces. It counts a customer at the
+    one order whose previous order it does not cover. All times are whole seconds.
     """
     slot = ["store_code", "opens", "closes"]
-    shift = F.col("weeks_back") * seconds(7 * DAY)
+    shift = F.col("weeks_back") * (7 * DAY)
     wanted = (
         sessions.select("event_id", "store_code", "start_at", "end_at")
         .withColumn("weeks_back", F.explode(F.lit([0, 1])))
-        .withColumns({"opens": F.col("start_at") - shift, "closes": F.col("end_at") - shift})
+        .withColumn("opens", time_cell("start_at", 1) - shift)
+        .withColumn("closes", time_cell("end_at", 1) - shift)
     )
-    first_cell = time_cell("opens", TRAFFIC_CELL_SECONDS)
-    last_cell = time_cell(F.col("closes") - seconds(1), TRAFFIC_CELL_SECONDS)
+    first_cell, last_cell = _traffic_cell(F.col("opens")), _traffic_cell(F.col("closes") - 1)
     slots = wanted.select(*slot).distinct()
     slot_cells = slots.withColumn("cell", F.explode(F.sequence(first_cell, last_cell)))
+    is_first = F.expr("previous IS NULL OR previous < opens")
     counted = (
-        orders.withColumn("cell", time_cell("ordered_at", TRAFFIC_CELL_SECONDS))
+        _orders_per_piece(orders, _cut_cells(slot_cells))
+        .withColumn("cell", _traffic_cell(F.col("piece")))
         .join(slot_cells, ["store_code", "cell"])
-        .where("opens <= ordered_at AND ordered_at < closes")
+        .where("opens <= piece AND piece < closes")
         .groupBy(*slot)
-        .agg(row_count("orders"), F.count_distinct("connected_id").alias("customers"))
+        .agg(*totals("orders"), total("known", where=is_first).alias("customers"))
     )
     this_week = F.col("weeks_back") == 0
     return (
