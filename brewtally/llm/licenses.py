@@ -93,9 +93,26 @@ def _notices(text: Column, runs: Column, is_licence_file: Column, cues: Column)
 
 
 def _term_frequencies(passages: DataFrame, key: str) -> DataFrame:
-    """`key`, `term` and the damped count `tf` of the words and word pairs of each `passage`."""
-    terms = passages.select(key, F.explode(_terms(F.col("passage"))).alias("term"))
-    return terms.groupBy(key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+    """`key`, `term` and the damped count `tf` of the words and word pairs of each `passage`.
+
+    A passage's terms are sorted and counted within its row, so no term is shuffled.
+    """
+
+    def counted(terms: Column) -> Column:
+        def ending(term: Column, i: Column) -> Column:
+            return F.when(~term.eqNullSafe(F.get(terms, i + 1)), i + 1)
+
+        def frequencies(ends: Column) -> Column:
+            def frequency(end: Column, no: Column) -> Column:
+                count = end - F.coalesce(F.get(ends, no - 1), F.lit(0))
+                return F.struct(F.get(terms, end - 1).alias("term"), (1 + F.log(count)).alias("tf"))
+
+            return F.transform(ends, frequency)
+
+        return F.transform(F.array(F.array_compact(F.transform(terms, ending))), frequencies)[0]
+
+    ordered = F.sort_array(_terms(F.col("passage")))
+    return passages.select(key, F.inline(F.transform(F.array(ordered), counted)[0]))
 
 
 def _template_postings(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -118,18 +135,27 @@ def _template_postings(spark: SparkSession, templates: Mapping[str, Sequence[str
 
 
 def _best_templates(notices: DataFrame, postings: DataFrame, min_cosine: float) -> DataFrame:
-    """The closest template of each `notice`, as a `finding` that sorts stronger ones higher."""
-    terms = _term_frequencies(notices, "notice").join(F.broadcast(postings), "term", "left")
+    """The closest template of each `notice`, as a `finding` that sorts stronger ones higher.
+
+    The only shuffle is the one that drops repeated notices. All later groups lie within a notice.
+    """
+    known = postings.withColumn("is_version", F.col("term").rlike(_VERSION_TERM))
+    terms = _term_frequencies(notices.dropDuplicates(["notice"]), "notice")
+    terms = terms.join(F.broadcast(known), "term", "left")
     # Terms of no template, such as names, weigh as much as those that all licences use.
     terms = terms.withColumn("own", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
-    norms = terms.groupBy("notice").agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("norm"))
+    each_posting = F.posexplode_outer("postings").alias("place", "posting")
+    # A term adds to the norm once, whether many templates have it or none.
+    square = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("own") ** 2)
     products = (
-        terms.select("notice", "term", "own", F.inline("postings"))
-        .groupBy("notice", "template")
+        terms.select("notice", "is_version", "own", each_posting)
+        .groupBy("notice", F.col("posting.template").alias("template"))
         .agg(
-            F.sum(F.col("own") * F.col("weight")).alias("product"),
-            F.every(F.col("term").rlike(_VERSION_TERM)).alias("is_bare_version"),
+            F.sum(F.col("own") * F.col("posting.weight")).alias("product"),
+            F.sum(square).alias("squares"),
+            F.every("is_version").alias("is_bare_version"),
         )
+        .withColumn("norm", F.sqrt(F.sum("squares").over(Window.partitionBy("notice"))))
         .where("NOT is_bare_version")
     )
     cosine = F.round(F.col("product") / F.col("norm"), 9).alias("cosine")
@@ -138,7 +164,7 @@ def _best_templates(notices: DataFrame, postings: DataFrame, min_cosine: float)
     # whole header outranks its own lines, which may mention other licences.
     evidence = F.round(F.col("product") * cosine, 6).alias("evidence")
     finding = F.struct((licence != RESERVED).alias("grants"), evidence, licence, cosine)
-    close = products.join(norms, "notice").where(cosine >= min_cosine)
+    close = products.where(cosine >= min_cosine)
     return close.groupBy("notice").agg(
         F.max_by(finding, F.struct(cosine, licence)).alias("finding")
     )
@@ -148,7 +174,7 @@ def _own_findings(scanned: DataFrame, postings: DataFrame, min_cosine: float) ->
     """The strongest `finding` in each distinct `content` that has one."""
     quoted = scanned.select("content", F.explode("notices").alias("passage"))
     quoted = quoted.withColumn("notice", F.unhex(F.md5("passage")))
-    matched = _best_templates(quoted.drop("content").distinct(), postings, min_cosine)
+    matched = _best_templates(quoted.drop("content"), postings, min_cosine)
     found = attach(quoted.drop("passage").distinct(), matched, ["notice"], "inner")
     return found.groupBy("content").agg(F.max("finding").alias("finding"))
 

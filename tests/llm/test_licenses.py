@@ -1,9 +1,15 @@
 """Licence findings in a small tree of files, whose holders and code are made up for the test."""
 
+import math
+import re
 import textwrap
 
+import pytest
+
+from brewtally.llm import licenses
 from brewtally.llm.license_templates import RESERVED, TEMPLATES
 from brewtally.llm.licenses import scan_licenses
+from brewtally.llm.runtime import settle
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
@@ -117,3 +123,14 @@ def test_odd_rows_ties_and_own_templates(spark):
 
 def test_an_empty_table(spark):
     assert scan(spark, []).isEmpty()
+
+
+def test_repeated_and_unknown_terms_are_weighed_without_being_shuffled(spark, monkeypatch, capsys):
+    monkeypatch.setattr(licenses, "settle", lambda rows: rows.explain() or settle(rows))
+    rows = [(no, "LICENSE", "house rules house rules apply") for no in range(2)]
+    found = scan(spark, rows, templates={"House": ["house rules"]}).collect()
+    # The template's three terms occur twice each, and three others once.
+    twice = 1 + math.log(2)
+    assert [row.cosine for row in found] == pytest.approx([twice / math.hypot(twice, 1)] * 2)
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*notice#.*)", capsys.readouterr().out)
+    assert shuffles and not any(re.search("term#|template#|_grouping", it) for it in shuffles)
