@@ -35,21 +35,53 @@ def _record(warehouse: Warehouse, prefixes: Sequence[str]) -> Column:
     return ~is_live() & F.coalesce(is_named, F.lit(False))
 
 
+def _rows_at(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows with a `seq` of `wanted`. Those before or after all of them are not shuffled."""
+    first, last = wanted.agg(F.min("seq"), F.max("seq")).first()
+    nearby = rows.where(F.col("seq").between(F.lit(first), F.lit(last)))
+    return nearby.join(wanted.select("seq"), "seq", "left_semi")
+
+
+def _stand_ins(raw: DataFrame, lost: DataFrame) -> DataFrame:
+    """The first copy in `raw` of each lost order, found by its key before its cells are read."""
+
+    def first_copies(rows: DataFrame) -> DataFrame:
+        copies = match_keys(screen_orders(rows).accepted, lost, ORDER_KEY, "left_semi")
+        return keep_first(copies, ORDER_KEY)
+
+    keys = raw.select("seq", *ORDER_KEY)
+    same_id = attach(keys, lost.select("order_id"), ["order_id"], "left_semi")
+    return first_copies(_rows_at(raw, materialize(first_copies(same_id))))
+
+
+def _affected(stored: DataFrame, lost: DataFrame, stand_ins: DataFrame) -> DataFrame:
+    """The lost orders and their customers' others, but for those that precede every change."""
+    (first,) = lost.select("seq").union(stand_ins.select("seq")).agg(F.min("seq")).first()
+    later = stored.where(F.col("seq") >= F.lit(first))
+    theirs = attach(later, lost.select("connected_id").distinct(), ["connected_id"], "left_semi")
+    return theirs.unionByName(later.where("connected_id IS NULL").join(lost, "seq", "left_semi"))
+
+
+def _renumbered(old: DataFrame, lost: DataFrame, stand_ins: DataFrame) -> DataFrame:
+    """What takes the place of `old`, numbered on from each customer's untouched orders."""
+    unnumbered = old.drop("visit_count")
+    rows = unnumbered.unionByName(stand_ins.select(*unnumbered.columns))
+    remaining = materialize(rows.select("seq", "connected_id").join(lost, "seq", "left_anti"))
+    blocks = Blocks(arrival_block(), crowded_keys(remaining, "connected_id"))
+    places = number_rows(remaining, ["connected_id"], ["seq"], blocks, "place")
+    untouched = old.groupBy("connected_id").agg((F.min("visit_count") - 1).alias("untouched"))
+    numbers = attach(places, untouched, ["connected_id"])
+    return rows.join(numbers.selectExpr("seq", "untouched + place AS visit_count"), "seq")
+
+
 def withdraw(table: KeyedTable, feeds: Feeds, is_withdrawn: Column) -> DataFrame:
     """Delete, replace and renumber the orders that the withdrawn rows affect; list the changes."""
     raw, stored = feeds.read("drink_orders"), table.read()
-    lost = materialize(stored.join(raw.where(is_withdrawn).select("seq"), "seq", "left_semi"))
-    same_id = attach(raw.where(~is_withdrawn), lost.select("order_id"), ["order_id"], "left_semi")
-    copies = match_keys(screen_orders(same_id).accepted, lost, ORDER_KEY, "left_semi")
-    stand_ins = describe_orders(keep_first(copies, ORDER_KEY), feeds.read("stores"))
-
-    customers = lost.select("connected_id").distinct()
-    theirs = attach(stored, customers, ["connected_id"], "left_semi")
-    old = materialize(theirs.unionByName(lost.where("connected_id IS NULL")))
-    staying = old.join(lost, "seq", "left_anti").drop("visit_count")
-    remaining = materialize(staying.unionByName(stand_ins.select(*staying.columns)))
-    blocks = Blocks(arrival_block(), crowded_keys(remaining, "connected_id"))
-    new = materialize(number_rows(remaining, ["connected_id"], ["seq"], blocks, "visit_count"))
+    lost = materialize(_rows_at(stored.select("seq", *ORDER_KEY), raw.where(is_withdrawn)))
+    copies = _stand_ins(raw.where(~is_withdrawn), lost)
+    stand_ins = materialize(describe_orders(copies, feeds.read("stores")))
+    old = materialize(_affected(stored, lost, stand_ins))
+    new = materialize(_renumbered(old, lost, stand_ins))
     table.exchange(old, new)
     return _changes(old, new)
 

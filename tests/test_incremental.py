@@ -9,6 +9,7 @@ from brewtally.plans.incremental.order_merge import order_file_merge
 from brewtally.plans.incremental.order_withdrawal import order_file_withdrawal
 from brewtally.plans.incremental.profile_upsert import user_profile_upsert
 from brewtally.plans.tables.reservations import RESERVATION_COLUMNS
+from brewtally.sinks.sliced import KeyedTable
 from brewtally.sinks.warehouse import Warehouse
 from brewtally.sources.exports import CLUB_TAB, EXCLUSION_TAB
 from brewtally.sources.schemas import ORDER_HEADERS, RESERVATION_HEADERS, STORE_HEADERS
@@ -167,3 +168,26 @@ def test_a_withdrawal_can_be_stopped_repeated_and_followed_by_another(spark, fee
     assert withdraw("b") == [(1, "deleted", 2, None, None), (4, "renumbered", 3, 2, None)]
     stored = Warehouse(spark, destination).read("standing_orders")
     assert_rows(stored, "order_id visit_count", [(3, 1), (4, 2)])
+
+
+def test_a_withdrawal_numbers_on_from_earlier_orders_without_moving_them(
+    spark, feeds, destination, monkeypatch
+):
+    moved, exchange = [], KeyedTable.exchange
+
+    def watched(table, old, new):
+        moved.extend(tuples(old, "order_id"))
+        exchange(table, old, new)
+
+    monkeypatch.setattr(KeyedTable, "exchange", watched)
+    files = {
+        "a": [(1, "U1"), (2, "U1"), (3, "U2"), (4, None)],
+        "b": [(5, "U1"), (6, "U2"), (7, None), (8, None)],
+        "c": [(9, "U1"), (5, "U1"), (7, None), (10, "U3"), (11, "U2")],
+    }
+    orders = [order(no, None, who, file_name=it) for it, rows in files.items() for no, who in rows]
+    order_file_withdrawal(spark, feeds(drink_orders=orders), destination, ["b"])
+    numbers = {1: 1, 2: 2, 3: 1, 4: None, 5: 4, 7: None, 9: 3, 10: 1, 11: 2}
+    stored = Warehouse(spark, destination).read("standing_orders")
+    assert_rows(stored, "order_id visit_count", list(numbers.items()))
+    assert sorted(moved) == [(5,), (6,), (7,), (8,), (9,), (11,)]
