@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,7 @@ from brewtally.plans.tables.shift_reports import (
     read_common_fields,
 )
 from brewtally.plans.tables.views import VIEWING_TABLE, build_views
-from brewtally.policy import RUN_DATE, fiscal_year_start
+from brewtally.policy import KPI_STORES, RUN_DATE, fiscal_year_start
 from brewtally.session import discarding_steps, materialize, run_together
 from brewtally.sinks.warehouse import Destination, Warehouse
 from brewtally.sources import Feeds, Source, open_exports, open_feeds
@@ -113,6 +114,8 @@ class _Attempt:
         self._feeds = feeds
         self._warehouse = warehouse
         self._options = options
+        self._counting_visits = Lock()
+        self._counted_visits: DataFrame | None = None
         self._builders: dict[str, Callable[[Feeds], CleanFeed]] = {
             ORDER_TABLE: build_orders,
             RESERVATION_TABLE: build_reservations,
@@ -240,13 +243,21 @@ class _Attempt:
         """Optional inputs. The old contents of a failed table are never mixed into new figures."""
         return [self._warehouse.read(name) if self._is_usable(name) else None for name in tables]
 
+    def _visits(self) -> DataFrame:
+        """Each day's customers are counted once, for both KPI tables."""
+        with self._counting_visits:
+            if self._counted_visits is None:
+                orders = self._warehouse.read(ALL_STORE_ORDERS).where(KPI_STORES.covers())
+                self._counted_visits = materialize(kpis.visits_per_day(orders))
+            return self._counted_visits
+
     def _daily(self) -> DataFrame:
         optional = self._fresh(VIEWING_TABLE, DAILY_GOAL_TABLE)
-        return kpis.build_daily_kpis(*self._activity(), *optional)
+        return kpis.build_daily_kpis(*self._activity(), *optional, visits=self._visits())
 
     def _monthly(self) -> DataFrame:
         optional = self._fresh(VIEWING_TABLE, BROCHURE_TABLE, MONTHLY_GOAL_TABLE)
-        return kpis.build_monthly_kpis(*self._activity(), *optional)
+        return kpis.build_monthly_kpis(*self._activity(), *optional, visits=self._visits())
 
     def _profiles(self) -> DataFrame:
         return build_profiles(*self._activity(), fiscal_year_start(self._options.run_date))

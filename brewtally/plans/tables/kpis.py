@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from brewtally.functions.aggregates import row_count, totals
+from brewtally.functions.aggregates import row_count, total, totals
 from brewtally.functions.flags import points
 from brewtally.functions.times import day_of, month_of
 from brewtally.operators.columns import where_present
@@ -69,10 +69,13 @@ def views_per_day(views: DataFrame) -> DataFrame:
     return by_day_and_store(views, "date").agg(*totals("viewing"))
 
 
-def visits_per_month(orders: DataFrame) -> DataFrame:
-    """Customer-days: someone who comes on three days counts three times."""
-    customer_days = F.count_distinct(day_of("ordered_at"), "connected_id")
-    return by_month_and_store(orders, "ordered_at").agg(customer_days.alias("du"))
+def visits_per_month(orders: DataFrame, visits: DataFrame | None = None) -> DataFrame:
+    """Customer-days: someone who comes on three days counts three times.
+
+    Pass the orders' `visits_per_day` as `visits` if they are counted already.
+    """
+    visits = visits_per_day(orders) if visits is None else visits
+    return by_month_and_store(visits, "date").agg(total("visit_du").alias("du"))
 
 
 def attendance_per_month(reservations: DataFrame) -> DataFrame:
@@ -121,9 +124,14 @@ def build_daily_kpis(
     views: DataFrame | None = None,
     goals: DataFrame | None = None,
     scope: StoreScope = KPI_STORES,
+    visits: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per day and store in any input. An absent input leaves its columns out."""
-    actuals = [visits_per_day(orders), attendance_per_day(reservations)]
+    """One row per day and store in any input. An absent input leaves its columns out.
+
+    Pass the orders' `visits_per_day` as `visits` if they are counted already.
+    """
+    visits = visits_per_day(orders) if visits is None else visits
+    actuals = [visits, attendance_per_day(reservations)]
     if views is not None:
         actuals.append(views_per_day(views))
     if goals is not None:
@@ -139,9 +147,13 @@ def build_monthly_kpis(
     brochures: DataFrame | None = None,
     goals: DataFrame | None = None,
     scope: StoreScope = KPI_STORES,
+    visits: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per month and store in any input. An absent input leaves its columns out."""
-    actuals = [visits_per_month(orders), attendance_per_month(reservations)]
+    """One row per month and store in any input. An absent input leaves its columns out.
+
+    Pass the orders' `visits_per_day` as `visits` if they are counted already.
+    """
+    actuals = [visits_per_month(orders, visits), attendance_per_month(reservations)]
     if views is not None:
         actuals.append(views_per_month(views))
     if brochures is not None:
